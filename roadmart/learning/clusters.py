@@ -38,7 +38,7 @@ def weekday_profiles(raw: DataFrame) -> DataFrame:
 def _labelled_by_k_means(profiles: DataFrame, clusters: int, restarts: int) -> DataFrame:
     """K-means can settle in a poor split, so it is started several times, side by side."""
     points = profiles.withColumn("features", array_to_vector("profile"))
-    starts = [KMeans(predictionCol="label", k=clusters, seed=seed) for seed in range(restarts)]
+    starts = [KMeans(predictionCol="label", k=clusters, initSteps=clusters, seed=seed) for seed in range(restarts)]
     models = concurrently(profiles.sparkSession, *[partial(start.fit, points) for start in starts])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)
 
@@ -61,7 +61,8 @@ def cluster_stations(raw: DataFrame, clusters: int = 4, restarts: int = 3) -> tu
     There are fewer clusters than asked for only if there are fewer distinct profiles.
     """
     profiles = written(weekday_profiles(raw))
-    if profiles.isEmpty():
+    clusters = min(clusters, profiles.select("profile").distinct().count())
+    if clusters < 2:
         labelled = profiles.withColumn("label", F.lit(0))
     else:
         labelled = _labelled_by_k_means(profiles, clusters, restarts)

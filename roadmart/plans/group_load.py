@@ -16,6 +16,7 @@ from roadmart.functions.times import minus_hours
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED, station_feed_name, station_marks
 from roadmart.models.feed import ORIGIN, accepted_rows, event_time, rejected_rows, validate_feed
 from roadmart.operators.gate import SUCCESS, batch_checks, batch_summary, quality_gate
+from roadmart.operators.merge import inherit
 from roadmart.operators.validation import require_columns, stamp_batch
 from roadmart.plans import store
 from roadmart.plans.warehouse import Warehouse
@@ -31,10 +32,11 @@ def load_stations(
     """Load each station from its own mark minus the look-back, and return the stations' verdicts.
 
     A station's batch id is `<job_id>-<station_id>`; all rejected rows share the job's quarantine.
+    When a job is run again, the stations that it has already loaded keep their recorded windows.
     """
     require_columns(feed, (*ORIGIN, *SOURCE_FIELDS))
     job_id, start_at = job_id or uuid.uuid4().hex, F.col("start_at")
-    windows = written(
+    from_marks = (
         feed.groupBy("station_id")
         .agg(F.count("*").alias("source_rows"))
         .join(station_marks(warehouse.marks.read()), "station_id", "left")
@@ -46,6 +48,7 @@ def load_stations(
             minus_hours("last_event_at", lookback_hours).alias("start_at"),
         )
     )
+    windows = written(inherit(from_marks, warehouse.runs.read(), ["batch_id"], ["start_at"]))
     bounded = feed.join(windows.select("station_id", "start_at"), "station_id")
     in_window = bounded.where(start_at.isNull() | (event_time() >= start_at)).drop("start_at")
     with cached(validate_feed(in_window)) as tagged:

@@ -55,12 +55,6 @@ class LoadOptions:
     full_refresh: bool = False
     feed_name: str = NETWORK_FEED
 
-    def window_start(self, mark: datetime | None) -> datetime | None:
-        """Where the window starts, given the feed's mark."""
-        if self.start_at is not None or self.full_refresh or mark is None:
-            return self.start_at
-        return mark - timedelta(hours=self.lookback_hours)
-
 
 @dataclass(frozen=True)
 class LoadReport:
@@ -111,10 +105,25 @@ class LoadRefused(ValueError):
         self.report = report
 
 
+def _stored_mark(warehouse: Warehouse, feed_name: str) -> tuple[datetime | None, str | None]:
+    of_feed = warehouse.marks.read().where(F.col("feed_name") == feed_name)
+    return of_feed.select("last_event_at", "last_batch_id").first() or (None, None)
+
+
 def read_mark(warehouse: Warehouse, feed_name: str = NETWORK_FEED) -> datetime | None:
     """The latest event time that a feed has loaded; None before its first load."""
-    (mark,) = warehouse.marks.read().where(F.col("feed_name") == feed_name).agg(F.max("last_event_at")).first()
-    return mark
+    return _stored_mark(warehouse, feed_name)[0]
+
+
+def _mark_and_start(warehouse: Warehouse, options: LoadOptions) -> tuple[datetime | None, datetime | None]:
+    """The feed's mark and the start of the window. A retry of the batch that set the mark keeps its window."""
+    mark, marked_by = _stored_mark(warehouse, options.feed_name)
+    if options.start_at is not None or options.full_refresh or mark is None:
+        return mark, options.start_at
+    if options.batch_id is not None and options.batch_id == marked_by:
+        if recorded := warehouse.runs.read().where(F.col("batch_id") == marked_by).first():
+            return mark, recorded["start_at"]
+    return mark, mark - timedelta(hours=options.lookback_hours)
 
 
 def _log_step(step: str) -> None:
@@ -136,8 +145,7 @@ def load(
     """
     spark, started_at = warehouse.spark, datetime.now(UTC)
     require_columns(feed, (*ORIGIN, *SOURCE_FIELDS))
-    mark = read_mark(warehouse, options.feed_name)
-    start_at = options.window_start(mark)
+    mark, start_at = _mark_and_start(warehouse, options)
     windowed = start_at is not None or options.end_at is not None
 
     with cached(validate_feed(feed.where(time_window(event_time(), start_at, options.end_at)))) as tagged:

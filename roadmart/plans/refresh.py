@@ -70,6 +70,14 @@ def usable_rows(warehouse: Warehouse, csv_path: str, expected: DataFrame | None
     return files.rows()
 
 
+def archived_rows(
+    warehouse: Warehouse, landing_folder: str, deliveries: DataFrame | None = None, force_unpack: bool = False
+) -> DataFrame:
+    """The feed in all unpacked files, once the landed archives have been acquired."""
+    unpacked = acquire(warehouse, landing_folder, deliveries, force_unpack).where(F.col("output_sha256").isNotNull())
+    return usable_rows(warehouse, warehouse.unpacked_folder, unpacked)
+
+
 def refresh_from_archives(
     warehouse: Warehouse,
     landing_folder: str,
@@ -78,6 +86,4 @@ def refresh_from_archives(
     force_unpack: bool = False,
 ) -> RefreshReport:
     """Unpack the landed archives, set aside what is unusable, and refresh from all unpacked files."""
-    outcomes = acquire(warehouse, landing_folder, deliveries, force_unpack)
-    files = outcomes.where(F.col("output_sha256").isNotNull())
-    return refresh(warehouse, usable_rows(warehouse, warehouse.unpacked_folder, files), options)
+    return refresh(warehouse, archived_rows(warehouse, landing_folder, deliveries, force_unpack), options)

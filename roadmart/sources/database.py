@@ -7,13 +7,15 @@ all, so reporting tools see either the earlier state or the new one.
 from __future__ import annotations
 
 import re
+import sys
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from math import inf
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DoubleType, StringType
 
 from roadmart.runtime import work_folder
 from roadmart.sources.filesystem import Folder
@@ -45,6 +47,12 @@ def _for_staging(rows: DataFrame) -> DataFrame:
     return flagged.fillna("", texts)
 
 
+def _finite(rows: DataFrame) -> DataFrame:
+    largest = sys.float_info.max
+    doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
+    return rows.replace({inf: largest, -inf: -largest}, subset=doubles)
+
+
 def _apply_statements(publication: Publication, staging: str) -> list[str]:
     target, columns, texts = publication.table, publication.rows.columns, _text_columns(publication.rows)
     same_key = " AND ".join(f'{staging}."{key}" = {target}."{key}"' for key in publication.keys)
@@ -61,13 +69,18 @@ def _apply_statements(publication: Publication, staging: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Database:
-    """The database at a JDBC `url`; `properties` holds settings such as `user` and `password`."""
+    """The database at a JDBC `url`; `properties` holds settings such as `user` and `password`.
+
+    Rain and snow have no upper limit. A database without `has_infinity` gets the largest finite
+    double in place of an infinite one.
+    """
 
     spark: SparkSession
     url: str
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 16
     text_type: str = "VARCHAR(32672)"
+    has_infinity: bool = True
 
     def read(self, table: str, predicates: list[str] | None = None) -> DataFrame:
         """A table's rows, read by one task per predicate."""
@@ -102,7 +115,7 @@ class Database:
                 self._write(publication.rows.limit(0), publication.table, "ignore")
                 self._write(rows.limit(0), staging, "errorifexists")
                 staged.append(staging)
-                self._write(rows, staging, "append")
+                self._write(rows if self.has_infinity else _finite(rows), staging, "append")
                 if publication.keys:
                     self.execute([f"CREATE INDEX {staging}_key ON {staging} ({_quoted(publication.keys)})"])
                 statements += _apply_statements(publication, staging)
@@ -132,4 +145,4 @@ def session_database(spark: SparkSession) -> Database:
         raise RuntimeError(f"Set {SETTING_PREFIX}.url to a database that all executors can reach")
     folder.create()
     spark._jvm.System.setProperty("derby.stream.error.file", f"{path}/derby.log")
-    return Database(spark, f"jdbc:derby:{path}/reporting;create=true")
+    return Database(spark, f"jdbc:derby:{path}/reporting;create=true", has_infinity=False)

@@ -41,7 +41,14 @@ class _StoredFile(io.RawIOBase):
 
     def __init__(self, file: BinaryIO):
         self._file = file
-        self.seek, self.tell, self.seekable, self.readable = file.seek, file.tell, file.seekable, file.readable
+        self.tell, self.seekable, self.readable = file.tell, file.seekable, file.readable
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        try:
+            return self._file.seek(offset, whence)
+        except ValueError as error:
+            # The ZIP reader probes before the start of short archives and expects this kind of error.
+            raise OSError(error) from error
 
     def readinto(self, buffer) -> int:
         try:

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from functools import reduce
+from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.functions.text import clean_text
-from roadmart.functions.times import hour_number
+from roadmart.functions.parsing import coerce_numeric, coerce_timestamp
+from roadmart.functions.text import as_text, clean_text
 from roadmart.models import star
-from roadmart.models.feed import PARSED_NAMES, VALID_RANGES, parsed_field
+from roadmart.models.feed import MEASURE_FIELDS, PARSED_NAMES, VALID_RANGES
 from roadmart.operators.declared_tests import orphans
 from roadmart.operators.gate import BATCH_CHECKS, SUCCESS
-from roadmart.operators.validation import with_columns_once
 from roadmart.runtime import small_frame
 from roadmart.sources.schemas import SOURCE_FIELDS
 
@@ -21,55 +21,49 @@ FIELD_STATES = ("missing", "unparsable", "out_of_range", "valid")
 STAMP_COLUMNS = ("batch_id", "ingested_at")
 
 
-def _field_finding(field: str) -> Column:
-    """A field's state and, if that is valid, its value as a number or a text."""
-    missing, unparsable, out_of_range, valid = range(len(FIELD_STATES))
-    value, bounds = F.col(f"parsed_{field}"), VALID_RANGES.get(PARSED_NAMES.get(field, field))
-    number, text = F.lit(None), F.lit(None)
-    if bounds:
-        fine, number = value.between(*bounds), value
-    elif field == "date_time":
-        fine, number = value.isNotNull(), (hour_number(value) * 60 + F.minute(value)) * 60 + F.second(value)
-    else:
-        fine, text = value != "", value
-    blank = F.coalesce(clean_text(F.col(field)), F.lit("")) == ""
-    state = F.when(fine, valid).when(blank, missing).when(value.isNull(), unparsable).otherwise(out_of_range)
-    return F.struct(
-        F.lit(SOURCE_FIELDS.index(field)).alias("place"),
-        state.alias("state"),
-        F.when(fine, number).cast("double").alias("number"),
-        F.when(fine, text).cast("string").alias("text"),
+def _judged_texts(texts: DataFrame) -> DataFrame:
+    """Add the `state` of each field's `text` and, if that is valid, its value: a `number`, `time` or `label`."""
+    text, place = F.col("text"), F.col("place")
+    ranges = {SOURCE_FIELDS.index(field): VALID_RANGES[PARSED_NAMES.get(field, field)] for field in MEASURE_FIELDS}
+    is_measure, is_time = place.isin(*ranges), place == SOURCE_FIELDS.index("date_time")
+    values = {
+        "number": F.when(is_measure, coerce_numeric(text)),
+        "time": F.when(is_time, coerce_timestamp(text)),
+        "label": F.when(~is_measure & ~is_time, clean_text(text)),
+    }
+    outside = reduce(or_, [(place == each) & ~F.col("number").between(*bounds) for each, bounds in ranges.items()])
+    missing, unparsable, out_of_range, valid = FIELD_STATES
+    state = (
+        F.when(as_text(clean_text(text)) == "", missing)
+        .when(reduce(and_, map(F.isnull, values)), unparsable)
+        .when(outside, out_of_range)
+        .otherwise(valid)
     )
+    judged = texts.withColumns(values).withColumn("state", state)
+    return judged.withColumns({name: F.when(F.col("state") == valid, F.col(name)) for name in values})
 
 
 def feed_column_profile(feed: DataFrame) -> DataFrame:
-    """How often each source field is missing, unparsable, out of range or valid, from one scan."""
-    parsed = with_columns_once(feed, {f"parsed_{field}": parsed_field(field) for field in SOURCE_FIELDS})
-    state, rows = F.col("state"), F.col("count")
-    counts = {f"{name}_rows": F.sum(F.when(state == code, rows)) for code, name in enumerate(FIELD_STATES)}
-    counts["distinct_values"] = F.count_if(state == FIELD_STATES.index("valid"))
+    """How often each source field is missing, unparsable, out of range or valid.
+
+    One scan counts each field's distinct texts, and only those are parsed.
+    """
+    texts = feed.select(F.posexplode(F.array(*SOURCE_FIELDS)).alias("place", "text")).groupBy("place", "text").count()
+    state = F.col("state")
+    counts = {f"{name}_rows": F.sum(F.when(state == name, F.col("rows"))) for name in FIELD_STATES}
+    counts["distinct_values"] = F.count_if(state == "valid")
     extremes = {"min_value": F.min("number"), "max_value": F.max("number")}
     profile = (
-        parsed.select(F.inline(F.array(*map(_field_finding, SOURCE_FIELDS))))
-        .groupBy("place", "state", "number", "text")
-        .count()
+        _judged_texts(texts)
+        .groupBy("place", "state", "number", "time", "label")
+        .agg(F.sum("count").alias("rows"))
         .groupBy("place")
         .agg(*[aggregate.alias(name) for name, aggregate in (counts | extremes).items()])
     )
-    fields = small_frame(
-        feed.sparkSession,
-        "place int, field string, is_measure boolean",
-        [
-            {"place": place, "field": field, "is_measure": PARSED_NAMES.get(field, field) in VALID_RANGES}
-            for place, field in enumerate(SOURCE_FIELDS)
-        ],
-    )
+    names = [{"place": place, "field": field} for place, field in enumerate(SOURCE_FIELDS)]
+    fields = small_frame(feed.sparkSession, "place int, field string", names)
     # The profile has at most one row per source field.
-    return fields.join(F.broadcast(profile), "place", "left").select(
-        "field",
-        *[F.coalesce(name, F.lit(0)).alias(name) for name in counts],
-        *[F.when(F.col("is_measure"), F.col(name)).alias(name) for name in extremes],
-    )
+    return fields.join(F.broadcast(profile), "place", "left").drop("place").fillna(0, list(counts))
 
 
 def reconcile_facts(rebuilt: DataFrame, incremental: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from roadmart.functions.times import minus_hours, utc_date
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS
 from roadmart.models.feed import valid_readings, validate_feed
 from roadmart.operators.gate import REJECTION_LIMIT, SUCCESS, gate_status
+from roadmart.operators.joins import join_lookup
 from roadmart.operators.sequences import greatest_before, number_runs
 from roadmart.operators.validation import REASON
 from roadmart.runtime import written
@@ -33,7 +34,7 @@ def with_arrival_marks(feed: DataFrame) -> DataFrame:
     landings = rows.groupBy(landing).agg(F.max("observed_at").alias("latest"))
     landing_hour = F.floor(F.unix_seconds("landed_at") / 3600)
     marks = greatest_before(landings, ["station_id"], "landed_at", landing_hour, "latest")
-    return rows.join(written(marks.select(*landing, F.col("greatest_before").alias("mark"))), landing)
+    return join_lookup(rows, written(marks.select(*landing, F.col("greatest_before").alias("mark"))), landing)
 
 
 def _is_missed(lookback_hours: int) -> Column:
@@ -61,8 +62,8 @@ def backfill_plan(feed: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_HOURS)
     day = ["station_id", "day"]
     late = with_arrival_marks(feed).where(_is_missed(lookback_hours))
     missed = written(late.withColumn("day", F.unix_date(F.to_date("observed_at"))))
-    runs = number_runs(missed.select(day).distinct(), ["station_id"], "day")
-    windows = missed.join(runs, day).groupBy("station_id", "run")
+    runs = written(number_runs(missed.select(day).distinct(), ["station_id"], "day"))
+    windows = join_lookup(missed, runs, day).groupBy("station_id", "run")
     return windows.agg(
         F.min("observed_at").alias("start_at"),
         F.max("observed_at").alias("end_at"),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadmart.analysis.slots import SLOT, volume_cells, with_expected_volume, with_slot
 from roadmart.functions.arrays import let
 from roadmart.functions.exact import WIDE_INTEGER, exact_median
+from roadmart.operators.joins import join_lookup
 from roadmart.operators.sequences import rows_so_far
 from roadmart.runtime import written
 
@@ -35,8 +36,7 @@ def volume_anomalies(raw: DataFrame, deviations: float = 5, min_rows: int = 8) -
         .where((rows >= min_rows) & (spread > 0))
     )
     return (
-        with_slot(raw)
-        .join(written(norms), SLOT)
+        join_lookup(with_slot(raw), written(norms), SLOT)
         .where(F.abs(offset) > spread * deviations)
         .select(
             "observation_id",

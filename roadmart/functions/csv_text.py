@@ -39,6 +39,12 @@ def column_names(header: Column) -> Column:
     return F.coalesce(F.transform(split_fields(header), unquote), F.array().cast("array<string>"))
 
 
+def field_position(header_fields: Column, name: str) -> Column:
+    """Where a name first stands among a header's fields, quoted or not, counted from 0; null if nowhere."""
+    found = [F.nullif(F.array_position(header_fields, spelling), F.lit(0)) for spelling in (name, f'"{name}"')]
+    return F.least(*found).cast("int") - 1
+
+
 def missing_names(names: Column, required: Sequence[str]) -> Column:
     """The required names that a header lacks, sorted, as one text."""
     return F.array_join(F.sort_array(F.array_except(F.lit(list(required)), names)), ", ")

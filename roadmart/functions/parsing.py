@@ -8,22 +8,26 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadmart.functions.text import strip
+from roadmart.functions.text import as_text, framed_by
 
-NUMBER = r"^[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))\z"
-WALL_CLOCK = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))"
+WALL_CLOCK = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
+PADDING = r"\p{IsWhite_Space}*+"
 
 
-def _cast_if_matching(field: Column, pattern: str, data_type: str) -> Column:
-    text = strip(field.cast("string"))
-    return F.when(text.rlike(pattern), text.try_cast(data_type))
+def _unpadded(text: Column, pattern: str) -> Column:
+    """The text without its padding if all the rest fits the pattern, else empty text."""
+    return F.regexp_extract(text, rf"^{PADDING}({pattern}){PADDING}\z", 1)
 
 
 def coerce_numeric(field: Column) -> Column:
     """A double from decimal or scientific notation or a spelling of infinity. Never NaN."""
-    return _cast_if_matching(field, NUMBER, "double")
+    text = as_text(field)
+    # Between a leading and a trailing digit, hexadecimal is all that the cast would wrongly accept.
+    safe_to_cast = framed_by(text, "0", "9") & ~text.startswith("0x") & ~text.startswith("0X")
+    return F.when(safe_to_cast, text).otherwise(_unpadded(text, NUMBER)).try_cast("double")
 
 
 def coerce_timestamp(field: Column) -> Column:
     """A wall-clock time from 'yyyy-MM-dd HH:mm:ss', with a space or a T, if that time exists."""
-    return _cast_if_matching(field, WALL_CLOCK, "timestamp_ntz")
+    return _unpadded(as_text(field), WALL_CLOCK).try_cast("timestamp_ntz")

@@ -23,14 +23,29 @@ def null_if_token(text: Column) -> Column:
     return F.when(~text.isin(*NULL_TOKENS), text)
 
 
+def framed_by(text: Column, low: str, high: str) -> Column:
+    """Whether a text starts and ends with an ASCII character from `low` to `high`.
+
+    It compares two bytes, so nearly all delivered fields can skip a pattern that costs ten times more.
+    """
+    beyond, last_byte = chr(ord(high) + 1), F.substring(text.cast("binary"), -1, 1)
+    return (text >= low) & (text < beyond) & last_byte.between(F.lit(low.encode()), F.lit(high.encode()))
+
+
 def strip(text: Column) -> Column:
     """Remove Unicode white space from both ends; Spark's `trim` removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.when(framed_by(text, "!", "~"), text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+
+
+def as_text(field: Column) -> Column:
+    """A field of any type as text, which is empty for null."""
+    return F.coalesce(field.cast("string"), F.lit(""))
 
 
 def clean_text(field: Column) -> Column:
     """A delivered field as stripped text. Tokens are matched first, so a padded ' NA ' stays text."""
-    return strip(null_if_token(field.cast("string")))
+    text = as_text(field)
+    return F.when(~text.isin(*NULL_TOKENS), strip(text))
 
 
 def title(text: Column) -> Column:

@@ -8,7 +8,7 @@ from roadmart.analysis import audits, evidence, lateness
 from roadmart.jobs.models import dim_date, dim_weather
 from roadmart.jobs.workspace import read_raw, read_staged, stored
 from roadmart.models.star import fact_observations
-from roadmart.operators.merge import delete_insert, upsert
+from roadmart.operators.merge import delete_insert, matched
 from roadmart.plans.build import fact_delta
 from roadmart.plans.store import OBSERVATION_KEY, collapse_batches
 from roadmart.runtime import cached, concurrently, written
@@ -21,12 +21,14 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where an incremental fact would differ from a rebuilt one once the staged batches are merged."""
-    raw = read_raw(spark, data_dir)
-    merged = upsert(raw, written(collapse_batches(read_staged(spark, data_dir))), OBSERVATION_KEY)
-    fact = fact_observations(raw)
-    incremental = delete_insert(fact, fact_delta(merged, fact), OBSERVATION_KEY)
-    return audits.reconcile_facts(fact_observations(merged), incremental)
+    """Where an incremental fact would differ from a rebuilt one once the staged batches are merged.
+
+    Both builds derive a row that no batch touches in the same way, so such rows are not shuffled.
+    """
+    raw, batch = read_raw(spark, data_dir), written(collapse_batches(read_staged(spark, data_dir)))
+    replaced = fact_observations(matched(raw, batch, OBSERVATION_KEY))
+    incremental = delete_insert(replaced, fact_delta(batch, fact_observations(raw)), OBSERVATION_KEY)
+    return audits.reconcile_facts(fact_observations(batch), incremental)
 
 
 def stale_dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from roadmart.plans.build import build_fact
 from roadmart.plans.group_load import delivery_of_batch
 from roadmart.runtime import work_folder
 from roadmart.sources.datasets import read_dataset, read_feed
-from roadmart.streaming import alerts, ingest, summaries
+from roadmart.streaming import alerts, ingest, sessions, summaries
 from roadmart.streaming.landing import Backlog, replay
 from roadmart.streaming.run_checks import match_runs_and_checks
 
@@ -24,6 +24,12 @@ def _in_time_order(spark: SparkSession, data_dir: str, dataset: str, instant: st
     return Backlog(read_dataset(spark, data_dir, dataset), F.unix_seconds(instant))
 
 
+def _counts(spark: SparkSession, data_dir: str) -> Backlog:
+    """Every stored observation's station, time and volume, in the order in which they were loaded."""
+    columns = ["station_id", "observed_at", "traffic_volume", "ingested_at"]
+    return Backlog(read_raw(spark, data_dir).select(columns), F.unix_seconds("ingested_at"))
+
+
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and store each delivery as it lands. Returns the raw table, with each row's file."""
     warehouse = empty_warehouse(spark)
@@ -58,8 +64,7 @@ def stream_weather_mart(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's daily figures current as observations arrive."""
     folder = work_folder(spark, "daily_volume")
-    observations = _in_time_order(spark, data_dir, "raw_observations", "ingested_at")
-    days = replay(lambda rows: summaries.daily_volume(rows, folder), observations)
+    days = replay(lambda rows: summaries.daily_volume(rows, folder), _counts(spark, data_dir))
     figures = "observation_count", "avg_traffic_volume", "peak_traffic_volume", "heavy_rows"
     return days.select("station_id", "observation_date", *figures)
 
@@ -67,8 +72,7 @@ def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_heavy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's spells of heavy traffic as observations arrive."""
     folder = work_folder(spark, "heavy_sessions")
-    observations = _in_time_order(spark, data_dir, "raw_observations", "ingested_at")
-    return replay(lambda rows: summaries.heavy_sessions(rows, folder), observations)
+    return replay(lambda rows: sessions.heavy_sessions(rows, folder), _counts(spark, data_dir))
 
 
 def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

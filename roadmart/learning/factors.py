@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from roadmart.analysis.slots import volume_cells
 from roadmart.functions.times import iso_day_of_week
-from roadmart.runtime import cached, written
+from roadmart.operators.joins import join_lookup
+from roadmart.runtime import cached, fits_broadcast, written
 
 CONTEXT = ["hour", "weekday", "weather"]
+CONTEXT_FACTORS = [f"{kind}_factor" for kind in CONTEXT]
 
 
 def _product(kinds: list[str]) -> Column:
@@ -23,24 +25,24 @@ def _balanced(level: str, exposure: Column) -> Column:
 
 
 def _balance_stations(cells: DataFrame, contexts: DataFrame | None) -> DataFrame:
+    """The cells with all four factors, of which the station's is new."""
     if contexts is None:
-        weighted = cells.withColumn("context_factor", F.lit(1.0))
+        known = cells.withColumns({name: F.lit(1.0) for name in CONTEXT_FACTORS})
     else:
-        weighted = cells.join(contexts.select(*CONTEXT, _product(CONTEXT).alias("context_factor")), CONTEXT)
-    return weighted.withColumn("station_factor", _balanced("station", F.col("rows") * F.col("context_factor")))
+        known = join_lookup(cells, contexts.select(*CONTEXT, *CONTEXT_FACTORS), CONTEXT)
+    return known.withColumn("station_factor", _balanced("station", F.col("rows") * _product(CONTEXT)))
 
 
-def _balance_contexts(stations: DataFrame, previous: DataFrame | None) -> DataFrame:
+def _balance_contexts(stations: DataFrame, few: bool) -> DataFrame:
+    """One row per context, with its three new factors. A `few` rows are not worth three shuffles."""
     contexts = stations.groupBy(CONTEXT).agg(
         F.sum("rows").alias("rows"),
         F.sum("volume").alias("volume"),
         F.sum(F.col("rows") * F.col("station_factor")).alias("exposure"),
+        *[F.max(name).alias(name) for name in CONTEXT_FACTORS],
     )
-    factors = [f"{kind}_factor" for kind in CONTEXT]
-    if previous is None:
-        contexts = contexts.withColumns({name: F.lit(1.0) for name in factors})
-    else:
-        contexts = contexts.join(previous.select(*CONTEXT, *factors), CONTEXT)
+    if few:
+        contexts = contexts.coalesce(1)
     for kind in CONTEXT:
         others = _product([other for other in CONTEXT if other != kind])
         contexts = contexts.withColumn(f"{kind}_factor", _balanced(kind, F.col("exposure") * others))
@@ -69,6 +71,6 @@ def traffic_factors(raw: DataFrame, passes: int = 10) -> DataFrame:
         contexts = None
         for _ in range(passes):
             stations = _balance_stations(cells, contexts)
-            contexts = written(_balance_contexts(stations, contexts))
+            contexts = written(_balance_contexts(stations, few=contexts is not None and fits_broadcast(contexts)))
         levels = _levels(stations, ["station"]).unionByName(_levels(contexts, CONTEXT)).groupBy("kind", "level")
         return written(levels.agg(F.sum("rows").alias("observation_count"), F.max("factor").alias("factor")))

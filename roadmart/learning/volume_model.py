@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadmart.analysis import slots
 from roadmart.models.feed import VALID_RANGES
+from roadmart.operators.joins import join_lookup
 from roadmart.runtime import cached, concurrently
 from roadmart.sources.table import Table
 
@@ -48,6 +49,10 @@ class VolumeModel:
     def _table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{name}")
 
+    def _network(self) -> DataFrame:
+        """The network's profile, which has at most 48 rows."""
+        return F.broadcast(self._table("network").read())
+
     def fit(self, training: DataFrame) -> VolumeModel:
         """Learn from readings that have their features, and store the result."""
         rows, volume = F.sum("rows"), F.sum("volume")
@@ -69,10 +74,10 @@ class VolumeModel:
         level = F.try_divide(F.sum("volume").over(station), F.sum(exposure * usual).over(station))
         own = _shrunk(F.col("volume"), exposure, F.col("level") * usual, PROFILE_PRIOR)
         return (
-            cells.join(self._table("conditions").read(), CONDITION)
+            join_lookup(cells, self._table("conditions").read(), CONDITION)
             .groupBy(slots.SLOT)
             .agg(F.sum("volume").alias("volume"), F.sum(F.col("rows") * F.col("factor")).alias("exposure"))
-            .join(self._table("network").read(), DAY_SLOT)
+            .join(self._network(), DAY_SLOT)
             .withColumn("level", F.round(F.coalesce(level, F.lit(1.0)), COEFFICIENT_PLACES))
             .groupBy("station_id", "level")
             .agg(F.map_from_entries(F.collect_list(F.struct(F.struct(*DAY_SLOT), own))).alias("profile"))
@@ -84,9 +89,7 @@ class VolumeModel:
         usual = F.coalesce(own, F.coalesce("level", F.lit(1.0)) * F.col("network_volume"), F.lit(0.0))
         highest = float(VALID_RANGES["traffic_volume"][1])
         predicted = F.least(usual * F.coalesce("factor", F.lit(1.0)), F.lit(highest))
-        return (
-            readings.join(self._table("stations").read(), "station_id", "left")
-            .join(self._table("network").read(), DAY_SLOT, "left")
-            .join(self._table("conditions").read(), CONDITION, "left")
-            .select(*readings.columns, predicted.alias("predicted_volume"))
-        )
+        known = join_lookup(readings, self._table("stations").read(), ["station_id"], "left")
+        known = join_lookup(known, self._table("conditions").read(), CONDITION, "left")
+        known = known.join(self._network(), DAY_SLOT, "left")
+        return known.select(*readings.columns, predicted.alias("predicted_volume"))

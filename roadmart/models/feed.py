@@ -6,6 +6,7 @@ and `station_id`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from roadmart.functions.identity import row_fingerprint
 from roadmart.functions.parsing import coerce_numeric, coerce_timestamp
 from roadmart.functions.text import clean_text
 from roadmart.operators import validation
+from roadmart.operators.columns import with_column_once
 from roadmart.operators.validation import REASON
 from roadmart.sources.schemas import SOURCE_FIELDS
 
@@ -30,6 +32,7 @@ VALID_RANGES = {
     "traffic_volume": (0, 10_000),
 }
 INTEGER_MEASURES = ("clouds_all", "traffic_volume")
+MEASURE_FIELDS = tuple(field for field in SOURCE_FIELDS if PARSED_NAMES.get(field, field) in VALID_RANGES)
 
 # Why a row is rejected, in order of precedence.
 MISSING_WEATHER = "missing_weather_classification"
@@ -51,6 +54,7 @@ READING = (
 )
 IDENTITY = (*READING, "source_row_number", "file_id")
 
+QUARANTINE_RECORD = "quarantine_record"
 QUARANTINE_SCHEMA = ", ".join(
     [
         *[f"{name} bigint" for name in ORIGIN],
@@ -62,25 +66,27 @@ QUARANTINE_SCHEMA = ", ".join(
 )
 
 
-def event_time() -> Column:
-    """A delivered row's time, for filters that should run before anything else is parsed."""
-    return coerce_timestamp(F.col("date_time"))
-
-
 def parsed_field(field: str) -> Column:
     """The typed value of a source field, null if it does not parse."""
     if field == "date_time":
-        return event_time()
-    parse = coerce_numeric if PARSED_NAMES.get(field, field) in VALID_RANGES else clean_text
-    return parse(F.col(field))
+        return coerce_timestamp(F.col(field))
+    return coerce_numeric(F.col(field)) if field in MEASURE_FIELDS else clean_text(F.col(field))
+
+
+def require_feed(feed: DataFrame) -> DataFrame:
+    """Raise `ValueError` unless the rows have all source fields and say where they came from."""
+    return validation.require_columns(feed, (*ORIGIN, *SOURCE_FIELDS))
 
 
 def parse_feed(feed: DataFrame) -> DataFrame:
-    """Replace the source fields with the typed values of a reading. Other columns stay."""
-    validation.require_columns(feed, (*ORIGIN, *SOURCE_FIELDS))
+    """Replace the source fields with the typed values of a reading. Other columns stay.
+
+    The time is parsed first, so a later filter on it spares the other rows the rest of the parsing.
+    """
     values = {PARSED_NAMES.get(field, field): parsed_field(field) for field in SOURCE_FIELDS}
     values["holiday"] = F.coalesce(values["holiday"], F.lit(""))
-    return validation.with_columns_once(feed, values).drop(*PARSED_NAMES)
+    timed = with_column_once(require_feed(feed), "observed_at", values.pop("observed_at"))
+    return timed.withColumns(values).drop(*PARSED_NAMES)
 
 
 def broken_rules() -> dict[str, Column]:
@@ -92,40 +98,43 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
+def _quarantine_record(extra_columns: Sequence[str]) -> Column:
+    """A row as it is quarantined: as delivered, as parsed, why, and whatever other columns it had."""
+    delivered = F.col("_delivered")
+    return F.struct(
+        *ORIGIN,
+        *[delivered[name].alias(name) for name in SOURCE_FIELDS],
+        "observed_at",
+        *[F.col(name).alias(f"parsed_{name}") for name in VALID_RANGES],
+        REASON,
+        *[delivered[name].cast("string").alias(name) for name in extra_columns],
+    )
+
+
 def validate_feed(feed: DataFrame) -> DataFrame:
     """Parse and judge every row in one pass without a shuffle.
 
-    An accepted row gets its `observation_id`. A rejected row gets its `rejection_reason` and keeps
-    the text it came with in `delivered`.
+    An accepted row gets its `observation_id`. A rejected row gets its `rejection_reason` and its
+    `quarantine_record`, which keeps the text that it came with.
     """
-    delivered = F.struct(*[F.col(f"`{name}`") for name in feed.columns if name not in ORIGIN])
-    parsed = parse_feed(feed.withColumn("delivered", delivered))
-    tagged = parsed.withColumn(REASON, validation.rejection_reason(broken_rules()))
-    valid = F.col(REASON).isNull()
-    values = [F.col(name).try_cast("int") if name in INTEGER_MEASURES else F.col(name) for name in IDENTITY]
-    return tagged.withColumns(
-        {"observation_id": F.when(valid, row_fingerprint(*values)), "delivered": F.when(~valid, F.col("delivered"))}
-    )
+    delivered = feed.withColumn("_delivered", F.struct("*"))
+    judged = with_column_once(parse_feed(delivered), REASON, validation.rejection_reason(broken_rules()))
+    valid, extra_columns = F.col(REASON).isNull(), feed.drop(*ORIGIN, *SOURCE_FIELDS).columns
+    recorded = judged.withColumn(QUARANTINE_RECORD, F.when(~valid, _quarantine_record(extra_columns)))
+    typed = validation.narrow_integers(recorded.drop("_delivered"), INTEGER_MEASURES)
+    return typed.withColumn("observation_id", F.when(valid, row_fingerprint(*map(F.col, IDENTITY))))
 
 
 def accepted_rows(tagged: DataFrame) -> DataFrame:
     """The valid rows of a validated feed, typed as they are stored."""
     accepted, _ = validation.validate_split(tagged)
-    return validation.narrow_integers(accepted, INTEGER_MEASURES).drop("delivered")
+    return accepted.drop(QUARANTINE_RECORD)
 
 
 def rejected_rows(tagged: DataFrame) -> DataFrame:
-    """The invalid rows as they are quarantined: as delivered, as parsed, why, and any extra columns."""
+    """The invalid rows of a validated feed, as they are quarantined."""
     _, rejected = validation.validate_split(tagged)
-    extras = [name for name in rejected.schema["delivered"].dataType.names if name not in SOURCE_FIELDS]
-    return rejected.select(
-        *ORIGIN,
-        *[f"delivered.{name}" for name in SOURCE_FIELDS],
-        "observed_at",
-        *[F.col(name).alias(f"parsed_{name}") for name in VALID_RANGES],
-        REASON,
-        *[F.col("delivered")[name].cast("string").alias(name) for name in extras],
-    )
+    return rejected.select(f"{QUARANTINE_RECORD}.*")
 
 
 def valid_readings(feed: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
+from roadmart.operators.joins import join_lookup
 from roadmart.runtime import small_frame
 
 NOT_NULL = "not_null"
@@ -56,9 +57,9 @@ def relationships(model: str, column: str, parent: str, parent_key: str) -> Data
 
 
 def orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str) -> DataFrame:
-    """The rows that a relationship test counts."""
+    """The rows that a relationship test against a stored parent counts."""
     keys = parent.select(F.col(parent_key).alias(column))
-    return child.where(F.col(column).isNotNull()).join(keys, column, "left_anti")
+    return join_lookup(child.where(F.col(column).isNotNull()), keys, [column], "left_anti")
 
 
 def _as_text(table: DataFrame, columns: Sequence[str]) -> Column:

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadmart.operators.joins import join_lookup
 from roadmart.operators.sequences import rows_so_far
 from roadmart.runtime import written
 
@@ -35,7 +36,7 @@ def stratified_sample(
         .withColumn("weight", F.col("stratum_rows") / wanted)
         .select(*strata, F.col("_bucket").alias("_edge"), "_needed", "stratum_rows", "weight")
     )
-    placed = drawn.join(edges, list(strata))
+    placed = join_lookup(drawn, edges, strata)
     on_edge = (
         placed.where(F.col("_bucket") == F.col("_edge"))
         .withColumn("_rank", F.row_number().over(stratum.orderBy(ticket, row_id)))

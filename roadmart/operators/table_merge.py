@@ -1,91 +1,170 @@
 """Merging a batch into a stored table while rewriting as little of it as possible.
 
-A merge first scans only the key columns to find the folders that hold a matched key. Just those are
-rewritten, so a batch of new keys costs no rewrite at all. The surviving rows and the batch go into
-separate folders: tomorrow's look-back then rewrites today's batch, not the whole period.
+A merge first scans only the key columns to find the stored rows that the batch matches. Everything
+after that joins with these matches, which are mostly few, instead of with the batch or the table.
+Only folders that hold a match are rewritten, so a batch of new keys costs no rewrite at all. The
+surviving rows and the batch go into separate folders: tomorrow's look-back then rewrites today's
+batch, not the whole period.
 
-Each function evaluates its batch more than once, so cache a batch that is costly to compute.
+Each function evaluates its batch more than once, so write or cache a batch that is costly to compute.
 Pass `same_period` when a key can only match within its own period, to search no other.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass
+from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.operators.merge import inherit, matched, merge_versions, unmatched
-from roadmart.sources.table import FOLDER, PERIOD, Table, Version, folders_of_periods, is_attached, period_label
-
-Resolver = Callable[[DataFrame, DataFrame], DataFrame]
-
-
-def _candidates(base: Version, batch: DataFrame, same_period: bool) -> Sequence[str]:
+from roadmart.operators.merge import inherit, matched, unmatched
+from roadmart.runtime import cached, concurrently, fits_broadcast
+from roadmart.sources.table import (
+    PERIOD,
+    WRITE,
+    Draft,
+    Table,
+    Version,
+    folders_of_periods,
+    is_attached,
+    period_of,
+    periods_in,
+    rows_per_folder,
+)
+
+
+@dataclass(frozen=True)
+class Matches:
+    """The `rows` of a table's `base` version that share their `keys` with a batch, and where they lie."""
+
+    table: Table
+    base: Version
+    keys: Sequence[str]
+    rows: DataFrame
+    per_folder: dict[str, int]
+
+    def pass_on(self, batch: DataFrame, *columns: str) -> DataFrame:
+        """The batch, in which matching rows have the period and the `columns` of the stored ones."""
+        return inherit(batch, self.rows, self.keys, [*columns, PERIOD]) if self.per_folder else batch
+
+    def replace_with(self, arriving: DataFrame | Draft, gather: bool = True) -> int:
+        """Commit the table without the matches and with the arriving rows. Gives the number of matches."""
+        table, base = self.table, self.base
+        writes = [lambda: arriving if isinstance(arriving, Draft) else table.draft(base, arriving, gather=gather)]
+        if self.per_folder:
+            survivors = unmatched(table.scan(base, self.per_folder), self.rows, self.keys)
+            scattered = any(map(is_attached, self.per_folder)) or not fits_broadcast(self.rows.select(*self.keys))
+            writes.append(lambda: table.draft(base, survivors, gather=scattered))
+        table.commit(base, *concurrently(table.spark, *writes), retired=self.per_folder)
+        return sum(self.per_folder.values())
+
+
+@contextmanager
+def located(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> Iterator[Matches]:
+    """Some of the rows of `table.scan(base)`, ready to be replaced. They are kept cached for the block."""
+    with cached(rows):
+        yield Matches(table, base, keys, rows, rows_per_folder(rows))
+
+
+def _searched_folders(base: Version, batch: DataFrame, same_period: bool) -> Sequence[str]:
     if not same_period or all(map(is_attached, base.folders)):
         return base.folders
-    (periods,) = batch.agg(F.collect_set(PERIOD)).first()
-    return folders_of_periods(base.folders, periods)
+    return folders_of_periods(base.folders, periods_in(batch))
 
 
-def merge_into(
-    table: Table,
-    batch: DataFrame,
-    keys: Sequence[str],
-    resolve: Resolver | None = None,
-    same_period: bool = False,
-) -> int:
-    """Delete the stored rows that have a key of the batch, insert the batch, and count the deleted.
+def _matching(
+    table: Table, base: Version, folders: Sequence[str], batch: DataFrame, keys: Sequence[str], *columns: str
+) -> AbstractContextManager[Matches]:
+    """Find the batch's matches in some folders, reading only their keys and `columns`."""
+    if not folders:
+        return nullcontext(Matches(table, base, keys, batch.limit(0), {}))
+    stored = table.scan(base, folders).select(*keys, *columns, WRITE, PERIOD)
+    return located(table, base, matched(stored, batch, keys), keys)
 
-    If any key matches, `resolve(stored, batch)` may give other rows to insert for the batch's keys.
-    `stored` holds all matching rows, and others from the same folders.
-    """
+
+def delete_insert_into(
+    table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False, gather: bool = True
+) -> int:
+    """Delete the stored rows that have a key of the batch, insert the batch, and count the deleted."""
     base, batch = table.current(), table.with_period(batch)
-    matches: dict[str, int] = {}
-    if folders := _candidates(base, batch, same_period):
-        matches = dict(matched(table.scan(base, folders), batch, keys).groupBy(FOLDER).count().collect())
-    if not matches:
-        table.swap(base, (), batch)
-        return 0
-    stored = table.scan(base, matches).drop(FOLDER)
-    table.swap(base, matches, unmatched(stored, batch, keys), resolve(stored, batch) if resolve else batch)
-    return sum(matches.values())
+    with _matching(table, base, _searched_folders(base, batch, same_period), batch, keys) as matches:
+        return matches.replace_with(batch, gather)
 
 
 def upsert_into(
     table: Table, batch: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), same_period: bool = False
 ) -> int:
     """Insert new keys, overwrite matched ones except for their `keep` columns, and count the matched."""
+    base, batch = table.current(), table.with_period(batch)
+    with _matching(table, base, _searched_folders(base, batch, same_period), batch, keys, *keep) as matches:
+        return matches.replace_with(matches.pass_on(batch, *keep))
 
-    def keeping(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        return inherit(rows, stored, keys, [*keep, PERIOD])
 
-    return merge_into(table, batch, keys, keeping, same_period)
+def upsert_draft_into(table: Table, base: Version, draft: Draft, keys: Sequence[str]) -> int:
+    """Commit a draft in place of the rows of its periods that have its keys, and count those."""
+    batch, folders = table.scan_draft(draft), folders_of_periods(base.folders, set(map(period_of, draft.folders)))
+    with _matching(table, base, folders, batch, keys) as matches:
+        # An attached dataset holds all periods, so a match in it may call for another than the draft's.
+        refiled = any(map(is_attached, matches.per_folder))
+        return matches.replace_with(matches.pass_on(batch) if refiled else draft)
 
 
 def upsert_newer_into(table: Table, batch: DataFrame, keys: Sequence[str], stamp: str) -> None:
     """Upsert a batch of one row per key, ignoring rows stamped before the stored one."""
+    base, batch = table.current(), table.with_period(batch)
+    with _matching(table, base, base.folders, batch, keys, stamp) as matches:
+        if not matches.per_folder:
+            matches.replace_with(batch)
+            return
+        stored_stamps = matches.rows.select(*keys, F.col(stamp).alias("_stored_stamp"))
+        in_time = F.col("_stored_stamp").isNull() | (F.col(stamp) >= F.col("_stored_stamp"))
+        winners = batch.join(stored_stamps, list(keys), "left").where(in_time).select(batch.columns)
+        with located(table, base, matched(matches.rows, winners, keys), keys) as outdated:
+            outdated.replace_with(outdated.pass_on(winners))
+
 
-    def newest(stored: DataFrame, rows: DataFrame) -> DataFrame:
-        arriving = inherit(rows, stored, keys, [PERIOD])
-        return merge_versions(matched(stored, rows, keys), arriving, keys, stamp)
+def combine_into(table: Table, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the stored rows that have a key of the batch with what `combine` makes of them and the batch.
 
-    merge_into(table, batch, keys, newest)
+    The keys must determine the period.
+    """
+    base, values = table.current(), batch.drop(*keys).columns
+    folders = _searched_folders(base, table.with_period(batch), same_period=True)
+    with _matching(table, base, folders, batch, keys, *values) as matches:
+        together = batch.unionByName(matches.rows.select(batch.columns))
+        matches.replace_with(combine(together) if matches.per_folder else batch)
 
 
 def insert_missing_into(table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False) -> None:
     """Append the rows whose key the table lacks, so the first write of a key wins."""
     base, batch = table.current(), table.with_period(batch)
-    if folders := _candidates(base, batch, same_period):
-        batch = unmatched(batch, table.scan(base, folders), keys)
-    table.swap(base, (), batch)
+    if folders := _searched_folders(base, batch, same_period):
+        # An anti join can only broadcast the stored side, so that side is first cut down to the batch's keys.
+        batch = unmatched(batch, matched(table.scan(base, folders).select(*keys), batch, keys), keys)
+    table.commit(base, table.draft(base, batch))
+
+
+def _worth_gathering(table: Table, folders: Sequence[str]) -> list[str]:
+    """All but the folders that outweigh all smaller ones together.
+
+    A row is then rewritten only when its folder at least doubles in size, and so just a few times.
+    """
+    sized = sorted((table.size_of(folder), folder) for folder in folders)
+    while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
+        sized.pop()
+    return [folder for _, folder in sized]
 
 
 def compact(table: Table, max_folders: int = 32) -> None:
-    """Rewrite each period that many small writes have spread over more than `max_folders` folders."""
-    base = table.current()
-    own = [folder for folder in base.folders if not is_attached(folder)]
-    per_period = Counter(map(period_label, own))
-    if crowded := [folder for folder in own if per_period[period_label(folder)] > max_folders]:
-        table.with_notes(**base.notes).swap(base, crowded, table.scan(base, crowded))
+    """Gather the small folders of each period that frequent writes have spread over more than `max_folders`."""
+    base, per_period = table.current(), defaultdict(list)
+    for folder in filterfalse(is_attached, base.folders):
+        per_period[period_of(folder)].append(folder)
+    crowded = [folders for folders in per_period.values() if len(folders) > max_folders]
+    if small := {folder for folders in crowded for folder in _worth_gathering(table, folders)}:
+        gathered = table.draft(base, table.scan(base, small).hint("rebalance", PERIOD), gather=False)
+        table.with_notes(**base.notes).commit(base, gathered, retired=small)

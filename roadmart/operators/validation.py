@@ -22,17 +22,6 @@ def require_columns(rows: DataFrame, names: Iterable[str]) -> DataFrame:
     return rows
 
 
-def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Like `withColumns`, for costly expressions that later filters refer to.
-
-    Catalyst pushes a filter below a projection by copying the expressions into it, which would parse
-    a field once for every rule that mentions it. Filters stay above a generator of one row.
-    """
-    names = {f"_once_{name}": name for name in columns}
-    computed = rows.select("*", F.inline(F.array(F.struct(*columns.values()))).alias(*names))
-    return computed.drop(*columns).withColumnsRenamed(names)
-
-
 def time_window(time: Column, start: datetime | None, end: datetime | None) -> Column:
     """Whether a time lies between two optional, inclusive bounds. Any bound excludes null times."""
     inside = F.lit(True)

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from roadmart.models import marts, star
 from roadmart.operators.declared_tests import run_checks
 from roadmart.operators.merge import rows_newer_than
-from roadmart.operators.table_merge import merge_into
+from roadmart.operators.table_merge import delete_insert_into
 from roadmart.plans.store import OBSERVATION_KEY
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import concurrently, small_frame
-from roadmart.sources.table import PERIOD
+from roadmart.sources.table import PERIOD, is_attached
 
 STAR_MODELS = (star.STAGING, star.FACT, star.DIM_DATE, star.DIM_WEATHER)
 MARTS = (marts.HOURLY_MART, marts.WEATHER_MART, marts.CONGESTION_MART)
@@ -32,14 +32,23 @@ def fact_delta(raw: DataFrame, fact: DataFrame, *carried: str) -> DataFrame:
 
 
 def build_fact(warehouse: Warehouse, full: bool = False) -> None:
-    """Delete and insert the fact's delta; the first build and a `full` one store every row."""
-    raw = warehouse.raw.scan(warehouse.raw.current())
-    if full or not warehouse.fact.exists():
-        warehouse.fact.overwrite(star.fact_observations(raw, PERIOD))
+    """Delete and insert the fact's delta, or store every row if the build is `full` or the first.
+
+    The fact notes which version of the raw table it has seen, so the delta is sought only in the
+    folders written since. If the raw table was replaced in the meantime, the fact is too.
+    """
+    source = warehouse.raw.current()
+    seen = warehouse.fact.current().notes.get("raw_version", 0)
+    full = full or not warehouse.fact.exists() or 0 < seen < source.overwritten_in
+    folders = source.folders if full else warehouse.raw.folders_since(seen, source)
+    raw, fact = warehouse.raw.scan(source, folders), warehouse.fact.with_notes(raw_version=source.number)
+    # An id has the same period in both tables, so rows that the raw table has filed need no shuffle.
+    unfiled = any(map(is_attached, folders))
+    if full:
+        fact.overwrite(star.fact_observations(raw, PERIOD), gather=unfiled)
     else:
-        # An id has the same period in both tables, even after a correction has moved its time.
-        delta = fact_delta(raw, warehouse.fact.read(), PERIOD)
-        merge_into(warehouse.fact, delta, OBSERVATION_KEY, same_period=True)
+        delta = fact_delta(raw, fact.read(), PERIOD)
+        delete_insert_into(fact, delta, OBSERVATION_KEY, same_period=True, gather=unfiled)
 
 
 def build_star(warehouse: Warehouse, full: bool = False) -> None:

@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.times import minus_hours
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED, station_feed_name, station_marks
-from roadmart.models.feed import ORIGIN, accepted_rows, event_time, rejected_rows, validate_feed
+from roadmart.models.feed import accepted_rows, parsed_field, rejected_rows, require_feed, validate_feed
 from roadmart.operators.gate import SUCCESS, batch_checks, batch_summary, quality_gate
+from roadmart.operators.joins import join_lookup
 from roadmart.operators.merge import inherit
-from roadmart.operators.validation import require_columns, stamp_batch
+from roadmart.operators.table_merge import upsert_draft_into
+from roadmart.operators.validation import stamp_batch
 from roadmart.plans import store
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import cached, concurrently, written
-from roadmart.sources.schemas import SOURCE_FIELDS
+from roadmart.runtime import concurrently, written, written_for_now
 
 DELIVERY_BATCH_PREFIX = "file-"
 
@@ -34,7 +35,7 @@ def load_stations(
     A station's batch id is `<job_id>-<station_id>`; all rejected rows share the job's quarantine.
     When a job is run again, the stations that it has already loaded keep their recorded windows.
     """
-    require_columns(feed, (*ORIGIN, *SOURCE_FIELDS))
+    require_feed(feed)
     job_id, start_at = job_id or uuid.uuid4().hex, F.col("start_at")
     from_marks = (
         feed.groupBy("station_id")
@@ -49,9 +50,9 @@ def load_stations(
         )
     )
     windows = written(inherit(from_marks, warehouse.runs.read(), ["batch_id"], ["start_at"]))
-    bounded = feed.join(windows.select("station_id", "start_at"), "station_id")
-    in_window = bounded.where(start_at.isNull() | (event_time() >= start_at)).drop("start_at")
-    with cached(validate_feed(in_window)) as tagged:
+    bounded = join_lookup(feed, windows.select("station_id", "start_at"), ["station_id"])
+    in_window = bounded.where(start_at.isNull() | (parsed_field("date_time") >= start_at)).drop("start_at")
+    with written_for_now(validate_feed(in_window)) as tagged:
         summaries = windows.join(batch_summary(tagged, "station_id"), "station_id", "left").fillna(0)
         verdicts = _store_passing(warehouse, tagged, summaries, "station_id", job_id)
     store.store_marks(warehouse, verdicts.where(F.col("status") == SUCCESS))
@@ -69,7 +70,7 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame, job_id: str, feed_nam
         "source_rows": F.col("window_rows"),
         "start_at": F.lit(None).cast("timestamp_ntz"),
     }
-    with cached(validate_feed(feed)) as tagged:
+    with written_for_now(validate_feed(feed)) as tagged:
         summaries = batch_summary(tagged, "file_id", station_id=F.min("station_id")).withColumns(run_details)
         verdicts = _store_passing(warehouse, tagged, summaries, "file_id", job_id)
     newest = F.max(F.struct("max_observed_at", "batch_id")).alias("newest")
@@ -92,8 +93,9 @@ def _store_passing(warehouse: Warehouse, tagged: DataFrame, summaries: DataFrame
         lambda: warehouse.quarantine.write(rejected_rows(tagged), job_id),
     )
     passing = verdicts.where(F.col("status") == SUCCESS)
-    rows = accepted_rows(tagged).join(passing.select(key, "batch_id"), key)
-    store.store_accepted(warehouse, stamp_batch(rows, F.col("batch_id"), stamp), stamp)
+    rows = join_lookup(accepted_rows(tagged), passing.select(key, "batch_id"), [key])
+    raw, base = store.stamped_raw(warehouse, stamp), warehouse.raw.current()
+    upsert_draft_into(raw, base, raw.draft(base, stamp_batch(rows, F.col("batch_id"), stamp)), store.OBSERVATION_KEY)
 
     constants = {"run_mode": "incremental", "started_at": started_at, "finished_at": datetime.now(UTC), "end_at": None}
     runs = passing.withColumns({name: F.lit(value) for name, value in constants.items()})

@@ -1,4 +1,9 @@
-"""One audited load of a feed into the raw table: incremental, backfill or full refresh."""
+"""One audited load of a feed into the raw table: incremental, backfill or full refresh.
+
+A load writes, audits and only then publishes. The feed is parsed once, straight into a draft in the
+raw table's layout. The gate reads a few columns of that draft, and a batch that passes is committed as
+it lies. So no row is cached or written twice, and no reader ever sees a refused batch.
+"""
 
 from __future__ import annotations
 
@@ -12,20 +17,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
-from roadmart.models.feed import ORIGIN, accepted_rows, event_time, rejected_rows, validate_feed
+from roadmart.models.feed import QUARANTINE_RECORD, accepted_rows, rejected_rows, validate_feed
 from roadmart.models.reports import table_coverage
 from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate
-from roadmart.operators.table_merge import merge_into
-from roadmart.operators.validation import require_columns, stamp_batch, time_window
+from roadmart.operators.table_merge import delete_insert_into, upsert_draft_into
+from roadmart.operators.validation import REASON, stamp_batch, time_window
 from roadmart.plans import store
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import cached, concurrently, small_frame
-from roadmart.sources.schemas import SOURCE_FIELDS
+from roadmart.runtime import concurrently, small_frame
+from roadmart.sources.table import PERIOD, Draft, Table, Version, period_of
 
 log = logging.getLogger(__name__)
 
 # A load's writes, in order.
-STEPS = ("quarantine", "rows", "ledger", "summary", "mark")
+STEPS = ("quarantine", "rows", "records", "mark")
+
+# Rejected rows have no period in a draft. This is what Spark calls the folder of a null partition value.
+NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
 
 REPORT_SCHEMA = """
     status string, batch_id string, feed_name string, station_id bigint, run_mode string,
@@ -130,6 +138,20 @@ def _log_step(step: str) -> None:
     log.info("Load has written its %s", step)
 
 
+def _draft_batch(raw: Table, base: Version, batch: DataFrame) -> Draft | None:
+    """Write a validated batch with its rejected rows apart. A new warehouse is not begun for no valid row."""
+    if not raw.exists() and accepted_rows(batch).isEmpty():
+        return None
+    filed = raw.with_period(batch).withColumn(PERIOD, F.when(F.col(REASON).isNull(), F.col(PERIOD)))
+    return raw.draft(base, filed, carry=[REASON, QUARANTINE_RECORD])
+
+
+def _accepted_and_rejected(draft: Draft) -> tuple[Draft, Draft]:
+    rejected = [folder for folder in draft.folders if period_of(folder) == NO_PERIOD]
+    accepted = [folder for folder in draft.folders if folder not in rejected]
+    return replace(draft, folders=accepted), replace(draft, folders=rejected)
+
+
 def load(
     warehouse: Warehouse,
     feed: DataFrame,
@@ -138,63 +160,75 @@ def load(
 ) -> LoadReport:
     """Validate the feed's rows in the window, quarantine the bad ones, and gate and store the rest.
 
-    Raises `LoadRefused` if nothing is valid, having written nothing, or if the gate fails, having
-    written only the quarantine. `on_step` is called after each of `STEPS`. Every write is all or
-    nothing and the mark moves last, so a load that stops is completed by running it again with the
-    same batch id.
+    Raises `LoadRefused` if nothing is valid, leaving nothing behind, or if the gate fails, leaving
+    only the quarantine. `on_step` is called after each of `STEPS`. Every write is all or nothing and
+    the mark moves last, so a load that stops is completed by running it again with the same batch id.
     """
-    spark, started_at = warehouse.spark, datetime.now(UTC)
-    require_columns(feed, (*ORIGIN, *SOURCE_FIELDS))
-    mark, start_at = _mark_and_start(warehouse, options)
+    spark, started_at, batch_id = warehouse.spark, datetime.now(UTC), options.batch_id or uuid.uuid4().hex
+    tagged, (mark, start_at), stamp = concurrently(
+        spark,
+        lambda: validate_feed(feed),
+        lambda: _mark_and_start(warehouse, options),
+        lambda: store.next_stamp(warehouse),
+    )
+    raw = store.stamped_raw(warehouse, stamp)
+    base = raw.emptied() if options.full_refresh else raw.current()
+    batch = stamp_batch(tagged.where(time_window(F.col("observed_at"), start_at, options.end_at)), batch_id, stamp)
     windowed = start_at is not None or options.end_at is not None
+    draft, source_rows = concurrently(
+        spark, lambda: _draft_batch(raw, base, batch), lambda: feed.count() if windowed else None
+    )
 
-    with cached(validate_feed(feed.where(time_window(event_time(), start_at, options.end_at)))) as tagged:
-        verdict, source_rows, stamp = concurrently(
-            spark,
-            lambda: quality_gate(batch_summary(tagged)).first().asDict(recursive=True),
-            lambda: feed.count() if windowed else None,
-            lambda: store.next_stamp(warehouse),
-        )
-        report = LoadReport(
-            batch_id=options.batch_id or uuid.uuid4().hex,
-            feed_name=options.feed_name,
-            run_mode="full_refresh" if options.full_refresh else "incremental",
-            requested_start_at=options.start_at,
-            start_at=start_at,
-            end_at=options.end_at,
-            mark_before=mark,
-            started_at=started_at,
-            source_rows=source_rows if windowed else verdict["window_rows"],
-            **verdict,
-        )
-        if report.status != EMPTY:
-            warehouse.quarantine.write(rejected_rows(tagged), report.batch_id)
-            report = replace(report, quarantine_folder=warehouse.quarantine.folder(report.batch_id))
-            on_step("quarantine")
-        if report.status != SUCCESS:
-            raise LoadRefused(report)
-
-        rows = stamp_batch(accepted_rows(tagged), report.batch_id, stamp)
-        updated = store.store_accepted(warehouse, rows, stamp, replace_all=options.full_refresh)
-        on_step("rows")
-
+    summary = batch_summary(batch if draft is None else raw.scan_draft(draft))
+    verdict = quality_gate(summary).first().asDict(recursive=True)
+    report = LoadReport(
+        batch_id=batch_id,
+        feed_name=options.feed_name,
+        run_mode="full_refresh" if options.full_refresh else "incremental",
+        requested_start_at=options.start_at,
+        start_at=start_at,
+        end_at=options.end_at,
+        mark_before=mark,
+        started_at=started_at,
+        source_rows=source_rows if windowed else verdict["window_rows"],
+        **verdict,
+    )
+    if draft is None:
+        raise LoadRefused(report)
+    accepted, rejected = _accepted_and_rejected(draft)
+    if report.status != EMPTY:
+        warehouse.quarantine.write(rejected_rows(raw.scan_draft(rejected)), batch_id)
+        report = replace(report, quarantine_folder=warehouse.quarantine.folder(batch_id))
+        on_step("quarantine")
+    if report.status != SUCCESS:
+        raw.discard(draft.name)
+        raise LoadRefused(report)
+
+    raw.discard(*rejected.folders)
+    # An id hashes its row's time, so it can only match within its own period.
+    updated = upsert_draft_into(raw, base, accepted, store.OBSERVATION_KEY)
+    on_step("rows")
     inserted = report.accepted_rows - updated
     report = replace(report, inserted_rows=inserted, updated_rows=updated, finished_at=datetime.now(UTC))
     return _record(warehouse, report, on_step)
 
 
 def _record(warehouse: Warehouse, report: LoadReport, on_step: Callable[[str], None]) -> LoadReport:
+    """Store the run's summary, its ledger row and its check results, and then advance the mark."""
+
+    def summarise() -> LoadReport:
+        summary = replace(report, **table_coverage(warehouse.raw.read()).first().asDict())
+        delete_insert_into(warehouse.load_summaries, summary.to_frame(warehouse.spark), ["batch_id"])
+        return summary
+
     run = report.to_frame(warehouse.spark)
-    coverage, *_ = concurrently(
+    summary, *_ = concurrently(
         warehouse.spark,
-        lambda: table_coverage(warehouse.raw.read()).first().asDict(),
+        summarise,
         lambda: store.record_runs(warehouse, run),
         lambda: store.record_checks(warehouse, batch_checks(run, "batch_id")),
     )
-    on_step("ledger")
-    report = replace(report, **coverage)
-    merge_into(warehouse.load_summaries, report.to_frame(warehouse.spark), ["batch_id"])
-    on_step("summary")
+    on_step("records")
     store.store_marks(warehouse, run)
     on_step("mark")
-    return report
+    return summary

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from roadmart.models import control
 from roadmart.operators.merge import latest_per_key
-from roadmart.operators.table_merge import insert_missing_into, merge_into, upsert_into
+from roadmart.operators.table_merge import delete_insert_into, insert_missing_into, upsert_into
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import cached
+from roadmart.runtime import written_for_now
+from roadmart.sources.table import PERIOD, Table
 
 OBSERVATION_KEY = ["observation_id"]
 KEPT_ON_MATCH = ["source_row_number"]
@@ -34,26 +35,20 @@ def next_stamp(warehouse: Warehouse) -> datetime:
     return max(datetime.now(UTC), newest + TICK)
 
 
-def store_accepted(warehouse: Warehouse, rows: DataFrame, stamp: datetime, replace_all: bool = False) -> int:
-    """Store rows that carry `stamp`, and count those that matched a stored id.
-
-    An id hashes its row's time, so only the periods of the batch are searched for matches.
-    """
-    raw = warehouse.raw.with_notes(stamp=stamp.isoformat())
-    if replace_all:
-        raw.overwrite(rows)
-        return 0
-    return upsert_into(raw, rows, OBSERVATION_KEY, KEPT_ON_MATCH, same_period=True)
+def stamped_raw(warehouse: Warehouse, stamp: datetime) -> Table:
+    """The raw table, for a write whose rows carry `stamp`."""
+    return warehouse.raw.with_notes(stamp=stamp.isoformat())
 
 
 def collapse_batches(staged: DataFrame) -> DataFrame:
     """The one batch that has the same effect as applying stamped batches one after another."""
-    return latest_per_key(staged, OBSERVATION_KEY, ["ingested_at"], keep_first=KEPT_ON_MATCH)
+    kept = [name for name in (*KEPT_ON_MATCH, PERIOD) if name in staged.columns]
+    return latest_per_key(staged, OBSERVATION_KEY, ["ingested_at"], keep_first=kept)
 
 
 def merge_staged(warehouse: Warehouse, staged: DataFrame) -> None:
     """Upsert validated batches. A correction may carry another time, so every period is searched."""
-    with cached(collapse_batches(staged)) as batch:
+    with written_for_now(collapse_batches(warehouse.raw.with_period(staged))) as batch:
         upsert_into(warehouse.raw, batch, OBSERVATION_KEY, KEPT_ON_MATCH)
 
 
@@ -64,7 +59,7 @@ def record_runs(warehouse: Warehouse, runs: DataFrame) -> None:
 
 def record_checks(warehouse: Warehouse, checks: DataFrame) -> None:
     """Store check results, one row per batch id and check. The last record of a check stays."""
-    merge_into(warehouse.checks, checks, ["batch_id", "check_name"])
+    delete_insert_into(warehouse.checks, checks, ["batch_id", "check_name"])
 
 
 def store_marks(warehouse: Warehouse, progress: DataFrame) -> None:

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from roadmart.sources.filesystem import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
@@ -36,16 +38,34 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/roadmart/{label}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def written(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
-    This cuts the lineage in a way that survives lost executors. It is also how the lookup side of
-    a skewed join is prepared: Spark now knows its true size and broadcasts it only if it fits.
-    If it does not, both sides get a plain shuffle, whose hot partitions adaptive execution splits.
+    This cuts the lineage in a way that survives lost executors. Unlike with `checkpoint()`, later
+    steps read only the columns they need, and Spark knows the true size when it plans a join.
     """
-    folder = work_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _write_and_read(rows, work_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def written_for_now(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `written`, for large intermediates that nothing reads after the block. Their files then go."""
+    parent, _, name = work_folder(rows.sparkSession, "step").rpartition("/")
+    try:
+        yield _write_and_read(rows, f"{parent}/{name}")
+    finally:
+        Folder(rows.sparkSession, parent).remove(name)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored or cached rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
 @contextmanager
@@ -60,9 +80,10 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side; a failure is raised once all have ended."""
+    first, *others = actions
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in others]
+        return [first(), *[future.result() for future in futures]]
 
 
 def small_frame(spark: SparkSession, schema: str | StructType, records: Iterable[Mapping]) -> DataFrame:

@@ -1,19 +1,21 @@
 """Reading and unpacking ZIP archives that each hold a gzipped CSV file.
 
-Spark lists the archives and deals them to tasks by size; a task streams each of its archives. Gzip
-cannot be split, so one archive is one task's work. Unpack very large ones: CSV files do split.
+Spark lists the archives and deals them to tasks, which stream them. Gzip cannot be split, so one task
+decompresses an archive; the lines of a large one are then dealt to many tasks to be taken apart.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadmart.runtime import written
 from roadmart.sources.csv_folder import header_verdict, numbered_lines, pick_fields, with_field_positions
-from roadmart.sources.deliveries import delivery_name, map_files, spread_files, with_delivery_ids
+from roadmart.sources.deliveries import delivery_name, map_files, spread_files, tasks_for, with_delivery_ids
 from roadmart.sources.file_io import UNREADABLE, BadArchive, TaskFolder
 from roadmart.sources.filesystem import Folder
 from roadmart.sources.schemas import SOURCE_FIELDS
@@ -21,7 +23,12 @@ from roadmart.sources.schemas import SOURCE_FIELDS
 UNPACKED = "unpacked"
 MISSING_COLUMNS = "missing_columns"
 
-LINE_BLOCKS = "file_name string, member_name string, header string, first_row bigint, lines array<string>"
+LARGE_MEMBER_BYTES = 4 << 20
+
+INSPECTIONS = "file_name string, member_name string, header string, member_bytes bigint, damage string"
+LINE_BLOCKS = """
+    file_id bigint, station_id bigint, member_name string, positions array<int>, first_row bigint, lines array<string>
+"""
 UNPACK_RESULTS = """
     file_id bigint, status string, archive_bytes bigint, archive_sha256 string,
     output_path string, output_bytes bigint, output_sha256 string
@@ -50,20 +57,21 @@ class ArchiveFolder:
         def read(archives: Iterator[dict]) -> Iterator[dict]:
             folder = TaskFolder(uri)
             for archive in archives:
-                try:
-                    block = {**archive, "member_name": folder.verified_member(archive["file_name"])}
-                except BadArchive:
-                    continue
-                first_row = 0
+                first_row = -1
                 for lines in folder.member_lines(archive["file_name"]):
-                    if "header" not in block:
-                        block["header"] = lines.pop(0)
-                    yield {**block, "first_row": first_row, "lines": lines}
+                    yield {**archive, "first_row": first_row, "lines": lines}
                     first_row += len(lines)
 
-        blocks = with_delivery_ids(map_files(self.deliveries().select("file_name"), read, LINE_BLOCKS))
-        lines = numbered_lines(with_field_positions(blocks, self.fields))
-        return pick_fields(lines, self.fields, "member_name")
+        def blocks_of(chosen: Column) -> DataFrame:
+            usable = with_field_positions(self._inspected.where(chosen), self.fields)
+            return map_files(spread_files(usable, self._tasks), read, LINE_BLOCKS)
+
+        large = F.col("member_bytes") > LARGE_MEMBER_BYTES
+        blocks = blocks_of(~large)
+        if not self._inspected.where(large).isEmpty():
+            blocks = blocks.unionByName(blocks_of(large).repartition(self._tasks, "file_id", "first_row"))
+        below_header = numbered_lines(blocks).where(F.col("source_row_number") >= 0)
+        return pick_fields(below_header, self.fields, "member_name")
 
     def unusable(self, expected: DataFrame | None = None) -> DataFrame:
         """The archives that `rows` leaves out, with the `cause`.
@@ -71,19 +79,7 @@ class ArchiveFolder:
         Spark does not see files of zero bytes. To have them and absent archives reported too, pass
         the `file_id` of the `expected` archives.
         """
-        uri = Folder(self.spark, self.path).uri()
-
-        def inspect(archives: Iterator[dict]) -> Iterator[dict]:
-            folder = TaskFolder(uri)
-            for archive in archives:
-                try:
-                    folder.verified_member(archive["file_name"])
-                    yield {**archive, "header": next(folder.member_lines(archive["file_name"]), [None])[0]}
-                except BadArchive as damage:
-                    yield {**archive, "damage": str(damage)}
-
-        names = self.deliveries().select("file_name")
-        found = with_delivery_ids(map_files(names, inspect, "file_name string, header string, damage string"))
+        found = self._inspected
         if expected is not None:
             found = found.join(expected.select("file_id"), "file_id", "full")
         damage = F.when(F.col("file_name").isNull(), UNREADABLE).otherwise(F.col("damage"))
@@ -114,4 +110,25 @@ class ArchiveFolder:
                     yield {**file, "status": unpacked}
 
         names = archives.select("file_id", "file_name", delivery_name("csv").alias("output_path"))
-        return map_files(spread_files(names), unpack_each, UNPACK_RESULTS)
+        return map_files(spread_files(names, self._tasks), unpack_each, UNPACK_RESULTS)
+
+    @cached_property
+    def _tasks(self) -> int:
+        return tasks_for(self.spark, self.path)
+
+    @cached_property
+    def _inspected(self) -> DataFrame:
+        """Each archive's member and header, or its `damage`. Damage may show only in the last byte."""
+        uri = Folder(self.spark, self.path).uri()
+
+        def inspect(archives: Iterator[dict]) -> Iterator[dict]:
+            folder = TaskFolder(uri)
+            for archive in archives:
+                try:
+                    member_name, header, size = folder.inspect_member(archive["file_name"])
+                    yield {**archive, "member_name": member_name, "header": header, "member_bytes": size}
+                except BadArchive as damage:
+                    yield {**archive, "damage": str(damage)}
+
+        names = spread_files(self.deliveries().select("file_name"), self._tasks)
+        return written(with_delivery_ids(map_files(names, inspect, INSPECTIONS)))

@@ -1,33 +1,38 @@
 """Reading a folder of headered CSV files by column name, with each line's position in its file.
 
-Small files are read whole and numbered where they are read, without a shuffle. Larger ones are
-split over many tasks, which number their own lines and then add the counts of the earlier splits.
+Small files are read whole and numbered where they are read. Larger ones are split over many tasks,
+which number their own lines and then add the counts of the earlier splits. Neither way sorts a line.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadmart.functions import csv_text
 from roadmart.functions.text import null_if_token
+from roadmart.operators.columns import with_column_once
 from roadmart.operators.sequences import earlier_rows
-from roadmart.operators.validation import with_columns_once
+from roadmart.runtime import written
 from roadmart.sources.deliveries import with_delivery_ids
 from roadmart.sources.schemas import SOURCE_FIELDS
 
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 4 << 20
+
+# The file name endings by which Spark's line reader knows to decompress.
+COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
 
 def with_field_positions(headed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace `header` with the `positions` of the fields, dropping rows whose header lacks one."""
-    names = F.col("names")
-    positions = F.transform(F.lit(list(fields)), lambda name: F.array_position(names, name).cast("int") - 1)
-    named = with_columns_once(headed, {"names": csv_text.column_names(F.col("header"))})
-    return named.withColumn("positions", positions).where(F.array_min("positions") >= 0).drop("header", "names")
+    named = headed.withColumn("header", csv_text.split_fields(F.col("header")))
+    positions = F.array(*[csv_text.field_position(F.col("header"), name) for name in fields])
+    none_lacking = F.sort_array("positions")[0].isNotNull()
+    return with_column_once(named, "positions", positions).where(none_lacking).drop("header")
 
 
 def numbered_lines(blocks: DataFrame) -> DataFrame:
@@ -39,9 +44,9 @@ def numbered_lines(blocks: DataFrame) -> DataFrame:
 
 def pick_fields(lines: DataFrame, fields: Sequence[str], *identity: str) -> DataFrame:
     """The fields of each `line` at its `positions`, untrimmed, with null for a null token."""
-    split = with_columns_once(lines, {"cells": csv_text.split_fields(F.col("line"))})
+    split = lines.withColumn("cells", csv_text.split_fields(F.col("line")))
     picked = {name: F.get("cells", F.col("positions")[index]) for index, name in enumerate(fields)}
-    texts = with_columns_once(split, {name: csv_text.unquote(cell) for name, cell in picked.items()})
+    texts = split.withColumns({name: csv_text.unquote(cell) for name, cell in picked.items()})
     values = [null_if_token(F.col(name)).alias(name) for name in fields]
     return texts.select("file_id", "source_row_number", "station_id", *identity, *values)
 
@@ -49,7 +54,7 @@ def pick_fields(lines: DataFrame, fields: Sequence[str], *identity: str) -> Data
 def header_and_lines(files: DataFrame, text: str) -> DataFrame:
     """Replace a column of whole files with their `header` and their data `lines`."""
     lines = F.col("lines")
-    split = with_columns_once(files, {"lines": csv_text.filled_lines(F.col(text))}).drop(text)
+    split = with_column_once(files, "lines", csv_text.filled_lines(F.col(text))).drop(text)
     return split.withColumns({"header": F.get(lines, 0), "lines": F.slice(lines, 2, F.size(lines))})
 
 
@@ -64,9 +69,22 @@ def header_verdict(fields: Sequence[str] = SOURCE_FIELDS) -> list[Column]:
     ]
 
 
+def _splits_of(lines: DataFrame) -> DataFrame:
+    """Per split of each file: the file's `header`, and the `shift` from a line's order to its position."""
+    in_file = Window.partitionBy("file_name").orderBy("split")
+    splits = written(
+        lines.groupBy("file_name", "split")
+        .agg(F.min("order").alias("order"), F.count("*").alias("lines"))
+        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_rows(in_file)), F.lit(0)))
+    )
+    first_lines = lines.join(splits.where(F.col("lines_before") == 0), "order", "left_semi")
+    shifts = splits.select("file_name", "split", (F.col("lines_before") - F.col("order") - 1).alias("shift"))
+    return shifts.join(first_lines.select("file_name", F.col("line").alias("header")), "file_name")
+
+
 @dataclass(frozen=True)
 class CsvFolder:
-    """The CSV files at `path`, a flat folder or a single file."""
+    """The CSV files at `path`, a flat folder or a single file. They may be compressed, as `.csv.gz` is."""
 
     spark: SparkSession
     path: str
@@ -75,9 +93,13 @@ class CsvFolder:
 
     def rows(self) -> DataFrame:
         """One row per data line of every file that has all the fields."""
-        blocks = self._usable(self._small_files().withColumn("first_row", F.lit(0)))
-        lines = numbered_lines(blocks).unionByName(self._numbered_large_lines())
-        return pick_fields(lines, self.fields)
+        numbered = numbered_lines(self._usable(self._small_files.withColumn("first_row", F.lit(0))))
+        if self._large_files:
+            lines, splits = self._large_files
+            placed = lines.join(written(self._usable(splits)), ["file_name", "split"])
+            placed = placed.withColumn("source_row_number", F.col("order") + F.col("shift"))
+            numbered = numbered.unionByName(placed.where(F.col("source_row_number") >= 0).select(numbered.columns))
+        return pick_fields(numbered, self.fields)
 
     def unusable(self, expected: DataFrame | None = None) -> DataFrame:
         """The files that `rows` leaves out, with the columns they lack.
@@ -85,8 +107,11 @@ class CsvFolder:
         Spark does not see files of zero bytes. To have them and absent files reported too, pass
         the `file_id` of the `expected` files.
         """
-        first_splits = self._splits().where(F.col("lines_before") == 0).select("file_name", "header")
-        headers = with_delivery_ids(self._small_files().drop("lines").unionByName(first_splits))
+        headers = self._small_files.select("file_name", "header")
+        if self._large_files:
+            _, splits = self._large_files
+            headers = headers.unionByName(splits.select(headers.columns).distinct())
+        headers = with_delivery_ids(headers)
         if expected is not None:
             headers = headers.join(expected.select("file_id"), "file_id", "full")
         return headers.select("file_id", "file_name", *header_verdict(self.fields)).where("NOT usable")
@@ -94,38 +119,26 @@ class CsvFolder:
     def _usable(self, headed: DataFrame) -> DataFrame:
         return with_field_positions(with_delivery_ids(headed), self.fields)
 
+    def _is_small(self) -> Column:
+        compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
+        return (F.col("_metadata.file_size") <= self.whole_file_bytes) & ~compressed
+
+    @cached_property
     def _small_files(self) -> DataFrame:
-        files = self.spark.read.text(self.path, wholetext=True)
-        small = files.where(F.col("_metadata.file_size") <= self.whole_file_bytes)
-        return header_and_lines(small.select("_metadata.file_name", "value"), "value")
-
-    def _large_lines(self) -> DataFrame:
-        """`order` is compared only within a split, where every attempt of a task gives the same one."""
-        return (
-            self.spark.read.text(self.path)
-            .where((F.col("_metadata.file_size") > self.whole_file_bytes) & F.col("value").rlike(r"[^ \t]"))
-            .select(
-                "_metadata.file_name",
-                F.col("_metadata.file_block_start").alias("split"),
-                F.monotonically_increasing_id().alias("order"),
-                F.col("value").alias("line"),
-            )
-        )
-
-    def _splits(self) -> DataFrame:
-        in_file = Window.partitionBy("file_name").orderBy("split")
-        lines_before = F.coalesce(F.sum(F.count("*")).over(earlier_rows(in_file)), F.lit(0))
-        header = F.first(F.min_by("line", "order")).over(in_file)
-        splits = self._large_lines().groupBy("file_name", "split")
-        return splits.agg(lines_before.alias("lines_before"), header.alias("header"))
-
-    def _numbered_large_lines(self) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("file_name", "split").orderBy("order"))
-        return (
-            self._large_lines()
-            .withColumn("place", place)
-            .join(self._usable(self._splits()), ["file_name", "split"])
-            .withColumn("source_row_number", F.col("lines_before") + F.col("place") - 2)
-            .where(F.col("source_row_number") >= 0)
-            .drop("split", "order", "place", "lines_before")
-        )
+        files = self.spark.read.format("binaryFile").load(self.path).where(self._is_small())
+        text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
+        return header_and_lines(files.select("_metadata.file_name", text), "text")
+
+    @cached_property
+    def _large_files(self) -> tuple[DataFrame, DataFrame] | None:
+        """The other files' lines and splits, if there are any.
+
+        The lines are written once. How Spark splits a file depends on the executors it has at that
+        moment, so a second scan could disagree with the first about where a split begins.
+        """
+        filled = self.spark.read.text(self.path).where(~self._is_small() & F.col("value").rlike(r"[^ \t]"))
+        if filled.isEmpty():
+            return None
+        place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("order")
+        lines = written(filled.select("_metadata.file_name", *place, F.col("value").alias("line")))
+        return lines, written(_splits_of(lines))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,7 +18,8 @@ from roadmart.sources.filesystem import Folder
 
 DELIVERY_NAME = r"^(-?[0-9]+)_(-?[0-9]+)\."
 UNKNOWN_STATION = 0
-RECORDS_PER_BATCH = 32
+RECORDS_PER_BATCH = 64
+BYTES_PER_TASK = 64 << 20
 
 
 def delivery_name(extension: str) -> Column:
@@ -37,9 +38,15 @@ def with_delivery_ids(files: DataFrame) -> DataFrame:
     )
 
 
-def spread_files(names: DataFrame) -> DataFrame:
-    """Deal a list of files to many tasks. Spark would size the tasks by the list, not by the files."""
-    return names.repartition(names.sparkSession.sparkContext.defaultParallelism, "file_name")
+def tasks_for(spark: SparkSession, folder: str) -> int:
+    """How many tasks should share a folder's files: every core, and more if that keeps each task short."""
+    files = Folder(spark, folder)
+    return max(spark.sparkContext.defaultParallelism, files.size() // BYTES_PER_TASK if files.exists() else 0)
+
+
+def spread_files(names: DataFrame, tasks: int) -> DataFrame:
+    """Deal a list of files to so many tasks. Spark would size the tasks by the list, not by the files."""
+    return names.repartition(tasks, "file_name")
 
 
 def map_files(files: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:

@@ -74,6 +74,14 @@ def measure(content: Iterable[bytes], copy_to: BinaryIO | None = None) -> tuple[
     return size, checksum.hexdigest()
 
 
+def _as_text(content: BinaryIO) -> io.TextIOWrapper:
+    return io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace")
+
+
+def _filled(lines: Iterable[str]) -> Iterator[str]:
+    return (line.rstrip("\n") for line in lines if line.strip(" \t\n"))
+
+
 class TaskFolder:
     """A folder on shared storage as a task sees it, given its full Hadoop URI."""
 
@@ -129,16 +137,17 @@ class TaskFolder:
         with self.open_member(name) as (_, content):
             yield from blocks(content)
 
-    def verified_member(self, name: str) -> str:
-        """The name of an archive's CSV member, once it has been read to its end."""
+    def inspect_member(self, name: str) -> tuple[str, str | None, int]:
+        """The name, header line and size of an archive's CSV member, once it has been read to its end."""
         with self.open_member(name) as (member_name, content):
-            content.seek(0, io.SEEK_END)
-            return member_name
+            text = _as_text(content)
+            header = next(_filled(text), None)
+            return member_name, header, content.seek(0, io.SEEK_END)
 
     def member_lines(self, name: str) -> Iterator[list[str]]:
         """The lines of an archive's CSV member that are not blank, in lists of bounded size."""
         with self.open_member(name) as (_, content):
-            text = io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace")
+            text = _as_text(content)
             while lines := text.readlines(BLOCK_BYTES):
-                if filled := [line.rstrip("\n") for line in lines if line.strip(" \t\n")]:
+                if filled := list(_filled(lines)):
                     yield filled

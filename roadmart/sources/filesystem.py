@@ -21,6 +21,10 @@ class Folder:
         """The path with its scheme, which means the same on every machine."""
         return self._files.makeQualified(self._path).toString()
 
+    def exists(self) -> bool:
+        """Whether anything lies at the path."""
+        return self._files.exists(self._path)
+
     def create(self) -> None:
         """Make the folder and its parents if they are absent."""
         self._files.mkdirs(self._path)
@@ -31,7 +35,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names directly inside the folder; none if it is absent."""
-        if not self._files.exists(self._path):
+        if not self.exists():
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
 
@@ -57,6 +61,10 @@ class Folder:
             stream.close()
         self.rename(draft, name)
 
+    def remove(self, name: str) -> None:
+        """Remove an entry with all it holds. Only for uniquely named entries that the same run has made."""
+        self._files.delete(self._child(name), True)
+
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry within the folder, never over an existing one."""
         target = self._child(new_name)

@@ -7,8 +7,9 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.operators.joins import join_lookup
 from roadmart.runtime import written
-from roadmart.sources.deliveries import delivery_name, map_files, spread_files
+from roadmart.sources.deliveries import delivery_name, map_files, spread_files, tasks_for
 from roadmart.sources.file_io import TaskFolder
 from roadmart.sources.filesystem import Folder
 
@@ -30,7 +31,8 @@ def folder_checksums(deliveries: DataFrame, csv_folder: str) -> DataFrame:
             yield file
 
     names = deliveries.select("file_id", delivery_name("csv").alias("file_name"))
-    return map_files(spread_files(names), measure, "file_id bigint, bytes bigint, sha256 string")
+    spread = spread_files(names, tasks_for(deliveries.sparkSession, csv_folder))
+    return map_files(spread, measure, "file_id bigint, bytes bigint, sha256 string")
 
 
 def intact_records(checksums: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -50,7 +52,7 @@ def audit_files(checksums: DataFrame, manifest: DataFrame) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        files.join(written(copies.where("copies > 1")), "sha256", "left")
+        join_lookup(files, written(copies.where("copies > 1")), ["sha256"], "left")
         .join(manifest.withColumn("listed", F.lit(True)), "file_id", "full")
         .select(
             "file_id",

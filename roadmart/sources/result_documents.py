@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.operators.validation import with_columns_once
+from roadmart.operators.columns import with_column_once
 
 # Entries are kept as text at first, so that one odd entry cannot spoil its whole document.
 DOCUMENT = "struct<results: array<string>>"
@@ -33,7 +33,7 @@ def parse_documents(reports: DataFrame) -> DataFrame:
     listed = F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), f"array<{DOCUMENT}>", STRICT_JSON)
     entries = F.when(F.size("body") == 2, F.get("body", 0)["results"])
     results = F.transform(entries, lambda entry: F.from_json(entry, ENTRY, STRICT_JSON))
-    return with_columns_once(with_columns_once(reports, {"body": listed}), {"results": results}).drop("body")
+    return with_column_once(reports.withColumn("body", listed), "results", results).drop("body")
 
 
 def result_entries(documents: DataFrame) -> DataFrame:

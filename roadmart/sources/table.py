@@ -1,9 +1,12 @@
 """Parquet tables whose writes are all or nothing.
 
 Overwriting Parquet in place loses rows when a job stops halfway. So every write here is an ordinary
-partitioned write into new folders, followed by one small version file that lists the folders which
-now make up the table. A write that stops earlier has changed nothing, and a reader keeps the version
-it opened. Nothing is ever deleted; `unused_folders` tells a retention job what it may remove.
+Spark write into new folders, followed by one small version file that lists the folders which now make
+up the table. A write that stops earlier has changed nothing, and a reader keeps the version it
+opened. Committed data is never deleted; `unused_folders` tells a retention job what it may remove.
+
+    <table>/part_write=7-5f0c9a1e/part_period=2024-01-01/part-00000-....parquet
+    <table>/_versions/0000000007.json
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ import uuid
 from bisect import bisect
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
-from datetime import date
 from functools import reduce
 from itertools import count
 
@@ -24,9 +26,14 @@ from pyspark.sql.types import StructType
 from roadmart.runtime import small_frame
 from roadmart.sources.filesystem import Folder
 
-# Stored with every row: the period under which it is filed and the folder that holds it.
-PERIOD = "_period"
-FOLDER = "_folder"
+# The partition columns: the write that stored a row, and the first day of the period it is filed under.
+WRITE = "part_write"
+PERIOD = "part_period"
+GRAINS = ("month", "week", "day")
+
+# Row groups of this size let several tasks share a file, and let a filter on time skip most of one.
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "131072"}
+MIN_GATHER_PARTITIONS = 128
 
 
 @dataclass(frozen=True)
@@ -41,8 +48,13 @@ class Version:
     notes: dict = field(default_factory=dict)
 
 
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
+@dataclass(frozen=True)
+class Draft:
+    """Rows that lie in a table's folder, but that no reader sees until they are committed."""
+
+    name: str
+    folders: Sequence[str]
+    schema: StructType
 
 
 def is_attached(folder: str) -> bool:
@@ -50,15 +62,35 @@ def is_attached(folder: str) -> bool:
     return ":/" in folder
 
 
-def period_label(folder: str) -> str:
-    """The period in the name of one of a table's own folders; empty if the table has none."""
-    return folder.partition("_")[2]
+def period_of(folder: str) -> str:
+    """The period in a folder's name, as an ISO date; empty if the name has none."""
+    return folder.partition(f"/{PERIOD}=")[2]
 
 
-def folders_of_periods(folders: Sequence[str], periods: Collection[date]) -> list[str]:
+def folders_of_periods(folders: Sequence[str], periods: Collection[str]) -> list[str]:
     """The folders that can hold rows of these periods."""
-    labels = {period.isoformat() for period in periods}
-    return [folder for folder in folders if is_attached(folder) or period_label(folder) in labels]
+    return [folder for folder in folders if is_attached(folder) or period_of(folder) in periods]
+
+
+def periods_in(rows: DataFrame) -> set[str]:
+    """The periods under which some rows are filed. The calendar bounds their number."""
+    return {str(period) for (period,) in rows.select(PERIOD).distinct().collect()}
+
+
+def rows_per_folder(scanned: DataFrame) -> dict[str, int]:
+    """How many of the rows, which come from `Table.scan`, lie in each folder."""
+
+    def folder(write: str, period: object) -> str:
+        if is_attached(write):
+            return write
+        return f"{WRITE}={write}" if period is None else f"{WRITE}={write}/{PERIOD}={period}"
+
+    period = F.when(~F.col(WRITE).contains(":/"), F.col(PERIOD))
+    return {folder(*place): rows for *place, rows in scanned.groupBy(WRITE, period).count().collect()}
+
+
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 @dataclass(frozen=True, eq=False)
@@ -77,110 +109,150 @@ class Table:
     grain: str = "month"
     notes: dict = field(default_factory=dict)
 
-    def current(self) -> Version:
-        """The latest committed version."""
-        log = self._log()
-        # Versions are numbered without gaps, so a few probes find the last one in a log of any length.
-        beyond = next(2**power for power in count() if not log.contains(_version_file(2**power)))
-        number = bisect(range(1, beyond), False, key=lambda each: not log.contains(_version_file(each)))
-        version = Version(**json.loads(log.read_text(_version_file(number)))) if number else Version()
+    def version(self, number: int) -> Version:
+        """A committed version."""
+        version = Version(**json.loads(self._log().read_text(_version_file(number)))) if number else Version()
         if self.time_column is not None and version.grain not in (None, self.grain):
             raise ValueError(f"{self.path} is filed by {version.grain}, not by {self.grain}")
         return version
 
+    def current(self) -> Version:
+        """The latest version. Numbers have no gaps, so a few probes find it in a log of any length."""
+        log = self._log()
+
+        def is_absent(number: int) -> bool:
+            return not log.contains(_version_file(number))
+
+        beyond = next(2**power for power in count() if is_absent(2**power))
+        return self.version(bisect(range(1, beyond), False, key=is_absent))
+
     def exists(self) -> bool:
         """Whether anything was ever committed, be it no rows."""
         return self._log().contains(_version_file(1))
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self.scan(self.current()).drop(PERIOD, FOLDER)
+        return self.scan(self.current()).drop(WRITE, PERIOD)
 
     def scan(self, version: Version, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its folders, with their period and folder."""
+        """The rows of a version, or of some of its folders, with their partition columns."""
         schema = self._schema(version)
         if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        filed = StructType(list(schema)).add(PERIOD, "date").add(FOLDER, "string")
-        folders = version.folders if folders is None else folders
-        parts = [
-            self.with_period(self.spark.read.schema(schema).parquet(folder)).withColumn(FOLDER, F.lit(folder))
-            for folder in folders
-            if is_attached(folder)
-        ]
-        if own := [f"{self.path}/{folder}" for folder in folders if not is_attached(folder)]:
-            parts.append(self.spark.read.schema(filed).parquet(*own))
-        return reduce(DataFrame.unionByName, parts) if parts else small_frame(self.spark, filed, [])
+        return self._read_folders(version.folders if folders is None else folders, schema)
+
+    def scan_draft(self, draft: Draft) -> DataFrame:
+        """The rows of a draft, with their partition columns."""
+        return self._read_folders(draft.folders, draft.schema)
+
+    def folders_since(self, number: int, version: Version) -> list[str]:
+        """The folders of `version` that hold whatever was written after the version of this number."""
+        known = set(self.version(number).folders) if number >= version.overwritten_in else set()
+        return [folder for folder in version.folders if folder not in known]
 
     def with_period(self, rows: DataFrame) -> DataFrame:
         """Add the period under which the table would file each row, unless they have one."""
-        return rows if PERIOD in rows.columns else rows.withColumn(PERIOD, self._period())
+        if PERIOD in rows.columns:
+            return rows
+        return rows.withColumn(PERIOD, self._day() if self.grain == "day" else F.trunc(self._day(), self.grain))
 
-    def attach(self, dataset: str) -> None:
-        """Make an existing Parquet dataset the table's content without copying or changing it."""
-        base = self.current()
-        schema = self._schema(base) or self.spark.read.parquet(dataset).schema
-        self._commit(replace(base, overwritten_in=base.number + 1), [Folder(self.spark, dataset).uri()], schema)
+    def with_notes(self, **notes: int | str) -> Table:
+        """The same table, storing these notes with the versions that it commits."""
+        return replace(self, notes=notes)
+
+    def draft(self, base: Version, rows: DataFrame, carry: Sequence[str] = (), gather: bool = True) -> Draft:
+        """Write rows for the version after `base`. The files also hold the `carry` columns, unseen by readers.
 
-    def overwrite(self, rows: DataFrame) -> None:
+        Gathering is a shuffle that puts a small period in few files and spreads a large one over many
+        tasks. Rows that come straight from a table's own folders need none.
+        """
+        schema = self._schema(base) or rows.drop(WRITE, PERIOD, *carry).schema
+        typed = [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) `{each.name}`" for each in schema]
+        periods = [] if self.time_column is None else [PERIOD]
+        stored = (self.with_period(rows) if periods else rows).selectExpr(*typed, *carry, *periods)
+        if periods and gather:
+            stored = self._gathered(stored)
+        name = f"{WRITE}={base.number + 1}-{uuid.uuid4().hex[:8]}"
+        stored.write.options(**PARQUET_OPTIONS).partitionBy(periods).parquet(f"{self.path}/{name}")
+        return Draft(name, self._period_folders(name) if periods else [name], stored.drop(PERIOD).schema)
+
+    def commit(self, base: Version, *drafts: Draft, retired: Collection[str] = ()) -> None:
+        """Make `base`, less the `retired` folders and plus the drafts, the current version.
+
+        Raises `FileExistsError` if another writer has committed since `base`.
+        """
+        folders = [folder for folder in base.folders if folder not in retired]
+        folders += [folder for draft in drafts for folder in draft.folders]
+        schema = (self._schema(base) or drafts[0].schema).toNullable().jsonValue()
+        version = Version(base.number + 1, folders, schema, self.grain, base.overwritten_in, self.notes)
+        self._log().add_text(_version_file(version.number), json.dumps(asdict(version)))
+
+    def discard(self, *drafted: str) -> None:
+        """Remove a draft of this run, or some of its folders, that will not be committed."""
+        for folder in drafted:
+            Folder(self.spark, self.path).remove(folder)
+
+    def emptied(self) -> Version:
+        """The base for a commit that replaces all rows."""
+        current = self.current()
+        return Version(current.number, overwritten_in=current.number + 1)
+
+    def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace all rows."""
-        base = self.current()
-        self.swap(replace(base, schema=None, overwritten_in=base.number + 1), base.folders, rows)
+        base = self.emptied()
+        self.commit(base, self.draft(base, rows, gather=gather))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting the stored ones."""
-        self.swap(self.current(), (), rows)
+        base = self.current()
+        self.commit(base, self.draft(base, rows))
 
-    def swap(self, base: Version, retired: Collection[str], *pieces: DataFrame) -> None:
-        """Commit `base` less the `retired` folders, plus the pieces, each in folders of its own."""
-        schema = self._schema(base) or pieces[0].drop(PERIOD, FOLDER).schema
-        typed = [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) `{each.name}`" for each in schema]
-        labelled = [
-            self.with_period(piece).selectExpr(*typed, PERIOD, f"concat_ws('_', {index}, {PERIOD}) piece")
-            for index, piece in enumerate(pieces)
-        ]
-        rows = reduce(DataFrame.unionByName, labelled)
-        if self.time_column is not None:
-            # Rebalancing gathers a small period into one file and splits a large one over many tasks.
-            rows = rows.hint("rebalance", "piece")
-        name = f"v{base.number + 1}-{uuid.uuid4().hex[:8]}"
-        rows = rows.withColumn(FOLDER, F.concat(F.lit(f"{name}/piece="), "piece"))
-        rows.write.partitionBy("piece").parquet(f"{self.path}/{name}")
-        kept = [folder for folder in base.folders if folder not in retired]
-        self._commit(base, kept + self._pieces(name), schema)
+    def attach(self, dataset: str) -> None:
+        """Make an existing Parquet dataset the table's content without copying or changing it."""
+        base, uri = self.emptied(), Folder(self.spark, dataset).uri()
+        self.commit(base, Draft(uri, [uri], self._schema(base) or self.spark.read.parquet(uri).schema))
 
-    def with_notes(self, **notes: int | str) -> Table:
-        """The same table, storing these notes with the versions that it commits."""
-        return replace(self, notes=notes)
+    def size_of(self, folder: str) -> int:
+        """The bytes in one of the table's own folders."""
+        return Folder(self.spark, f"{self.path}/{folder}").size()
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or never committed data, which only earlier readers may still need."""
         used = set(self.current().folders)
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith("v")]
-        return [f"{self.path}/{piece}" for name in writes for piece in self._pieces(name) if piece not in used]
+        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith(WRITE)]
+        folders = [folder for write in writes for folder in self._period_folders(write) or [write]]
+        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
 
     def _log(self) -> Folder:
         return Folder(self.spark, f"{self.path}/_versions")
 
-    def _pieces(self, write: str) -> list[str]:
+    def _day(self) -> Column:
+        return F.to_date(F.lit(None) if self.time_column is None else self.time_column)
+
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        """Shuffle by thirds of a month. Adaptive execution then joins small partitions and splits large ones."""
+        partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_GATHER_PARTITIONS)
+        in_thirds = rows.withColumn("_third", F.floor(F.dayofmonth(self._day()) / 11))
+        return in_thirds.hint("rebalance", partitions, PERIOD, "_third").drop("_third")
+
+    def _period_folders(self, write: str) -> list[str]:
         names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith("piece=")]
+        return [f"{write}/{name}" for name in names if name.startswith(PERIOD)]
 
     def _schema(self, version: Version) -> StructType | None:
         if self.schema:
             return StructType.fromDDL(self.schema)
         return StructType.fromJson(version.schema) if version.schema else None
 
-    def _period(self) -> Column:
-        if self.time_column is None:
-            return F.lit(None).cast("date")
-        day = F.to_date(self.time_column)
-        return day if self.grain == "day" else F.trunc(day, self.grain)
-
-    def _commit(self, base: Version, folders: Sequence[str], schema: StructType) -> None:
-        columns = schema.toNullable().jsonValue()
-        version = Version(base.number + 1, folders, columns, self.grain, base.overwritten_in, self.notes)
-        self._log().add_text(_version_file(version.number), json.dumps(asdict(version)))
+    def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
+        partitioned = StructType(list(schema)).add(WRITE, "string").add(PERIOD, "date")
+        parts = [
+            self.with_period(self.spark.read.schema(schema).parquet(folder).withColumn(WRITE, F.lit(folder)))
+            for folder in filter(is_attached, folders)
+        ]
+        if own := [f"{self.path}/{folder}" for folder in folders if not is_attached(folder)]:
+            parts.append(self.spark.read.schema(partitioned).option("basePath", self.path).parquet(*own))
+        return reduce(DataFrame.unionByName, parts) if parts else small_frame(self.spark, partitioned, [])
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from roadmart.analysis.slots import SLOT, volume_cells, with_slot
 from roadmart.functions.times import utc_date
 from roadmart.models import feed as rules
+from roadmart.operators.table_merge import combine_into
 from roadmart.operators.validation import REASON
 from roadmart.sources.table import Table
-from roadmart.streaming.job import StreamJob, accumulate
+from roadmart.streaming.job import StreamJob, keep_summaries
 
 REASON_COUNTS = {
     "weather_rows": rules.MISSING_WEATHER,
@@ -46,7 +48,7 @@ def rejection_alerts(
 
     table = Table(feed.sparkSession, folder, time_column=utc_date("window_start"))
     verdicts = rules.validate_feed(feed).select("station_id", "landed_at", REASON)
-    windows = accumulate(verdicts, table, window, summarise, combine)
+    windows = keep_summaries(verdicts, table, summarise, partial(combine_into, keys=window, combine=combine))
     return replace(windows, result=lambda: windows.result().where("alerting").drop("alerting"))
 
 

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from roadmart.operators.merge import matched
-from roadmart.operators.table_merge import compact, merge_into
+from roadmart.operators.table_merge import compact
 from roadmart.runtime import cached, small_frame
 from roadmart.sources.table import Table
 
@@ -38,29 +37,24 @@ def each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int]
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
 
 
-def accumulate(
+def keep_summaries(
     stream: DataFrame,
     table: Table,
-    keys: Sequence[str],
     summarise: Callable[[DataFrame], DataFrame],
-    combine: Callable[[DataFrame], DataFrame],
+    merge: Callable[[Table, DataFrame], object],
 ) -> StreamJob:
     """Keep mergeable summaries of a stream in a table.
 
     Without a watermark, Spark's state store would hold every key for ever. Here the table is the
-    state: `summarise` reduces a micro-batch, and `combine` merges that with the stored rows of the
-    same keys. The micro-batch's number is committed with the rows, so none is ever added twice.
+    state: `summarise` reduces a micro-batch, and `merge` commits that into the table. The
+    micro-batch's number is committed with the rows, so none is ever added twice.
     """
 
-    def with_stored(stored: DataFrame, fresh: DataFrame) -> DataFrame:
-        return combine(matched(stored, fresh, keys).unionByName(fresh))
-
     def handle(batch: DataFrame, number: int) -> None:
         if table.current().notes.get("micro_batch", -1) >= number:
             return
         with cached(summarise(batch)) as fresh:
-            by_period = table.time_column is not None
-            merge_into(table.with_notes(micro_batch=number), fresh, keys, with_stored, same_period=by_period)
+            merge(table.with_notes(micro_batch=number), fresh)
         compact(table)
 
     def result() -> DataFrame:

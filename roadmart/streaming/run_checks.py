@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from roadmart.functions.times import utc_date
 from roadmart.operators.gate import BATCH_CHECKS
 from roadmart.operators.merge import matched
-from roadmart.operators.table_merge import compact, insert_missing_into, merge_into
+from roadmart.operators.table_merge import compact, delete_insert_into, insert_missing_into
 from roadmart.runtime import cached
-from roadmart.sources.table import PERIOD, Table, folders_of_periods
+from roadmart.sources.table import Table, folders_of_periods, periods_in
 from roadmart.streaming.job import StreamJob, each_batch
 
 LOG_LINES = """
@@ -84,8 +84,7 @@ def match_runs_and_checks(
 
     def stored_near(lines: DataFrame) -> DataFrame:
         around = lines.select(F.explode(F.array(F.col("at") - 2 * within, F.col("at") + 2 * within)).alias("at"))
-        (periods,) = log.with_period(around).agg(F.collect_set(PERIOD)).first()
-        version = log.current()
+        version, periods = log.current(), periods_in(log.with_period(around))
         return log.scan(version, folders_of_periods(version.folders, periods))
 
     def handle(batch: DataFrame, _: int) -> None:
@@ -93,7 +92,7 @@ def match_runs_and_checks(
             insert_missing_into(log, lines, LINE_KEY, same_period=True)
             affected = matched(in_blocks(stored_near(lines), reach), in_blocks(lines, reach), BLOCK)
             with cached(count_matches(affected, reach)) as recounted:
-                merge_into(results, recounted, ["batch_id", "finished_at"], same_period=True)
+                delete_insert_into(results, recounted, ["batch_id", "finished_at"], same_period=True)
         compact(log)
         compact(results)
 

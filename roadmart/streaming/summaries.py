@@ -1,20 +1,18 @@
-"""Streams that keep figures current: the weather mart, daily volumes and heavy sessions."""
+"""Streams that keep figures current: the weather mart and daily volumes."""
 
 from __future__ import annotations
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.functions.times import hour_number
 from roadmart.models import marts, star
 from roadmart.models.feed import valid_readings
-from roadmart.operators.sequences import number_sessions
-from roadmart.operators.table_merge import compact, merge_into
+from roadmart.operators.table_merge import combine_into, compact, delete_insert_into
 from roadmart.runtime import cached
 from roadmart.sources.table import Table
-from roadmart.streaming.job import StreamJob, accumulate, each_batch
+from roadmart.streaming.job import StreamJob, each_batch, keep_summaries
 
 
 def weather_mart(feed: DataFrame, folder: str) -> StreamJob:
@@ -32,7 +30,7 @@ def weather_mart(feed: DataFrame, folder: str) -> StreamJob:
 
     def handle(batch: DataFrame, _: int) -> None:
         with cached(batch) as changed:
-            merge_into(table, changed, star.WEATHER_LABELS)
+            delete_insert_into(table, changed, star.WEATHER_LABELS)
         compact(table)
 
     return StreamJob(each_batch(mart, folder, handle).outputMode("update"), table.read)
@@ -53,36 +51,4 @@ def daily_volume(observations: DataFrame, folder: str) -> StreamJob:
         return parts.groupBy(day).agg(*sums, peak).select("*", marts.mean_volume())
 
     table = Table(observations.sparkSession, folder, time_column="observation_date")
-    return accumulate(observations, table, day, summarise, combine)
-
-
-def heavy_sessions(observations: DataFrame, folder: str, gap_hours: int = 2) -> StreamJob:
-    """Keep each station's spells of heavy rows that lie at most `gap_hours` apart, one hour or more.
-
-    A station's stored sessions are merged anew with the arriving ones, so a late row can join two.
-    Rows are reduced per clock hour first, which bounds what one task sorts for a station.
-    """
-
-    def merged(spans: DataFrame, group: str) -> DataFrame:
-        spells = spans.groupBy("station_id", group).agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("heavy_rows").alias("heavy_rows"),
-            F.max("peak_volume").alias("peak_volume"),
-        )
-        return spells.drop(group)
-
-    def combine(spans: DataFrame) -> DataFrame:
-        gap = F.lit(timedelta(hours=gap_hours))
-        return merged(number_sessions(spans, ["station_id"], "first_at", "last_at", gap), "session")
-
-    moments = observations.where(star.is_heavy()).select(
-        "station_id",
-        hour_number("observed_at").alias("hour"),
-        F.col("observed_at").alias("first_at"),
-        F.col("observed_at").alias("last_at"),
-        F.lit(1).alias("heavy_rows"),
-        F.col("traffic_volume").alias("peak_volume"),
-    )
-    table = Table(observations.sparkSession, folder)
-    return accumulate(moments, table, ["station_id"], lambda batch: combine(merged(batch, "hour")), combine)
+    return keep_summaries(observations, table, summarise, partial(combine_into, keys=day, combine=combine))

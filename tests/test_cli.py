@@ -27,4 +27,4 @@ def test_refresh_backfill_and_query(spark, tmp_path, capsys):
     assert run("load", "--csv", late, "--start-at", MONDAY, "--end-at", MONDAY)[0] == 0
     assert run("build")[0] == 0
     assert "|73 " in run("sql", "SELECT sum(observation_count) FROM mart_hourly_patterns")[1]
-    assert "mart_hourly_patterns/v1-" in run("compact")[1]
+    assert "mart_hourly_patterns/part_write=1-" in run("compact")[1]

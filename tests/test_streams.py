@@ -15,7 +15,7 @@ from roadmart.plans.group_load import delivery_of_batch
 from roadmart.plans.load import read_mark
 from roadmart.sources.datasets import dataset_path, read_dataset
 from roadmart.sources.schemas import OBSERVATIONS
-from roadmart.streaming import alerts, ingest, summaries
+from roadmart.streaming import alerts, ingest, sessions, summaries
 from roadmart.streaming.landing import Backlog, read_landing
 from roadmart.streaming.run_checks import match_runs_and_checks
 from tests.compare import assert_rows, dataset_rows, grouped, stated_records, stated_result
@@ -56,7 +56,7 @@ def assert_as_stated(result, data_dir: str, name: str) -> None:
         ("stream_distinct_readings", ingest.distinct_readings, "feed_rows", "file_id"),
         ("stream_rejection_alerts", alerts.rejection_alerts, "feed_rows", "source_row_number"),
         ("stream_daily_volume", summaries.daily_volume, "raw_observations", "observation_id"),
-        ("stream_heavy_sessions", summaries.heavy_sessions, "raw_observations", "observation_id"),
+        ("stream_heavy_sessions", sessions.heavy_sessions, "raw_observations", "observation_id"),
     ],
 )
 def test_streams_of_one_input(spark, odd_dir, tmp_path, name, build, dataset, unit):
@@ -128,7 +128,7 @@ def test_a_late_row_joins_two_sessions_in_a_running_query(spark, tmp_path):
 
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = summaries.heavy_sessions(read_landing(spark, str(landing), OBSERVATIONS, 1 << 20), str(tmp_path / "out"))
+    job = sessions.heavy_sessions(read_landing(spark, str(landing), OBSERVATIONS, 1 << 20), str(tmp_path / "out"))
     query = job.start(every="100 milliseconds")
     try:
         land("first.parquet", 0, 4, 6.25)

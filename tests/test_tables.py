@@ -12,7 +12,7 @@ from roadmart.operators.table_merge import compact, insert_missing_into, upsert_
 from roadmart.runtime import small_frame
 from roadmart.sources.filesystem import Folder
 from roadmart.sources.schemas import OBSERVATIONS
-from roadmart.sources.table import Table, period_label
+from roadmart.sources.table import Table, period_of
 from tests.compare import assert_rows
 from tests.made_up import STAMP, hours, observation, write_rows
 
@@ -97,7 +97,7 @@ def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(table, frame):
     table.overwrite(frame())
     assert (opened.count(), table.read().count()) == (3, 0)
     with pytest.raises(FileExistsError):
-        table.swap(base, (), frame(observation("d")))
+        table.commit(base, table.draft(base, frame(observation("d"))))
 
 
 def test_an_attached_dataset_is_never_changed(tmp_path, table, frame):
@@ -116,13 +116,13 @@ def test_compaction_gathers_crowded_periods_and_keeps_notes(table, frame):
         assert table.current().number == number + 2
     before = volumes(table)
     compact(table, max_folders=3)
-    assert sorted(map(period_label, table.current().folders)) == ["2024-01-01", "2024-02-01", "2024-03-01"]
+    assert sorted(map(period_of, table.current().folders)) == ["2024-01-01", "2024-02-01", "2024-03-01"]
     assert volumes(table) == before and table.current().notes == {"micro_batch": 7}
 
 
 def test_the_grain_is_fixed_by_the_first_write(tmp_path, table):
     daily = replace(table, path=str(tmp_path / "daily"), grain="day")
     daily.overwrite(table.read())
-    assert sorted(map(period_label, daily.current().folders)) == ["2024-01-09", "2024-02-09"]
+    assert sorted(map(period_of, daily.current().folders)) == ["2024-01-09", "2024-02-09"]
     with pytest.raises(ValueError, match="filed by month"):
         replace(table, grain="day").read()

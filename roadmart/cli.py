@@ -2,112 +2,211 @@
 
 from __future__ import annotations
 
-import argparse
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, fields
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roadmart.jobs.catalog import all_jobs
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
+from roadmart.models.feed import IDENTITY, FeedDialect
 from roadmart.operators.gate import SUCCESS
 from roadmart.plans.acquire import acquire
+from roadmart.plans.group_load import load_stations
 from roadmart.plans.load import LoadOptions, LoadRefused, LoadReport, load
 from roadmart.plans.publish import publish_warehouse
 from roadmart.plans.refresh import RefreshReport, archived_rows, refresh, refresh_models, usable_rows
+from roadmart.plans.saved_reports import SAVED_REPORTS
 from roadmart.plans.warehouse import Warehouse
 from roadmart.session import build_session
 from roadmart.sources.database import session_database
+from roadmart.sources.table import GRAINS
+from roadmart.streaming.ingest import ingest_csv_files
+from roadmart.streaming.landing import read_csv_landing
 
 
-def _feed(warehouse: Warehouse, given: argparse.Namespace) -> DataFrame:
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _warehouse(given: Namespace) -> Warehouse:
+    return Warehouse(_session(), given.warehouse, given.grain)
+
+
+def _feed(warehouse: Warehouse, given: Namespace) -> DataFrame:
     if given.archives:
         return archived_rows(warehouse, given.archives, force_unpack=given.force_unpack)
-    return usable_rows(warehouse, given.csv) if given.csv else warehouse.spark.read.parquet(given.feed_rows)
+    if given.csv:
+        return usable_rows(warehouse, given.csv)
+    return warehouse.spark.read.parquet(given.feed_rows)
 
 
-def _options(given: argparse.Namespace) -> LoadOptions:
-    return LoadOptions(**{option.name: getattr(given, option.name) for option in fields(LoadOptions)})
+def _load_options(given: Namespace) -> LoadOptions:
+    return LoadOptions(
+        start_at=given.start_at,
+        end_at=given.end_at,
+        lookback_hours=given.lookback_hours,
+        batch_id=given.batch_id,
+        full_refresh=given.full_refresh,
+        feed_name=given.feed_name,
+        dialect=FeedDialect(tuple(given.identity), given.time_format),
+    )
 
 
-def _finish(report: LoadReport | RefreshReport) -> int:
+def _print_report(report: LoadReport | RefreshReport) -> int:
     print(json.dumps(asdict(report), default=str))
     return 0 if report.status == SUCCESS else 1
 
 
-def _acquire(warehouse: Warehouse, given: argparse.Namespace) -> None:
+def _deliver(rows: DataFrame, given: Namespace) -> None:
+    if given.output:
+        rows.write.parquet(given.output)
+    else:
+        rows.show(given.rows, truncate=False)
+
+
+def _acquire(given: Namespace) -> None:
     """Unpack landed archives and update the manifest."""
-    acquire(warehouse, given.archives, force=given.force_unpack).groupBy("status").count().show()
+    acquire(_warehouse(given), given.archives, force=given.force_unpack).groupBy("status").count().show()
 
 
-def _load(warehouse: Warehouse, given: argparse.Namespace) -> int:
-    """Load a source into the raw table."""
+def _load(given: Namespace) -> int:
+    """Load a source into the raw table as one batch."""
+    warehouse = _warehouse(given)
     try:
-        return _finish(load(warehouse, _feed(warehouse, given), _options(given)))
+        return _print_report(load(warehouse, _feed(warehouse, given), _load_options(given)))
     except LoadRefused as refusal:
-        return _finish(refusal.report)
+        return _print_report(refusal.report)
+
 
+def _load_stations(given: Namespace) -> None:
+    """Load a source into the raw table, each station with its own mark and gate."""
+    warehouse = _warehouse(given)
+    verdicts = load_stations(warehouse, _feed(warehouse, given), given.batch_id, given.lookback_hours)
+    verdicts.groupBy("status").count().show()
 
-def _build(warehouse: Warehouse, given: argparse.Namespace) -> int:
+
+def _ingest(given: Namespace) -> None:
+    """Load the CSV files that have landed since the last call, each with its own gate."""
+    warehouse = _warehouse(given)
+    job = ingest_csv_files(read_csv_landing(warehouse.spark, given.landing, given.batch_bytes), warehouse)
+    if given.every:
+        job.start(given.every).awaitTermination()
+    else:
+        job.catch_up()
+
+
+def _build(given: Namespace) -> int:
     """Build and test the models, and publish the reports."""
-    return _finish(refresh_models(warehouse, given.full_refresh))
+    return _print_report(refresh_models(_warehouse(given), given.full_refresh))
 
 
-def _refresh(warehouse: Warehouse, given: argparse.Namespace) -> int:
+def _refresh(given: Namespace) -> int:
     """Load, build, test and report."""
-    return _finish(refresh(warehouse, _feed(warehouse, given), _options(given)))
+    warehouse = _warehouse(given)
+    return _print_report(refresh(warehouse, _feed(warehouse, given), _load_options(given)))
 
 
-def _publish(warehouse: Warehouse, given: argparse.Namespace) -> None:
+def _publish(given: Namespace) -> None:
     """Send the raw table and the marts to the database named by spark.roadmart.jdbc.url."""
+    warehouse = _warehouse(given)
     publish_warehouse(warehouse, session_database(warehouse.spark), given.full_refresh)
 
 
-def _compact(warehouse: Warehouse, _: argparse.Namespace) -> None:
+def _compact(given: Namespace) -> None:
     """Gather small folders, and list the folders that no table uses any more."""
+    warehouse = _warehouse(given)
     warehouse.compact()
     for table in warehouse.tables.values():
         for folder in table.unused_folders():
             print(folder)
 
 
-def _sql(warehouse: Warehouse, given: argparse.Namespace) -> None:
-    """Run a SQL statement against the tables by name and show its first rows."""
-    warehouse.sql(given.statement).show(given.rows, truncate=False)
+def _sql(given: Namespace) -> None:
+    """Run a SQL statement, or a saved report, against the tables by name."""
+    _deliver(_warehouse(given).sql(SAVED_REPORTS.get(given.statement, given.statement)), given)
+
+
+def _run(given: Namespace) -> None:
+    """Run a ready-made job on a folder of input datasets."""
+    _deliver(all_jobs()[given.job](_session(), given.datasets), given)
+
+
+def _jobs(_: Namespace) -> None:
+    """List the ready-made jobs."""
+    for name, job in all_jobs().items():
+        print(f"{name}: {job.__doc__.splitlines()[0]}")
+
+
+def _warehouse_arguments(command: ArgumentParser) -> None:
+    command.add_argument("warehouse", help="the warehouse's folder")
+    command.add_argument("--grain", choices=GRAINS, default="month", help="the period by which rows are filed")
+
+
+def _source_arguments(command: ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--archives", help="a folder of landed ZIP archives")
+    source.add_argument("--csv", help="a CSV file or a folder of them")
+    source.add_argument("--feed-rows", help="a Parquet dataset of delivered rows")
+    command.add_argument("--force-unpack", action="store_true", help="skip no archive")
+    command.add_argument("--lookback-hours", type=int, default=DEFAULT_LOOKBACK_HOURS, help="reach of late rows")
+    command.add_argument("--batch-id", help="give the same one again to complete a load that stopped")
+
+
+def _batch_arguments(command: ArgumentParser) -> None:
+    for bound in ("--start-at", "--end-at"):
+        command.add_argument(bound, type=datetime.fromisoformat, help="an inclusive bound on event time")
+    command.add_argument("--feed-name", default=NETWORK_FEED, help="whose mark to use")
+    command.add_argument("--time-format", help="a Spark datetime pattern, if the feed's times are not ISO")
+    command.add_argument("--identity", nargs="+", default=IDENTITY, help="the columns that an id hashes")
+
+
+def _full_refresh_argument(command: ArgumentParser) -> None:
+    command.add_argument("--full-refresh", action="store_true", help="replace instead of merging")
+
+
+def _output_arguments(command: ArgumentParser) -> None:
+    command.add_argument("--output", help="a new folder for all rows as Parquet; without it, the first are shown")
+    command.add_argument("--rows", type=int, default=200, help="how many rows to show")
+
 
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="roadmart", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="roadmart", description=__doc__)
-    subparsers, commands = parser.add_subparsers(required=True), {}
-    for action in (_acquire, _load, _build, _refresh, _publish, _compact, _sql):
-        command = commands[action] = subparsers.add_parser(action.__name__.lstrip("_"), help=action.__doc__)
+    def add(name: str, action: Callable, *argument_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        command = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         command.set_defaults(action=action)
-        command.add_argument("warehouse", help="the warehouse's folder")
-        command.add_argument("--grain", choices=["month", "week", "day"], default="month", help="how rows are filed")
-
-    for command in (commands[_load], commands[_refresh]):
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--archives", help="a folder of landed ZIP archives")
-        source.add_argument("--csv", help="a CSV file or a folder of them")
-        source.add_argument("--feed-rows", help="a Parquet dataset of delivered rows")
-        for bound in ("--start-at", "--end-at"):
-            command.add_argument(bound, type=datetime.fromisoformat, help="an inclusive bound on event time")
-        command.add_argument("--lookback-hours", type=int, default=DEFAULT_LOOKBACK_HOURS)
-        command.add_argument("--batch-id", help="give the same one again to complete a load that stopped")
-        command.add_argument("--feed-name", default=NETWORK_FEED, help="whose mark to use")
-    for action in (_load, _refresh, _build, _publish):
-        commands[action].add_argument("--full-refresh", action="store_true", help="replace instead of merging")
-    for action in (_acquire, _load, _refresh):
-        commands[action].add_argument("--force-unpack", action="store_true", help="skip no archive")
-    commands[_acquire].add_argument("archives", help="a folder of landed ZIP archives")
-    commands[_sql].add_argument("statement")
-    commands[_sql].add_argument("--rows", type=int, default=200, help="how many rows to show")
+        for add_group in argument_groups:
+            add_group(command)
+        return command
+
+    acquiring = add("acquire", _acquire, _warehouse_arguments)
+    acquiring.add_argument("archives", help="a folder of landed ZIP archives")
+    acquiring.add_argument("--force-unpack", action="store_true", help="skip no archive")
+    add("load", _load, _warehouse_arguments, _source_arguments, _batch_arguments, _full_refresh_argument)
+    add("load-stations", _load_stations, _warehouse_arguments, _source_arguments)
+    ingesting = add("ingest", _ingest, _warehouse_arguments)
+    ingesting.add_argument("landing", help="the folder in which CSV files land")
+    ingesting.add_argument("--batch-bytes", type=int, help="about how much to load at a time")
+    ingesting.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
+    add("build", _build, _warehouse_arguments, _full_refresh_argument)
+    add("refresh", _refresh, _warehouse_arguments, _source_arguments, _batch_arguments, _full_refresh_argument)
+    add("publish", _publish, _warehouse_arguments, _full_refresh_argument)
+    add("compact", _compact, _warehouse_arguments)
+    querying = add("sql", _sql, _warehouse_arguments, _output_arguments)
+    querying.add_argument("statement", help=f"SQL text, or one of {', '.join(SAVED_REPORTS)}")
+    running = add("run", _run, _output_arguments)
+    running.add_argument("job", choices=all_jobs(), metavar="job")
+    running.add_argument("datasets", help="the folder of input datasets")
+    add("jobs", _jobs)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
     given = _parser().parse_args(arguments)
-    spark = SparkSession.getActiveSession() or build_session()
-    return given.action(Warehouse(spark, given.warehouse, given.grain), given) or 0
+    return given.action(given) or 0

@@ -35,16 +35,6 @@ def safe_rate(part: Column, total: Column, places: int = 6) -> Column:
     return (floor + goes_up.cast("int")) / float(scale)
 
 
-def rounded_mean(integers: Column | str, places: int = 1) -> Column:
-    """Aggregate: the mean of an integer column."""
-    return rounded_ratio(F.sum(integers), F.count(integers), places)
-
-
-def rate_percent(condition: Column) -> Column:
-    """Aggregate: the percentage of rows for which the condition holds, to one place."""
-    return rounded_ratio(F.count_if(condition) * 100, F.count(condition))
-
-
 def exact_median(values: Column | str, frequency: Column | int = 1) -> Column:
     """Aggregate: the median, halfway between the middle two values of an even count.
 

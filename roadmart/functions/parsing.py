@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadmart.functions.text import as_text, framed_by
+from roadmart.functions.text import as_text, framed_by, strip
+from roadmart.functions.times import utc_wall_clock
 
 NUMBER = r"[+-]?(?:(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|(?i:inf|infinity))"
 WALL_CLOCK = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -28,6 +29,10 @@ def coerce_numeric(field: Column) -> Column:
     return F.when(safe_to_cast, text).otherwise(_unpadded(text, NUMBER)).try_cast("double")
 
 
-def coerce_timestamp(field: Column) -> Column:
-    """A wall-clock time from 'yyyy-MM-dd HH:mm:ss', with a space or a T, if that time exists."""
-    return _unpadded(as_text(field), WALL_CLOCK).try_cast("timestamp_ntz")
+def coerce_timestamp(field: Column, time_format: str | None = None) -> Column:
+    """A wall-clock time, if it exists, in a Spark datetime pattern or else as 'yyyy-MM-dd[ T]HH:mm:ss'."""
+    text = as_text(field)
+    if time_format is None:
+        return _unpadded(text, WALL_CLOCK).try_cast("timestamp_ntz")
+    # Only instants can be parsed without raising. Read as UTC, no hour is lost to summer time.
+    return utc_wall_clock(F.try_to_timestamp(F.concat(strip(text), F.lit("Z")), F.lit(f"{time_format}X")))

@@ -11,6 +11,7 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+EPOCH = datetime(1970, 1, 1)
 SECONDS_PER_DAY = 86_400
 
 
@@ -38,7 +39,7 @@ def hour_number(time: Column | str) -> Column:
 
 def hour_start(number: Column | str) -> Column:
     """The wall-clock time at which a numbered hour starts."""
-    return F.timestamp_add("HOUR", number, wall_clock(datetime(1970, 1, 1)))
+    return F.timestamp_add("HOUR", number, wall_clock(EPOCH))
 
 
 def minus_hours(time: Column | str, hours: Column | int) -> Column:
@@ -46,6 +47,11 @@ def minus_hours(time: Column | str, hours: Column | int) -> Column:
     return F.timestamp_add("HOUR", -F.lit(hours), time)
 
 
+def utc_wall_clock(instant: Column | str) -> Column:
+    """What a clock in UTC shows at an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_clock(EPOCH))
+
+
 def utc_date(instant: Column | str) -> Column:
     """The date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

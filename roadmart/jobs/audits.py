@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadmart.analysis import audits, evidence, lateness
+from roadmart.analysis import audits, evidence, feed_health, lateness
 from roadmart.jobs.models import dim_date, dim_weather
 from roadmart.jobs.workspace import read_raw, read_staged, stored
 from roadmart.models.star import fact_observations
@@ -49,6 +49,21 @@ def batch_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.batch_lineage(read_raw(spark, data_dir), *logs)
 
 
+def mark_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stations whose mark is unset, behind their stored readings, or so far ahead that loads skip rows."""
+    return feed_health.mark_audit(read_dataset(spark, data_dir, "load_marks"), read_raw(spark, data_dir))
+
+
+def resent_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that were sent again under a new id, and so would be counted twice."""
+    return feed_health.resent_deliveries(read_dataset(spark, data_dir, "feed_rows"))
+
+
+def open_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected readings that no other delivery has made good."""
+    return feed_health.open_rejections(read_feed(spark, data_dir))
+
+
 def test_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each test run's counts and its passing tests, and return the counts."""
     with cached(_documents(spark, data_dir)) as documents:

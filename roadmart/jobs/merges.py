@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.jobs.workspace import empty_warehouse, read_raw, read_staged, stocked_warehouse, stored
+from roadmart.jobs.workspace import (
+    decimals_as_doubles,
+    empty_warehouse,
+    read_raw,
+    read_staged,
+    stocked_warehouse,
+    stored,
+)
 from roadmart.models import control
 from roadmart.models.star import WEATHER_LABELS, fold_weather_labels
 from roadmart.operators.merge import merge_versions
@@ -16,10 +23,6 @@ from roadmart.sources.datasets import read_dataset
 BUSINESS_KEY = ("station_id", "observed_at", *WEATHER_LABELS)
 
 
-def _as_doubles(rows: DataFrame, *columns: str) -> DataFrame:
-    return rows.withColumns({name: F.col(name).cast("double") for name in columns})
-
-
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged batches into the raw table by id, and return the table."""
     warehouse = stocked_warehouse(spark, data_dir)
@@ -39,14 +42,14 @@ def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the run ledger from the loader's log; a batch's first success is what stays."""
     warehouse = empty_warehouse(spark)
     store.record_runs(warehouse, control.first_successes(read_dataset(spark, data_dir, "run_records")))
-    return _as_doubles(warehouse.runs.read().drop("status"), "rejection_rate")
+    return decimals_as_doubles(warehouse.runs.read().drop("status"))
 
 
 def record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the check results from the loader's log; a check's last record is what stays."""
     warehouse = empty_warehouse(spark)
     store.record_checks(warehouse, control.last_checks(read_dataset(spark, data_dir, "check_records")))
-    return _as_doubles(warehouse.checks.read(), "check_value", "threshold")
+    return decimals_as_doubles(warehouse.checks.read())
 
 
 def advance_marks(spark: SparkSession, data_dir: str) -> DataFrame:

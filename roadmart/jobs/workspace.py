@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import work_folder
@@ -44,3 +45,8 @@ def as_folder(files: DataFrame, extension: str) -> str:
 def stored(rows: DataFrame, name: str) -> DataFrame:
     """Write rows as a table and return what it holds."""
     return materialize(rows, work_folder(rows.sparkSession, name))
+
+
+def decimals_as_doubles(rows: DataFrame) -> DataFrame:
+    """Jobs return every fraction as a double, although the control tables store exact decimals."""
+    return rows.withColumns({name: F.col(name).cast("double") for name, kind in rows.dtypes if "decimal" in kind})

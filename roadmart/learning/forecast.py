@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadmart.analysis.hourly import HOURS_PER_WEEK, hourly_readings
 from roadmart.analysis.slots import holiday_dates
 from roadmart.functions.times import hour_start
-from roadmart.learning.volume_model import VolumeModel, with_features
+from roadmart.learning.volume_model import VolumeModel, training_cells, with_features
 from roadmart.runtime import written
 
 
@@ -29,7 +29,7 @@ def forecast_held_out(
         .withColumns({"history": F.count(known).over(station), "baseline_volume": F.avg(known).over(station)})
     )
     readings = written(with_features(split, holiday_dates(raw), "hour_start"))
-    model = VolumeModel(raw.sparkSession, model_folder).fit(readings.where(~held_out))
+    model = VolumeModel(raw.sparkSession, model_folder).fit(training_cells(readings.where(~held_out)))
     forecasts = model.predict(readings.where(held_out & (F.col("history") >= min_history)))
     return forecasts.select("station_id", "hour_start", "traffic_volume", "predicted_volume", "baseline_volume")
 

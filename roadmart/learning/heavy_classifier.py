@@ -13,8 +13,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadmart.learning.volume_model import VolumeModel
-from roadmart.models.star import HEAVY_FROM, is_heavy
+from roadmart.learning.volume_model import VolumeModel, training_cells
+from roadmart.models.star import HEAVY_FROM
 from roadmart.runtime import small_frame, written
 from roadmart.sources.table import Table
 
@@ -46,9 +46,14 @@ class HeavyClassifier:
 
         The regression iterates over counts per hundredth of margin, under 2,000 rows in all.
         """
-        expected = VolumeModel(self.spark, self.folder).fit(training).predict(training)
-        label = is_heavy().cast("double").alias("label")
-        counts = expected.groupBy(F.round(_margin(), 2).alias("margin"), label).count()
+        cells, heavy = training_cells(training), F.sum("heavy_rows")
+        expected = VolumeModel(self.spark, self.folder).fit(cells).predict(cells)
+        counts = (
+            expected.groupBy(F.round(_margin(), 2).alias("margin"))
+            .agg(F.array(F.sum("rows") - heavy, heavy).alias("by_label"))
+            .select("margin", F.posexplode("by_label").alias("label", "count"))
+            .where("count > 0")
+        )
         prior = small_frame(self.spark, "margin double, label double, count double", PRIOR_READINGS)
         examples = written(counts.unionByName(prior).hint("rebalance"))
         regression = GeneralizedLinearRegression(family="binomial", weightCol="count", tol=1e-3)

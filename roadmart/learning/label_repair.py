@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadmart.learning.holdout import is_held_out
 from roadmart.models.feed import INVALID_MEASUREMENT, INVALID_TIME, broken_rules, parse_feed
+from roadmart.operators.columns import with_column_once
 from roadmart.runtime import written
 from roadmart.sources.table import materialize
 
@@ -68,8 +69,8 @@ def suggest_classes(feed: DataFrame, model_folder: str) -> DataFrame:
     """Predict a class for the otherwise valid rows that lack one, and for the held-out rows."""
     broken = broken_rules()
     rows = written(
-        parse_feed(feed)
-        .where(~broken[INVALID_TIME] & ~broken[INVALID_MEASUREMENT])
+        with_column_once(parse_feed(feed), "usable", ~broken[INVALID_TIME] & ~broken[INVALID_MEASUREMENT])
+        .where("usable")
         .select(
             "file_id",
             "source_row_number",

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from roadmart.analysis import slots
 from roadmart.models.feed import VALID_RANGES
+from roadmart.models.star import is_heavy
 from roadmart.operators.joins import join_lookup
-from roadmart.runtime import cached, concurrently
+from roadmart.runtime import concurrently, written
 from roadmart.sources.table import Table
 
 # How many readings' worth of belief go to the fallback of a station's hour and of a condition.
@@ -35,6 +36,14 @@ def with_features(readings: DataFrame, holidays: DataFrame, time: str) -> DataFr
     return dated.withColumns({"weather_main": slots.weather_class(), "is_holiday": F.col("holiday_date").isNotNull()})
 
 
+def training_cells(readings: DataFrame) -> DataFrame:
+    """The `rows`, total `volume` and `heavy_rows` of each combination of features. All fitting starts from these."""
+    cells = readings.groupBy(*slots.SLOT, *CONDITION).agg(
+        F.count("*").alias("rows"), F.sum("traffic_volume").alias("volume"), F.count_if(is_heavy()).alias("heavy_rows")
+    )
+    return written(cells)
+
+
 def _shrunk(total: Column, weight: Column, fallback: Column | float, prior: float) -> Column:
     return F.round((total + prior * fallback) / (weight + prior), COEFFICIENT_PLACES)
 
@@ -53,20 +62,19 @@ class VolumeModel:
         """The network's profile, which has at most 48 rows."""
         return F.broadcast(self._table("network").read())
 
-    def fit(self, training: DataFrame) -> VolumeModel:
-        """Learn from readings that have their features, and store the result."""
+    def fit(self, cells: DataFrame) -> VolumeModel:
+        """Learn from `training_cells`, and store the result."""
         rows, volume = F.sum("rows"), F.sum("volume")
-        with cached(slots.volume_cells(training, *slots.SLOT, *CONDITION).repartition("station_id")) as cells:
-            ratio = F.coalesce(F.try_divide(volume, F.sum("expected")), F.lit(1.0))
-            factor = _shrunk(ratio * rows, rows, 1.0, CONDITION_PRIOR).alias("factor")
-            conditions = slots.with_expected_volume(cells).groupBy(CONDITION).agg(factor)
-            network = cells.groupBy(DAY_SLOT).agg((volume / rows).alias("network_volume"))
-            concurrently(
-                self.spark,
-                lambda: self._table("conditions").overwrite(conditions),
-                lambda: self._table("network").overwrite(network),
-            )
-            self._table("stations").overwrite(self._station_profiles(cells))
+        ratio = F.coalesce(F.try_divide(volume, F.sum("expected")), F.lit(1.0))
+        factor = _shrunk(ratio * rows, rows, 1.0, CONDITION_PRIOR).alias("factor")
+        conditions = slots.with_expected_volume(cells).groupBy(CONDITION).agg(factor)
+        network = cells.groupBy(DAY_SLOT).agg((volume / rows).alias("network_volume"))
+        concurrently(
+            self.spark,
+            lambda: self._table("conditions").overwrite(conditions),
+            lambda: self._table("network").overwrite(network),
+        )
+        self._table("stations").overwrite(self._station_profiles(cells))
         return self
 
     def _station_profiles(self, cells: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def first_successes(run_log: DataFrame) -> DataFrame:
 
 def latest_successes(run_log: DataFrame, *keys: str) -> DataFrame:
     """The most recently finished successful attempt per key, ties to the smallest batch id."""
-    return earliest_per_key(run_log.where(F.col("status") == SUCCESS), keys, [-F.unix_micros("finished_at"), "batch_id"])
+    latest_first = [-F.unix_micros("finished_at"), "batch_id"]
+    return earliest_per_key(run_log.where(F.col("status") == SUCCESS), keys, latest_first)
 
 
 def last_checks(check_log: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ and `station_id`.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cache
 from math import inf
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +16,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.identity import row_fingerprint
 from roadmart.functions.parsing import coerce_numeric, coerce_timestamp
-from roadmart.functions.text import clean_text
+from roadmart.functions.text import as_text, clean_text
 from roadmart.operators import validation
 from roadmart.operators.columns import with_column_once
 from roadmart.operators.validation import REASON
@@ -66,11 +68,21 @@ QUARANTINE_SCHEMA = ", ".join(
 )
 
 
-def parsed_field(field: str) -> Column:
-    """The typed value of a source field, null if it does not parse."""
-    if field == "date_time":
-        return coerce_timestamp(F.col(field))
-    return coerce_numeric(F.col(field)) if field in MEASURE_FIELDS else clean_text(F.col(field))
+@dataclass(frozen=True)
+class FeedDialect:
+    """What may differ from feed to feed.
+
+    `identity` names the parsed columns that an id hashes. With a business key, such as station, time
+    and weather, a correction replaces the reading it corrects. `time_format` is a Spark datetime
+    pattern for feeds that do not write ISO times.
+    """
+
+    identity: tuple[str, ...] = IDENTITY
+    time_format: str | None = None
+
+    def __post_init__(self):
+        if "observed_at" not in self.identity:
+            raise ValueError("An id must hash observed_at, because a load seeks it only in the period of that time")
 
 
 def require_feed(feed: DataFrame) -> DataFrame:
@@ -78,18 +90,21 @@ def require_feed(feed: DataFrame) -> DataFrame:
     return validation.require_columns(feed, (*ORIGIN, *SOURCE_FIELDS))
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """Replace the source fields with the typed values of a reading. Other columns stay.
+def event_time(dialect: FeedDialect = FeedDialect()) -> Column:
+    """A delivered row's time, null if it does not parse."""
+    return coerce_timestamp(F.col("date_time"), dialect.time_format)
 
-    The time is parsed first, so a later filter on it spares the other rows the rest of the parsing.
-    """
-    values = {PARSED_NAMES.get(field, field): parsed_field(field) for field in SOURCE_FIELDS}
-    values["holiday"] = F.coalesce(values["holiday"], F.lit(""))
-    timed = with_column_once(require_feed(feed), "observed_at", values.pop("observed_at"))
-    return timed.withColumns(values).drop(*PARSED_NAMES)
+
+# The expressions below take hundreds of calls into the JVM to build, so each is built only once.
+@cache
+def _parsed_values() -> Mapping[str, Column]:
+    measures = {PARSED_NAMES.get(field, field): coerce_numeric(F.col(field)) for field in MEASURE_FIELDS}
+    labels = {field: clean_text(F.col(field)) for field in ("weather_main", "weather_description")}
+    return {"holiday": as_text(clean_text(F.col("holiday"))), **measures, **labels}
 
 
-def broken_rules() -> dict[str, Column]:
+@cache
+def broken_rules() -> Mapping[str, Column]:
     """For each rejection reason, whether it applies to a parsed row."""
     return {
         MISSING_WEATHER: validation.missing_text("weather_main", "weather_description"),
@@ -98,7 +113,8 @@ def broken_rules() -> dict[str, Column]:
     }
 
 
-def _quarantine_record(extra_columns: Sequence[str]) -> Column:
+@cache
+def _quarantine_record(*extra_columns: str) -> Column:
     """A row as it is quarantined: as delivered, as parsed, why, and whatever other columns it had."""
     delivered = F.col("_delivered")
     return F.struct(
@@ -107,22 +123,37 @@ def _quarantine_record(extra_columns: Sequence[str]) -> Column:
         "observed_at",
         *[F.col(name).alias(f"parsed_{name}") for name in VALID_RANGES],
         REASON,
-        *[delivered[name].cast("string").alias(name) for name in extra_columns],
+        *[delivered[name].cast("string").alias(f"extra_{name}") for name in extra_columns],
     )
 
 
-def validate_feed(feed: DataFrame) -> DataFrame:
+@cache
+def _observation_id(*identity: str) -> Column:
+    return row_fingerprint(*map(F.col, identity))
+
+
+def parse_feed(feed: DataFrame, dialect: FeedDialect = FeedDialect()) -> DataFrame:
+    """Replace the source fields with the typed values of a reading. Other columns stay.
+
+    The time is parsed first, so a later filter on it spares the other rows the rest of the parsing.
+    """
+    timed = with_column_once(require_feed(feed), "observed_at", event_time(dialect))
+    return timed.withColumns(_parsed_values()).drop(*PARSED_NAMES)
+
+
+def validate_feed(feed: DataFrame, dialect: FeedDialect = FeedDialect()) -> DataFrame:
     """Parse and judge every row in one pass without a shuffle.
 
     An accepted row gets its `observation_id`. A rejected row gets its `rejection_reason` and its
     `quarantine_record`, which keeps the text that it came with.
     """
-    delivered = feed.withColumn("_delivered", F.struct("*"))
-    judged = with_column_once(parse_feed(delivered), REASON, validation.rejection_reason(broken_rules()))
-    valid, extra_columns = F.col(REASON).isNull(), feed.drop(*ORIGIN, *SOURCE_FIELDS).columns
-    recorded = judged.withColumn(QUARANTINE_RECORD, F.when(~valid, _quarantine_record(extra_columns)))
+    valid = F.col(REASON).isNull()
+    extra_columns = [name for name in feed.columns if name not in (*ORIGIN, *SOURCE_FIELDS)]
+    parsed = parse_feed(feed.withColumn("_delivered", F.struct("*")), dialect)
+    judged = with_column_once(parsed, REASON, validation.rejection_reason(broken_rules()))
+    recorded = judged.withColumn(QUARANTINE_RECORD, F.when(~valid, _quarantine_record(*extra_columns)))
     typed = validation.narrow_integers(recorded.drop("_delivered"), INTEGER_MEASURES)
-    return typed.withColumn("observation_id", F.when(valid, row_fingerprint(*map(F.col, IDENTITY))))
+    return typed.withColumn("observation_id", F.when(valid, _observation_id(*dialect.identity)))
 
 
 def accepted_rows(tagged: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,11 +29,18 @@ def volume_totals(weight: Column | int = 1) -> list[Column]:
     ]
 
 
+def summed_totals() -> list[Column]:
+    """Aggregates that add up volume totals."""
+    return [F.sum(name).alias(name) for name in VOLUME_TOTALS]
+
+
+@cache
 def mean_volume(places: int = 1) -> Column:
     """`avg_traffic_volume` from volume totals."""
     return rounded_ratio(F.col("total_volume"), F.col("observation_count"), places).alias("avg_traffic_volume")
 
 
+@cache
 def heavy_rate() -> Column:
     """`heavy_traffic_rate_percent` from volume totals."""
     rate = rounded_ratio(F.col("heavy_rows") * 100, F.col("observation_count"))
@@ -86,7 +95,7 @@ def calendar_rollup(fact: DataFrame) -> DataFrame:
     The fact is scanned once and reduced to one row per station and month, which remembers its
     observed days as the bits of an integer. Only those rows are fanned out to the four grains.
     """
-    month, sums = F.col("month"), [F.sum(name).alias(name) for name in VOLUME_TOTALS]
+    month = F.col("month")
     labels = {
         "month": F.format_string("%04d-%02d", F.year(month), F.month(month)),
         "quarter": F.format_string("%04d-Q%d", F.year(month), F.quarter(month)),
@@ -105,7 +114,7 @@ def calendar_rollup(fact: DataFrame) -> DataFrame:
     totals = (
         station_months.select("*", periods)
         .groupBy("period", "grain")
-        .agg(*sums, F.count_distinct("station_id").alias("stations"))
+        .agg(*summed_totals(), F.count_distinct("station_id").alias("stations"))
     )
     days = (
         station_months.groupBy("month")

@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from roadmart.functions.exact import rate_percent, rounded_mean
 from roadmart.functions.text import title
-from roadmart.models.star import is_heavy
+from roadmart.models.marts import heavy_rate, mean_volume, summed_totals, volume_totals
 
 # The weather panel shows this many conditions, each with at least this many observations.
 WEATHER_PANEL_ROWS = 8
@@ -37,20 +36,32 @@ def table_coverage(raw: DataFrame) -> DataFrame:
     )
 
 
+def hourly_totals(fact: DataFrame) -> DataFrame:
+    """Volume totals and the range of dates per hour of day: all that the headline and the curve need."""
+    dates = F.min("observation_date").alias("min_date"), F.max("observation_date").alias("max_date")
+    return fact.groupBy("hour_of_day").agg(*volume_totals(), *dates)
+
+
+def headline_of(hours: DataFrame) -> DataFrame:
+    """The overall figures that follow from hourly totals."""
+    overall = hours.agg(*summed_totals(), F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date"))
+    return overall.select(
+        F.coalesce("observation_count", F.lit(0)).alias("observations"),
+        "min_date",
+        "max_date",
+        mean_volume(places=0),
+        heavy_rate().alias("heavy_traffic_rate"),
+    )
+
+
 def headline_kpis(fact: DataFrame) -> DataFrame:
     """One row of overall figures; for an empty fact, a count of 0 and nulls."""
-    return fact.agg(
-        F.count("*").alias("observations"),
-        F.min("observation_date").alias("min_date"),
-        F.max("observation_date").alias("max_date"),
-        rounded_mean("traffic_volume", places=0).alias("avg_traffic_volume"),
-        rate_percent(is_heavy()).alias("heavy_traffic_rate"),
-    )
+    return headline_of(hourly_totals(fact))
 
 
 def volume_by_hour(fact: DataFrame) -> DataFrame:
     """The mean volume of each hour of day, as a whole number."""
-    return fact.groupBy("hour_of_day").agg(rounded_mean("traffic_volume", places=0).alias("avg_traffic_volume"))
+    return hourly_totals(fact).select("hour_of_day", mean_volume(places=0))
 
 
 def most_frequent_first() -> list[Column]:
@@ -71,15 +82,16 @@ def scale_to_max(value: Column, among: WindowSpec, span: float, floor: float = 0
     return F.greatest(F.try_divide(value * span, F.max(value).over(among)), F.lit(float(floor)))
 
 
-def dashboard_panels(headline: DataFrame, fact: DataFrame, weather_mart: DataFrame) -> DataFrame:
-    """The panels `headline`, `weather` and `hour` in one table of at most 33 rows."""
+def dashboard_panels(hours: DataFrame, weather_mart: DataFrame) -> DataFrame:
+    """The panels `headline`, `weather` and `hour`, from hourly totals, in one table of at most 33 rows."""
     panel = Window.partitionBy("panel")
+    headline, curve = headline_of(hours), hours.select("hour_of_day", mean_volume(places=0))
     top = headline.withColumnsRenamed({"observations": "observation_count", "heavy_traffic_rate": "heavy_rate"})
     bars = top_weather(weather_mart).withColumnRenamed("heavy_traffic_rate_percent", "heavy_rate")
     rows = (
         top.withColumn("panel", F.lit("headline"))
         .unionByName(bars.withColumn("panel", F.lit("weather")), allowMissingColumns=True)
-        .unionByName(volume_by_hour(fact).withColumn("panel", F.lit("hour")), allowMissingColumns=True)
+        .unionByName(curve.withColumn("panel", F.lit("hour")), allowMissingColumns=True)
     )
     scaled = F.when(
         F.col("panel") == "weather", scale_to_max(F.col("heavy_rate"), panel, BAR_SPAN, BAR_FLOOR)
@@ -99,8 +111,5 @@ def dashboard_panels(headline: DataFrame, fact: DataFrame, weather_mart: DataFra
 
 def ingestion_gauges(runs: DataFrame, *keys: str) -> DataFrame:
     """The five gauges of each run, which must also carry its `warehouse_raw_rows`."""
-    gauges = [
-        F.struct(F.lit(metric).alias("metric"), F.lit(state).alias("state"), F.col(figure).cast("double").alias("value"))
-        for metric, state, figure in GAUGES
-    ]
-    return runs.select(*keys, F.inline(F.array(*gauges)))
+    gauges = [F.struct(F.lit(metric), F.lit(state), F.col(figure).cast("double")) for metric, state, figure in GAUGES]
+    return runs.select(*keys, F.inline(F.array(*gauges)).alias("metric", "state", "value"))

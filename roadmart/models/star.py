@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -81,16 +83,23 @@ def weather_key() -> Column:
     return surrogate_key(*map(F.col, WEATHER_LABELS)).alias("weather_key")
 
 
-def stg_observations(raw: DataFrame, *carried: str) -> DataFrame:
-    """One row per raw row, with calendar parts, Celsius, folded labels, weather key and state."""
-    return fold_weather_labels(raw).select(
+def hour_of_week() -> list[Column]:
+    """The hour of day, ISO weekday and weekend flag of `observed_at`."""
+    return [
+        F.hour("observed_at").alias("hour_of_day"),
+        iso_day_of_week("observed_at").alias("iso_day_of_week"),
+        is_weekend("observed_at").alias("is_weekend"),
+    ]
+
+
+@cache
+def _staging_columns() -> tuple[Column | str, ...]:
+    return (
         "observation_id",
         "station_id",
         "observed_at",
         F.to_date("observed_at").alias("observation_date"),
-        F.hour("observed_at").alias("hour_of_day"),
-        iso_day_of_week("observed_at").alias("iso_day_of_week"),
-        is_weekend("observed_at").alias("is_weekend"),
+        *hour_of_week(),
         F.nullif(F.col("holiday"), F.lit("")).alias("holiday"),
         (celsius_hundredths(F.col("temp_kelvin")) / 100).alias("temp_celsius"),
         "rain_1h",
@@ -104,10 +113,14 @@ def stg_observations(raw: DataFrame, *carried: str) -> DataFrame:
         "source_row_number",
         "batch_id",
         "ingested_at",
-        *carried,
     )
 
 
+def stg_observations(raw: DataFrame, *carried: str) -> DataFrame:
+    """One row per raw row, with calendar parts, Celsius, folded labels, weather key and state."""
+    return fold_weather_labels(raw).select(*_staging_columns(), *carried)
+
+
 def fact_observations(raw: DataFrame, *carried: str) -> DataFrame:
     """The fact rows of raw rows: staging without the labels and the row number."""
     return stg_observations(raw, *carried).select(*FACT_COLUMNS, *carried)

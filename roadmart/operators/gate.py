@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -54,16 +56,20 @@ def gate_status(accepted_rows: Column, checks_passed: Column) -> Column:
     return F.when(accepted_rows == 0, EMPTY).when(checks_passed, SUCCESS).otherwise(GATE_FAILED)
 
 
-def quality_gate(summary: DataFrame) -> DataFrame:
-    """Add each batch's three `checks` and its `status` to its summary."""
+@cache
+def _checks() -> Column:
     rate, rows, ids = F.col("rejection_rate"), F.col("accepted_rows"), F.col("distinct_observations")
-    checks = F.array(
+    return F.array(
         _check(RATE_CHECK, rate, REJECTION_LIMIT, rate < REJECTION_LIMIT),
         _check(ROWS_CHECK, rows, 1, rows >= 1),
         _check(IDS_CHECK, ids, rows, ids == rows),
     )
-    all_passed = F.array_min("checks.passed")
-    return summary.withColumn("checks", checks).withColumn("status", gate_status(rows, all_passed))
+
+
+def quality_gate(summary: DataFrame) -> DataFrame:
+    """Add each batch's three `checks` and its `status` to its summary."""
+    status = gate_status(F.col("accepted_rows"), checks_passed=F.array_min("checks.passed"))
+    return summary.withColumn("checks", _checks()).withColumn("status", status)
 
 
 def batch_checks(verdicts: DataFrame, *keys: str) -> DataFrame:

@@ -11,7 +11,8 @@ from roadmart.operators.joins import join_lookup
 from roadmart.operators.sequences import rows_so_far
 from roadmart.runtime import written
 
-BUCKET_BITS = 12
+# Ranges of tickets widen geometrically, so the one that is ranked holds 0.3 percent of a sample of any size.
+RANGES_PER_DOUBLING = 256
 
 
 def stratified_sample(
@@ -23,8 +24,8 @@ def stratified_sample(
     not depend on how the input is split and a retried task draws the same rows. No stratum is
     sorted: counts per range of tickets show where the sample ends, and only that range is ranked.
     """
-    ticket = F.xxhash64(F.lit(seed), row_id)
-    drawn = rows.withColumn("_bucket", F.shiftright(ticket, 64 - BUCKET_BITS))
+    ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
+    drawn = rows.withColumn("_bucket", F.floor(F.log2(ticket + 1.0) * RANGES_PER_DOUBLING))
     stratum = Window.partitionBy(*strata)
     wanted, count = size(F.col("stratum_rows")), F.col("count")
     edges = written(

@@ -47,9 +47,10 @@ class Matches:
     rows: DataFrame
     per_folder: dict[str, int]
 
-    def pass_on(self, batch: DataFrame, *columns: str) -> DataFrame:
+    def pass_on(self, batch: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The batch, in which matching rows have the period and the `columns` of the stored ones."""
-        return inherit(batch, self.rows, self.keys, [*columns, PERIOD]) if self.per_folder else batch
+        filed = self.table.with_period(batch)
+        return inherit(filed, self.rows, self.keys, [*columns, PERIOD]) if self.per_folder else filed
 
     def replace_with(self, arriving: DataFrame | Draft, gather: bool = True) -> int:
         """Commit the table without the matches and with the arriving rows. Gives the number of matches."""
@@ -76,22 +77,34 @@ def _searched_folders(base: Version, batch: DataFrame, same_period: bool) -> Seq
     return folders_of_periods(base.folders, periods_in(batch))
 
 
-def _matching(
-    table: Table, base: Version, folders: Sequence[str], batch: DataFrame, keys: Sequence[str], *columns: str
+def _matching_in(
+    table: Table,
+    base: Version,
+    folders: Sequence[str],
+    batch: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] = (),
 ) -> AbstractContextManager[Matches]:
-    """Find the batch's matches in some folders, reading only their keys and `columns`."""
     if not folders:
         return nullcontext(Matches(table, base, keys, batch.limit(0), {}))
     stored = table.scan(base, folders).select(*keys, *columns, WRITE, PERIOD)
     return located(table, base, matched(stored, batch, keys), keys)
 
 
+def matching(
+    table: Table, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), same_period: bool = False
+) -> AbstractContextManager[Matches]:
+    """The current rows that have a key of the batch, with just their keys and `columns`."""
+    base = table.current()
+    folders = _searched_folders(base, table.with_period(batch), same_period)
+    return _matching_in(table, base, folders, batch, keys, columns)
+
+
 def delete_insert_into(
     table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False, gather: bool = True
 ) -> int:
     """Delete the stored rows that have a key of the batch, insert the batch, and count the deleted."""
-    base, batch = table.current(), table.with_period(batch)
-    with _matching(table, base, _searched_folders(base, batch, same_period), batch, keys) as matches:
+    with matching(table, batch, keys, same_period=same_period) as matches:
         return matches.replace_with(batch, gather)
 
 
@@ -99,15 +112,14 @@ def upsert_into(
     table: Table, batch: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), same_period: bool = False
 ) -> int:
     """Insert new keys, overwrite matched ones except for their `keep` columns, and count the matched."""
-    base, batch = table.current(), table.with_period(batch)
-    with _matching(table, base, _searched_folders(base, batch, same_period), batch, keys, *keep) as matches:
-        return matches.replace_with(matches.pass_on(batch, *keep))
+    with matching(table, batch, keys, keep, same_period) as matches:
+        return matches.replace_with(matches.pass_on(batch, keep))
 
 
 def upsert_draft_into(table: Table, base: Version, draft: Draft, keys: Sequence[str]) -> int:
     """Commit a draft in place of the rows of its periods that have its keys, and count those."""
     batch, folders = table.scan_draft(draft), folders_of_periods(base.folders, set(map(period_of, draft.folders)))
-    with _matching(table, base, folders, batch, keys) as matches:
+    with _matching_in(table, base, folders, batch, keys) as matches:
         # An attached dataset holds all periods, so a match in it may call for another than the draft's.
         refiled = any(map(is_attached, matches.per_folder))
         return matches.replace_with(matches.pass_on(batch) if refiled else draft)
@@ -115,26 +127,25 @@ def upsert_draft_into(table: Table, base: Version, draft: Draft, keys: Sequence[
 
 def upsert_newer_into(table: Table, batch: DataFrame, keys: Sequence[str], stamp: str) -> None:
     """Upsert a batch of one row per key, ignoring rows stamped before the stored one."""
-    base, batch = table.current(), table.with_period(batch)
-    with _matching(table, base, base.folders, batch, keys, stamp) as matches:
+    with matching(table, batch, keys, [stamp]) as matches:
         if not matches.per_folder:
             matches.replace_with(batch)
             return
         stored_stamps = matches.rows.select(*keys, F.col(stamp).alias("_stored_stamp"))
         in_time = F.col("_stored_stamp").isNull() | (F.col(stamp) >= F.col("_stored_stamp"))
         winners = batch.join(stored_stamps, list(keys), "left").where(in_time).select(batch.columns)
-        with located(table, base, matched(matches.rows, winners, keys), keys) as outdated:
+        with located(table, matches.base, matched(matches.rows, winners, keys), keys) as outdated:
             outdated.replace_with(outdated.pass_on(winners))
 
 
-def combine_into(table: Table, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]) -> None:
+def combine_into(
+    table: Table, batch: DataFrame, keys: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+) -> None:
     """Replace the stored rows that have a key of the batch with what `combine` makes of them and the batch.
 
     The keys must determine the period.
     """
-    base, values = table.current(), batch.drop(*keys).columns
-    folders = _searched_folders(base, table.with_period(batch), same_period=True)
-    with _matching(table, base, folders, batch, keys, *values) as matches:
+    with matching(table, batch, keys, batch.drop(*keys).columns, same_period=True) as matches:
         together = batch.unionByName(matches.rows.select(batch.columns))
         matches.replace_with(combine(together) if matches.per_folder else batch)
 
@@ -153,7 +164,7 @@ def _worth_gathering(table: Table, folders: Sequence[str]) -> list[str]:
 
     A row is then rewritten only when its folder at least doubles in size, and so just a few times.
     """
-    sized = sorted((table.size_of(folder), folder) for folder in folders)
+    sized = sorted((table.folder(folder).size(), folder) for folder in folders)
     while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
         sized.pop()
     return [folder for _, folder in sized]

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.models.marts import HOUR_OF_WEEK, mart_congestion_profile
-from roadmart.models.star import stg_observations
-from roadmart.operators.merge import matched
-from roadmart.operators.table_merge import upsert_into
+from roadmart.models.star import hour_of_week
+from roadmart.operators.table_merge import matching
 from roadmart.plans.store import KEPT_ON_MATCH, OBSERVATION_KEY, collapse_batches
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import cached
+from roadmart.runtime import written_for_now
 from roadmart.sources.table import Table
 
 CELL = (*HOUR_OF_WEEK, "traffic_volume")
@@ -27,7 +26,7 @@ def volume_counts(warehouse: Warehouse, raw_version: int) -> Table:
 
 
 def _signed(observations: DataFrame, sign: int) -> DataFrame:
-    return stg_observations(observations).select(*CELL, F.lit(sign).cast("long").alias("rows"))
+    return observations.select(*hour_of_week(), "traffic_volume", F.lit(sign).cast("long").alias("rows"))
 
 
 def _summed(changes: DataFrame) -> DataFrame:
@@ -42,13 +41,15 @@ def merge_and_update_mart(warehouse: Warehouse, staged: DataFrame) -> None:
     what it puts in. The raw table is counted afresh only if something else wrote to it last.
     """
     base = warehouse.raw.current()
-    stored = warehouse.raw.scan(base)
     before, after = volume_counts(warehouse, base.number), volume_counts(warehouse, base.number + 1)
     if base.notes.get("counted") != base.number:
-        before.overwrite(_summed(_signed(stored, 1)))
-
-    with cached(collapse_batches(staged)) as batch:
-        changes = _signed(batch, 1).unionByName(_signed(matched(stored, batch, OBSERVATION_KEY), -1))
-        after.overwrite(_summed(before.read().unionByName(changes)))
-        upsert_into(warehouse.raw.with_notes(counted=base.number + 1), batch, OBSERVATION_KEY, KEPT_ON_MATCH)
+        before.overwrite(_summed(_signed(warehouse.raw.scan(base), 1)))
+
+    raw, compared = warehouse.raw.with_notes(counted=base.number + 1), ["observed_at", "traffic_volume"]
+    with (
+        written_for_now(collapse_batches(raw.with_period(staged))) as batch,
+        matching(raw, batch, OBSERVATION_KEY, [*compared, *KEPT_ON_MATCH]) as replaced,
+    ):
+        after.overwrite(_summed(before.read().unionByName(_signed(batch, 1)).unionByName(_signed(replaced.rows, -1))))
+        replaced.replace_with(replaced.pass_on(batch, KEPT_ON_MATCH))
     warehouse.congestion_mart.overwrite(mart_congestion_profile(after.read(), weight=F.col("rows")))

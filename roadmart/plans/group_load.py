@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.times import minus_hours
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED, station_feed_name, station_marks
-from roadmart.models.feed import accepted_rows, parsed_field, rejected_rows, require_feed, validate_feed
+from roadmart.models.feed import accepted_rows, event_time, rejected_rows, require_feed, validate_feed
 from roadmart.operators.gate import SUCCESS, batch_checks, batch_summary, quality_gate
 from roadmart.operators.joins import join_lookup
 from roadmart.operators.merge import inherit
@@ -51,7 +51,7 @@ def load_stations(
     )
     windows = written(inherit(from_marks, warehouse.runs.read(), ["batch_id"], ["start_at"]))
     bounded = join_lookup(feed, windows.select("station_id", "start_at"), ["station_id"])
-    in_window = bounded.where(start_at.isNull() | (parsed_field("date_time") >= start_at)).drop("start_at")
+    in_window = bounded.where(start_at.isNull() | (event_time() >= start_at)).drop("start_at")
     with written_for_now(validate_feed(in_window)) as tagged:
         summaries = windows.join(batch_summary(tagged, "station_id"), "station_id", "left").fillna(0)
         verdicts = _store_passing(warehouse, tagged, summaries, "station_id", job_id)

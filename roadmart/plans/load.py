@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
-from roadmart.models.feed import QUARANTINE_RECORD, accepted_rows, rejected_rows, validate_feed
+from roadmart.models.feed import QUARANTINE_RECORD, FeedDialect, accepted_rows, rejected_rows, validate_feed
 from roadmart.models.reports import table_coverage
 from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate
 from roadmart.operators.table_merge import delete_insert_into, upsert_draft_into
@@ -62,6 +62,7 @@ class LoadOptions:
     batch_id: str | None = None
     full_refresh: bool = False
     feed_name: str = NETWORK_FEED
+    dialect: FeedDialect = FeedDialect()
 
 
 @dataclass(frozen=True)
@@ -167,7 +168,7 @@ def load(
     spark, started_at, batch_id = warehouse.spark, datetime.now(UTC), options.batch_id or uuid.uuid4().hex
     tagged, (mark, start_at), stamp = concurrently(
         spark,
-        lambda: validate_feed(feed),
+        lambda: validate_feed(feed, options.dialect),
         lambda: _mark_and_start(warehouse, options),
         lambda: store.next_stamp(warehouse),
     )

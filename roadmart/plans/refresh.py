@@ -7,13 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.models.reports import dashboard_panels, headline_kpis, ingestion_gauges
+from roadmart.models.reports import dashboard_panels, headline_of, hourly_totals, ingestion_gauges
 from roadmart.operators.gate import SUCCESS
 from roadmart.plans.acquire import acquire
 from roadmart.plans.build import build_models, run_model_tests
 from roadmart.plans.load import LoadOptions, LoadRefused, LoadReport, load
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import concurrently
+from roadmart.runtime import cached, concurrently
 from roadmart.sources.csv_folder import CsvFolder
 
 TESTS_FAILED = "tests_failed"
@@ -30,9 +30,10 @@ class RefreshReport:
 
 
 def publish_dashboard(warehouse: Warehouse, fact: DataFrame, weather_mart: DataFrame) -> None:
-    """Replace the run summary and the dashboard's panels."""
-    warehouse.run_summary.overwrite(headline_kpis(fact))
-    warehouse.dashboard.overwrite(dashboard_panels(warehouse.run_summary.read(), fact, weather_mart))
+    """Replace the dashboard's panels and the run summary, from one scan of the fact."""
+    with cached(hourly_totals(fact)) as hours:
+        warehouse.dashboard.overwrite(dashboard_panels(hours, weather_mart))
+        warehouse.run_summary.overwrite(headline_of(hours))
 
 
 def refresh_models(warehouse: Warehouse, full: bool = False, loaded: LoadReport | None = None) -> RefreshReport:

@@ -39,7 +39,9 @@ def with_positions(report: DataFrame) -> DataFrame:
     return rows.join(offsets, "file_name").select(position.alias("position"), *report.columns)
 
 
-def write_reports(spark: SparkSession, folder: str, statements: Mapping[str, str] = SAVED_REPORTS) -> dict[str, DataFrame]:
+def write_reports(
+    spark: SparkSession, folder: str, statements: Mapping[str, str] = SAVED_REPORTS
+) -> dict[str, DataFrame]:
     """Run SQL statements against the registered views and write each into a new subfolder.
 
     Returns what was written, with each row's position.

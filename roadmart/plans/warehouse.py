@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.models import marts, star
@@ -11,6 +13,9 @@ from roadmart.sources import schemas
 from roadmart.sources.quarantine import Quarantine
 from roadmart.sources.table import Table
 
+LAYERS = ("files", "raw", "staging", "analytics", "quality", "reports")
+QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*["]"""
+
 
 class Warehouse:
     """Everything stored under `root`. A table comes into being with its first write.
@@ -62,17 +67,20 @@ class Warehouse:
         return self.staging() if name == star.STAGING else self.tables[name].read()
 
     def register_views(self, *names: str) -> None:
-        """Make the named tables, or all that exist, available to `spark.sql` as they are now."""
-        readable = (name for name, table in self.tables.items() if table.schema or table.exists())
-        for name in names or (star.STAGING, *readable):
+        """Make the named tables available to `spark.sql` as they are now."""
+        for name in names:
             self.read(name).createOrReplaceTempView(name)
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL against the current tables by name."""
-        self.register_views()
-        return self.spark.sql(statement)
+        """Run Spark SQL against the current tables, named with or without their layer: `raw.pipeline_runs`."""
+        names = "|".join([star.STAGING, *self.tables])
+        self.register_views(*set(re.findall(rf"\b({names})\b", re.sub(QUOTED_TEXT, "", statement.lower()))))
+        # Temporary views have no schema, so the layer is dropped wherever it does not stand in quotes.
+        layer = rf"\b(?:{'|'.join(LAYERS)})\.(?=(?:{names})\b)"
+        return self.spark.sql(re.sub(rf"({QUOTED_TEXT})|{layer}", r"\1", statement, flags=re.IGNORECASE))
 
     def compact(self) -> None:
         """Gather the many small folders that frequent loads leave in the tables that grow."""
-        for table in (self.raw, self.fact, self.runs, self.checks, self.manifest, self.load_summaries):
+        records = self.runs, self.checks, self.manifest, self.unusable_files, self.load_summaries
+        for table in (self.raw, self.fact, *records):
             compact(table)

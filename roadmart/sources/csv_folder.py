@@ -69,6 +69,23 @@ def header_verdict(fields: Sequence[str] = SOURCE_FIELDS) -> list[Column]:
     ]
 
 
+def whole_files(binary_files: DataFrame) -> DataFrame:
+    """The `file_name`, `header` and data `lines` of files read with Spark's `binaryFile` source."""
+    text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
+    return header_and_lines(binary_files.select("_metadata.file_name", text), "text")
+
+
+def rows_of_whole_files(files: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """One row per data line of those `whole_files` that have all the fields."""
+    usable = with_field_positions(with_delivery_ids(files), fields)
+    return pick_fields(numbered_lines(usable.withColumn("first_row", F.lit(0))), fields)
+
+
+def lacking_fields(headed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
+    """The files whose `header` lacks a field, with their missing and extra columns."""
+    return headed.select("file_id", "file_name", *header_verdict(fields)).where("NOT usable")
+
+
 def _splits_of(lines: DataFrame) -> DataFrame:
     """Per split of each file: the file's `header`, and the `shift` from a line's order to its position."""
     in_file = Window.partitionBy("file_name").orderBy("split")
@@ -93,13 +110,14 @@ class CsvFolder:
 
     def rows(self) -> DataFrame:
         """One row per data line of every file that has all the fields."""
-        numbered = numbered_lines(self._usable(self._small_files.withColumn("first_row", F.lit(0))))
-        if self._large_files:
-            lines, splits = self._large_files
-            placed = lines.join(written(self._usable(splits)), ["file_name", "split"])
-            placed = placed.withColumn("source_row_number", F.col("order") + F.col("shift"))
-            numbered = numbered.unionByName(placed.where(F.col("source_row_number") >= 0).select(numbered.columns))
-        return pick_fields(numbered, self.fields)
+        rows = rows_of_whole_files(self._small_files, self.fields)
+        if not self._large_files:
+            return rows
+        lines, splits = self._large_files
+        usable = written(with_field_positions(with_delivery_ids(splits), self.fields))
+        position = F.col("order") + F.col("shift")
+        numbered = lines.join(usable, ["file_name", "split"]).withColumn("source_row_number", position)
+        return rows.unionByName(pick_fields(numbered.where(position >= 0), self.fields))
 
     def unusable(self, expected: DataFrame | None = None) -> DataFrame:
         """The files that `rows` leaves out, with the columns they lack.
@@ -114,10 +132,7 @@ class CsvFolder:
         headers = with_delivery_ids(headers)
         if expected is not None:
             headers = headers.join(expected.select("file_id"), "file_id", "full")
-        return headers.select("file_id", "file_name", *header_verdict(self.fields)).where("NOT usable")
-
-    def _usable(self, headed: DataFrame) -> DataFrame:
-        return with_field_positions(with_delivery_ids(headed), self.fields)
+        return lacking_fields(headers, self.fields)
 
     def _is_small(self) -> Column:
         compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
@@ -125,9 +140,7 @@ class CsvFolder:
 
     @cached_property
     def _small_files(self) -> DataFrame:
-        files = self.spark.read.format("binaryFile").load(self.path).where(self._is_small())
-        text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
-        return header_and_lines(files.select("_metadata.file_name", text), "text")
+        return whole_files(self.spark.read.format("binaryFile").load(self.path).where(self._is_small()))
 
     @cached_property
     def _large_files(self) -> tuple[DataFrame, DataFrame] | None:

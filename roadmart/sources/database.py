@@ -53,18 +53,25 @@ def _finite(rows: DataFrame) -> DataFrame:
     return rows.replace({inf: largest, -inf: -largest}, subset=doubles)
 
 
-def _apply_statements(publication: Publication, staging: str) -> list[str]:
-    target, columns, texts = publication.table, publication.rows.columns, _text_columns(publication.rows)
-    same_key = " AND ".join(f'{staging}."{key}" = {target}."{key}"' for key in publication.keys)
-    scope = f" WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})" if same_key else ""
+def _deleting(publication: Publication, staging: str) -> list[str]:
+    """The statements that make room in the target for the staged rows."""
+    target, keys = publication.table, publication.keys
+    if not keys:
+        return [f"DELETE FROM {target}"]
+    same_key = " AND ".join(f'{staging}."{key}" = {target}."{key}"' for key in keys)
+    return [
+        f"CREATE INDEX {staging}_key ON {staging} ({_quoted(keys)})",
+        f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} WHERE {same_key})",
+    ]
+
+
+def _inserting(publication: Publication, staging: str, distinct: bool) -> str:
+    columns, texts = publication.rows.columns, _text_columns(publication.rows)
     values = ", ".join(
         f'CASE WHEN "{name}_is_set" = 1 THEN "{name}" END' if name in texts else f'"{name}"' for name in columns
     )
-    # A task that is repeated after its executor was lost may have staged its rows twice.
-    return [
-        f"DELETE FROM {target}{scope}",
-        f"INSERT INTO {target} ({_quoted(columns)}) SELECT DISTINCT {values} FROM {staging}",
-    ]
+    select = "SELECT DISTINCT" if distinct else "SELECT"
+    return f"INSERT INTO {publication.table} ({_quoted(columns)}) {select} {values} FROM {staging}"
 
 
 @dataclass(frozen=True)
@@ -86,6 +93,10 @@ class Database:
         """A table's rows, read by one task per predicate."""
         return self.spark.read.jdbc(self.url, table, predicates=predicates, properties=dict(self.properties))
 
+    def count(self, table: str) -> int:
+        """A table's number of rows, counted by the database."""
+        return self.read(f'(SELECT COUNT(*) AS "size" FROM {table}) counted').collect()[0]["size"]
+
     def execute(self, statements: Iterable[str]) -> None:
         """Run statements in one transaction."""
         java = self.spark._jvm.java
@@ -104,10 +115,7 @@ class Database:
             connection.close()
 
     def publish(self, publications: Sequence[Publication]) -> None:
-        """Apply all publications in one commit, creating their tables where they are absent.
-
-        Each publication's rows must be distinct.
-        """
+        """Apply all publications in one commit, creating absent tables. Equal rows are published once."""
         run, staged, statements = uuid.uuid4().hex[:8], [], []
         try:
             for publication in publications:
@@ -116,9 +124,11 @@ class Database:
                 self._write(rows.limit(0), staging, "errorifexists")
                 staged.append(staging)
                 self._write(rows if self.has_infinity else _finite(rows), staging, "append")
-                if publication.keys:
-                    self.execute([f"CREATE INDEX {staging}_key ON {staging} ({_quoted(publication.keys)})"])
-                statements += _apply_statements(publication, staging)
+                if self.count(publication.table):
+                    statements += _deleting(publication, staging)
+                # A task that is repeated after its executor was lost may have staged its rows twice.
+                repeated = self.count(staging) > rows.distinct().count()
+                statements.append(_inserting(publication, staging, distinct=repeated))
             self.execute(statements)
         finally:
             self.execute(f"DROP TABLE {staging}" for staging in staged)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.operators.columns import with_column_once
@@ -27,6 +27,16 @@ def _number(value: Column) -> Column:
     return F.when(is_number, F.try_variant_get(value, "$", "double"))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The JSON files under a folder as reports, each with the hash of its path as `report_id`."""
+    files = spark.read.format("binaryFile").load(folder, pathGlobFilter="*.json", recursiveFileLookup=True)
+    return files.select(
+        F.xxhash64("path").alias("report_id"),
+        F.col("modificationTime").alias("reported_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def parse_documents(reports: DataFrame) -> DataFrame:
     """Replace `body` with its `results`, which is null unless it is one whole object with such a list."""
     # The parser ignores whatever follows a complete value. Inside a list, that text is an error.

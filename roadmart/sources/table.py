@@ -212,9 +212,9 @@ class Table:
         base, uri = self.emptied(), Folder(self.spark, dataset).uri()
         self.commit(base, Draft(uri, [uri], self._schema(base) or self.spark.read.parquet(uri).schema))
 
-    def size_of(self, folder: str) -> int:
-        """The bytes in one of the table's own folders."""
-        return Folder(self.spark, f"{self.path}/{folder}").size()
+    def folder(self, listed: str) -> Folder:
+        """Where a folder that a version lists lies."""
+        return Folder(self.spark, listed if is_attached(listed) else f"{self.path}/{listed}")
 
     def unused_folders(self) -> list[str]:
         """Paths of replaced or never committed data, which only earlier readers may still need."""

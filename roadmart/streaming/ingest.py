@@ -8,11 +8,13 @@ from roadmart.models.control import NETWORK_FEED
 from roadmart.models.feed import valid_readings
 from roadmart.models.star import fact_observations, fold_weather_labels
 from roadmart.operators.merge import latest_per_key
-from roadmart.operators.table_merge import compact, insert_missing_into, upsert_newer_into
+from roadmart.operators.table_merge import compact, delete_insert_into, insert_missing_into, upsert_newer_into
 from roadmart.plans.group_load import load_deliveries
 from roadmart.plans.store import OBSERVATION_KEY
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import cached
+from roadmart.sources.csv_folder import lacking_fields, rows_of_whole_files
+from roadmart.sources.deliveries import with_delivery_ids
 from roadmart.sources.table import Table
 from roadmart.streaming.job import StreamJob, each_batch
 
@@ -35,6 +37,17 @@ def ingest_deliveries(feed: DataFrame, warehouse: Warehouse, feed_name: str = NE
     return StreamJob(each_batch(feed, f"{warehouse.root}/streams/ingest-{feed_name}", handle), warehouse.raw.read)
 
 
+def ingest_csv_files(files: DataFrame, warehouse: Warehouse, feed_name: str = NETWORK_FEED) -> StreamJob:
+    """Like `ingest_deliveries`, for the stream of `read_csv_landing`. Files that lack a column are put on record."""
+
+    def handle(batch: DataFrame, number: int) -> None:
+        delete_insert_into(warehouse.unusable_files, lacking_fields(with_delivery_ids(batch)), ["file_id"])
+        load_deliveries(warehouse, rows_of_whole_files(batch), f"{feed_name}-files-{number}", feed_name)
+        warehouse.compact()
+
+    return StreamJob(each_batch(files, f"{warehouse.root}/streams/files-{feed_name}", handle), warehouse.raw.read)
+
+
 def merge_fact_versions(observations: DataFrame, warehouse: Warehouse) -> StreamJob:
     """Merge stamped observations into the stored fact. The newest stamp wins, whatever the arrival order."""
 

@@ -9,9 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadmart.runtime import work_folder
+from roadmart.sources.csv_folder import whole_files
 from roadmart.sources.filesystem import Folder
 from roadmart.streaming.job import StreamJob
 
+BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_landing(
     spark: SparkSession, folder: str, schema: str | StructType, max_bytes: int | None = None
@@ -21,6 +24,12 @@ def read_landing(
     return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
 
 
+def read_csv_landing(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The uncompressed CSV files that appear in a folder, one row each, so a file must fit in a task's memory."""
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
+    return whole_files((reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).load(folder))
+
+
 class Backlog:
     """All rows of a dataset, cut into waves by a numeric `arrival` order and ready to land in turn."""
 

@@ -46,9 +46,8 @@ def daily_volume(observations: DataFrame, folder: str) -> StreamJob:
         return days.agg(*marts.volume_totals(), peak).select("*", marts.mean_volume())
 
     def combine(parts: DataFrame) -> DataFrame:
-        sums = [F.sum(name).alias(name) for name in marts.VOLUME_TOTALS]
         peak = F.max("peak_traffic_volume").alias("peak_traffic_volume")
-        return parts.groupBy(day).agg(*sums, peak).select("*", marts.mean_volume())
+        return parts.groupBy(day).agg(*marts.summed_totals(), peak).select("*", marts.mean_volume())
 
     table = Table(observations.sparkSession, folder, time_column="observation_date")
     return keep_summaries(observations, table, summarise, partial(combine_into, keys=day, combine=combine))

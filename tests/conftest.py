@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Chicago",
         "spark.sql.ui.retainedExecutions": "10",
     }
-    session = build_session("local[*]", settings)
+    # A task may fail once, as it may on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -269,7 +269,7 @@ def odd_reports(dice: random.Random) -> list[dict]:
         return {"unique_id": name, "status": status, "execution_time": dice.choice([0.04591, 2, 1e-7, None, "3", True])}
 
     names = ["test.roads.filled_Id.1"] * 4 + ["test.b", "test..x", "model.roads.m", "smoke_check", None]
-    bodies = [json.dumps({"results": [entry(name) for name in names]}, indent=dice.choice([None, 2])) for _ in range(30)]
+    bodies = [json.dumps({"results": list(map(entry, names))}, indent=dice.choice([None, 2])) for _ in range(30)]
     bodies += [
         None, "", "{}", "null", '{"results": []}', '{"results": null}', '{"results": {"status": "pass"}}',
         '[{"results": []}]', '{"results": []} and more', "{'results': []}", bodies[0][:-1], bodies[1][:70],

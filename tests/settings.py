@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 MANY_PARTITIONS = {"spark.sql.shuffle.partitions": "23", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
+# With nothing small enough to broadcast, small inputs take the paths that huge ones would.
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:

@@ -4,15 +4,23 @@ from __future__ import annotations
 
 import json
 
+import pytest
+
 from roadmart.cli import main
+from tests.compare import assert_rows, stated_result
 from tests.made_up import MONDAY, archive_of, csv_text, feed_row, hours
 
 
-def test_refresh_backfill_and_query(spark, tmp_path, capsys):
-    def run(command: str, *arguments: object) -> tuple[int, str]:
-        code = main([command, str(tmp_path / "warehouse"), *map(str, arguments)])
+@pytest.fixture
+def run(warehouse, capsys):
+    def run_command(command: str, *arguments: object) -> tuple[int, str]:
+        code = main([command, warehouse.root, *map(str, arguments)])
         return code, capsys.readouterr().out
 
+    return run_command
+
+
+def test_refresh_backfill_and_query(run, tmp_path):
     landing, late = tmp_path / "landing", tmp_path / "late.csv"
     landing.mkdir()
     (landing / "export.zip").write_bytes(archive_of(csv_text([feed_row(at=MONDAY + hours(n)) for n in range(72)])))
@@ -28,3 +36,34 @@ def test_refresh_backfill_and_query(spark, tmp_path, capsys):
     assert run("build")[0] == 0
     assert "|73 " in run("sql", "SELECT sum(observation_count) FROM mart_hourly_patterns")[1]
     assert "mart_hourly_patterns/part_write=1-" in run("compact")[1]
+    assert "full_refresh" in run("sql", "latest_runs")[1]
+
+
+def test_ingest_takes_each_landed_file_once(run, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "7_1.csv").write_text(csv_text([feed_row(), feed_row()]))
+    (landing / "7_2.csv").write_text(csv_text([feed_row(), feed_row(temp="mild")]))
+    run("ingest", landing)
+    (landing / "8_3.csv").write_text(csv_text([feed_row(at=MONDAY - hours(900))]))
+    (landing / "8_4.csv").write_text(csv_text([feed_row()]).replace("temp", "kelvin"))
+    run("ingest", landing)
+
+    assert_rows(warehouse.raw.read().select("station_id", "batch_id"), [(7, "file-1"), (7, "file-1"), (8, "file-3")])
+    assert_rows(warehouse.unusable_files.read().select("file_id", "missing_columns"), [(4, "temp")])
+    assert_rows(warehouse.quarantine.read("network-files-0").select("file_id", "temp"), [(2, "mild")])
+
+
+def test_stations_are_loaded_from_their_files(run, warehouse, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "7_1.csv").write_text(csv_text([feed_row()]))
+    (landing / "8_2.csv").write_text(csv_text([feed_row(), feed_row(temp="mild")]))
+    assert "gate_failed" in run("load-stations", "--csv", landing, "--batch-id", "night")[1]
+    assert_rows(warehouse.raw.read().select("batch_id"), [("night-7",)])
+
+
+def test_jobs_are_listed_and_run_by_name(spark, odd_dir, tmp_path, capsys):
+    assert main(["jobs"]) == 0 and "dim_date: " in capsys.readouterr().out
+    assert main(["run", "dim_date", odd_dir, "--output", str(tmp_path / "dates")]) == 0
+    assert_rows(spark.read.parquet(str(tmp_path / "dates")), stated_result(odd_dir, "dim_date")[1])

@@ -2,23 +2,13 @@
 
 from __future__ import annotations
 
-import importlib
-import inspect
-import pkgutil
-
 import pytest
 
-import roadmart.jobs
+from roadmart.jobs.catalog import all_jobs
 from roadmart.jobs.cross_check import has_cross_check
 from tests.compare import assert_rows, stated_result
 
-MODULES = [importlib.import_module(each.name) for each in pkgutil.iter_modules(roadmart.jobs.__path__, "roadmart.jobs.")]
-JOBS = {
-    name: job
-    for module in MODULES
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and has_cross_check(name)
-}
+JOBS = {name: job for name, job in all_jobs().items() if has_cross_check(name)}
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -7,7 +7,7 @@ from py4j.protocol import Py4JJavaError
 
 from roadmart.jobs import reports
 from roadmart.plans.build import MARTS, build_models
-from roadmart.plans.publish import RAW_TABLE, publish_warehouse
+from roadmart.plans.publish import RAW_TABLE, publish_warehouse, rows_changed_since
 from roadmart.plans.store import merge_staged
 from roadmart.runtime import small_frame
 from roadmart.sources.database import SETTING_PREFIX, Publication, session_database
@@ -72,3 +72,11 @@ def test_settings_name_the_database(spark):
         database = session_database(spark)
     assert database.url.endswith("/roads") and database.properties == {"password": "fake"}
     assert "fake" not in repr(database)
+
+
+def test_only_changed_rows_are_sent_again(spark, warehouse):
+    warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, map(observation, "abc")))
+    merge_staged(warehouse, small_frame(spark, OBSERVATIONS, [observation("a", volume=1), observation("d")]))
+    merge_staged(warehouse, small_frame(spark, OBSERVATIONS, [observation("b"), observation("d", volume=2)]))
+    changed = rows_changed_since(warehouse.raw, 1, warehouse.raw.current())
+    assert_rows(changed.select("observation_id", "traffic_volume"), [("a", 1), ("d", 2)])

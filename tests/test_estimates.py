@@ -134,7 +134,9 @@ def test_held_out_volumes_reach_no_prediction(spark, odd_dir, tmp_path):
         return sorted(job(spark, folder).drop("traffic_volume", "is_heavy").collect())
 
     last_hours = held_out_readings(odd_dir)
-    late = with_other_volumes("late", lambda row: (row["station_id"], row["observed_at"].replace(minute=0)) in last_hours)
+    late = with_other_volumes(
+        "late", lambda row: (row["station_id"], row["observed_at"].replace(minute=0)) in last_hours
+    )
     fifths = with_other_volumes("fifths", lambda row: row["observed_at"].day % 5 == 0)
     for job, changed in ((learning.volume_forecast, late), (learning.heavy_traffic_classifier, fifths)):
         assert predictions(job, changed) == predictions(job, odd_dir)
@@ -163,7 +165,8 @@ def test_clusters_are_tight_and_numbered_by_their_first_station(spark, data_dir)
     for number, rows in members.items():
         own = {row["station_id"]: profiles[row["station_id"]] for row in rows}
         centre = np.mean(list(own.values()), axis=0)
-        expected += [(key, int(each.argmax()), each.max(), number, math.dist(each, centre)) for key, each in own.items()]
+        for station, profile in own.items():
+            expected.append((station, int(profile.argmax()), profile.max(), number, math.dist(profile, centre)))
     assert len(expected) == len(profiles)
     assert_rows(result, expected)
     if profiles:
@@ -190,9 +193,11 @@ def test_clusters_that_k_means_leaves_empty_are_filled(spark, sample_dir, monkey
 
 
 def test_suggested_classes_beat_the_most_frequent_one(spark, sample_dir):
+    highest = {"temp_kelvin": 330, "rain_1h": math.inf, "snow_1h": math.inf, "clouds_all": 100, "traffic_volume": 1e4}
+
     def usable(row: dict) -> bool:
-        highest = {"temp_kelvin": 330, "rain_1h": math.inf, "snow_1h": math.inf, "clouds_all": 100, "traffic_volume": 1e4}
-        return row["observed_at"] and all(row[name] is not None and 0 <= row[name] <= top for name, top in highest.items())
+        in_range = (row[name] is not None and 0 <= row[name] <= top for name, top in highest.items())
+        return row["observed_at"] and all(in_range)
 
     training, asked = Counter(), []
     for row in filter(usable, stated_records(sample_dir, "parse_feed")):

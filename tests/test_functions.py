@@ -5,9 +5,11 @@ from __future__ import annotations
 import csv
 import io
 import sys
+from contextlib import suppress
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 from fractions import Fraction
+from itertools import product
 
 import pytest
 from hypothesis import given, settings
@@ -109,3 +111,23 @@ def test_fields_survive_a_trip_through_csv(spark, rows):
     content = io.StringIO()
     csv.writer(content).writerows(rows)
     assert evaluate(spark, csv_text.column_names, "string", content.getvalue().splitlines()) == rows
+
+
+def strictly_parsed(field: str) -> float | None:
+    bare = field.strip(text.WHITE_SPACE)
+    if set(bare) <= set("0123456789+-.eE") or bare.lower().lstrip("+-") in ("inf", "infinity"):
+        with suppress(ValueError):
+            return float(bare)
+    return None
+
+
+def test_the_short_cuts_for_plain_fields_change_no_result(spark):
+    pieces = ["", "0", "7", ".", "-", "e", "d", "x", "X", "p1", "1P1", "inf", "NaN", " ", "\x01", NO_BREAK_SPACE, "é"]
+    fields = sorted(set(map("".join, product(pieces, repeat=4))))
+    assert evaluate(spark, parsing.coerce_numeric, "string", fields) == list(map(strictly_parsed, fields))
+    assert evaluate(spark, text.strip, "string", fields) == [field.strip(text.WHITE_SPACE) for field in fields]
+
+
+def test_times_in_another_format(spark):
+    cases = {" 10/03/2024 02:30": datetime(2024, 3, 10, 2, 30)} | dict.fromkeys(["30/02/2024 08:00", "2024", None])
+    assert_maps(spark, lambda field: parsing.coerce_timestamp(field, "dd/MM/yyyy HH:mm"), cases)

@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadmart.models import marts, star
+from roadmart.models.feed import FeedDialect
 from roadmart.operators import gate
+from roadmart.operators.table_merge import Matches
 from roadmart.plans import build, congestion_upkeep, refresh, store
 from roadmart.plans.group_load import load_stations
 from roadmart.plans.load import STEPS, LoadOptions, LoadRefused, load, read_mark
@@ -72,7 +74,9 @@ def test_a_week_in_the_life_of_a_feed(spark, warehouse):
 
     assert run(full_refresh=True, end_at=MONDAY + hours(23)) == (25, 0, 25)
     assert read_mark(warehouse) == MONDAY + hours(95)
-    modes = warehouse.sql("SELECT run_mode, count(*) FROM pipeline_runs JOIN data_quality_results USING (batch_id) GROUP BY 1")
+    modes = warehouse.sql(
+        "SELECT run_mode, count(*) FROM raw.pipeline_runs JOIN data_quality_results USING (batch_id) GROUP BY 1"
+    )
     assert_rows(modes, [("incremental", 18), ("full_refresh", 3)])
 
 
@@ -185,7 +189,7 @@ def test_the_maintained_mart_equals_a_rebuild_whatever_happens_in_between(spark,
     for _ in range(2):
         apply(observation("peak", volume=10), observation("alone", datetime(2023, 6, 3)))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(congestion_upkeep, "upsert_into", fail)
+        patch.setattr(Matches, "replace_with", fail)
         apply(observation("never stored"))
     load(warehouse, small_frame(spark, FEED_ROWS, hourly_rows(3)))
     apply(observation("usual", volume=1))
@@ -197,3 +201,39 @@ def test_report_positions_run_across_tasks_and_files(spark, tmp_path):
         report = write_reports(spark, str(tmp_path), statements)["descending"]
         assert len(report.inputFiles()) > 23
         assert_rows(report, enumerate(sorted(range(900), key=lambda number: (number % 7, -number)), start=1))
+
+
+def test_a_refused_load_leaves_no_rows_in_the_raw_folder(spark, warehouse):
+    load(warehouse, small_frame(spark, FEED_ROWS, [*hourly_rows(200), feed_row(200, temp="mild")]))
+    assert warehouse.raw.unused_folders() == []
+    before = set(Path(warehouse.raw.path).rglob("*"))
+    for rows in ([], [feed_row(temp="mild")], [feed_row(0), feed_row(1, temp="mild")]):
+        with pytest.raises(LoadRefused):
+            load(warehouse, small_frame(spark, FEED_ROWS, rows), LoadOptions(start_at=MONDAY))
+        assert set(Path(warehouse.raw.path).rglob("*")) == before
+
+
+def test_with_a_business_key_a_correction_replaces_its_reading(spark, warehouse):
+    options = LoadOptions(dialect=FeedDialect(("station_id", "observed_at"), time_format="dd.MM.yyyy HH"))
+    for file_id, volume in enumerate(["4200", "17"]):
+        row = feed_row(file_id=file_id, date_time="01.01.2024 08", traffic_volume=volume)
+        load(warehouse, small_frame(spark, FEED_ROWS, [row]), options)
+    assert_rows(warehouse.raw.read().select("observed_at", "traffic_volume"), [(MONDAY + hours(8), 17)])
+    with pytest.raises(ValueError, match="observed_at"):
+        FeedDialect(("station_id",))
+
+
+def test_the_fact_keeps_no_stale_rows_after_the_raw_table_was_replaced(spark, warehouse):
+    for count, options in ((5, LoadOptions()), (2, LoadOptions(full_refresh=True))):
+        load(warehouse, small_frame(spark, FEED_ROWS, hourly_rows(count)), options)
+        build.build_fact(warehouse)
+        assert warehouse.fact.read().count() == count
+
+
+def test_sql_takes_names_with_or_without_their_layer(spark, warehouse):
+    warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, [observation("a")]))
+    statement = """
+        SELECT raw.traffic_volume, traffic_state, 'it\\'s raw.pipeline_runs, not analytics.dim_date'
+        FROM RAW.traffic_observations raw JOIN staging.stg_traffic_observations USING (observation_id)
+    """
+    assert_rows(warehouse.sql(statement), [(4200, "heavy", "it's raw.pipeline_runs, not analytics.dim_date")])

@@ -126,3 +126,13 @@ def test_the_grain_is_fixed_by_the_first_write(tmp_path, table):
     assert sorted(map(period_of, daily.current().folders)) == ["2024-01-09", "2024-02-09"]
     with pytest.raises(ValueError, match="filed by month"):
         replace(table, grain="day").read()
+
+
+def test_compaction_leaves_a_large_folder_alone(table, frame):
+    table.overwrite(frame(*[observation(number**3, MARCH, number) for number in range(9000)]))
+    (large,) = table.current().folders
+    for name in "xyz":
+        table.append(frame(observation(name, MARCH)))
+    compact(table, max_folders=3)
+    assert len(table.current().folders) == 2 and large in table.current().folders
+    assert table.read().count() == 9003

@@ -125,7 +125,7 @@ def test_an_empty_road_gets_the_floor_of_each_scale(spark):
     raw = small_frame(spark, OBSERVATIONS, [observation(number, MONDAY + hours(3), 0) for number in range(100)])
     fact = star.fact_observations(raw)
     weather = marts.mart_weather_impact(fact, star.dim_weather(star.stg_observations(raw)))
-    panels = reports.dashboard_panels(reports.headline_kpis(fact), fact, weather)
+    panels = reports.dashboard_panels(reports.hourly_totals(fact), weather)
     assert_rows(
         panels.select("panel", "position", "label", "scaled"),
         [("headline", 1, None, None), ("weather", 1, "Patchy Cover", 3.0), ("hour", 3, None, 0.0)],

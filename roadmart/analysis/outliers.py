@@ -95,11 +95,13 @@ def clipped_baselines(raw: DataFrame, deviations: int = 3) -> DataFrame:
         return F.when(before["settled"], before).otherwise(let(_clip_once(before["kept"], deviations), after))
 
     histogram, kept = F.col("histogram"), F.col("moments.count")
+    # Among n values, none can lie more than the root of n - 1 deviations from the mean.
+    start = state(histogram, F.lit(0), settled=F.col("rows") <= deviations**2 + 1)
     return (
         _histograms(raw)
         .groupBy(SLOT)
         .agg(F.collect_list(F.struct("traffic_volume", "rows")).alias("histogram"), F.sum("rows").alias("rows"))
-        .withColumn("final", F.aggregate(histogram, state(histogram, F.lit(0), F.lit(False)), clip))
+        .withColumn("final", F.aggregate(histogram, start, clip))
         .withColumn("moments", _moments(F.col("final.kept")))
         .select(
             *SLOT,

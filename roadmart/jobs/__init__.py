@@ -1,5 +1,6 @@
 """Ready-made jobs. Each takes a session and a folder of input datasets and returns a DataFrame.
 
-A job that stores anything does so in a new folder under `spark.checkpoint.dir` and returns what it
-reads back from there. Inputs are never changed. To keep a warehouse of your own, use `roadmart.plans`.
+Inputs are never changed. A job that publishes a table or a model replaces the earlier one under
+`spark.roadmart.output`. A job that loads, merges or streams starts a new warehouse from its inputs, under
+`spark.checkpoint.dir`. To keep a warehouse of your own, use `roadmart.plans`.
 """

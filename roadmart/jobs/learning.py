@@ -7,13 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.analysis.slots import holiday_dates
-from roadmart.jobs.workspace import read_raw, stored
+from roadmart.jobs.workspace import output_folder, read_raw, stored
 from roadmart.learning import clusters, factors, forecast, label_repair, outlook, sensitivity
 from roadmart.learning.heavy_classifier import HeavyClassifier, ranking_quality
 from roadmart.learning.holdout import is_held_out
 from roadmart.learning.volume_model import with_features
 from roadmart.models.star import is_heavy
-from roadmart.runtime import work_folder, written
+from roadmart.runtime import written
 from roadmart.sources.datasets import read_feed
 from roadmart.sources.table import materialize
 
@@ -49,7 +49,7 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each station's last 72 hours from its earlier ones."""
-    folder = work_folder(spark, "volume_forecast")
+    folder = output_folder(spark, "volume_forecast")
     forecasts = forecast.forecast_held_out(read_raw(spark, data_dir), f"{folder}/model")
     forecasts = materialize(forecasts, f"{folder}/forecasts")
     _report(forecast.forecast_error(forecasts), folder)
@@ -58,7 +58,7 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_traffic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of heavy traffic, and score the held-out days."""
-    raw, folder = read_raw(spark, data_dir), work_folder(spark, "heavy_classifier")
+    raw, folder = read_raw(spark, data_dir), output_folder(spark, "heavy_classifier")
     readings = with_features(raw, written(holiday_dates(raw)), "observed_at")
     classifier = HeavyClassifier(spark, f"{folder}/model").fit(readings.where(~is_held_out()))
     scored = classifier.score(readings.where(is_held_out())).withColumn("is_heavy", is_heavy())
@@ -69,7 +69,7 @@ def heavy_traffic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weather_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a weather class for rows that lack one. The suggestions never enter the raw table."""
-    folder = work_folder(spark, "label_repair")
+    folder = output_folder(spark, "label_repair")
     suggestions = label_repair.suggest_classes(read_feed(spark, data_dir), f"{folder}/model")
     suggestions = materialize(suggestions, f"{folder}/suggestions")
     _report(label_repair.held_out_accuracy(suggestions), folder)

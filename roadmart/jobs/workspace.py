@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import work_folder
+from roadmart.runtime import shared_folder, work_folder
 from roadmart.sources.datasets import dataset_path, read_dataset
 from roadmart.sources.deliveries import export_files
 from roadmart.sources.table import materialize
 
+OUTPUT_SETTING = "spark.roadmart.output"
+
 
 def read_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored observations."""
@@ -42,9 +44,15 @@ def as_folder(files: DataFrame, extension: str) -> str:
     return folder
 
 
+def output_folder(spark: SparkSession, name: str) -> str:
+    """Where a job keeps a table or a model: under `spark.roadmart.output`, or else in the session's own folder."""
+    own = f"{shared_folder(spark)}/roadmart/output-{spark.sparkContext.applicationId}"
+    return f"{spark.conf.get(OUTPUT_SETTING, own)}/{name}"
+
+
 def stored(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows as a table and return what it holds."""
-    return materialize(rows, work_folder(rows.sparkSession, name))
+    """Write rows as a table, in place of the earlier one of that name, and return what it holds."""
+    return materialize(rows, output_folder(rows.sparkSession, name))
 
 
 def decimals_as_doubles(rows: DataFrame) -> DataFrame:

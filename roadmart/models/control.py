@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.operators.gate import SUCCESS
@@ -19,9 +20,16 @@ def station_marks(marks: DataFrame) -> DataFrame:
     return earliest_per_key(marks.where(F.col("station_id").isNotNull()), ["station_id"], ["feed_name"])
 
 
-def station_feed_name() -> Column:
-    """A station's stored `feed_name`, or the name it gets with its first mark."""
-    return F.coalesce("feed_name", F.format_string("station-%s", "station_id"))
+def with_station_feeds(stations: DataFrame, marks: DataFrame) -> DataFrame:
+    """Add each station's `feed_name` and its mark, `last_event_at`.
+
+    A station without a mark is named `station-<id>`, with a random suffix if another feed has that name.
+    """
+    own = station_marks(marks).select("station_id", "feed_name", "last_event_at")
+    taken, proposed = marks.select(F.col("feed_name").alias("taken")), F.format_string("station-%s", "station_id")
+    new_name = F.concat_ws("-", proposed, F.when(F.col("taken").isNotNull(), uuid.uuid4().hex[:8]))
+    named = stations.join(own, "station_id", "left").join(taken, proposed == F.col("taken"), "left")
+    return named.withColumn("feed_name", F.coalesce("feed_name", new_name)).drop("taken")
 
 
 def advance_marks(marks: DataFrame, progress: DataFrame, now: datetime) -> DataFrame:
@@ -47,8 +55,7 @@ def station_progress(marks: DataFrame, observations: DataFrame) -> DataFrame:
         F.max("observed_at").alias("max_observed_at"),
         F.max(F.struct("ingested_at", "batch_id"))["batch_id"].alias("batch_id"),
     )
-    names = station_marks(marks).select("station_id", "feed_name")
-    return reached.join(names, "station_id", "left").withColumn("feed_name", station_feed_name())
+    return with_station_feeds(reached, marks)
 
 
 def first_successes(run_log: DataFrame) -> DataFrame:

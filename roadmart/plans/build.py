@@ -39,16 +39,18 @@ def build_fact(warehouse: Warehouse, full: bool = False) -> None:
     """
     source = warehouse.raw.current()
     seen = warehouse.fact.current().notes.get("raw_version", 0)
-    full = full or not warehouse.fact.exists() or 0 < seen < source.overwritten_in
-    folders = source.folders if full else warehouse.raw.folders_since(seen, source)
-    raw, fact = warehouse.raw.scan(source, folders), warehouse.fact.with_notes(raw_version=source.number)
-    # An id has the same period in both tables, so rows that the raw table has filed need no shuffle.
+    rebuild = full or not warehouse.fact.exists() or source.replaces(seen)
+    folders = source.folders if rebuild else warehouse.raw.folders_since(seen, source)
+    raw = warehouse.raw.scan(source, folders)
+    fact = warehouse.fact.with_notes(raw_version=source.number)
+    # Rows keep the period they have in the raw table. So they need no shuffle, and an id is found in
+    # that period unless something else has written the fact.
     unfiled = any(map(is_attached, folders))
-    if full:
+    if rebuild:
         fact.overwrite(star.fact_observations(raw, PERIOD), gather=unfiled)
     else:
         delta = fact_delta(raw, fact.read(), PERIOD)
-        delete_insert_into(fact, delta, OBSERVATION_KEY, same_period=True, gather=unfiled)
+        delete_insert_into(fact, delta, OBSERVATION_KEY, same_period=seen > 0, gather=unfiled)
 
 
 def build_star(warehouse: Warehouse, full: bool = False) -> None:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.times import minus_hours
-from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED, station_feed_name, station_marks
+from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED, with_station_feeds
 from roadmart.models.feed import accepted_rows, event_time, rejected_rows, require_feed, validate_feed
 from roadmart.operators.gate import SUCCESS, batch_checks, batch_summary, quality_gate
 from roadmart.operators.joins import join_lookup
@@ -37,17 +37,13 @@ def load_stations(
     """
     require_feed(feed)
     job_id, start_at = job_id or uuid.uuid4().hex, F.col("start_at")
-    from_marks = (
-        feed.groupBy("station_id")
-        .agg(F.count("*").alias("source_rows"))
-        .join(station_marks(warehouse.marks.read()), "station_id", "left")
-        .select(
-            "station_id",
-            "source_rows",
-            station_feed_name().alias("feed_name"),
-            F.concat_ws("-", F.lit(job_id), "station_id").alias("batch_id"),
-            minus_hours("last_event_at", lookback_hours).alias("start_at"),
-        )
+    stations = feed.groupBy("station_id").agg(F.count("*").alias("source_rows"))
+    from_marks = with_station_feeds(stations, warehouse.marks.read()).select(
+        "station_id",
+        "source_rows",
+        "feed_name",
+        F.concat_ws("-", F.lit(job_id), "station_id").alias("batch_id"),
+        minus_hours("last_event_at", lookback_hours).alias("start_at"),
     )
     windows = written(inherit(from_marks, warehouse.runs.read(), ["batch_id"], ["start_at"]))
     bounded = join_lookup(feed, windows.select("station_id", "start_at"), ["station_id"])

@@ -141,7 +141,7 @@ def _log_step(step: str) -> None:
 
 def _draft_batch(raw: Table, base: Version, batch: DataFrame) -> Draft | None:
     """Write a validated batch with its rejected rows apart. A new warehouse is not begun for no valid row."""
-    if not raw.exists() and accepted_rows(batch).isEmpty():
+    if not raw.exists() and not accepted_rows(batch).select("file_id").take(1):
         return None
     filed = raw.with_period(batch).withColumn(PERIOD, F.when(F.col(REASON).isNull(), F.col(PERIOD)))
     return raw.draft(base, filed, carry=[REASON, QUARANTINE_RECORD])

@@ -13,7 +13,7 @@ from roadmart.plans.acquire import acquire
 from roadmart.plans.build import build_models, run_model_tests
 from roadmart.plans.load import LoadOptions, LoadRefused, LoadReport, load
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import cached, concurrently
+from roadmart.runtime import concurrently, written_for_now
 from roadmart.sources.csv_folder import CsvFolder
 
 TESTS_FAILED = "tests_failed"
@@ -31,9 +31,12 @@ class RefreshReport:
 
 def publish_dashboard(warehouse: Warehouse, fact: DataFrame, weather_mart: DataFrame) -> None:
     """Replace the dashboard's panels and the run summary, from one scan of the fact."""
-    with cached(hourly_totals(fact)) as hours:
-        warehouse.dashboard.overwrite(dashboard_panels(hours, weather_mart))
-        warehouse.run_summary.overwrite(headline_of(hours))
+    with written_for_now(hourly_totals(fact)) as hours:
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.dashboard.overwrite(dashboard_panels(hours, weather_mart)),
+            lambda: warehouse.run_summary.overwrite(headline_of(hours)),
+        )
 
 
 def refresh_models(warehouse: Warehouse, full: bool = False, loaded: LoadReport | None = None) -> RefreshReport:

@@ -11,12 +11,14 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roadmart.sources.filesystem import Folder
 
+ROWS_PER_GROUP = 100_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by `spark.checkpoint.dir`.
@@ -38,8 +40,13 @@ def work_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/roadmart/{label}-{uuid.uuid4().hex}"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose row groups are small enough for several tasks to share a file that compresses well."""
+    return rows.write.format("parquet").option("parquet.block.row.count.limit", ROWS_PER_GROUP)
+
+
 def _write_and_read(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(folder)
+    parquet_writer(rows).save(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

@@ -68,7 +68,7 @@ class ArchiveFolder:
 
         large = F.col("member_bytes") > LARGE_MEMBER_BYTES
         blocks = blocks_of(~large)
-        if not self._inspected.where(large).isEmpty():
+        if self._inspected.where(large).take(1):
             blocks = blocks.unionByName(blocks_of(large).repartition(self._tasks, "file_id", "first_row"))
         below_header = numbered_lines(blocks).where(F.col("source_row_number") >= 0)
         return pick_fields(below_header, self.fields, "member_name")

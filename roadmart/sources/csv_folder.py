@@ -138,9 +138,13 @@ class CsvFolder:
         compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
         return (F.col("_metadata.file_size") <= self.whole_file_bytes) & ~compressed
 
+    @cached_property
+    def _listing(self) -> DataFrame:
+        return self.spark.read.format("binaryFile").load(self.path)
+
     @cached_property
     def _small_files(self) -> DataFrame:
-        return whole_files(self.spark.read.format("binaryFile").load(self.path).where(self._is_small()))
+        return whole_files(self._listing.where(self._is_small()))
 
     @cached_property
     def _large_files(self) -> tuple[DataFrame, DataFrame] | None:
@@ -149,9 +153,9 @@ class CsvFolder:
         The lines are written once. How Spark splits a file depends on the executors it has at that
         moment, so a second scan could disagree with the first about where a split begins.
         """
-        filled = self.spark.read.text(self.path).where(~self._is_small() & F.col("value").rlike(r"[^ \t]"))
-        if filled.isEmpty():
+        if not self._listing.where(~self._is_small()).select("path").take(1):
             return None
+        filled = self.spark.read.text(self.path).where(~self._is_small() & F.col("value").rlike(r"[^ \t]"))
         place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("order")
         lines = written(filled.select("_metadata.file_name", *place, F.col("value").alias("line")))
         return lines, written(_splits_of(lines))

@@ -9,15 +9,17 @@ from __future__ import annotations
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from math import inf
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from roadmart.runtime import work_folder
+from roadmart.runtime import concurrently, work_folder
 from roadmart.sources.filesystem import Folder
 
 SETTING_PREFIX = "spark.roadmart.jdbc"
@@ -95,27 +97,28 @@ class Database:
 
     def count(self, table: str) -> int:
         """A table's number of rows, counted by the database."""
-        return self.read(f'(SELECT COUNT(*) AS "size" FROM {table}) counted').collect()[0]["size"]
+        with self._transaction() as statement:
+            result = statement.executeQuery(f"SELECT COUNT(*) FROM {table}")
+            result.next()
+            return result.getLong(1)
+
+    def has_rows(self, table: str) -> bool:
+        """Whether a table holds any row."""
+        with self._transaction() as statement:
+            statement.setMaxRows(1)
+            return statement.executeQuery(f"SELECT 1 FROM {table}").next()
 
     def execute(self, statements: Iterable[str]) -> None:
         """Run statements in one transaction."""
-        java = self.spark._jvm.java
-        settings = java.util.Properties()
-        settings.putAll(dict(self.properties))
-        connection = java.sql.DriverManager.getConnection(self.url, settings)
-        try:
-            connection.setAutoCommit(False)
-            for statement in statements:
-                connection.createStatement().execute(statement)
-            connection.commit()
-        except Exception:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
+        with self._transaction() as statement:
+            for text in statements:
+                statement.execute(text)
 
     def publish(self, publications: Sequence[Publication]) -> None:
-        """Apply all publications in one commit, creating absent tables. Equal rows are published once."""
+        """Apply all publications in one commit. Equal rows are published once.
+
+        An absent table is created without indexes; create it beforehand to give it some.
+        """
         run, staged, statements = uuid.uuid4().hex[:8], [], []
         try:
             for publication in publications:
@@ -123,16 +126,37 @@ class Database:
                 self._write(publication.rows.limit(0), publication.table, "ignore")
                 self._write(rows.limit(0), staging, "errorifexists")
                 staged.append(staging)
-                self._write(rows if self.has_infinity else _finite(rows), staging, "append")
-                if self.count(publication.table):
+                repeated = self._stage(rows, staging)
+                if self.has_rows(publication.table):
                     statements += _deleting(publication, staging)
-                # A task that is repeated after its executor was lost may have staged its rows twice.
-                repeated = self.count(staging) > rows.distinct().count()
                 statements.append(_inserting(publication, staging, distinct=repeated))
             self.execute(statements)
         finally:
             self.execute(f"DROP TABLE {staging}" for staging in staged)
 
+    def _stage(self, rows: DataFrame, staging: str) -> bool:
+        """Fill a staging table, and tell whether it holds a row twice, as it may once an executor was lost."""
+        sent = rows if self.has_infinity else _finite(rows)
+        _, distinct_rows = concurrently(self.spark, lambda: self._write(sent, staging, "append"), sent.distinct().count)
+        return self.count(staging) > distinct_rows
+
+    @contextmanager
+    def _transaction(self) -> Iterator[JavaObject]:
+        """A JDBC statement whose work is committed at the end of the block, or not at all."""
+        java = self.spark._jvm.java
+        settings = java.util.Properties()
+        settings.putAll(dict(self.properties))
+        connection = java.sql.DriverManager.getConnection(self.url, settings)
+        try:
+            connection.setAutoCommit(False)
+            yield connection.createStatement()
+            connection.commit()
+        except Exception:
+            connection.rollback()
+            raise
+        finally:
+            connection.close()
+
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:
         options = {**self.properties, "numPartitions": str(self.max_connections)}
         if texts := _text_columns(rows):

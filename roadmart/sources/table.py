@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadmart.runtime import small_frame
+from roadmart.runtime import parquet_writer, small_frame
 from roadmart.sources.filesystem import Folder
 
 # The partition columns: the write that stored a row, and the first day of the period it is filed under.
@@ -31,8 +31,7 @@ WRITE = "part_write"
 PERIOD = "part_period"
 GRAINS = ("month", "week", "day")
 
-# Row groups of this size let several tasks share a file, and let a filter on time skip most of one.
-PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.row.count.limit": "131072"}
+# Enough for a few years of periods to fall into partitions of their own.
 MIN_GATHER_PARTITIONS = 128
 
 
@@ -47,6 +46,10 @@ class Version:
     overwritten_in: int = 0
     notes: dict = field(default_factory=dict)
 
+    def replaces(self, number: int) -> bool:
+        """Whether all rows have been replaced since the committed version of this number."""
+        return 0 < number < self.overwritten_in
+
 
 @dataclass(frozen=True)
 class Draft:
@@ -147,7 +150,7 @@ class Table:
 
     def folders_since(self, number: int, version: Version) -> list[str]:
         """The folders of `version` that hold whatever was written after the version of this number."""
-        known = set(self.version(number).folders) if number >= version.overwritten_in else set()
+        known = set() if version.replaces(number) else set(self.version(number).folders)
         return [folder for folder in version.folders if folder not in known]
 
     def with_period(self, rows: DataFrame) -> DataFrame:
@@ -173,7 +176,7 @@ class Table:
         if periods and gather:
             stored = self._gathered(stored)
         name = f"{WRITE}={base.number + 1}-{uuid.uuid4().hex[:8]}"
-        stored.write.options(**PARQUET_OPTIONS).partitionBy(periods).parquet(f"{self.path}/{name}")
+        parquet_writer(stored).partitionBy(periods).save(f"{self.path}/{name}", compression="zstd")
         return Draft(name, self._period_folders(name) if periods else [name], stored.drop(PERIOD).schema)
 
     def commit(self, base: Version, *drafts: Draft, retired: Collection[str] = ()) -> None:
@@ -199,8 +202,8 @@ class Table:
 
     def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
         """Replace all rows."""
-        base = self.emptied()
-        self.commit(base, self.draft(base, rows, gather=gather))
+        draft = self.draft(self.emptied(), rows, gather=gather)
+        self.commit(self.emptied(), draft)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting the stored ones."""

@@ -12,7 +12,7 @@ from roadmart.operators.table_merge import compact, delete_insert_into, insert_m
 from roadmart.plans.group_load import load_deliveries
 from roadmart.plans.store import OBSERVATION_KEY
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import cached
+from roadmart.runtime import written_for_now
 from roadmart.sources.csv_folder import lacking_fields, rows_of_whole_files
 from roadmart.sources.deliveries import with_delivery_ids
 from roadmart.sources.table import Table
@@ -52,7 +52,7 @@ def merge_fact_versions(observations: DataFrame, warehouse: Warehouse) -> Stream
     """Merge stamped observations into the stored fact. The newest stamp wins, whatever the arrival order."""
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(fact_observations(latest_per_key(batch, OBSERVATION_KEY, ["ingested_at"]))) as newest:
+        with written_for_now(fact_observations(latest_per_key(batch, OBSERVATION_KEY, ["ingested_at"]))) as newest:
             upsert_newer_into(warehouse.fact, newest, OBSERVATION_KEY, "ingested_at")
         compact(warehouse.fact)
 
@@ -69,7 +69,7 @@ def distinct_readings(feed: DataFrame, folder: str) -> StreamJob:
     readings = fold_weather_labels(valid_readings(feed)).select(table.read().columns)
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as distinct:
+        with written_for_now(batch.distinct()) as distinct:
             insert_missing_into(table, distinct, batch.columns, same_period=True)
         compact(table)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadmart.operators.table_merge import compact
-from roadmart.runtime import cached, small_frame
+from roadmart.runtime import small_frame, written_for_now
 from roadmart.sources.table import Table
 
 
@@ -53,7 +53,7 @@ def keep_summaries(
     def handle(batch: DataFrame, number: int) -> None:
         if table.current().notes.get("micro_batch", -1) >= number:
             return
-        with cached(summarise(batch)) as fresh:
+        with written_for_now(summarise(batch)) as fresh:
             merge(table.with_notes(micro_batch=number), fresh)
         compact(table)
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadmart.runtime import work_folder
+from roadmart.runtime import concurrently, parquet_writer, work_folder
 from roadmart.sources.csv_folder import whole_files
 from roadmart.sources.filesystem import Folder
 from roadmart.streaming.job import StreamJob
@@ -31,21 +33,24 @@ def read_csv_landing(spark: SparkSession, folder: str, max_bytes: int | None = N
 
 
 class Backlog:
-    """All rows of a dataset, cut into waves by a numeric `arrival` order and ready to land in turn."""
+    """All rows of a dataset, cut into waves by a numeric `arrival` order without nulls, ready to land in turn."""
 
     def __init__(self, rows: DataFrame, arrival: Column, waves: int = 2):
         spark, path = rows.sparkSession, work_folder(rows.sparkSession, "backlog")
         self.waves, self._folder = waves, Folder(spark, path)
         (cuts,) = rows.agg(F.percentile_approx(arrival, [wave / waves for wave in range(1, waves)], 100)).first()
-        wave = sum(((arrival > cut).cast("int") for cut in cuts or ()), F.lit(0))
-        rows.withColumn("wave", wave).write.partitionBy("wave").parquet(path)
+        arrived = [F.lit(False), *[arrival <= cut for cut in cuts or [0] * (waves - 1)], F.lit(True)]
+        writes = [
+            partial(parquet_writer(rows.where(by_now & ~before)).save, f"{path}/wave-{wave}")
+            for wave, (before, by_now) in enumerate(pairwise(arrived))
+        ]
+        concurrently(spark, *writes)
         Folder(spark, f"{path}/landed").create()
         self.stream = read_landing(spark, f"{path}/landed", rows.schema)
 
     def land(self, wave: int) -> None:
         """Let a wave's files appear in the stream, all at once."""
-        if self._folder.contains(f"wave={wave}"):
-            self._folder.rename(f"wave={wave}", f"landed/{wave}")
+        self._folder.rename(f"wave-{wave}", f"landed/{wave}")
 
 
 def replay(build: Callable[..., StreamJob], *backlogs: Backlog) -> DataFrame:
@@ -56,6 +61,7 @@ def replay(build: Callable[..., StreamJob], *backlogs: Backlog) -> DataFrame:
     job = build(*[backlog.stream for backlog in backlogs])
     for wave in range(max(backlog.waves for backlog in backlogs)):
         for backlog in backlogs:
-            backlog.land(wave)
+            if wave < backlog.waves:
+                backlog.land(wave)
         job.catch_up()
     return job.result()

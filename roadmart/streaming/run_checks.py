@@ -16,7 +16,7 @@ from roadmart.functions.times import utc_date
 from roadmart.operators.gate import BATCH_CHECKS
 from roadmart.operators.merge import matched
 from roadmart.operators.table_merge import compact, delete_insert_into, insert_missing_into
-from roadmart.runtime import cached
+from roadmart.runtime import written_for_now
 from roadmart.sources.table import Table, folders_of_periods, periods_in
 from roadmart.streaming.job import StreamJob, each_batch
 
@@ -88,10 +88,10 @@ def match_runs_and_checks(
         return log.scan(version, folders_of_periods(version.folders, periods))
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch.distinct()) as lines:
+        with written_for_now(batch.distinct()) as lines:
             insert_missing_into(log, lines, LINE_KEY, same_period=True)
             affected = matched(in_blocks(stored_near(lines), reach), in_blocks(lines, reach), BLOCK)
-            with cached(count_matches(affected, reach)) as recounted:
+            with written_for_now(count_matches(affected, reach)) as recounted:
                 delete_insert_into(results, recounted, ["batch_id", "finished_at"], same_period=True)
         compact(log)
         compact(results)

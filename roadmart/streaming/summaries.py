@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadmart.models import marts, star
 from roadmart.models.feed import valid_readings
 from roadmart.operators.table_merge import combine_into, compact, delete_insert_into
-from roadmart.runtime import cached
+from roadmart.runtime import written_for_now
 from roadmart.sources.table import Table
 from roadmart.streaming.job import StreamJob, each_batch, keep_summaries
 
@@ -29,7 +29,7 @@ def weather_mart(feed: DataFrame, folder: str) -> StreamJob:
     table = Table(feed.sparkSession, folder, mart.schema.toNullable().toDDL())
 
     def handle(batch: DataFrame, _: int) -> None:
-        with cached(batch) as changed:
+        with written_for_now(batch) as changed:
             delete_insert_into(table, changed, star.WEATHER_LABELS)
         compact(table)
 

@@ -237,3 +237,11 @@ def test_sql_takes_names_with_or_without_their_layer(spark, warehouse):
         FROM RAW.traffic_observations raw JOIN staging.stg_traffic_observations USING (observation_id)
     """
     assert_rows(warehouse.sql(statement), [(4200, "heavy", "it's raw.pipeline_runs, not analytics.dim_date")])
+
+
+def test_a_new_station_does_not_take_over_a_feed_that_has_its_name(spark, warehouse):
+    namesake = {"feed_name": "station-7", "last_event_at": datetime(2030, 1, 1), "updated_at": STAMP}
+    warehouse.marks.overwrite(small_frame(spark, MARKS, [namesake]))
+    load_stations(warehouse, small_frame(spark, FEED_ROWS, hourly_rows(1)))
+    marks = warehouse.marks.read().select("station_id", "last_event_at")
+    assert_rows(marks, [(None, datetime(2030, 1, 1)), (7, MONDAY)])

@@ -8,6 +8,8 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from roadmart.jobs import models
+from roadmart.jobs.workspace import OUTPUT_SETTING
 from roadmart.operators.table_merge import compact, insert_missing_into, upsert_into, upsert_newer_into
 from roadmart.runtime import small_frame
 from roadmart.sources.filesystem import Folder
@@ -15,6 +17,7 @@ from roadmart.sources.schemas import OBSERVATIONS
 from roadmart.sources.table import Table, period_of
 from tests.compare import assert_rows
 from tests.made_up import STAMP, hours, observation, write_rows
+from tests.settings import settings
 
 KEY = ["observation_id"]
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 9) for month in (1, 2, 3))
@@ -136,3 +139,10 @@ def test_compaction_leaves_a_large_folder_alone(table, frame):
     compact(table, max_folders=3)
     assert len(table.current().folders) == 2 and large in table.current().folders
     assert table.read().count() == 9003
+
+
+def test_a_job_replaces_its_earlier_table(spark, odd_dir, empty_dir, tmp_path):
+    with settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
+        earlier = models.dim_date(spark, odd_dir)
+        models.dim_date(spark, empty_dir)
+    assert Table(spark, str(tmp_path / "dim_date")).read().count() == 0 < earlier.count()

@@ -16,7 +16,8 @@ from roadmart.models.feed import IDENTITY, FeedDialect
 from roadmart.operators.gate import SUCCESS
 from roadmart.plans.acquire import acquire
 from roadmart.plans.group_load import load_stations
-from roadmart.plans.load import LoadOptions, LoadRefused, LoadReport, load
+from roadmart.plans.load import LoadOptions, load
+from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.publish import publish_warehouse
 from roadmart.plans.refresh import RefreshReport, archived_rows, refresh, refresh_models, usable_rows
 from roadmart.plans.saved_reports import SAVED_REPORTS

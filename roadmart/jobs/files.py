@@ -16,7 +16,7 @@ from roadmart.sources.deliveries import export_files
 from roadmart.sources.manifest import audit_files, content_checksums, intact_records
 
 
-def acquire_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+def acquire_archives(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Unpack the landed archives over the earlier CSV files, skipping those that match the manifest."""
     warehouse = empty_warehouse(spark)
     warehouse.manifest.attach(dataset_path(data_dir, "file_manifests"))
@@ -28,7 +28,7 @@ def acquire_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, _ = concurrently(
         spark, lambda: as_folder(archives, "zip"), lambda: export_files(earlier, warehouse.unpacked_folder, "csv")
     )
-    return acquire(warehouse, landing, archives.drop("content")).drop("output_path")
+    return acquire(warehouse, landing, archives.drop("content"), force).drop("output_path")
 
 
 def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import asdict
 from datetime import UTC, datetime
@@ -13,7 +14,8 @@ from roadmart.jobs.workspace import as_folder, empty_warehouse, stocked_warehous
 from roadmart.models.control import station_marks
 from roadmart.models.reports import table_coverage
 from roadmart.plans.group_load import load_stations
-from roadmart.plans.load import REPORT_SCHEMA, LoadOptions, LoadRefused, load, read_mark
+from roadmart.plans.load import LoadOptions, load, read_mark
+from roadmart.plans.load_report import REPORT_SCHEMA, LoadRefused
 from roadmart.plans.refresh import usable_rows
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import small_frame
@@ -25,6 +27,7 @@ VACANT_MONTH = LoadOptions(start_at=datetime(2025, 1, 1), end_at=datetime(2025,
 FIRST_RUN_AT = datetime(2024, 3, 1, tzinfo=UTC)
 
 ROW_COUNTS = ("source_rows", "window_rows", "accepted_rows", "rejected_rows", "rejection_rate")
+RECORD_COUNTS = ("quarantined_rows", "ledger_rows", "check_rows")
 STATE_AFTER = ("warehouse_raw_rows", "mark_after")
 OUTCOME = f"{REPORT_SCHEMA}, mark_after timestamp_ntz, quarantined_rows bigint, ledger_rows bigint, check_rows bigint"
 
@@ -59,28 +62,30 @@ def load_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def load_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three recurring loads: of what had landed by `FIRST_RUN_AT`, of everything, and a replay."""
+def load_incremental(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
+    """Three recurring loads: of what had landed by `first_run_at`, of everything, and a replay."""
     warehouse, feed = stocked_warehouse(spark, data_dir), read_feed(spark, data_dir)
-    sources = {"first": feed.where(F.col("landed_at") < FIRST_RUN_AT), "second": feed, "replay": feed}
+    sources = {"first": feed.where(F.col("landed_at") < first_run_at), "second": feed, "replay": feed}
     outcomes = [_attempt(warehouse, source, LoadOptions(batch_id=name)) for name, source in sources.items()]
     return small_frame(spark, OUTCOME, outcomes).select(
         "batch_id", "status", "start_at", *ROW_COUNTS, "inserted_rows", "updated_rows", *STATE_AFTER
     )
 
 
-def load_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the `BACKFILL` period, which lies before the look-back. Returns the run's outcome."""
-    outcome = _attempt(stocked_warehouse(spark, data_dir), read_feed(spark, data_dir), BACKFILL)
+def load_backfill(spark: SparkSession, data_dir: str, period: LoadOptions = BACKFILL) -> DataFrame:
+    """Load a period that lies before the look-back. Returns the run's outcome."""
+    outcome = _attempt(stocked_warehouse(spark, data_dir), read_feed(spark, data_dir), period)
     accepted = ("distinct_observations", "min_observed_at", "max_observed_at")
     return small_frame(spark, OUTCOME, [outcome]).select("status", "run_mode", *ROW_COUNTS, *accepted, *STATE_AFTER)
 
 
-def load_refused_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Try a period full of faults and one without rows, and show what is stored after each."""
+def load_refused_batches(
+    spark: SparkSession, data_dir: str, periods: Sequence[LoadOptions] = (FAULTY_DAYS, VACANT_MONTH)
+) -> DataFrame:
+    """Try periods that are full of faults or without rows, and show what is stored after each."""
     warehouse, feed = stocked_warehouse(spark, data_dir), read_feed(spark, data_dir)
     outcomes = []
-    for options in (FAULTY_DAYS, VACANT_MONTH):
+    for options in periods:
         outcome = _attempt(warehouse, feed, options)
         quarantined = warehouse.quarantine.read(options.batch_id)
         sizes = {
@@ -90,21 +95,21 @@ def load_refused_batches(spark: SparkSession, data_dir: str) -> DataFrame:
         }
         outcomes.append(outcome | sizes)
     return small_frame(spark, OUTCOME, outcomes).select(
-        "batch_id", "status", "window_rows", "rejected_rows", "rejection_rate", *sizes, *STATE_AFTER
+        "batch_id", "status", "window_rows", "rejected_rows", "rejection_rate", *RECORD_COUNTS, *STATE_AFTER
     )
 
 
-def load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: stop the daily load once its rows are written, run it again, return the raw table."""
+def load_restart(spark: SparkSession, data_dir: str, stop_after: str = "rows") -> DataFrame:
+    """A recovery drill: stop the daily load after one of its writes, run it again, return the raw table."""
 
-    def stop_after_rows(step: str) -> None:
-        if step == "rows":
+    def stop(step: str) -> None:
+        if step == stop_after:
             raise LoadStopped
 
     warehouse, feed = stocked_warehouse(spark, data_dir), read_feed(spark, data_dir)
     options = LoadOptions(batch_id="daily")
     with suppress(LoadStopped, LoadRefused):
-        load(warehouse, feed, options, on_step=stop_after_rows)
+        load(warehouse, feed, options, on_step=stop)
     reopened = Warehouse(spark, warehouse.root)
     with suppress(LoadRefused):
         load(reopened, feed, options)

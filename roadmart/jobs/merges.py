@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,12 +32,12 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
-def upsert_by_business_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def upsert_by_business_key(spark: SparkSession, data_dir: str, key: Sequence[str] = BUSINESS_KEY) -> DataFrame:
     """Merge on station, time and weather, so that a correction replaces the reading it corrects."""
     raw, staged = fold_weather_labels(read_raw(spark, data_dir)), fold_weather_labels(read_staged(spark, data_dir))
-    merged = merge_versions(raw, staged, BUSINESS_KEY, "ingested_at", ties=["source_row_number", "observation_id"])
+    merged = merge_versions(raw, staged, key, "ingested_at", ties=["source_row_number", "observation_id"])
     readings = stored(merged, "readings")
-    return readings.select(*BUSINESS_KEY, "observation_id", "traffic_volume", "batch_id", "replaced_rows")
+    return readings.select(*key, "observation_id", "traffic_volume", "batch_id", "replaced_rows")
 
 
 def record_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,9 +63,9 @@ def refresh_warehouse_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refreshed(spark, data_dir, LoadOptions()).hourly_mart.read()
 
 
-def refresh_warehouse_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_warehouse_backfill(spark: SparkSession, data_dir: str, period: LoadOptions = BACKFILL) -> DataFrame:
     """A backfill carried through a built warehouse. Returns the congestion mart afterwards."""
-    return _refreshed(spark, data_dir, BACKFILL).congestion_mart.read()
+    return _refreshed(spark, data_dir, period).congestion_mart.read()
 
 
 def refresh_gated_by_tests(spark: SparkSession, data_dir: str) -> DataFrame:

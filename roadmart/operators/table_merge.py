@@ -54,15 +54,26 @@ class Matches:
 
     def replace_with(self, arriving: DataFrame | Draft, gather: bool = True) -> int:
         """Commit the table without the matches and with the arriving rows. Gives the number of matches."""
-        table, base = self.table, self.base
-        writes = [lambda: arriving if isinstance(arriving, Draft) else table.draft(base, arriving, gather=gather)]
-        if self.per_folder:
-            survivors = unmatched(table.scan(base, self.per_folder), self.rows, self.keys)
-            scattered = any(map(is_attached, self.per_folder)) or not fits_broadcast(self.rows.select(*self.keys))
-            writes.append(lambda: table.draft(base, survivors, gather=scattered))
-        table.commit(base, *concurrently(table.spark, *writes), retired=self.per_folder)
+
+        def draft_arriving() -> Draft:
+            return arriving if isinstance(arriving, Draft) else self.table.draft(self.base, arriving, gather=gather)
+
+        arrived, survivors = concurrently(self.table.spark, draft_arriving, self._draft_survivors)
+        self.table.commit(self.base, arrived, *survivors, retired=self.per_folder)
         return sum(self.per_folder.values())
 
+    def _draft_survivors(self) -> list[Draft]:
+        """Write the other rows of the folders that hold a match. After a retry or a replay there may be none."""
+        if not self.per_folder:
+            return []
+        sizes = rows_per_folder(self.table.scan(self.base, self.per_folder))
+        mixed = [folder for folder, matches in self.per_folder.items() if matches < sizes[folder]]
+        if not mixed:
+            return []
+        survivors = unmatched(self.table.scan(self.base, mixed), self.rows, self.keys)
+        scattered = any(map(is_attached, mixed)) or not fits_broadcast(self.rows.select(*self.keys))
+        return [self.table.draft(self.base, survivors, gather=scattered)]
+
 
 @contextmanager
 def located(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> Iterator[Matches]:

@@ -90,7 +90,7 @@ def run_model_tests(warehouse: Warehouse) -> list[dict]:
     summary = {"executed": len(results), "passed": passed, "failed": len(results) - passed}
     concurrently(
         spark,
-        lambda: warehouse.test_results.overwrite(small_frame(spark, outcome.schema, results)),
+        lambda: warehouse.test_results.overwrite(small_frame(spark, outcome.schema, results).coalesce(1)),
         lambda: warehouse.test_summary.overwrite(small_frame(spark, "executed int, passed int, failed int", [summary])),
     )
     return results

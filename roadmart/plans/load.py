@@ -1,51 +1,32 @@
-"""One audited load of a feed into the raw table: incremental, backfill or full refresh.
-
-A load writes, audits and only then publishes. The feed is parsed once, straight into a draft in the
-raw table's layout. The gate reads a few columns of that draft, and a batch that passes is committed as
-it lies. So no row is cached or written twice, and no reader ever sees a refused batch.
-"""
+"""One audited load of a feed into the raw table: incremental, backfill or full refresh."""
 
 from __future__ import annotations
 
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
-from roadmart.models.feed import QUARANTINE_RECORD, FeedDialect, accepted_rows, rejected_rows, validate_feed
-from roadmart.models.reports import table_coverage
+from roadmart.models.feed import FeedDialect, require_feed, validate_feed
 from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate
-from roadmart.operators.table_merge import delete_insert_into, upsert_draft_into
-from roadmart.operators.validation import REASON, stamp_batch, time_window
+from roadmart.operators.table_merge import delete_insert_into
+from roadmart.operators.validation import stamp_batch, time_window
 from roadmart.plans import store
+from roadmart.plans.load_report import LoadRefused, LoadReport
+from roadmart.plans.pending_batch import PendingBatch
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import concurrently, small_frame
-from roadmart.sources.table import PERIOD, Draft, Table, Version, period_of
+from roadmart.runtime import concurrently
 
 log = logging.getLogger(__name__)
 
 # A load's writes, in order.
 STEPS = ("quarantine", "rows", "records", "mark")
 
-# Rejected rows have no period in a draft. This is what Spark calls the folder of a null partition value.
-NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
-
-REPORT_SCHEMA = """
-    status string, batch_id string, feed_name string, station_id bigint, run_mode string,
-    requested_start_at timestamp_ntz, start_at timestamp_ntz, end_at timestamp_ntz, mark_before timestamp_ntz,
-    started_at timestamp, finished_at timestamp,
-    source_rows bigint, window_rows bigint, accepted_rows bigint, rejected_rows bigint, rejection_rate double,
-    distinct_observations bigint, min_observed_at timestamp_ntz, max_observed_at timestamp_ntz,
-    checks array<struct<check_name string, check_value double, threshold double, passed boolean>>,
-    inserted_rows bigint, updated_rows bigint, quarantine_folder string,
-    warehouse_raw_rows bigint, warehouse_min_at timestamp_ntz, warehouse_max_at timestamp_ntz
-"""
-
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -65,53 +46,45 @@ class LoadOptions:
     dialect: FeedDialect = FeedDialect()
 
 
-@dataclass(frozen=True)
-class LoadReport:
-    """What a load saw and did. The `warehouse_` figures are set only once rows are stored."""
-
-    status: str
-    batch_id: str
-    feed_name: str
-    run_mode: str
-    requested_start_at: datetime | None
-    start_at: datetime | None
-    end_at: datetime | None
-    mark_before: datetime | None
-    started_at: datetime
-    source_rows: int
-    window_rows: int
-    accepted_rows: int
-    rejected_rows: int
-    rejection_rate: float
-    distinct_observations: int
-    min_observed_at: datetime | None
-    max_observed_at: datetime | None
-    checks: list[dict]
-    finished_at: datetime | None = None
-    inserted_rows: int = 0
-    updated_rows: int = 0
-    quarantine_folder: str | None = None
-    warehouse_raw_rows: int | None = None
-    warehouse_min_at: datetime | None = None
-    warehouse_max_at: datetime | None = None
-
-    @property
-    def failed_checks(self) -> list[str]:
-        """The names of the batch checks that did not pass."""
-        return [check["check_name"] for check in self.checks if not check["passed"]]
-
-    def to_frame(self, spark: SparkSession) -> DataFrame:
-        """The report as one row. A load of a whole feed has no `station_id`."""
-        return small_frame(spark, REPORT_SCHEMA, [asdict(self)])
-
-
-class LoadRefused(ValueError):
-    """A load had no valid rows or failed the quality gate, and has changed no table."""
-
-    def __init__(self, report: LoadReport):
-        failed = ", ".join(report.failed_checks)
-        super().__init__(f"Batch {report.batch_id} was refused as {report.status}; failed checks: {failed}")
-        self.report = report
+def _log_step(step: str) -> None:
+    log.info("Load has written its %s", step)
+
+
+def load(
+    warehouse: Warehouse,
+    feed: DataFrame,
+    options: LoadOptions = LoadOptions(),
+    on_step: Callable[[str], None] = _log_step,
+) -> LoadReport:
+    """Validate the feed's rows in the window, quarantine the bad ones, and gate and store the rest.
+
+    Raises `ValueError` if the feed lacks a column. Raises `LoadRefused` if nothing is valid, leaving
+    nothing behind, or if the gate fails, leaving only the quarantine. `on_step` is called after each of
+    `STEPS`. Every write is all or nothing and the mark moves last, so a load that stops is completed
+    by running it again with the same batch id.
+    """
+    require_feed(feed)
+    report, stamp = concurrently(
+        warehouse.spark, lambda: _begin(warehouse, options), lambda: store.next_stamp(warehouse)
+    )
+    in_window = time_window(F.col("observed_at"), report.start_at, report.end_at)
+    tagged = stamp_batch(validate_feed(feed, options.dialect).where(in_window), report.batch_id, stamp)
+    batch = PendingBatch(store.stamped_raw(warehouse, stamp), tagged, replace_all=options.full_refresh)
+    report = _judge(report, feed, batch)
+
+    if report.status != EMPTY:
+        warehouse.quarantine.write(batch.rejected(), report.batch_id)
+        report = replace(report, quarantine_folder=warehouse.quarantine.folder(report.batch_id))
+        on_step("quarantine")
+    if report.status != SUCCESS:
+        batch.discard()
+        raise LoadRefused(report)
+
+    updated = batch.commit()
+    on_step("rows")
+    inserted = report.accepted_rows - updated
+    report = replace(report, inserted_rows=inserted, updated_rows=updated, finished_at=datetime.now(UTC))
+    return _record(warehouse, report, on_step)
 
 
 def _stored_mark(warehouse: Warehouse, feed_name: str) -> tuple[datetime | None, str | None]:
@@ -135,90 +108,32 @@ def _mark_and_start(warehouse: Warehouse, options: LoadOptions) -> tuple[datetim
     return mark, mark - timedelta(hours=options.lookback_hours)
 
 
-def _log_step(step: str) -> None:
-    log.info("Load has written its %s", step)
-
-
-def _draft_batch(raw: Table, base: Version, batch: DataFrame) -> Draft | None:
-    """Write a validated batch with its rejected rows apart. A new warehouse is not begun for no valid row."""
-    if not raw.exists() and not accepted_rows(batch).select("file_id").take(1):
-        return None
-    filed = raw.with_period(batch).withColumn(PERIOD, F.when(F.col(REASON).isNull(), F.col(PERIOD)))
-    return raw.draft(base, filed, carry=[REASON, QUARANTINE_RECORD])
-
-
-def _accepted_and_rejected(draft: Draft) -> tuple[Draft, Draft]:
-    rejected = [folder for folder in draft.folders if period_of(folder) == NO_PERIOD]
-    accepted = [folder for folder in draft.folders if folder not in rejected]
-    return replace(draft, folders=accepted), replace(draft, folders=rejected)
-
-
-def load(
-    warehouse: Warehouse,
-    feed: DataFrame,
-    options: LoadOptions = LoadOptions(),
-    on_step: Callable[[str], None] = _log_step,
-) -> LoadReport:
-    """Validate the feed's rows in the window, quarantine the bad ones, and gate and store the rest.
-
-    Raises `LoadRefused` if nothing is valid, leaving nothing behind, or if the gate fails, leaving
-    only the quarantine. `on_step` is called after each of `STEPS`. Every write is all or nothing and
-    the mark moves last, so a load that stops is completed by running it again with the same batch id.
-    """
-    spark, started_at, batch_id = warehouse.spark, datetime.now(UTC), options.batch_id or uuid.uuid4().hex
-    tagged, (mark, start_at), stamp = concurrently(
-        spark,
-        lambda: validate_feed(feed, options.dialect),
-        lambda: _mark_and_start(warehouse, options),
-        lambda: store.next_stamp(warehouse),
-    )
-    raw = store.stamped_raw(warehouse, stamp)
-    base = raw.emptied() if options.full_refresh else raw.current()
-    batch = stamp_batch(tagged.where(time_window(F.col("observed_at"), start_at, options.end_at)), batch_id, stamp)
-    windowed = start_at is not None or options.end_at is not None
-    draft, source_rows = concurrently(
-        spark, lambda: _draft_batch(raw, base, batch), lambda: feed.count() if windowed else None
-    )
-
-    summary = batch_summary(batch if draft is None else raw.scan_draft(draft))
-    verdict = quality_gate(summary).first().asDict(recursive=True)
-    report = LoadReport(
-        batch_id=batch_id,
+def _begin(warehouse: Warehouse, options: LoadOptions) -> LoadReport:
+    mark, start_at = _mark_and_start(warehouse, options)
+    return LoadReport(
+        batch_id=options.batch_id or uuid.uuid4().hex,
         feed_name=options.feed_name,
         run_mode="full_refresh" if options.full_refresh else "incremental",
         requested_start_at=options.start_at,
         start_at=start_at,
         end_at=options.end_at,
         mark_before=mark,
-        started_at=started_at,
-        source_rows=source_rows if windowed else verdict["window_rows"],
-        **verdict,
+        started_at=datetime.now(UTC),
     )
-    if draft is None:
-        raise LoadRefused(report)
-    accepted, rejected = _accepted_and_rejected(draft)
-    if report.status != EMPTY:
-        warehouse.quarantine.write(rejected_rows(raw.scan_draft(rejected)), batch_id)
-        report = replace(report, quarantine_folder=warehouse.quarantine.folder(batch_id))
-        on_step("quarantine")
-    if report.status != SUCCESS:
-        raw.discard(draft.name)
-        raise LoadRefused(report)
 
-    raw.discard(*rejected.folders)
-    # An id hashes its row's time, so it can only match within its own period.
-    updated = upsert_draft_into(raw, base, accepted, store.OBSERVATION_KEY)
-    on_step("rows")
-    inserted = report.accepted_rows - updated
-    report = replace(report, inserted_rows=inserted, updated_rows=updated, finished_at=datetime.now(UTC))
-    return _record(warehouse, report, on_step)
+
+def _judge(report: LoadReport, feed: DataFrame, batch: PendingBatch) -> LoadReport:
+    """Add the batch's counts and the gate's verdict. Without a window, the source need not be read again."""
+    source = batch.rows if report.start_at is None and report.end_at is None else feed
+    verdict, source_rows = concurrently(feed.sparkSession, quality_gate(batch_summary(batch.rows)).first, source.count)
+    return replace(report, source_rows=source_rows, **verdict.asDict(recursive=True))
 
 
 def _record(warehouse: Warehouse, report: LoadReport, on_step: Callable[[str], None]) -> LoadReport:
     """Store the run's summary, its ledger row and its check results, and then advance the mark."""
 
     def summarise() -> LoadReport:
-        summary = replace(report, **table_coverage(warehouse.raw.read()).first().asDict())
+        summary = replace(report, **store.record_coverage(warehouse))
         delete_insert_into(warehouse.load_summaries, summary.to_frame(warehouse.spark), ["batch_id"])
         return summary
 

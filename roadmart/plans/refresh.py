@@ -11,7 +11,8 @@ from roadmart.models.reports import dashboard_panels, headline_of, hourly_totals
 from roadmart.operators.gate import SUCCESS
 from roadmart.plans.acquire import acquire
 from roadmart.plans.build import build_models, run_model_tests
-from roadmart.plans.load import LoadOptions, LoadRefused, LoadReport, load
+from roadmart.plans.load import LoadOptions, load
+from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import concurrently, written_for_now
 from roadmart.sources.csv_folder import CsvFolder

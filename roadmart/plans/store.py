@@ -11,8 +11,9 @@ from roadmart.models import control
 from roadmart.operators.merge import latest_per_key
 from roadmart.operators.table_merge import delete_insert_into, insert_missing_into, upsert_into
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import written_for_now
-from roadmart.sources.table import PERIOD, Table
+from roadmart.runtime import small_frame, written_for_now
+from roadmart.sources.schemas import FOLDER_COVERAGE
+from roadmart.sources.table import PERIOD, Table, per_folder
 
 OBSERVATION_KEY = ["observation_id"]
 KEPT_ON_MATCH = ["source_row_number"]
@@ -62,6 +63,25 @@ def record_checks(warehouse: Warehouse, checks: DataFrame) -> None:
     delete_insert_into(warehouse.checks, checks, ["batch_id", "check_name"])
 
 
+def record_coverage(warehouse: Warehouse) -> dict:
+    """Bring the figures per raw folder up to date, and give the table's size and range of event times.
+
+    A folder never changes, so only the new ones are read and the cost does not grow with the table.
+    """
+    version = warehouse.raw.current()
+    known = {row["folder"]: row.asDict() for row in warehouse.folder_coverage.read().collect()}
+    unknown = warehouse.raw.scan(version, [folder for folder in version.folders if folder not in known])
+    figures = F.count("*").alias("rows"), F.min("observed_at").alias("min_at"), F.max("observed_at").alias("max_at")
+    known |= {row["folder"]: row.asDict() for row in per_folder(unknown, *figures).collect()}
+    folders = [known[folder] for folder in version.folders if folder in known]
+    warehouse.folder_coverage.overwrite(small_frame(warehouse.spark, FOLDER_COVERAGE, folders).coalesce(1))
+    return {
+        "warehouse_raw_rows": sum(folder["rows"] for folder in folders),
+        "warehouse_min_at": min((folder["min_at"] for folder in folders), default=None),
+        "warehouse_max_at": max((folder["max_at"] for folder in folders), default=None),
+    }
+
+
 def store_marks(warehouse: Warehouse, progress: DataFrame) -> None:
     """Advance the stored marks. It is a load's last write, so a retry reads the same window."""
     warehouse.marks.overwrite(control.advance_marks(warehouse.marks.read(), progress, datetime.now(UTC)))

@@ -38,6 +38,7 @@ class Warehouse:
         self.runs = self._table("raw", "pipeline_runs", schemas.RUNS)
         self.checks = self._table("raw", "data_quality_results", schemas.CHECKS)
         self.marks = self._table("raw", "pipeline_watermarks", schemas.MARKS)
+        self.folder_coverage = self._table("raw", "folder_coverage", schemas.FOLDER_COVERAGE)
 
         self.fact = self._table("analytics", star.FACT, None, "observed_at", grain)
         self.dim_date = self._table("analytics", star.DIM_DATE)

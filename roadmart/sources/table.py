@@ -80,16 +80,17 @@ def periods_in(rows: DataFrame) -> set[str]:
     return {str(period) for (period,) in rows.select(PERIOD).distinct().collect()}
 
 
-def rows_per_folder(scanned: DataFrame) -> dict[str, int]:
-    """How many of the rows, which come from `Table.scan`, lie in each folder."""
+def per_folder(scanned: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate rows from `Table.scan` by their `folder`, named as a version lists it."""
+    attached = F.col(WRITE).contains(":/")
+    groups = scanned.groupBy(WRITE, F.when(~attached, F.col(PERIOD)).alias(PERIOD)).agg(*aggregates)
+    own_name = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in (WRITE, PERIOD)])
+    return groups.select(F.when(attached, F.col(WRITE)).otherwise(own_name).alias("folder"), *groups.columns[2:])
 
-    def folder(write: str, period: object) -> str:
-        if is_attached(write):
-            return write
-        return f"{WRITE}={write}" if period is None else f"{WRITE}={write}/{PERIOD}={period}"
 
-    period = F.when(~F.col(WRITE).contains(":/"), F.col(PERIOD))
-    return {folder(*place): rows for *place, rows in scanned.groupBy(WRITE, period).count().collect()}
+def rows_per_folder(scanned: DataFrame) -> dict[str, int]:
+    """How many of the rows from `Table.scan` lie in each folder."""
+    return dict(per_folder(scanned, F.count("*").alias("rows")).collect())
 
 
 def _version_file(number: int) -> str:
@@ -211,7 +212,10 @@ class Table:
         self.commit(base, self.draft(base, rows))
 
     def attach(self, dataset: str) -> None:
-        """Make an existing Parquet dataset the table's content without copying or changing it."""
+        """Make a Parquet dataset that no longer changes the table's content, without copying it.
+
+        It counts as one folder, so the first merge that matches a row in it files all its rows anew.
+        """
         base, uri = self.emptied(), Folder(self.spark, dataset).uri()
         self.commit(base, Draft(uri, [uri], self._schema(base) or self.spark.read.parquet(uri).schema))
 

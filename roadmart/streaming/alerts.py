@@ -55,7 +55,8 @@ def rejection_alerts(
 def baseline_alerts(feed: DataFrame, history: DataFrame, folder: str, min_rows: int = 5) -> StreamJob:
     """Append an alert for each valid reading below half of its slot's mean in `history`.
 
-    The means are stored on the first start and stay fixed across restarts.
+    The means are stored on the first start and stay fixed across restarts. The query keeps no state, so
+    adaptive execution broadcasts them if they are small and otherwise splits a hot slot's partition.
     """
     spark, rows, volume = feed.sparkSession, F.col("rows"), F.col("volume")
     baselines = Table(spark, f"{folder}/baselines")

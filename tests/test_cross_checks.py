@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 import pytest
 
 from roadmart.jobs.catalog import all_jobs
 from roadmart.jobs.cross_check import has_cross_check
+from roadmart.jobs.workspace import OUTPUT_SETTING
+from roadmart.runtime import concurrently
 from tests.compare import assert_rows, stated_result
 
 JOBS = {name: job for name, job in all_jobs().items() if has_cross_check(name)}
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_statement(spark, data_dir, name):
-    columns, rows = stated_result(data_dir, name)
-    result = JOBS[name](spark, data_dir)
-    assert result.columns == columns
-    assert_rows(result, rows)
+def test_job_matches_its_statement(spark, sample_dir, odd_dir, empty_dir, tmp_path, name):
+    def compare(data_dir: str) -> None:
+        # The three runs go side by side, so each has its own views and its own output.
+        session = spark.newSession()
+        session.conf.set(OUTPUT_SETTING, str(tmp_path / Path(data_dir).name))
+        columns, rows = stated_result(data_dir, name)
+        result = JOBS[name](session, data_dir)
+        assert result.columns == columns
+        assert_rows(result, rows)
+
+    concurrently(spark, *[partial(compare, data_dir) for data_dir in (sample_dir, odd_dir, empty_dir)])

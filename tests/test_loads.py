@@ -15,7 +15,8 @@ from roadmart.operators import gate
 from roadmart.operators.table_merge import Matches
 from roadmart.plans import build, congestion_upkeep, refresh, store
 from roadmart.plans.group_load import load_stations
-from roadmart.plans.load import STEPS, LoadOptions, LoadRefused, load, read_mark
+from roadmart.plans.load import STEPS, LoadOptions, load, read_mark
+from roadmart.plans.load_report import LoadRefused
 from roadmart.plans.saved_reports import write_reports
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import small_frame

@@ -13,7 +13,7 @@ from roadmart.jobs.workspace import read_raw
 from roadmart.models import feed, marts, star
 from roadmart.operators import gate
 from roadmart.operators.validation import time_window
-from roadmart.plans import build
+from roadmart.plans import build, store
 from roadmart.plans.load import LoadOptions, load
 from roadmart.runtime import small_frame
 from roadmart.sources.datasets import read_dataset
@@ -93,13 +93,15 @@ def test_the_cut_off_of_the_fact_reaches_the_scan(spark, explain, odd_dir):
 def test_a_daily_refresh_searches_and_rewrites_no_old_period(spark, warehouse, scanned_folders):
     history = [observation(month, datetime(2023, month, 9)) for month in (3, 4, 12)] + [observation("new", MONDAY)]
     warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, history))
+    store.record_coverage(warehouse)
     build.build_fact(warehouse)
     before = {table: set(table.current().folders) for table in (warehouse.raw, warehouse.fact)}
     scanned_folders.clear()
 
     load(warehouse, small_frame(spark, FEED_ROWS, [feed_row()]), LoadOptions(batch_id="daily"))
     build.build_fact(warehouse)
-    tables = "traffic_observations", "traffic_observations", star.FACT
+    # The raw table is read for the load's matches, its coverage and the fact's delta.
+    tables = *["traffic_observations"] * 3, star.FACT
     assert scanned_folders == [(table, ["2024-01-01"]) for table in tables]
     assert all(folders < set(table.current().folders) for table, folders in before.items())
 

@@ -25,7 +25,8 @@ def _judged_texts(texts: DataFrame) -> DataFrame:
     """Add the `state` of each field's `text` and, if that is valid, its value: a `number`, `time` or `label`."""
     text, place = F.col("text"), F.col("place")
     ranges = {SOURCE_FIELDS.index(field): VALID_RANGES[PARSED_NAMES.get(field, field)] for field in MEASURE_FIELDS}
-    is_measure, is_time = place.isin(*ranges), place == SOURCE_FIELDS.index("date_time")
+    is_measure = place.isin(*ranges)
+    is_time = place == SOURCE_FIELDS.index("date_time")
     values = {
         "number": F.when(is_measure, coerce_numeric(text)),
         "time": F.when(is_time, coerce_timestamp(text)),
@@ -110,7 +111,8 @@ def batch_lineage(raw: DataFrame, run_log: DataFrame, check_log: DataFrame) -> D
         ),
         check_log.groupBy("batch_id").agg(F.count_distinct("check_name").alias("checks")),
     ]
-    counts, never_succeeded = ["stored_rows", "attempts", "checks"], F.col("accepted_rows").isNull()
+    counts = ["stored_rows", "attempts", "checks"]
+    never_succeeded = F.col("accepted_rows").isNull()
     finding = (
         F.when(never_succeeded & (F.col("stored_rows") > 0), "rows_without_run")
         .when(F.col("attempts") == 0, "checks_without_run")

@@ -109,7 +109,9 @@ def rolling_volume(raw: DataFrame) -> DataFrame:
         # A difference of running totals; a sliding frame would add up all its rows for every row.
         return aggregate.over(up_to(0)) - F.coalesce(aggregate.over(up_to(hours)), F.lit(0))
 
-    total, count, week_ago = F.sum("traffic_volume"), F.count("*"), up_to(HOURS_PER_WEEK)
+    total = F.sum("traffic_volume")
+    count = F.count("*")
+    week_ago = up_to(HOURS_PER_WEEK)
     on_the_hour = F.max("hour").over(week_ago) == F.col("hour") - HOURS_PER_WEEK
     return hourly_readings(raw).select(
         "station_id",
@@ -124,7 +126,8 @@ def rolling_volume(raw: DataFrame) -> DataFrame:
 
 def station_peak_hours(raw: DataFrame, hours: int = 30) -> DataFrame:
     """Each station's busiest hours of each year, with their share of their day's traffic."""
-    volume, year = F.col("traffic_volume"), ["station_id", "year_number"]
+    volume = F.col("traffic_volume")
+    year = ["station_id", "year_number"]
     busiest_first = Window.partitionBy(year).orderBy(volume.desc(), "hour")
     day = Window.partitionBy(*year, F.to_date("hour_start"))
     return (
@@ -146,7 +149,8 @@ def sensor_faults(raw: DataFrame) -> DataFrame:
         F.when(F.col("temp_kelvin") < COLDEST_PLAUSIBLE_KELVIN, "dead_thermometer"),
         F.when(F.col("rain_1h") > HEAVIEST_PLAUSIBLE_RAIN, "absurd_rain"),
     )
-    stuck, spell = F.col("fault") == "stuck_counter", ["station_id", "fault", "stuck_at"]
+    stuck = F.col("fault") == "stuck_counter"
+    spell = ["station_id", "fault", "stuck_at"]
     suspects = (
         hourly_readings(raw, "temp_kelvin", "rain_1h")
         .withColumn("fault", F.explode(symptoms))

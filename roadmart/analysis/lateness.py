@@ -127,7 +127,8 @@ def replay_daily_loads(feed: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_H
         start_at = minus_hours(mark, lookback_hours)
 
         def judge(totals: Column) -> Column:
-            rows, rejected = totals["rows"], totals["rejected"]
+            rows = totals["rows"]
+            rejected = totals["rejected"]
             status = gate_status(rows - rejected, safe_rate(rejected, rows) < REJECTION_LIMIT)
             mark_after = F.greatest(mark, F.when(status == SUCCESS, totals["latest"]))
             return F.array(F.struct(run_date, start_at, rows, rejected, status, mark_after)).cast(DAILY_RUNS)

@@ -29,8 +29,10 @@ def rounded_ratio(numerator: Column, denominator: Column, places: int = 1) -> Co
 def safe_rate(part: Column, total: Column, places: int = 6) -> Column:
     """`part` over `total` with halves rounded to even; 0 when the total is 0."""
     scale = 10**places
-    top, bottom = part.cast(WIDE_INTEGER) * scale, F.greatest(total, F.lit(1))
-    floor, excess = whole_quotient(top, bottom), top % bottom * 2 - bottom
+    top = part.cast(WIDE_INTEGER) * scale
+    bottom = F.greatest(total, F.lit(1))
+    floor = whole_quotient(top, bottom)
+    excess = top % bottom * 2 - bottom
     goes_up = (excess > 0) | ((excess == 0) & (floor % 2 == 1))
     return (floor + goes_up.cast("int")) / float(scale)
 

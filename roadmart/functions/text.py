@@ -28,7 +28,8 @@ def framed_by(text: Column, low: str, high: str) -> Column:
 
     It compares two bytes, so nearly all delivered fields can skip a pattern that costs ten times more.
     """
-    beyond, last_byte = chr(ord(high) + 1), F.substring(text.cast("binary"), -1, 1)
+    beyond = chr(ord(high) + 1)
+    last_byte = F.substring(text.cast("binary"), -1, 1)
     return (text >= low) & (text < beyond) & last_byte.between(F.lit(low.encode()), F.lit(high.encode()))
 
 

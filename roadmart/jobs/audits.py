@@ -8,6 +8,7 @@ from roadmart.analysis import audits, evidence, feed_health, lateness
 from roadmart.jobs.models import dim_date, dim_weather
 from roadmart.jobs.workspace import read_raw, read_staged, stored
 from roadmart.models.star import fact_observations
+from roadmart.operators.joins import as_join_side
 from roadmart.operators.merge import delete_insert, matched
 from roadmart.plans.build import fact_delta
 from roadmart.plans.store import OBSERVATION_KEY, collapse_batches
@@ -25,8 +26,9 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Both builds derive a row that no batch touches in the same way, so such rows are not shuffled.
     """
-    raw, batch = read_raw(spark, data_dir), written(collapse_batches(read_staged(spark, data_dir)))
-    replaced = fact_observations(matched(raw, batch, OBSERVATION_KEY))
+    raw = read_raw(spark, data_dir)
+    batch = written(collapse_batches(read_staged(spark, data_dir)))
+    replaced = fact_observations(matched(raw, as_join_side(batch.select(OBSERVATION_KEY)), OBSERVATION_KEY))
     incremental = delete_insert(replaced, fact_delta(batch, fact_observations(raw)), OBSERVATION_KEY)
     return audits.reconcile_facts(fact_observations(batch), incremental)
 

@@ -58,7 +58,8 @@ def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_traffic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the chance of heavy traffic, and score the held-out days."""
-    raw, folder = read_raw(spark, data_dir), output_folder(spark, "heavy_classifier")
+    raw = read_raw(spark, data_dir)
+    folder = output_folder(spark, "heavy_classifier")
     readings = with_features(raw, written(holiday_dates(raw)), "observed_at")
     classifier = HeavyClassifier(spark, f"{folder}/model").fit(readings.where(~is_held_out()))
     scored = classifier.score(readings.where(is_held_out())).withColumn("is_heavy", is_heavy())

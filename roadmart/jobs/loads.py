@@ -47,7 +47,8 @@ def _attempt(warehouse: Warehouse, feed: DataFrame, options: LoadOptions) -> dic
 
 def load_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """A warehouse's first load, from a folder of CSV files. Returns the new raw table."""
-    warehouse, files = empty_warehouse(spark), read_dataset(spark, data_dir, "csv_files")
+    warehouse = empty_warehouse(spark)
+    files = read_dataset(spark, data_dir, "csv_files")
     with suppress(LoadRefused):
         load(warehouse, usable_rows(warehouse, as_folder(files, "csv"), files), LoadOptions(batch_id="initial"))
     return warehouse.raw.read().drop("ingested_at")
@@ -64,7 +65,8 @@ def load_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_incremental(spark: SparkSession, data_dir: str, first_run_at: datetime = FIRST_RUN_AT) -> DataFrame:
     """Three recurring loads: of what had landed by `first_run_at`, of everything, and a replay."""
-    warehouse, feed = stocked_warehouse(spark, data_dir), read_feed(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
+    feed = read_feed(spark, data_dir)
     sources = {"first": feed.where(F.col("landed_at") < first_run_at), "second": feed, "replay": feed}
     outcomes = [_attempt(warehouse, source, LoadOptions(batch_id=name)) for name, source in sources.items()]
     return small_frame(spark, OUTCOME, outcomes).select(
@@ -83,7 +85,8 @@ def load_refused_batches(
     spark: SparkSession, data_dir: str, periods: Sequence[LoadOptions] = (FAULTY_DAYS, VACANT_MONTH)
 ) -> DataFrame:
     """Try periods that are full of faults or without rows, and show what is stored after each."""
-    warehouse, feed = stocked_warehouse(spark, data_dir), read_feed(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
+    feed = read_feed(spark, data_dir)
     outcomes = []
     for options in periods:
         outcome = _attempt(warehouse, feed, options)
@@ -106,7 +109,8 @@ def load_restart(spark: SparkSession, data_dir: str, stop_after: str = "rows") -
         if step == stop_after:
             raise LoadStopped
 
-    warehouse, feed = stocked_warehouse(spark, data_dir), read_feed(spark, data_dir)
+    warehouse = stocked_warehouse(spark, data_dir)
+    feed = read_feed(spark, data_dir)
     options = LoadOptions(batch_id="daily")
     with suppress(LoadStopped, LoadRefused):
         load(warehouse, feed, options, on_step=stop)

@@ -34,7 +34,8 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_by_business_key(spark: SparkSession, data_dir: str, key: Sequence[str] = BUSINESS_KEY) -> DataFrame:
     """Merge on station, time and weather, so that a correction replaces the reading it corrects."""
-    raw, staged = fold_weather_labels(read_raw(spark, data_dir)), fold_weather_labels(read_staged(spark, data_dir))
+    raw = fold_weather_labels(read_raw(spark, data_dir))
+    staged = fold_weather_labels(read_staged(spark, data_dir))
     merged = merge_versions(raw, staged, key, "ingested_at", ties=["source_row_number", "observation_id"])
     readings = stored(merged, "readings")
     return readings.select(*key, "observation_id", "traffic_volume", "batch_id", "replaced_rows")

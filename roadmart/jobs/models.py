@@ -66,9 +66,12 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _control_totals(spark: SparkSession, model: str) -> DataFrame:
-    rows, observations, volume = spark.table(model), F.lit(None), F.lit(None)
+    rows = spark.table(model)
+    observations = F.lit(None)
+    volume = F.lit(None)
     if "traffic_volume" in rows.columns:
-        observations, volume = F.count("*"), F.coalesce(F.sum("traffic_volume"), F.lit(0))
+        observations = F.count("*")
+        volume = F.coalesce(F.sum("traffic_volume"), F.lit(0))
     elif model in build.MARTS:
         observations = F.coalesce(F.sum("observation_count"), F.lit(0))
     return rows.agg(

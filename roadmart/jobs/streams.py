@@ -83,7 +83,8 @@ def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving readings that fall below half of what their station usually counts."""
-    folder, history = work_folder(spark, "baseline_alerts"), read_raw(spark, data_dir)
+    folder = work_folder(spark, "baseline_alerts")
+    history = read_raw(spark, data_dir)
     return replay(lambda feed: alerts.baseline_alerts(feed, history, folder), _deliveries(spark, data_dir))
 
 

@@ -39,7 +39,8 @@ def accepted_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the feed's invalid rows as batch `audit`, and return their parsed values and reasons."""
-    quarantine, batch_id = empty_warehouse(spark).quarantine, "audit"
+    quarantine = empty_warehouse(spark).quarantine
+    batch_id = "audit"
     quarantine.write(feed.rejected_rows(feed.validate_feed(read_feed(spark, data_dir))), batch_id)
     return quarantine.read(batch_id).select(
         "file_id",

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from roadmart.analysis.slots import volume_cells
 from roadmart.functions.times import iso_day_of_week
-from roadmart.operators.joins import join_lookup
-from roadmart.runtime import cached, fits_broadcast, written
+from roadmart.operators.joins import as_join_side, fits_broadcast
+from roadmart.runtime import cached, written
 
 CONTEXT = ["hour", "weekday", "weather"]
 CONTEXT_FACTORS = [f"{kind}_factor" for kind in CONTEXT]
@@ -24,12 +24,12 @@ def _balanced(level: str, exposure: Column) -> Column:
     return F.coalesce(F.try_divide(F.sum("volume").over(of_level), F.sum(exposure).over(of_level)), F.lit(0.0))
 
 
-def _balance_stations(cells: DataFrame, contexts: DataFrame | None) -> DataFrame:
+def _balance_stations(cells: DataFrame, contexts: DataFrame | None, few: bool) -> DataFrame:
     """The cells with all four factors, of which the station's is new."""
     if contexts is None:
         known = cells.withColumns({name: F.lit(1.0) for name in CONTEXT_FACTORS})
     else:
-        known = join_lookup(cells, contexts.select(*CONTEXT, *CONTEXT_FACTORS), CONTEXT)
+        known = cells.join(as_join_side(contexts.select(*CONTEXT, *CONTEXT_FACTORS), few), CONTEXT)
     return known.withColumn("station_factor", _balanced("station", F.col("rows") * _product(CONTEXT)))
 
 
@@ -68,9 +68,11 @@ def traffic_factors(raw: DataFrame, passes: int = 10) -> DataFrame:
         F.lower("weather_main").alias("weather"),
     ]
     with cached(volume_cells(raw, *keys).repartition("station").sortWithinPartitions("station")) as cells:
-        contexts = None
-        for _ in range(passes):
-            stations = _balance_stations(cells, contexts)
-            contexts = written(_balance_contexts(stations, few=contexts is not None and fits_broadcast(contexts)))
+        stations = _balance_stations(cells, contexts=None, few=False)
+        contexts = written(_balance_contexts(stations, few=False))
+        few = fits_broadcast(contexts)
+        for _ in range(passes - 1):
+            stations = _balance_stations(cells, contexts, few)
+            contexts = written(_balance_contexts(stations, few))
         levels = _levels(stations, ["station"]).unionByName(_levels(contexts, CONTEXT)).groupBy("kind", "level")
         return written(levels.agg(F.sum("rows").alias("observation_count"), F.max("factor").alias("factor")))

@@ -20,7 +20,8 @@ def forecast_held_out(
     Gives the held-out readings of stations with enough history, with `predicted_volume` and with
     `baseline_volume`, the station's mean in training.
     """
-    station, held_out = Window.partitionBy("station_id"), F.col("held_out")
+    station = Window.partitionBy("station_id")
+    held_out = F.col("held_out")
     known = F.when(~held_out, F.col("traffic_volume"))
     split = (
         hourly_readings(raw, "weather_main")

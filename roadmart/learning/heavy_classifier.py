@@ -46,7 +46,8 @@ class HeavyClassifier:
 
         The regression iterates over counts per hundredth of margin, under 2,000 rows in all.
         """
-        cells, heavy = training_cells(training), F.sum("heavy_rows")
+        cells = training_cells(training)
+        heavy = F.sum("heavy_rows")
         expected = VolumeModel(self.spark, self.folder).fit(cells).predict(cells)
         counts = (
             expected.groupBy(F.round(_margin(), 2).alias("margin"))

@@ -53,7 +53,8 @@ def traffic_state_outlook(raw: DataFrame, hours: int = 24) -> DataFrame:
         following = F.aggregate(F.lit(list(STATES)), F.array_repeat(F.lit(0.0), len(STATES)), add_moves)
         return F.concat(path, F.array(following))
 
-    last_hour, start = F.col("last.hour"), F.array(_certainly(F.col("last.state")))
+    last_hour = F.col("last.hour")
+    start = F.array(_certainly(F.col("last.state")))
     path = F.aggregate(F.sequence(last_hour, last_hour + (hours - 1)), start, extend)
     steps = transition_chances(raw).select("station_id", "last", F.posexplode(path).alias("hours_ahead", "p"))
     return steps.where(F.col("hours_ahead") > 0).select(

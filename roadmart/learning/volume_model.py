@@ -64,7 +64,8 @@ class VolumeModel:
 
     def fit(self, cells: DataFrame) -> VolumeModel:
         """Learn from `training_cells`, and store the result."""
-        rows, volume = F.sum("rows"), F.sum("volume")
+        rows = F.sum("rows")
+        volume = F.sum("volume")
         ratio = F.coalesce(F.try_divide(volume, F.sum("expected")), F.lit(1.0))
         factor = _shrunk(ratio * rows, rows, 1.0, CONDITION_PRIOR).alias("factor")
         conditions = slots.with_expected_volume(cells).groupBy(CONDITION).agg(factor)
@@ -78,7 +79,9 @@ class VolumeModel:
         return self
 
     def _station_profiles(self, cells: DataFrame) -> DataFrame:
-        station, exposure, usual = Window.partitionBy("station_id"), F.col("exposure"), F.col("network_volume")
+        station = Window.partitionBy("station_id")
+        exposure = F.col("exposure")
+        usual = F.col("network_volume")
         level = F.try_divide(F.sum("volume").over(station), F.sum(exposure * usual).over(station))
         own = _shrunk(F.col("volume"), exposure, F.col("level") * usual, PROFILE_PRIOR)
         return (

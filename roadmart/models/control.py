@@ -26,7 +26,8 @@ def with_station_feeds(stations: DataFrame, marks: DataFrame) -> DataFrame:
     A station without a mark is named `station-<id>`, with a random suffix if another feed has that name.
     """
     own = station_marks(marks).select("station_id", "feed_name", "last_event_at")
-    taken, proposed = marks.select(F.col("feed_name").alias("taken")), F.format_string("station-%s", "station_id")
+    taken = marks.select(F.col("feed_name").alias("taken"))
+    proposed = F.format_string("station-%s", "station_id")
     new_name = F.concat_ws("-", proposed, F.when(F.col("taken").isNotNull(), uuid.uuid4().hex[:8]))
     named = stations.join(own, "station_id", "left").join(taken, proposed == F.col("taken"), "left")
     return named.withColumn("feed_name", F.coalesce("feed_name", new_name)).drop("taken")

@@ -85,7 +85,8 @@ def scale_to_max(value: Column, among: WindowSpec, span: float, floor: float = 0
 def dashboard_panels(hours: DataFrame, weather_mart: DataFrame) -> DataFrame:
     """The panels `headline`, `weather` and `hour`, from hourly totals, in one table of at most 33 rows."""
     panel = Window.partitionBy("panel")
-    headline, curve = headline_of(hours), hours.select("hour_of_day", mean_volume(places=0))
+    headline = headline_of(hours)
+    curve = hours.select("hour_of_day", mean_volume(places=0))
     top = headline.withColumnsRenamed({"observations": "observation_count", "heavy_traffic_rate": "heavy_rate"})
     bars = top_weather(weather_mart).withColumnRenamed("heavy_traffic_rate_percent", "heavy_rate")
     rows = (

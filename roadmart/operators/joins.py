@@ -1,4 +1,4 @@
-"""Joining many rows with a lookup table when a few keys hold a large share of the rows."""
+"""Joins that broadcast only what has been counted, and that spread keys which hold many rows."""
 
 from __future__ import annotations
 
@@ -7,11 +7,31 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.runtime import fits_broadcast, written
+from roadmart.runtime import written
 
+# With Spark's default threshold of 10 MiB, this allows a broadcast of about 330,000 narrow rows.
+BYTES_PER_ROW = 32
 HOT_KEYS = 10_000
 
 
+def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
+    """Whether stored rows are few enough for the session's `spark.sql.autoBroadcastJoinThreshold`.
+
+    Spark's own estimate goes by file size, by which millions of well-compressed keys look small.
+    So rows that pass it are also counted, unless the caller knows their `count`.
+    """
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit:
+        return False
+    return (rows.count() if count is None else count) * BYTES_PER_ROW <= limit
+
+
+def as_join_side(rows: DataFrame, small: bool | None = None) -> DataFrame:
+    """Stored rows, marked for a broadcast if they are `small` or fit one, and else for a sort-merge join."""
+    small = fits_broadcast(rows) if small is None else small
+    return F.broadcast(rows) if small else rows.hint("merge")
+
+
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot_keys: int = HOT_KEYS
 ) -> DataFrame:
@@ -33,4 +53,4 @@ def join_lookup(
         return side.join(hot, key == F.col("_hot"), kind)
 
     busy = with_hot_key(rows, "left_semi").join(F.broadcast(with_hot_key(lookup, "left_semi")), keys, how)
-    return busy.unionByName(with_hot_key(rows, "left_anti").join(lookup, keys, how))
+    return busy.unionByName(with_hot_key(rows, "left_anti").join(lookup.hint("merge"), keys, how))

@@ -27,7 +27,8 @@ def stratified_sample(
     ticket = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 1)
     drawn = rows.withColumn("_bucket", F.floor(F.log2(ticket + 1.0) * RANGES_PER_DOUBLING))
     stratum = Window.partitionBy(*strata)
-    wanted, count = size(F.col("stratum_rows")), F.col("count")
+    wanted = size(F.col("stratum_rows"))
+    count = F.col("count")
     edges = written(
         drawn.groupBy(*strata, "_bucket")
         .count()

@@ -13,16 +13,18 @@ Pass `same_period` when a key can only match within its own period, to search no
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import filterfalse
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadmart.operators.joins import as_join_side, fits_broadcast
 from roadmart.operators.merge import inherit, matched, unmatched
-from roadmart.runtime import cached, concurrently, fits_broadcast
+from roadmart.runtime import cached, concurrently
 from roadmart.sources.table import (
     PERIOD,
     WRITE,
@@ -30,6 +32,7 @@ from roadmart.sources.table import (
     Table,
     Version,
     folders_of_periods,
+    is_anchored,
     is_attached,
     period_of,
     periods_in,
@@ -37,6 +40,17 @@ from roadmart.sources.table import (
 )
 
 
+def _redraft(
+    table: Table, base: Version, folders: Collection[str], change: Callable[[DataFrame], DataFrame], gather: bool
+) -> list[Draft]:
+    """Write what `change` makes of some folders' rows. Anchored rows are kept apart, and so stay anchored."""
+    drafts = []
+    for anchored in (False, True):
+        if alike := [folder for folder in folders if is_anchored(folder) == anchored]:
+            drafts.append(table.draft(base, change(table.scan(base, alike)), gather=gather, anchored=anchored))
+    return drafts
+
+
 @dataclass(frozen=True)
 class Matches:
     """The `rows` of a table's `base` version that share their `keys` with a batch, and where they lie."""
@@ -50,7 +64,13 @@ class Matches:
     def pass_on(self, batch: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
         """The batch, in which matching rows have the period and the `columns` of the stored ones."""
         filed = self.table.with_period(batch)
-        return inherit(filed, self.rows, self.keys, [*columns, PERIOD]) if self.per_folder else filed
+        if not self.per_folder:
+            return filed
+        return inherit(filed, as_join_side(self.rows, self._are_few), self.keys, [*columns, PERIOD])
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """Those of some rows that have none of the matched keys."""
+        return unmatched(rows, as_join_side(self.rows, self._are_few), self.keys) if self.per_folder else rows
 
     def replace_with(self, arriving: DataFrame | Draft, gather: bool = True) -> int:
         """Commit the table without the matches and with the arriving rows. Gives the number of matches."""
@@ -68,11 +88,12 @@ class Matches:
             return []
         sizes = rows_per_folder(self.table.scan(self.base, self.per_folder))
         mixed = [folder for folder, matches in self.per_folder.items() if matches < sizes[folder]]
-        if not mixed:
-            return []
-        survivors = unmatched(self.table.scan(self.base, mixed), self.rows, self.keys)
-        scattered = any(map(is_attached, mixed)) or not fits_broadcast(self.rows.select(*self.keys))
-        return [self.table.draft(self.base, survivors, gather=scattered)]
+        scattered = any(map(is_attached, mixed)) or not self._are_few
+        return _redraft(self.table, self.base, mixed, self.others, gather=scattered)
+
+    @cached_property
+    def _are_few(self) -> bool:
+        return fits_broadcast(self.rows.select(*self.keys), sum(self.per_folder.values()))
 
 
 @contextmanager
@@ -99,7 +120,7 @@ def _matching_in(
     if not folders:
         return nullcontext(Matches(table, base, keys, batch.limit(0), {}))
     stored = table.scan(base, folders).select(*keys, *columns, WRITE, PERIOD)
-    return located(table, base, matched(stored, batch, keys), keys)
+    return located(table, base, matched(stored, as_join_side(batch.select(*keys)), keys), keys)
 
 
 def matching(
@@ -128,12 +149,20 @@ def upsert_into(
 
 
 def upsert_draft_into(table: Table, base: Version, draft: Draft, keys: Sequence[str]) -> int:
-    """Commit a draft in place of the rows of its periods that have its keys, and count those."""
-    batch, folders = table.scan_draft(draft), folders_of_periods(base.folders, set(map(period_of, draft.folders)))
+    """Commit an anchored draft in place of the stored rows that have its keys, and count those.
+
+    Anchored folders of other periods cannot hold such a row and are not read. All others are searched.
+    """
+    batch = table.scan_draft(draft)
+    periods = set(map(period_of, draft.folders))
+    folders = [folder for folder in base.folders if period_of(folder) in periods or not is_anchored(folder)]
     with _matching_in(table, base, folders, batch, keys) as matches:
-        # An attached dataset holds all periods, so a match in it may call for another than the draft's.
-        refiled = any(map(is_attached, matches.per_folder))
-        return matches.replace_with(matches.pass_on(batch) if refiled else draft)
+        filed_elsewhere = unmatched(matches.rows, as_join_side(batch, small=False), [*keys, PERIOD])
+        if all(map(is_anchored, matches.per_folder)) or filed_elsewhere.isEmpty():
+            return matches.replace_with(draft)
+        replaced = matches.replace_with(matches.pass_on(batch))
+    table.discard(draft)
+    return replaced
 
 
 def upsert_newer_into(table: Table, batch: DataFrame, keys: Sequence[str], stamp: str) -> None:
@@ -163,11 +192,8 @@ def combine_into(
 
 def insert_missing_into(table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False) -> None:
     """Append the rows whose key the table lacks, so the first write of a key wins."""
-    base, batch = table.current(), table.with_period(batch)
-    if folders := _searched_folders(base, batch, same_period):
-        # An anti join can only broadcast the stored side, so that side is first cut down to the batch's keys.
-        batch = unmatched(batch, matched(table.scan(base, folders).select(*keys), batch, keys), keys)
-    table.commit(base, table.draft(base, batch))
+    with matching(table, batch, keys, same_period=same_period) as matches:
+        table.commit(matches.base, table.draft(matches.base, matches.others(batch)))
 
 
 def _worth_gathering(table: Table, folders: Sequence[str]) -> list[str]:
@@ -183,10 +209,11 @@ def _worth_gathering(table: Table, folders: Sequence[str]) -> list[str]:
 
 def compact(table: Table, max_folders: int = 32) -> None:
     """Gather the small folders of each period that frequent writes have spread over more than `max_folders`."""
-    base, per_period = table.current(), defaultdict(list)
+    base = table.current()
+    per_period = defaultdict(list)
     for folder in filterfalse(is_attached, base.folders):
         per_period[period_of(folder)].append(folder)
     crowded = [folders for folders in per_period.values() if len(folders) > max_folders]
     if small := {folder for folders in crowded for folder in _worth_gathering(table, folders)}:
-        gathered = table.draft(base, table.scan(base, small).hint("rebalance", PERIOD), gather=False)
-        table.with_notes(**base.notes).commit(base, gathered, retired=small)
+        gathered = _redraft(table, base, small, lambda rows: rows.hint("rebalance", PERIOD), gather=False)
+        table.with_notes(**base.notes).commit(base, *gathered, retired=small)

@@ -41,11 +41,13 @@ def merge_and_update_mart(warehouse: Warehouse, staged: DataFrame) -> None:
     what it puts in. The raw table is counted afresh only if something else wrote to it last.
     """
     base = warehouse.raw.current()
-    before, after = volume_counts(warehouse, base.number), volume_counts(warehouse, base.number + 1)
+    before = volume_counts(warehouse, base.number)
+    after = volume_counts(warehouse, base.number + 1)
     if base.notes.get("counted") != base.number:
         before.overwrite(_summed(_signed(warehouse.raw.scan(base), 1)))
 
-    raw, compared = warehouse.raw.with_notes(counted=base.number + 1), ["observed_at", "traffic_volume"]
+    raw = warehouse.raw.with_notes(counted=base.number + 1)
+    compared = ["observed_at", "traffic_volume"]
     with (
         written_for_now(collapse_batches(raw.with_period(staged))) as batch,
         matching(raw, batch, OBSERVATION_KEY, [*compared, *KEPT_ON_MATCH]) as replaced,

@@ -36,7 +36,8 @@ def load_stations(
     When a job is run again, the stations that it has already loaded keep their recorded windows.
     """
     require_feed(feed)
-    job_id, start_at = job_id or uuid.uuid4().hex, F.col("start_at")
+    job_id = job_id or uuid.uuid4().hex
+    start_at = F.col("start_at")
     stations = feed.groupBy("station_id").agg(F.count("*").alias("source_rows"))
     from_marks = with_station_feeds(stations, warehouse.marks.read()).select(
         "station_id",
@@ -81,7 +82,8 @@ def delivery_of_batch() -> Column:
 
 
 def _store_passing(warehouse: Warehouse, tagged: DataFrame, summaries: DataFrame, key: str, job_id: str) -> DataFrame:
-    spark, started_at = warehouse.spark, datetime.now(UTC)
+    spark = warehouse.spark
+    started_at = datetime.now(UTC)
     verdicts, stamp, _ = concurrently(
         spark,
         lambda: written(quality_gate(summaries)),
@@ -90,8 +92,10 @@ def _store_passing(warehouse: Warehouse, tagged: DataFrame, summaries: DataFrame
     )
     passing = verdicts.where(F.col("status") == SUCCESS)
     rows = join_lookup(accepted_rows(tagged), passing.select(key, "batch_id"), [key])
-    raw, base = store.stamped_raw(warehouse, stamp), warehouse.raw.current()
-    upsert_draft_into(raw, base, raw.draft(base, stamp_batch(rows, F.col("batch_id"), stamp)), store.OBSERVATION_KEY)
+    raw = store.stamped_raw(warehouse, stamp)
+    base = warehouse.raw.current()
+    draft = raw.draft(base, stamp_batch(rows, F.col("batch_id"), stamp), anchored=True)
+    upsert_draft_into(raw, base, draft, store.OBSERVATION_KEY)
 
     constants = {"run_mode": "incremental", "started_at": started_at, "finished_at": datetime.now(UTC), "end_at": None}
     runs = passing.withColumns({name: F.lit(value) for name, value in constants.items()})

@@ -7,8 +7,6 @@ and no reader ever sees a refused batch.
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +14,15 @@ from roadmart.models.feed import QUARANTINE_RECORD, accepted_rows, rejected_rows
 from roadmart.operators.table_merge import upsert_draft_into
 from roadmart.operators.validation import REASON
 from roadmart.plans.store import OBSERVATION_KEY
-from roadmart.sources.table import PERIOD, Table, period_of
-
-# Rejected rows get no period. This is what Spark calls the folder of a null partition value.
-NO_PERIOD = "__HIVE_DEFAULT_PARTITION__"
+from roadmart.sources.table import PERIOD, Table
 
 
 class PendingBatch:
-    """Writes stamped, validated rows as a draft of `raw`, to be upserted or to `replace_all` its rows."""
+    """Writes stamped, validated rows as a draft of `raw`, to be upserted or to `replace_all` its rows.
+
+    Rejected rows get no period, so they lie in a folder of their own. `rows` reads both kinds.
+    The draft is anchored, because an id hashes its row's time.
+    """
 
     def __init__(self, raw: Table, tagged: DataFrame, replace_all: bool):
         self._raw = raw
@@ -33,7 +32,7 @@ class PendingBatch:
         # A batch without a valid row must not bring a new warehouse into being.
         if raw.exists() or accepted_rows(tagged).select("file_id").take(1):
             filed = raw.with_period(tagged).withColumn(PERIOD, F.when(F.col(REASON).isNull(), F.col(PERIOD)))
-            self._draft = raw.draft(self._base, filed, carry=[REASON, QUARANTINE_RECORD])
+            self._draft = raw.draft(self._base, filed, carry=[REASON, QUARANTINE_RECORD], anchored=True)
             self.rows = raw.scan_draft(self._draft)
 
     def rejected(self) -> DataFrame:
@@ -42,13 +41,10 @@ class PendingBatch:
 
     def commit(self) -> int:
         """Make the accepted rows part of the raw table, and count the stored rows that they replace."""
-        rejected = [folder for folder in self._draft.folders if period_of(folder) == NO_PERIOD]
-        accepted = [folder for folder in self._draft.folders if folder not in rejected]
-        self._raw.discard(*rejected)
-        # An id hashes its row's time, so it can only match within its own period.
-        return upsert_draft_into(self._raw, self._base, replace(self._draft, folders=accepted), OBSERVATION_KEY)
+        accepted = self._raw.discard_undated(self._draft)
+        return upsert_draft_into(self._raw, self._base, accepted, OBSERVATION_KEY)
 
     def discard(self) -> None:
         """Remove what was written."""
         if self._draft is not None:
-            self._raw.discard(self._draft.name)
+            self._raw.discard(self._draft)

@@ -44,7 +44,8 @@ def refresh_models(warehouse: Warehouse, full: bool = False, loaded: LoadReport
     """Build and test the models. Only if every test passes do readers get new reports."""
     build_models(warehouse, full)
     statuses = [result["status"] for result in run_model_tests(warehouse)]
-    passed, failed = statuses.count("pass"), statuses.count("fail")
+    passed = statuses.count("pass")
+    failed = statuses.count("fail")
     if failed:
         return RefreshReport(TESTS_FAILED, loaded, passed, failed)
 

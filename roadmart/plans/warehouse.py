@@ -25,7 +25,8 @@ class Warehouse:
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
-        self.spark, self.root = spark, root
+        self.spark = spark
+        self.root = root
         self.tables: dict[str, Table] = {}
         self.unpacked_folder = f"{root}/unpacked"
         self.quarantine = Quarantine(spark, f"{root}/quarantine", QUARANTINE_SCHEMA)

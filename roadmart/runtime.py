@@ -54,7 +54,7 @@ def written(rows: DataFrame) -> DataFrame:
     """Write `rows` to the shared folder and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike with `checkpoint()`, later
-    steps read only the columns they need, and Spark knows the true size when it plans a join.
+    steps read only the columns they need, and counting the rows costs next to nothing.
     """
     return _write_and_read(rows, work_folder(rows.sparkSession, "step"))
 
@@ -69,12 +69,6 @@ def written_for_now(rows: DataFrame) -> Iterator[DataFrame]:
         Folder(rows.sparkSession, parent).remove(name)
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether stored or cached rows are within the session's `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` in memory and on disk for the block. Lost partitions are computed again."""

@@ -95,10 +95,13 @@ class ArchiveFolder:
         """
         target = Folder(self.spark, csv_folder)
         target.create()
-        source_uri, target_uri, unpacked = Folder(self.spark, self.path).uri(), target.uri(), UNPACKED
+        source_uri = Folder(self.spark, self.path).uri()
+        target_uri = target.uri()
+        unpacked = UNPACKED
 
         def unpack_each(files: Iterator[dict]) -> Iterator[dict]:
-            source, destination = TaskFolder(source_uri), TaskFolder(target_uri)
+            source = TaskFolder(source_uri)
+            destination = TaskFolder(target_uri)
             for file in files:
                 try:
                     output = destination.write(file["output_path"], source.member_blocks(file["file_name"]))

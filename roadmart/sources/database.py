@@ -57,7 +57,8 @@ def _finite(rows: DataFrame) -> DataFrame:
 
 def _deleting(publication: Publication, staging: str) -> list[str]:
     """The statements that make room in the target for the staged rows."""
-    target, keys = publication.table, publication.keys
+    target = publication.table
+    keys = publication.keys
     if not keys:
         return [f"DELETE FROM {target}"]
     same_key = " AND ".join(f'{staging}."{key}" = {target}."{key}"' for key in keys)
@@ -68,7 +69,8 @@ def _deleting(publication: Publication, staging: str) -> list[str]:
 
 
 def _inserting(publication: Publication, staging: str, distinct: bool) -> str:
-    columns, texts = publication.rows.columns, _text_columns(publication.rows)
+    columns = publication.rows.columns
+    texts = _text_columns(publication.rows)
     values = ", ".join(
         f'CASE WHEN "{name}_is_set" = 1 THEN "{name}" END' if name in texts else f'"{name}"' for name in columns
     )
@@ -119,10 +121,13 @@ class Database:
 
         An absent table is created without indexes; create it beforehand to give it some.
         """
-        run, staged, statements = uuid.uuid4().hex[:8], [], []
+        run = uuid.uuid4().hex[:8]
+        staged = []
+        statements = []
         try:
             for publication in publications:
-                staging, rows = f"{publication.table}_{run}", _for_staging(publication.rows)
+                staging = f"{publication.table}_{run}"
+                rows = _for_staging(publication.rows)
                 self._write(publication.rows.limit(0), publication.table, "ignore")
                 self._write(rows.limit(0), staging, "errorifexists")
                 staged.append(staging)

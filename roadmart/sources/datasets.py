@@ -36,7 +36,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered rows. Parsing them is costly, so a feed too small to split is dealt to all cores."""
-    feed, cores = read_dataset(spark, data_dir, "feed_rows"), spark.sparkContext.defaultParallelism
+    feed = read_dataset(spark, data_dir, "feed_rows")
+    cores = spark.sparkContext.defaultParallelism
     if Folder(spark, dataset_path(data_dir, "feed_rows")).size() < cores * SMALL_BYTES_PER_CORE:
         return feed.repartition(cores, "file_id", "source_row_number")
     return feed

@@ -52,7 +52,8 @@ def spread_files(names: DataFrame, tasks: int) -> DataFrame:
 def map_files(files: DataFrame, work: Callable[[Iterator[dict]], Iterable[dict]], schema: str) -> DataFrame:
     """Run `work` in each task, from one record per file to records of the given schema."""
     struct = StructType.fromDDL(schema)
-    arrow_schema, batch_size = to_arrow_schema(struct), RECORDS_PER_BATCH
+    arrow_schema = to_arrow_schema(struct)
+    batch_size = RECORDS_PER_BATCH
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending = []

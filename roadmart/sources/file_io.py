@@ -41,7 +41,9 @@ class _StoredFile(io.RawIOBase):
 
     def __init__(self, file: BinaryIO):
         self._file = file
-        self.tell, self.seekable, self.readable = file.tell, file.seekable, file.readable
+        self.tell = file.tell
+        self.seekable = file.seekable
+        self.readable = file.readable
 
     def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
         try:
@@ -65,7 +67,8 @@ def blocks(stream: BinaryIO) -> Iterator[bytes]:
 
 def measure(content: Iterable[bytes], copy_to: BinaryIO | None = None) -> tuple[int, str]:
     """The size and SHA-256 of some content, optionally copying it on the way."""
-    size, checksum = 0, hashlib.sha256()
+    size = 0
+    checksum = hashlib.sha256()
     for block in content:
         size += len(block)
         checksum.update(block)

@@ -29,6 +29,8 @@ from roadmart.sources.filesystem import Folder
 # The partition columns: the write that stored a row, and the first day of the period it is filed under.
 WRITE = "part_write"
 PERIOD = "part_period"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+ANCHORED = "-anchored"
 GRAINS = ("month", "week", "day")
 
 # Enough for a few years of periods to fall into partitions of their own.
@@ -65,6 +67,11 @@ def is_attached(folder: str) -> bool:
     return ":/" in folder
 
 
+def is_anchored(folder: str) -> bool:
+    """Whether a folder's writer vouched that its keys, which hash their time, belong to no other period."""
+    return not is_attached(folder) and ANCHORED in folder
+
+
 def period_of(folder: str) -> str:
     """The period in a folder's name, as an ISO date; empty if the name has none."""
     return folder.partition(f"/{PERIOD}=")[2]
@@ -164,7 +171,9 @@ class Table:
         """The same table, storing these notes with the versions that it commits."""
         return replace(self, notes=notes)
 
-    def draft(self, base: Version, rows: DataFrame, carry: Sequence[str] = (), gather: bool = True) -> Draft:
+    def draft(
+        self, base: Version, rows: DataFrame, carry: Sequence[str] = (), gather: bool = True, anchored: bool = False
+    ) -> Draft:
         """Write rows for the version after `base`. The files also hold the `carry` columns, unseen by readers.
 
         Gathering is a shuffle that puts a small period in few files and spreads a large one over many
@@ -176,7 +185,7 @@ class Table:
         stored = (self.with_period(rows) if periods else rows).selectExpr(*typed, *carry, *periods)
         if periods and gather:
             stored = self._gathered(stored)
-        name = f"{WRITE}={base.number + 1}-{uuid.uuid4().hex[:8]}"
+        name = f"{WRITE}={base.number + 1}-{uuid.uuid4().hex[:8]}{ANCHORED if anchored else ''}"
         parquet_writer(stored).partitionBy(periods).save(f"{self.path}/{name}", compression="zstd")
         return Draft(name, self._period_folders(name) if periods else [name], stored.drop(PERIOD).schema)
 
@@ -191,10 +200,15 @@ class Table:
         version = Version(base.number + 1, folders, schema, self.grain, base.overwritten_in, self.notes)
         self._log().add_text(_version_file(version.number), json.dumps(asdict(version)))
 
-    def discard(self, *drafted: str) -> None:
-        """Remove a draft of this run, or some of its folders, that will not be committed."""
-        for folder in drafted:
-            Folder(self.spark, self.path).remove(folder)
+    def discard(self, draft: Draft) -> None:
+        """Remove a draft of this run that will not be committed."""
+        Folder(self.spark, self.path).remove(draft.name)
+
+    def discard_undated(self, draft: Draft) -> Draft:
+        """Remove the rows without a period from a draft of this run, and give what is left."""
+        undated = f"{draft.name}/{PERIOD}={NULL_PARTITION}"
+        Folder(self.spark, self.path).remove(undated)
+        return replace(draft, folders=[folder for folder in draft.folders if folder != undated])
 
     def emptied(self) -> Version:
         """The base for a commit that replaces all rows."""
@@ -216,7 +230,8 @@ class Table:
 
         It counts as one folder, so the first merge that matches a row in it files all its rows anew.
         """
-        base, uri = self.emptied(), Folder(self.spark, dataset).uri()
+        base = self.emptied()
+        uri = Folder(self.spark, dataset).uri()
         self.commit(base, Draft(uri, [uri], self._schema(base) or self.spark.read.parquet(uri).schema))
 
     def folder(self, listed: str) -> Folder:

@@ -58,7 +58,9 @@ def baseline_alerts(feed: DataFrame, history: DataFrame, folder: str, min_rows:
     The means are stored on the first start and stay fixed across restarts. The query keeps no state, so
     adaptive execution broadcasts them if they are small and otherwise splits a hot slot's partition.
     """
-    spark, rows, volume = feed.sparkSession, F.col("rows"), F.col("volume")
+    spark = feed.sparkSession
+    rows = F.col("rows")
+    volume = F.col("volume")
     baselines = Table(spark, f"{folder}/baselines")
     if not baselines.exists():
         baselines.overwrite(volume_cells(with_slot(history), *SLOT).where(rows >= min_rows))

@@ -36,8 +36,10 @@ class Backlog:
     """All rows of a dataset, cut into waves by a numeric `arrival` order without nulls, ready to land in turn."""
 
     def __init__(self, rows: DataFrame, arrival: Column, waves: int = 2):
-        spark, path = rows.sparkSession, work_folder(rows.sparkSession, "backlog")
-        self.waves, self._folder = waves, Folder(spark, path)
+        spark = rows.sparkSession
+        path = work_folder(rows.sparkSession, "backlog")
+        self.waves = waves
+        self._folder = Folder(spark, path)
         (cuts,) = rows.agg(F.percentile_approx(arrival, [wave / waves for wave in range(1, waves)], 100)).first()
         arrived = [F.lit(False), *[arrival <= cut for cut in cuts or [0] * (waves - 1)], F.lit(True)]
         writes = [

@@ -78,13 +78,15 @@ def match_runs_and_checks(
     attempts: DataFrame, checks: DataFrame, folder: str, within: timedelta = timedelta(minutes=2)
 ) -> StreamJob:
     """Keep one row per attempt with the checks recorded `within` its finish. Repeated lines count once."""
-    spark, reach = attempts.sparkSession, within // timedelta(microseconds=1)
+    spark = attempts.sparkSession
+    reach = within // timedelta(microseconds=1)
     log = Table(spark, f"{folder}/log", LOG_LINES, utc_date("at"))
     results = Table(spark, f"{folder}/attempts", MATCHED_ATTEMPTS, utc_date("finished_at"))
 
     def stored_near(lines: DataFrame) -> DataFrame:
         around = lines.select(F.explode(F.array(F.col("at") - 2 * within, F.col("at") + 2 * within)).alias("at"))
-        version, periods = log.current(), periods_in(log.with_period(around))
+        version = log.current()
+        periods = periods_in(log.with_period(around))
         return log.scan(version, folders_of_periods(version.folders, periods))
 
     def handle(batch: DataFrame, _: int) -> None:

@@ -80,5 +80,6 @@ def heavy_sessions(observations: DataFrame, folder: str, gap_hours: int = 2) ->
     """Keep each station's spells of heavy rows that lie at most `gap_hours` apart. A late row can join two."""
     if gap_hours < 1:
         raise ValueError("Sessions are built from clock hours, so the gap must be one hour or more")
-    gap, table = timedelta(hours=gap_hours), Table(observations.sparkSession, folder, SESSIONS, "last_at")
+    gap = timedelta(hours=gap_hours)
+    table = Table(observations.sparkSession, folder, SESSIONS, "last_at")
     return keep_summaries(observations, table, partial(sessions_of, gap=gap), partial(merge_sessions, gap=gap))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadmart.models import marts, star
-from roadmart.models.feed import FeedDialect
+from roadmart.models.feed import FeedDialect, valid_readings
 from roadmart.operators import gate
 from roadmart.operators.table_merge import Matches
 from roadmart.plans import build, congestion_upkeep, refresh, store
@@ -22,7 +22,7 @@ from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import small_frame
 from roadmart.sources.schemas import FEED_ROWS, MARKS, OBSERVATIONS
 from tests.compare import assert_rows, records
-from tests.made_up import MONDAY, STAMP, feed_row, hours, observation
+from tests.made_up import MONDAY, STAMP, feed_row, hours, observation, write_rows
 from tests.settings import MANY_PARTITIONS, settings
 
 
@@ -246,3 +246,18 @@ def test_a_new_station_does_not_take_over_a_feed_that_has_its_name(spark, wareho
     load_stations(warehouse, small_frame(spark, FEED_ROWS, hourly_rows(1)))
     marks = warehouse.marks.read().select("station_id", "last_event_at")
     assert_rows(marks, [(None, datetime(2030, 1, 1)), (7, MONDAY)])
+
+
+def test_a_load_finds_ids_that_came_from_elsewhere_under_any_time(spark, warehouse, tmp_path):
+    feed = small_frame(spark, FEED_ROWS, hourly_rows(3))
+    ids = [row["observation_id"] for row in valid_readings(feed).orderBy("source_row_number").collect()]
+    times = [datetime(2022, 3, 1), datetime(2022, 9, 1), MONDAY]
+    write_rows(tmp_path / "earlier.parquet", OBSERVATIONS, [observation("other"), *map(observation, ids, times)])
+    warehouse.raw.attach(str(tmp_path / "earlier.parquet"))
+    for number in range(3):
+        build.build_fact(warehouse)
+        report = load(warehouse, feed.where(F.col("source_row_number") == number))
+        assert (report.updated_rows, report.warehouse_raw_rows) == (1, 4)
+    assert report.warehouse_min_at == MONDAY
+    build.build_fact(warehouse)
+    assert_fact_is_current(warehouse)

@@ -13,13 +13,13 @@ from roadmart.jobs.workspace import read_raw
 from roadmart.models import feed, marts, star
 from roadmart.operators import gate
 from roadmart.operators.validation import time_window
-from roadmart.plans import build, store
+from roadmart.plans import build
 from roadmart.plans.load import LoadOptions, load
 from roadmart.runtime import small_frame
 from roadmart.sources.datasets import read_dataset
-from roadmart.sources.schemas import FEED_ROWS, OBSERVATIONS
+from roadmart.sources.schemas import FEED_ROWS
 from roadmart.sources.table import Table, period_of
-from tests.made_up import MONDAY, feed_row, hours, observation
+from tests.made_up import MONDAY, feed_row, hours
 from tests.settings import NO_BROADCASTS, settings
 
 # The JVM only interprets a method that has more bytes than this.
@@ -42,11 +42,11 @@ def delivered(spark, odd_dir):
 
 @pytest.fixture
 def scanned_folders(monkeypatch) -> list[tuple[str, list[str]]]:
-    """The table and the periods of every scan that names its folders."""
+    """The table and the periods of every scan that names some folders of a table filed by time."""
     scans, scan = [], Table.scan
 
     def recording(table, version, folders=None):
-        if folders is not None:
+        if folders is not None and table.time_column is not None:
             scans.append((table.path.rpartition("/")[2], sorted(map(period_of, folders))))
         return scan(table, version, folders)
 
@@ -91,9 +91,8 @@ def test_the_cut_off_of_the_fact_reaches_the_scan(spark, explain, odd_dir):
 
 
 def test_a_daily_refresh_searches_and_rewrites_no_old_period(spark, warehouse, scanned_folders):
-    history = [observation(month, datetime(2023, month, 9)) for month in (3, 4, 12)] + [observation("new", MONDAY)]
-    warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, history))
-    store.record_coverage(warehouse)
+    history = [feed_row(month, datetime(2023, month, 9)) for month in (3, 4, 12)] + [feed_row(13, MONDAY)]
+    load(warehouse, small_frame(spark, FEED_ROWS, history))
     build.build_fact(warehouse)
     before = {table: set(table.current().folders) for table in (warehouse.raw, warehouse.fact)}
     scanned_folders.clear()

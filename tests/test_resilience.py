@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.jobs.catalog import all_jobs
-from roadmart.operators.joins import join_lookup
+from roadmart.operators.joins import as_join_side, fits_broadcast, join_lookup
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.store import merge_staged
 from roadmart.runtime import shared_folder, written, written_for_now
@@ -41,6 +41,14 @@ def test_a_lookup_join_equals_a_plain_join(spark, how, hot_keys):
         assert Counter(joined.collect()) == Counter(rows.join(lookup, ["key", "flag"], how).collect())
 
 
+def test_many_keys_are_not_broadcast_however_well_they_compress(spark, capsys):
+    many = written(spark.range(2_000_000).selectExpr("repeat('a', 32) AS key"))
+    assert sum(Folder(spark, file).size() for file in many.inputFiles()) < 1 << 20
+    assert not fits_broadcast(many) and fits_broadcast(written(many.limit(1000)))
+    many.join(as_join_side(many), "key", "left_semi").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_no_task_of_a_lookup_join_gets_the_hot_key_to_itself(spark):
     rows = spark.range(0, 24_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
     lookup = written(spark.range(1000).toDF("key"))

@@ -5,6 +5,8 @@ Spark's casts alone are too lenient: they read '1d' and '0x1p3' as numbers and '
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,3 +38,17 @@ def coerce_timestamp(field: Column, time_format: str | None = None) -> Column:
         return _unpadded(text, WALL_CLOCK).try_cast("timestamp_ntz")
     # Only instants can be parsed without raising. Read as UTC, no hour is lost to summer time.
     return utc_wall_clock(F.try_to_timestamp(F.concat(strip(text), F.lit("Z")), F.lit(f"{time_format}X")))
+
+
+def may_lie_between(field: Column, start: datetime | None, end: datetime | None) -> Column:
+    """A test that every ISO time between two optional bounds passes, and that Parquet can apply while it reads.
+
+    Such texts sort by their date. Those that do not begin with a digit may be padded, so they pass too.
+    """
+    text = field.cast("string")
+    on_a_fitting_date = F.lit(True)
+    if start is not None:
+        on_a_fitting_date &= text >= f"{start.date()}"
+    if end is not None:
+        on_a_fitting_date &= text < f"{end.date()}~"
+    return on_a_fitting_date | (text < "0") | (text > "9~")

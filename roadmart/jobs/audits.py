@@ -13,12 +13,12 @@ from roadmart.operators.merge import delete_insert, matched
 from roadmart.plans.build import fact_delta
 from roadmart.plans.store import OBSERVATION_KEY, collapse_batches
 from roadmart.runtime import cached, concurrently, written
-from roadmart.sources.datasets import read_dataset, read_feed
+from roadmart.sources.datasets import read_dataset, read_feed, read_reports
 from roadmart.sources.result_documents import parse_documents
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_documents(read_dataset(spark, data_dir, "test_reports"))
+    return parse_documents(read_reports(spark, data_dir))
 
 
 def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from datetime import datetime
 from functools import cache
 from math import inf
 
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.identity import row_fingerprint
-from roadmart.functions.parsing import coerce_numeric, coerce_timestamp
+from roadmart.functions.parsing import coerce_numeric, coerce_timestamp, may_lie_between
 from roadmart.functions.text import as_text, clean_text
 from roadmart.operators import validation
 from roadmart.operators.columns import with_column_once
@@ -156,6 +157,15 @@ def validate_feed(feed: DataFrame, dialect: FeedDialect = FeedDialect()) -> Data
     return typed.withColumn("observation_id", F.when(valid, _observation_id(*dialect.identity)))
 
 
+def validate_window(
+    feed: DataFrame, start: datetime | None, end: datetime | None, dialect: FeedDialect = FeedDialect()
+) -> DataFrame:
+    """Validate the rows between two optional, inclusive bounds. Any bound drops rows without a valid time."""
+    if dialect.time_format is None:
+        feed = feed.where(may_lie_between(F.col("date_time"), start, end))
+    return validate_feed(feed, dialect).where(validation.time_window(F.col("observed_at"), start, end))
+
+
 def accepted_rows(tagged: DataFrame) -> DataFrame:
     """The valid rows of a validated feed, typed as they are stored."""
     accepted, _ = validation.validate_split(tagged)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
-from roadmart.models.feed import FeedDialect, require_feed, validate_feed
+from roadmart.models.feed import FeedDialect, require_feed, validate_window
 from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate
 from roadmart.operators.table_merge import delete_insert_into
-from roadmart.operators.validation import stamp_batch, time_window
+from roadmart.operators.validation import stamp_batch
 from roadmart.plans import store
 from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.pending_batch import PendingBatch
@@ -67,9 +67,9 @@ def load(
     report, stamp = concurrently(
         warehouse.spark, lambda: _begin(warehouse, options), lambda: store.next_stamp(warehouse)
     )
-    in_window = time_window(F.col("observed_at"), report.start_at, report.end_at)
-    tagged = stamp_batch(validate_feed(feed, options.dialect).where(in_window), report.batch_id, stamp)
-    batch = PendingBatch(store.stamped_raw(warehouse, stamp), tagged, replace_all=options.full_refresh)
+    tagged = validate_window(feed, report.start_at, report.end_at, options.dialect)
+    stamped = stamp_batch(tagged, report.batch_id, stamp)
+    batch = PendingBatch(store.stamped_raw(warehouse, stamp), stamped, replace_all=options.full_refresh)
     report = _judge(report, feed, batch)
 
     if report.status != EMPTY:

@@ -20,7 +20,7 @@ DATASETS = {
     "test_reports": schemas.TEST_REPORTS,
 }
 
-# Spark cuts files into splits of at least 4 MiB, so below this size half the cores would get none.
+# By default Spark's splits have at least 4 MiB, so below this size half the cores would get none.
 SMALL_BYTES_PER_CORE = 2 << 20
 
 
@@ -34,10 +34,20 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(DATASETS[name]).parquet(dataset_path(data_dir, name))
 
 
-def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered rows. Parsing them is costly, so a feed too small to split is dealt to all cores."""
-    feed = read_dataset(spark, data_dir, "feed_rows")
+def _read_for_parsing(spark: SparkSession, data_dir: str, name: str, *row_id: str) -> DataFrame:
+    """Parsing costs far more than reading, so a dataset that is too small to split is dealt to all cores."""
+    rows = read_dataset(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, dataset_path(data_dir, "feed_rows")).size() < cores * SMALL_BYTES_PER_CORE:
-        return feed.repartition(cores, "file_id", "source_row_number")
-    return feed
+    if Folder(spark, dataset_path(data_dir, name)).size() < cores * SMALL_BYTES_PER_CORE:
+        return rows.repartition(cores, *row_id)
+    return rows
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered rows, ready to be parsed."""
+    return _read_for_parsing(spark, data_dir, "feed_rows", "file_id", "source_row_number")
+
+
+def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The result documents of test runs, ready to be parsed."""
+    return _read_for_parsing(spark, data_dir, "test_reports", "report_id")

@@ -66,6 +66,12 @@ def test_validation_is_one_stage_that_parses_each_field_once(explain, delivered)
     assert plan.index("2024-01-02") < plan.index("as double")
 
 
+def test_a_window_reaches_the_scan_although_times_are_text(explain, delivered):
+    plan = explain(feed.validate_window(delivered, MONDAY, MONDAY + hours(24)))
+    (pushed,) = re.findall("PushedFilters: .*", plan)
+    assert "GreaterThanOrEqual(date_time,2024-01-01)" in pushed and "LessThan(date_time,2024-01-02" in pushed
+
+
 def test_generated_code_is_small_enough_to_be_compiled(spark, explain, delivered, odd_dir):
     tagged, fact = feed.validate_feed(delivered), star.fact_observations(read_raw(spark, odd_dir))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):

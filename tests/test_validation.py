@@ -13,7 +13,7 @@ from roadmart.operators import declared_tests, gate
 from roadmart.runtime import small_frame
 from roadmart.sources.schemas import FEED_ROWS, OBSERVATIONS
 from tests.compare import assert_rows
-from tests.made_up import MONDAY, feed_row, hours, observation
+from tests.made_up import MONDAY, NO_BREAK_SPACE, feed_row, hours, observation
 
 BOUNDARIES = [
     *[({field: value}, None) for field, values in {
@@ -53,6 +53,17 @@ def test_typed_columns_give_the_same_readings_as_text(spark):
     assert_rows(counts, [(1, 1, 1, 0.5, gate.GATE_FAILED)])
 
 
+def test_a_window_includes_its_bounds_in_every_spelling(spark):
+    start, end = MONDAY + hours(8), MONDAY + hours(47)
+    spellings = [str, datetime.isoformat, " {} ".format, "\t{}".format, f"{NO_BREAK_SPACE}{{}}".format]
+    times = [start - hours(24), start - hours(1), start, end, end + hours(0.5), end + hours(1)]
+    texts = [spell(time) for time in times for spell in spellings] + [None, "soon"]
+    rows = small_frame(spark, FEED_ROWS, [feed_row(date_time=text) for text in texts])
+    for bounds, inside in {(start, end): times[2:4], (start, None): times[2:], (None, end): times[:4]}.items():
+        assert_rows(feed.validate_window(rows, *bounds).select("observed_at"), zip(inside * len(spellings)))
+    assert feed.validate_window(rows, None, None).count() == len(texts)
+
+
 def test_missing_columns_are_named_in_order(spark):
     lacking = small_frame(spark, FEED_ROWS, []).withColumnRenamed("temp", "Temp").drop("holiday")
     with pytest.raises(ValueError, match="holiday, temp$"):

@@ -126,14 +126,14 @@ def replay_daily_loads(feed: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_H
         mark = F.try_element_at(runs, F.lit(-1))["mark_after"]
         start_at = minus_hours(mark, lookback_hours)
 
-        def judge(totals: Column) -> Column:
+        def gated_run(totals: Column) -> Column:
             rows = totals["rows"]
             rejected = totals["rejected"]
             status = gate_status(rows - rejected, safe_rate(rejected, rows) < REJECTION_LIMIT)
             mark_after = F.greatest(mark, F.when(status == SUCCESS, totals["latest"]))
             return F.array(F.struct(run_date, start_at, rows, rejected, status, mark_after)).cast(DAILY_RUNS)
 
-        return F.concat(runs, let(let(start_at, lambda start: _window_totals(cells, run_date, start)), judge))
+        return F.concat(runs, let(let(start_at, lambda start: _window_totals(cells, run_date, start)), gated_run))
 
     run_dates = F.sort_array(F.array_distinct(cells["run_date"]))
     return (

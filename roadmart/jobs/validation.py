@@ -1,4 +1,4 @@
-"""Jobs that judge the feed without loading it."""
+"""Jobs that examine the feed without loading it."""
 
 from __future__ import annotations
 

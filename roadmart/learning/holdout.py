@@ -1,4 +1,4 @@
-"""Which readings are kept back to judge a model."""
+"""Which readings are kept back to evaluate a model."""
 
 from __future__ import annotations
 

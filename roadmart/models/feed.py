@@ -143,7 +143,7 @@ def parse_feed(feed: DataFrame, dialect: FeedDialect = FeedDialect()) -> DataFra
 
 
 def validate_feed(feed: DataFrame, dialect: FeedDialect = FeedDialect()) -> DataFrame:
-    """Parse and judge every row in one pass without a shuffle.
+    """Parse and check every row in one pass without a shuffle.
 
     An accepted row gets its `observation_id`. A rejected row gets its `rejection_reason` and its
     `quarantine_record`, which keeps the text that it came with.

@@ -27,7 +27,7 @@ def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
 
 
 def as_join_side(rows: DataFrame, small: bool | None = None) -> DataFrame:
-    """Stored rows, marked for a broadcast if they are `small` or fit one, and else for a sort-merge join."""
+    """Mark stored rows for a broadcast or a sort-merge join. Their size is checked unless `small` gives the answer."""
     small = fits_broadcast(rows) if small is None else small
     return F.broadcast(rows) if small else rows.hint("merge")
 

@@ -46,7 +46,8 @@ def load_stations(
         F.concat_ws("-", F.lit(job_id), "station_id").alias("batch_id"),
         minus_hours("last_event_at", lookback_hours).alias("start_at"),
     )
-    windows = written(inherit(from_marks, warehouse.runs.read(), ["batch_id"], ["start_at"]))
+    recorded = warehouse.runs.read().where(F.col("batch_id").startswith(f"{job_id}-"))
+    windows = written(inherit(from_marks, recorded, ["batch_id"], ["start_at"]))
     bounded = join_lookup(feed, windows.select("station_id", "start_at"), ["station_id"])
     in_window = bounded.where(start_at.isNull() | (event_time() >= start_at)).drop("start_at")
     with written_for_now(validate_feed(in_window)) as tagged:

@@ -70,7 +70,7 @@ def load(
     tagged = validate_window(feed, report.start_at, report.end_at, options.dialect)
     stamped = stamp_batch(tagged, report.batch_id, stamp)
     batch = PendingBatch(store.stamped_raw(warehouse, stamp), stamped, replace_all=options.full_refresh)
-    report = _judge(report, feed, batch)
+    report = _apply_gate(report, feed, batch)
 
     if report.status != EMPTY:
         warehouse.quarantine.write(batch.rejected(), report.batch_id)
@@ -122,7 +122,7 @@ def _begin(warehouse: Warehouse, options: LoadOptions) -> LoadReport:
     )
 
 
-def _judge(report: LoadReport, feed: DataFrame, batch: PendingBatch) -> LoadReport:
+def _apply_gate(report: LoadReport, feed: DataFrame, batch: PendingBatch) -> LoadReport:
     """Add the batch's counts and the gate's verdict. Without a window, the source need not be read again."""
     source = batch.rows if report.start_at is None and report.end_at is None else feed
     verdict, source_rows = concurrently(feed.sparkSession, quality_gate(batch_summary(batch.rows)).first, source.count)

@@ -14,7 +14,9 @@ from roadmart.sources.quarantine import Quarantine
 from roadmart.sources.table import Table
 
 LAYERS = ("files", "raw", "staging", "analytics", "quality", "reports")
-QUOTED_TEXT = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*["]"""
+
+# Quoted texts and comments in SQL.
+NOT_CODE = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--.*|/\*(?s:.*?)\*/"""
 
 
 class Warehouse:
@@ -75,11 +77,12 @@ class Warehouse:
 
     def sql(self, statement: str) -> DataFrame:
         """Run Spark SQL against the current tables, named with or without their layer: `raw.pipeline_runs`."""
-        names = "|".join([star.STAGING, *self.tables])
-        self.register_views(*set(re.findall(rf"\b({names})\b", re.sub(QUOTED_TEXT, "", statement.lower()))))
-        # Temporary views have no schema, so the layer is dropped wherever it does not stand in quotes.
-        layer = rf"\b(?:{'|'.join(LAYERS)})\.(?=(?:{names})\b)"
-        return self.spark.sql(re.sub(rf"({QUOTED_TEXT})|{layer}", r"\1", statement, flags=re.IGNORECASE))
+        readable = [star.STAGING, *[name for name, table in self.tables.items() if table.schema or table.exists()]]
+        any_name = "|".join(readable)
+        self.register_views(*set(re.findall(rf"\b({any_name})\b", re.sub(NOT_CODE, " ", statement.lower()))))
+        # Temporary views have no schema, so the layer is dropped from the names.
+        layer = rf"\b(?:{'|'.join(LAYERS)})\.(?=(?:{any_name})\b)"
+        return self.spark.sql(re.sub(rf"({NOT_CODE})|{layer}", r"\1", statement, flags=re.IGNORECASE))
 
     def compact(self) -> None:
         """Gather the many small folders that frequent loads leave in the tables that grow."""

@@ -1,7 +1,7 @@
 """Reading a folder of headered CSV files by column name, with each line's position in its file.
 
 Small files are read whole and numbered where they are read. Larger ones are split over many tasks,
-which number their own lines and then add the counts of the earlier splits. Neither way sorts a line.
+which number their own lines and then add the counts of the earlier splits. Neither way shuffles a line.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from roadmart.functions import csv_text
 from roadmart.functions.text import null_if_token
 from roadmart.operators.columns import with_column_once
+from roadmart.operators.joins import as_join_side
 from roadmart.operators.sequences import earlier_rows
 from roadmart.runtime import written
 from roadmart.sources.deliveries import with_delivery_ids
@@ -23,6 +24,9 @@ from roadmart.sources.schemas import SOURCE_FIELDS
 
 WHOLE_FILE_BYTES = 4 << 20
 
+# One short row per split: this many cover about 128 TB, and broadcasting them spares a shuffle of all of it.
+BROADCAST_SPLITS = 1_000_000
+
 # The file name endings by which Spark's line reader knows to decompress.
 COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
 
@@ -31,6 +35,7 @@ def with_field_positions(headed: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace `header` with the `positions` of the fields, dropping rows whose header lacks one."""
     named = headed.withColumn("header", csv_text.split_fields(F.col("header")))
     positions = F.array(*[csv_text.field_position(F.col("header"), name) for name in fields])
+    # Nulls sort first.
     none_lacking = F.sort_array("positions")[0].isNotNull()
     return with_column_once(named, "positions", positions).where(none_lacking).drop("header")
 
@@ -115,8 +120,9 @@ class CsvFolder:
             return rows
         lines, splits = self._large_files
         usable = written(with_field_positions(with_delivery_ids(splits), self.fields))
+        shifts = as_join_side(usable, small=usable.count() <= BROADCAST_SPLITS)
         position = F.col("order") + F.col("shift")
-        numbered = lines.join(usable, ["file_name", "split"]).withColumn("source_row_number", position)
+        numbered = lines.join(shifts, ["file_name", "split"]).withColumn("source_row_number", position)
         return rows.unionByName(pick_fields(numbered.where(position >= 0), self.fields))
 
     def unusable(self, expected: DataFrame | None = None) -> DataFrame:

@@ -7,6 +7,14 @@ opened. Committed data is never deleted; `unused_folders` tells a retention job
 
     <table>/part_write=7-5f0c9a1e/part_period=2024-01-01/part-00000-....parquet
     <table>/_versions/0000000007.json
+
+The words used here:
+
+- period: the month, week or day under which a row is filed. Merges skip and rewrite whole folders.
+- draft: folders that have been written but that no version lists yet.
+- attached: an outside Parquet dataset that a version lists in place, as one folder of all periods.
+- anchored: a folder whose keys hash their row's time, so that a search for other times may skip it.
+- notes: a few values committed together with the rows, such as the number of a micro-batch.
 """
 
 from __future__ import annotations
@@ -29,9 +37,11 @@ from roadmart.sources.filesystem import Folder
 # The partition columns: the write that stored a row, and the first day of the period it is filed under.
 WRITE = "part_write"
 PERIOD = "part_period"
+GRAINS = ("month", "week", "day")
+
+# In folder names: Spark's spelling of a null period, and the ending of an anchored write.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 ANCHORED = "-anchored"
-GRAINS = ("month", "week", "day")
 
 # Enough for a few years of periods to fall into partitions of their own.
 MIN_GATHER_PARTITIONS = 128

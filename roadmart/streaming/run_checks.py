@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.times import utc_date
 from roadmart.operators.gate import BATCH_CHECKS
+from roadmart.operators.joins import as_join_side
 from roadmart.operators.merge import matched
 from roadmart.operators.table_merge import compact, delete_insert_into, insert_missing_into
 from roadmart.runtime import written_for_now
@@ -92,7 +93,7 @@ def match_runs_and_checks(
     def handle(batch: DataFrame, _: int) -> None:
         with written_for_now(batch.distinct()) as lines:
             insert_missing_into(log, lines, LINE_KEY, same_period=True)
-            affected = matched(in_blocks(stored_near(lines), reach), in_blocks(lines, reach), BLOCK)
+            affected = matched(in_blocks(stored_near(lines), reach), as_join_side(in_blocks(lines, reach)), BLOCK)
             with written_for_now(count_matches(affected, reach)) as recounted:
                 delete_insert_into(results, recounted, ["batch_id", "finished_at"], same_period=True)
         compact(log)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.times import hour_number
 from roadmart.models.star import is_heavy
+from roadmart.operators.joins import as_join_side
 from roadmart.operators.merge import matched
 from roadmart.operators.sequences import number_sessions
 from roadmart.operators.table_merge import located
@@ -71,7 +72,8 @@ def merge_sessions(table: Table, fresh: DataFrame, gap: timedelta) -> None:
         return
     starts = periods_in(table.with_period(fresh.select((F.col("first_at") - gap).alias("last_at"))))
     stored = table.scan(base, [folder for folder in base.folders if starts and period_of(folder) >= min(starts)])
-    near = matched(_per_day(stored, timedelta()), _per_day(fresh, gap), ["station_id", "day"]).drop("day").distinct()
+    reached = as_join_side(_per_day(fresh, gap))
+    near = matched(_per_day(stored, timedelta()), reached, ["station_id", "day"]).drop("day").distinct()
     with located(table, base, near, SESSION_KEY) as matches:
         matches.replace_with(join_spans(fresh.unionByName(matches.rows.select(fresh.columns)), gap))
 

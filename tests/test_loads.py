@@ -234,7 +234,8 @@ def test_the_fact_keeps_no_stale_rows_after_the_raw_table_was_replaced(spark, wa
 def test_sql_takes_names_with_or_without_their_layer(spark, warehouse):
     warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, [observation("a")]))
     statement = """
-        SELECT raw.traffic_volume, traffic_state, 'it\\'s raw.pipeline_runs, not analytics.dim_date'
+        -- There's no dashboard yet.
+        SELECT raw.traffic_volume, traffic_state AS dashboard, 'it\\'s raw.pipeline_runs, not analytics.dim_date'
         FROM RAW.traffic_observations raw JOIN staging.stg_traffic_observations USING (observation_id)
     """
     assert_rows(warehouse.sql(statement), [(4200, "heavy", "it's raw.pipeline_runs, not analytics.dim_date")])

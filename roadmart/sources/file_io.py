@@ -93,6 +93,12 @@ class TaskFolder:
         arrow_scheme = "s3" if scheme == "s3a" else scheme
         self._files, self._root = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(location, safe='/:@')}")
 
+    @contextmanager
+    def open(self, name: str) -> Iterator[BinaryIO]:
+        """A file for buffered reading and seeking."""
+        with self._files.open_input_file(f"{self._root}/{name}") as file:
+            yield io.BufferedReader(_StoredFile(file), BLOCK_BYTES)
+
     def checksum(self, name: str) -> tuple[int, str] | tuple[None, None]:
         """A file's size and SHA-256, or two nulls if it is absent."""
         try:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadmart.functions.text import readable_label
 from roadmart.operators.sequences import streak_summary
-from roadmart.runtime import written
+from roadmart.runtime import written, written_for_now
 from roadmart.sources.result_documents import PASSED, has_failed, result_entries
 
 DATA_TEST_PREFIX = "test."
@@ -36,7 +36,8 @@ def flaky_tests(documents: DataFrame) -> DataFrame:
     order = ["reported_at", "report_id", "position"]
     entries = result_entries(documents).where(F.col("unique_id").startswith(DATA_TEST_PREFIX))
     # Range partitioning reads its input twice, which must not mean parsing every document twice.
-    outcomes = written(entries.select("unique_id", *order, has_failed(F.col("status")).alias("failed")))
-    return streak_summary(outcomes, "unique_id", order, "failed").withColumnsRenamed(
+    with written_for_now(entries.select("unique_id", *order, has_failed(F.col("status")).alias("failed"))) as outcomes:
+        streaks = written(streak_summary(outcomes, "unique_id", order, "failed"))
+    return streaks.withColumnsRenamed(
         {"length": "runs", "raised": "failures", "longest_streak": "longest_failure_streak", "last": "failing_now"}
     )

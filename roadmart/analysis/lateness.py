@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from roadmart.operators.gate import REJECTION_LIMIT, SUCCESS, gate_status
 from roadmart.operators.joins import join_lookup
 from roadmart.operators.sequences import greatest_before, number_runs
 from roadmart.operators.validation import REASON
-from roadmart.runtime import written
+from roadmart.runtime import written, written_for_now
 
 LOOKBACK_CHOICES = (0, 24, 72, 168, 720)
 
@@ -27,14 +28,16 @@ DAILY_RUNS = """array<struct<
 >>"""
 
 
-def with_arrival_marks(feed: DataFrame) -> DataFrame:
-    """The valid rows with `mark`: the latest time among their station's rows that landed earlier."""
+@contextmanager
+def with_arrival_marks(feed: DataFrame) -> Iterator[DataFrame]:
+    """For the block, the valid rows with `mark`: the latest time among their station's rows that landed earlier."""
     landing = ["station_id", "landed_at"]
-    rows = written(valid_readings(feed).select(*landing, "file_id", "observed_at"))
-    landings = rows.groupBy(landing).agg(F.max("observed_at").alias("latest"))
-    landing_hour = F.floor(F.unix_seconds("landed_at") / 3600)
-    marks = greatest_before(landings, ["station_id"], "landed_at", landing_hour, "latest")
-    return join_lookup(rows, written(marks.select(*landing, F.col("greatest_before").alias("mark"))), landing)
+    with written_for_now(valid_readings(feed).select(*landing, "file_id", "observed_at")) as rows:
+        landings = rows.groupBy(landing).agg(F.max("observed_at").alias("latest"))
+        landing_hour = F.floor(F.unix_seconds("landed_at") / 3600)
+        reached = greatest_before(landings, ["station_id"], "landed_at", landing_hour, "latest")
+        with written_for_now(reached.select(*landing, F.col("greatest_before").alias("mark"))) as marks:
+            yield join_lookup(rows, marks, landing)
 
 
 def _is_missed(lookback_hours: int) -> Column:
@@ -44,7 +47,8 @@ def _is_missed(lookback_hours: int) -> Column:
 def lookback_sizing(feed: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES) -> DataFrame:
     """For each choice of look-back, the rows it would miss and the stations they belong to."""
     missed = [F.count_if(_is_missed(hours)).alias(f"missed_{hours}") for hours in choices]
-    stations = with_arrival_marks(feed).groupBy("station_id").agg(F.count("*").alias("rows"), *missed)
+    with with_arrival_marks(feed) as rows:
+        stations = written(rows.groupBy("station_id").agg(F.count("*").alias("rows"), *missed))
     outcomes = [
         F.struct(
             F.lit(hours).alias("lookback_hours"),
@@ -60,19 +64,33 @@ def lookback_sizing(feed: DataFrame, choices: Sequence[int] = LOOKBACK_CHOICES)
 def backfill_plan(feed: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> DataFrame:
     """One backfill window per station and unbroken run of dates that have missed rows."""
     day = ["station_id", "day"]
-    late = with_arrival_marks(feed).where(_is_missed(lookback_hours))
-    missed = written(late.withColumn("day", F.unix_date(F.to_date("observed_at"))))
-    runs = written(number_runs(missed.select(day).distinct(), ["station_id"], "day"))
-    windows = join_lookup(missed, runs, day).groupBy("station_id", "run")
-    return windows.agg(
+    figures = (
         F.min("observed_at").alias("start_at"),
         F.max("observed_at").alias("end_at"),
         F.count("*").alias("missed_rows"),
         F.count_distinct("file_id").alias("files"),
-    ).drop("run")
+    )
+    date = F.unix_date(F.to_date("observed_at"))
+    with (
+        with_arrival_marks(feed) as rows,
+        written_for_now(rows.where(_is_missed(lookback_hours)).withColumn("day", date)) as missed,
+        written_for_now(number_runs(missed.select(day).distinct(), ["station_id"], "day")) as runs,
+    ):
+        return written(join_lookup(missed, runs, day).groupBy("station_id", "run").agg(*figures).drop("run"))
 
 
-def _backlog_cells(feed: DataFrame, lookback_hours: int) -> DataFrame:
+def _arrivals(feed: DataFrame) -> DataFrame:
+    """Each station's rows counted by landing date and event time."""
+    time = F.col("observed_at")
+    return (
+        validate_feed(feed)
+        .groupBy("station_id", utc_date("landed_at").alias("run_date"), F.to_date(time).alias("day"), time)
+        .agg(F.count("*").alias("rows"), F.count(REASON).alias("rejected"))
+        .withColumn("latest", F.when(F.col("rows") > F.col("rejected"), time))
+    )
+
+
+def _backlog_cells(arrivals: DataFrame, lookback_hours: int) -> DataFrame:
     """Each station's rows counted by landing date and by the stretch of event time they lie in.
 
     A mark is always the latest accepted time landed by some date, so a window can start at only one
@@ -80,12 +98,6 @@ def _backlog_cells(feed: DataFrame, lookback_hours: int) -> DataFrame:
     The calendar therefore bounds a station's cells, however many rows it sends.
     """
     time = F.col("observed_at")
-    arrivals = written(
-        validate_feed(feed)
-        .groupBy("station_id", utc_date("landed_at").alias("run_date"), F.to_date(time).alias("day"), time)
-        .agg(F.count("*").alias("rows"), F.count(REASON).alias("rejected"))
-        .withColumn("latest", F.when(F.col("rows") > F.col("rejected"), time))
-    )
     reach = F.max(F.max("latest")).over(Window.partitionBy("station_id").orderBy("run_date"))
     starts = (
         arrivals.groupBy("station_id", "run_date")
@@ -136,9 +148,10 @@ def replay_daily_loads(feed: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_H
         return F.concat(runs, let(let(start_at, lambda start: _window_totals(cells, run_date, start)), gated_run))
 
     run_dates = F.sort_array(F.array_distinct(cells["run_date"]))
+    with written_for_now(_arrivals(feed)) as arrivals:
+        backlog = written(_backlog_cells(arrivals, lookback_hours))
     return (
-        _backlog_cells(feed, lookback_hours)
-        .groupBy("station_id")
+        backlog.groupBy("station_id")
         .agg(F.collect_list(F.struct("run_date", "stretch", "rows", "rejected", "latest")).alias("cells"))
         .select("station_id", F.inline(F.aggregate(run_dates, F.array().cast(DAILY_RUNS), add_run)))
     )

@@ -112,17 +112,18 @@ def _refresh(given: Namespace) -> int:
 
 
 def _publish(given: Namespace) -> None:
-    """Send the raw table and the marts to the database named by spark.roadmart.jdbc.url."""
+    """Send the raw layer, the star schema and the marts to the database named by spark.roadmart.jdbc.url."""
     warehouse = _warehouse(given)
-    publish_warehouse(warehouse, session_database(warehouse.spark), given.full_refresh)
+    nulled = publish_warehouse(warehouse, session_database(warehouse.spark), given.full_refresh)
+    print(json.dumps({"rows_with_null_for_infinity": nulled}))
 
 
 def _compact(given: Namespace) -> None:
-    """Gather small folders, and list the folders that no table uses any more."""
+    """Gather small files, and list the folders of replaced files, which no table uses any more."""
     warehouse = _warehouse(given)
     warehouse.compact()
     for table in warehouse.tables.values():
-        for folder in table.unused_folders():
+        for folder in table.leftovers():
             print(folder)
 
 

@@ -5,14 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.analysis import audits, evidence, feed_health, lateness
-from roadmart.jobs.models import dim_date, dim_weather
 from roadmart.jobs.workspace import read_raw, read_staged, stored
-from roadmart.models.star import fact_observations
+from roadmart.models.star import WEATHER_LABELS, dim_date, dim_weather, fact_observations, stg_observations
 from roadmart.operators.joins import as_join_side
 from roadmart.operators.merge import delete_insert, matched
+from roadmart.operators.sieve import Sieve
 from roadmart.plans.build import fact_delta
 from roadmart.plans.store import OBSERVATION_KEY, collapse_batches
-from roadmart.runtime import cached, concurrently, written
+from roadmart.runtime import cached, written, written_for_now
 from roadmart.sources.datasets import read_dataset, read_feed
 from roadmart.sources.result_documents import parse_documents
 
@@ -27,22 +27,22 @@ def fact_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     Both builds derive a row that no batch touches in the same way, so such rows are not shuffled.
     """
     raw = read_raw(spark, data_dir)
-    batch = written(collapse_batches(read_staged(spark, data_dir)))
-    replaced = fact_observations(matched(raw, as_join_side(batch.select(OBSERVATION_KEY)), OBSERVATION_KEY))
-    incremental = delete_insert(replaced, fact_delta(batch, fact_observations(raw)), OBSERVATION_KEY)
-    return audits.reconcile_facts(fact_observations(batch), incremental)
+    with written_for_now(collapse_batches(read_staged(spark, data_dir))) as batch:
+        candidates = Sieve.of(batch, OBSERVATION_KEY).passing(raw, OBSERVATION_KEY)
+        replaced = fact_observations(matched(candidates, as_join_side(batch, small=False), OBSERVATION_KEY))
+        incremental = delete_insert(replaced, fact_delta(batch, fact_observations(raw)), OBSERVATION_KEY)
+        return written(audits.reconcile_facts(fact_observations(batch), incremental))
 
 
 def stale_dimension_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The staged rows whose date or weather key the stored dimensions do not have yet."""
+    """The staged rows whose date or weather key the raw layer's dimensions do not have yet."""
     incoming = fact_observations(collapse_batches(read_staged(spark, data_dir)))
-    tables = concurrently(
-        spark,
-        lambda: written(incoming.select("observation_id", "observation_date", "weather_key")),
-        lambda: dim_date(spark, data_dir),
-        lambda: dim_weather(spark, data_dir),
-    )
-    return audits.dimension_orphans(*tables)
+    known = stg_observations(read_raw(spark, data_dir)).select("observation_date", *WEATHER_LABELS).distinct()
+    with (
+        written_for_now(incoming.select("observation_id", "observation_date", "weather_key")) as keys,
+        written_for_now(known) as seen,
+    ):
+        return written(audits.dimension_orphans(keys, dim_date(seen), dim_weather(seen)))
 
 
 def batch_lineage_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from roadmart.operators.merge import unmatched
 from roadmart.plans.acquire import acquire
 from roadmart.runtime import concurrently
 from roadmart.sources.archives import ArchiveFolder
-from roadmart.sources.csv_folder import CsvFolder, header_and_lines, header_verdict
-from roadmart.sources.datasets import dataset_path, read_dataset
+from roadmart.sources.csv_folder import CsvFiles, header_and_lines, header_verdict
+from roadmart.sources.datasets import read_dataset
 from roadmart.sources.deliveries import export_files
 from roadmart.sources.manifest import audit_files, content_checksums, intact_records
 
@@ -19,7 +19,7 @@ from roadmart.sources.manifest import audit_files, content_checksums, intact_rec
 def acquire_archives(spark: SparkSession, data_dir: str, force: bool = False) -> DataFrame:
     """Unpack the landed archives over the earlier CSV files, skipping those that match the manifest."""
     warehouse = empty_warehouse(spark)
-    warehouse.manifest.attach(dataset_path(data_dir, "file_manifests"))
+    warehouse.manifest.overwrite(read_dataset(spark, data_dir, "file_manifests"))
     archives = read_dataset(spark, data_dir, "source_archives")
     # A CSV file belongs to the archive with its file id, so it takes that archive's name.
     senders = archives.select("file_id", F.col("station_id").alias("sender"))
@@ -42,7 +42,7 @@ def archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered data lines of all CSV files; files that lack a column are put on record."""
     files = read_dataset(spark, data_dir, "csv_files")
-    folder = CsvFolder(spark, as_folder(files, "csv"))
+    folder = CsvFiles.at(spark, as_folder(files, "csv"))
     stored(folder.unusable(files), "unusable_files")
     return folder.rows()
 

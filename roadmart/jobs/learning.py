@@ -50,8 +50,7 @@ def station_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each station's last 72 hours from its earlier ones."""
     folder = output_folder(spark, "volume_forecast")
-    forecasts = forecast.forecast_held_out(read_raw(spark, data_dir), f"{folder}/model")
-    forecasts = materialize(forecasts, f"{folder}/forecasts")
+    forecasts = forecast.forecast_held_out(read_raw(spark, data_dir), folder)
     _report(forecast.forecast_error(forecasts), folder)
     return forecasts.drop("baseline_volume")
 
@@ -71,7 +70,6 @@ def heavy_traffic_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_label_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest a weather class for rows that lack one. The suggestions never enter the raw table."""
     folder = output_folder(spark, "label_repair")
-    suggestions = label_repair.suggest_classes(read_feed(spark, data_dir), f"{folder}/model")
-    suggestions = materialize(suggestions, f"{folder}/suggestions")
+    suggestions = label_repair.suggest_classes(read_feed(spark, data_dir), folder)
     _report(label_repair.held_out_accuracy(suggestions), folder)
     return suggestions

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from roadmart.jobs.workspace import as_folder, empty_warehouse, stocked_warehouse
 from roadmart.models.control import station_marks
-from roadmart.models.reports import table_coverage
 from roadmart.plans.group_load import load_stations
 from roadmart.plans.load import LoadOptions, load, read_mark
 from roadmart.plans.load_report import REPORT_SCHEMA, LoadRefused
 from roadmart.plans.refresh import usable_rows
+from roadmart.plans.store import raw_coverage
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import small_frame
 from roadmart.sources.datasets import read_dataset, read_feed
@@ -41,7 +41,7 @@ def _attempt(warehouse: Warehouse, feed: DataFrame, options: LoadOptions) -> dic
     try:
         outcome = asdict(load(warehouse, feed, options))
     except LoadRefused as refusal:
-        outcome = asdict(refusal.report) | table_coverage(warehouse.raw.read()).first().asDict()
+        outcome = asdict(refusal.report) | raw_coverage(warehouse)
     return outcome | {"mark_after": read_mark(warehouse, options.feed_name)}
 
 

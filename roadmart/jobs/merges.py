@@ -57,8 +57,9 @@ def record_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def advance_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advance each station's stored mark by the staged batches, and say which marks moved."""
-    warehouse = stocked_warehouse(spark, data_dir)
-    before = warehouse.marks.read()
+    warehouse = empty_warehouse(spark)
+    before = read_dataset(spark, data_dir, "load_marks")
+    warehouse.marks.overwrite(before)
     store.store_marks(warehouse, control.station_progress(before, read_staged(spark, data_dir)))
     earlier = control.station_marks(before).select("station_id", F.col("last_event_at").alias("earlier"))
     marks = control.station_marks(warehouse.marks.read()).join(earlier, "station_id", "left")

@@ -46,8 +46,7 @@ def mart_hourly_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_weather_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the mart of traffic by weather condition."""
-    conditions = star.dim_weather(_staging(spark, data_dir))
-    return stored(marts.mart_weather_impact(fact_observations(spark, data_dir), conditions), marts.WEATHER_MART)
+    return stored(marts.weather_mart_of_staging(_staging(spark, data_dir)), marts.WEATHER_MART)
 
 
 def mart_congestion_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,49 +1,53 @@
-"""Jobs that replay a whole dataset through a stream, stopping and resuming on the way."""
+"""Jobs that read a dataset as the landing folder of a stream, and run the stream until it has caught up.
+
+`spark.roadmart.stream.maxBytes` bounds a micro-batch. No result depends on it.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from roadmart.jobs.workspace import empty_warehouse, read_raw, stocked_warehouse
-from roadmart.plans.build import build_fact
+from roadmart.jobs.workspace import empty_warehouse, read_raw
+from roadmart.models.star import fact_observations
 from roadmart.plans.group_load import delivery_of_batch
 from roadmart.runtime import work_folder
-from roadmart.sources.datasets import read_dataset, read_feed
+from roadmart.sources.datasets import DATASETS
 from roadmart.streaming import alerts, ingest, sessions, summaries
-from roadmart.streaming.landing import Backlog, replay
+from roadmart.streaming.job import StreamJob
+from roadmart.streaming.landing import Landing
 from roadmart.streaming.run_checks import match_runs_and_checks
 
+MAX_BYTES_SETTING = "spark.roadmart.stream.maxBytes"
+DEFAULT_MAX_BYTES = 1 << 40
+
 
-def _deliveries(spark: SparkSession, data_dir: str) -> Backlog:
-    """The feed in order of its files, so that each of them lands whole."""
-    return Backlog(read_feed(spark, data_dir), F.col("file_id"))
+def _landing(spark: SparkSession, data_dir: str, dataset: str) -> Landing:
+    # A stream takes a single file only if its path is a pattern.
+    pattern = f"{data_dir}/{{{dataset}.parquet}}"
+    return Landing(spark, pattern, DATASETS[dataset], int(spark.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES))))
 
 
-def _in_time_order(spark: SparkSession, data_dir: str, dataset: str, instant: str) -> Backlog:
-    return Backlog(read_dataset(spark, data_dir, dataset), F.unix_seconds(instant))
+def _stream(spark: SparkSession, data_dir: str, dataset: str) -> DataFrame:
+    return _landing(spark, data_dir, dataset).stream()
 
 
-def _counts(spark: SparkSession, data_dir: str) -> Backlog:
-    """Every stored observation's station, time and volume, in the order in which they were loaded."""
-    columns = ["station_id", "observed_at", "traffic_volume", "ingested_at"]
-    return Backlog(read_raw(spark, data_dir).select(columns), F.unix_seconds("ingested_at"))
+def _caught_up(job: StreamJob) -> DataFrame:
+    job.catch_up()
+    return job.result()
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate and store each delivery as it lands. Returns the raw table, with each row's file."""
-    warehouse = empty_warehouse(spark)
-    raw = replay(lambda feed: ingest.ingest_deliveries(feed, warehouse), _deliveries(spark, data_dir))
+    raw = _caught_up(ingest.ingest_deliveries(_landing(spark, data_dir, "feed_rows"), empty_warehouse(spark)))
     place = delivery_of_batch(), "source_row_number"
     return raw.select("observation_id", *place, "station_id", "observed_at", "weather_main", "traffic_volume")
 
 
 def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged rows into the stored fact as they arrive, keeping each id's newest version."""
-    warehouse = stocked_warehouse(spark, data_dir)
-    build_fact(warehouse)
-    staged = _in_time_order(spark, data_dir, "staged_observations", "ingested_at")
-    fact = replay(lambda rows: ingest.merge_fact_versions(rows, warehouse), staged)
+    warehouse = empty_warehouse(spark)
+    warehouse.fact.overwrite(fact_observations(read_raw(spark, data_dir)), gather=False)
+    fact = _caught_up(ingest.merge_fact_versions(_stream(spark, data_dir, "staged_observations"), warehouse))
     return fact.select(
         "observation_id", "station_id", "observed_at", "weather_key", "traffic_volume", "traffic_state", "batch_id"
     )
@@ -51,48 +55,42 @@ def stream_fact_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_distinct_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each valid reading on once, although files and lines are sent again."""
-    folder = work_folder(spark, "distinct_readings")
-    return replay(lambda feed: ingest.distinct_readings(feed, folder), _deliveries(spark, data_dir))
+    feed = _stream(spark, data_dir, "feed_rows")
+    return _caught_up(ingest.distinct_readings(feed, work_folder(spark, "distinct_readings")))
 
 
 def stream_weather_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the weather mart current straight from the feed."""
-    folder = work_folder(spark, "weather_mart")
-    return replay(lambda feed: summaries.weather_mart(feed, folder), _deliveries(spark, data_dir))
+    return _caught_up(summaries.weather_mart(_stream(spark, data_dir, "feed_rows"), work_folder(spark, "weather_mart")))
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each station's daily figures current as observations arrive."""
-    folder = work_folder(spark, "daily_volume")
-    days = replay(lambda rows: summaries.daily_volume(rows, folder), _counts(spark, data_dir))
+    observations = _stream(spark, data_dir, "raw_observations")
+    days = _caught_up(summaries.daily_volume(observations, work_folder(spark, "daily_volume")))
     figures = "observation_count", "avg_traffic_volume", "peak_traffic_volume", "heavy_rows"
     return days.select("station_id", "observation_date", *figures)
 
 
 def stream_heavy_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track each station's spells of heavy traffic as observations arrive."""
-    folder = work_folder(spark, "heavy_sessions")
-    return replay(lambda rows: sessions.heavy_sessions(rows, folder), _counts(spark, data_dir))
+    observations = _stream(spark, data_dir, "raw_observations")
+    return _caught_up(sessions.heavy_sessions(observations, work_folder(spark, "heavy_sessions")))
 
 
 def stream_rejection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding day-long windows in which a station had one percent of its rows rejected, or more."""
-    folder = work_folder(spark, "rejection_alerts")
-    return replay(lambda feed: alerts.rejection_alerts(feed, folder), _deliveries(spark, data_dir))
+    feed = _stream(spark, data_dir, "feed_rows")
+    return _caught_up(alerts.rejection_alerts(feed, work_folder(spark, "rejection_alerts")))
 
 
 def stream_baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving readings that fall below half of what their station usually counts."""
-    folder = work_folder(spark, "baseline_alerts")
-    history = read_raw(spark, data_dir)
-    return replay(lambda feed: alerts.baseline_alerts(feed, history, folder), _deliveries(spark, data_dir))
+    feed = _stream(spark, data_dir, "feed_rows")
+    return _caught_up(alerts.baseline_alerts(feed, read_raw(spark, data_dir), work_folder(spark, "baseline_alerts")))
 
 
 def stream_run_check_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each load attempt with the check results that followed it within two minutes."""
-    folder = work_folder(spark, "run_checks")
-    return replay(
-        lambda attempts, checks: match_runs_and_checks(attempts, checks, folder),
-        _in_time_order(spark, data_dir, "run_records", "finished_at"),
-        _in_time_order(spark, data_dir, "check_records", "recorded_at"),
-    )
+    logs = _stream(spark, data_dir, "run_records"), _stream(spark, data_dir, "check_records")
+    return _caught_up(match_runs_and_checks(*logs, work_folder(spark, "run_checks")))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import shared_folder, work_folder
-from roadmart.sources.datasets import dataset_path, read_dataset
+from roadmart.runtime import concurrently, shared_folder, work_folder
+from roadmart.sources.datasets import read_dataset
 from roadmart.sources.deliveries import export_files
 from roadmart.sources.table import materialize
 
@@ -30,10 +30,13 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 
 
 def stocked_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose raw table and marks start as the input datasets, without a copy."""
+    """A new warehouse whose raw table and marks start as copies of the input datasets, made without a shuffle."""
     warehouse = empty_warehouse(spark)
-    warehouse.raw.attach(dataset_path(data_dir, "raw_observations"))
-    warehouse.marks.attach(dataset_path(data_dir, "load_marks"))
+    concurrently(
+        spark,
+        lambda: warehouse.raw.overwrite(read_raw(spark, data_dir), gather=False),
+        lambda: warehouse.marks.overwrite(read_dataset(spark, data_dir, "load_marks")),
+    )
     return warehouse
 
 

@@ -9,16 +9,17 @@ from roadmart.analysis.hourly import HOURS_PER_WEEK, hourly_readings
 from roadmart.analysis.slots import holiday_dates
 from roadmart.functions.times import hour_start
 from roadmart.learning.volume_model import VolumeModel, training_cells, with_features
-from roadmart.runtime import written
+from roadmart.runtime import written_for_now
+from roadmart.sources.table import materialize
 
 
 def forecast_held_out(
-    raw: DataFrame, model_folder: str, horizon_hours: int = 72, min_history: int = HOURS_PER_WEEK
+    raw: DataFrame, folder: str, horizon_hours: int = 72, min_history: int = HOURS_PER_WEEK
 ) -> DataFrame:
     """Fit the volume model without each station's last hours and predict those.
 
     Gives the held-out readings of stations with enough history, with `predicted_volume` and with
-    `baseline_volume`, the station's mean in training.
+    `baseline_volume`, the station's mean in training. They are stored in `folder`, beside the model.
     """
     station = Window.partitionBy("station_id")
     held_out = F.col("held_out")
@@ -29,10 +30,11 @@ def forecast_held_out(
         .withColumn("held_out", F.col("hour") > F.max("hour").over(station) - horizon_hours)
         .withColumns({"history": F.count(known).over(station), "baseline_volume": F.avg(known).over(station)})
     )
-    readings = written(with_features(split, holiday_dates(raw), "hour_start"))
-    model = VolumeModel(raw.sparkSession, model_folder).fit(training_cells(readings.where(~held_out)))
-    forecasts = model.predict(readings.where(held_out & (F.col("history") >= min_history)))
-    return forecasts.select("station_id", "hour_start", "traffic_volume", "predicted_volume", "baseline_volume")
+    columns = "station_id", "hour_start", "traffic_volume", "predicted_volume", "baseline_volume"
+    with written_for_now(with_features(split, holiday_dates(raw), "hour_start")) as readings:
+        model = VolumeModel(raw.sparkSession, f"{folder}/model").fit(training_cells(readings.where(~held_out)))
+        forecasts = model.predict(readings.where(held_out & (F.col("history") >= min_history)))
+        return materialize(forecasts.select(*columns), f"{folder}/forecasts")
 
 
 def forecast_error(forecasts: DataFrame) -> DataFrame:

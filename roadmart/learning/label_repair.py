@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from roadmart.learning.holdout import is_held_out
 from roadmart.models.feed import INVALID_MEASUREMENT, INVALID_TIME, broken_rules, parse_feed
 from roadmart.operators.columns import with_column_once
-from roadmart.runtime import written
+from roadmart.runtime import written_for_now
 from roadmart.sources.table import materialize
 
 # The upper edges of each measure's bands, most telling measure first.
@@ -65,10 +65,13 @@ def predict_classes(rows: DataFrame, model: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(answers), "cell", "left")
 
 
-def suggest_classes(feed: DataFrame, model_folder: str) -> DataFrame:
-    """Predict a class for the otherwise valid rows that lack one, and for the held-out rows."""
+def suggest_classes(feed: DataFrame, folder: str) -> DataFrame:
+    """Predict a class for the otherwise valid rows that lack one, and for the held-out rows.
+
+    The model and the suggestions are stored in `folder`.
+    """
     broken = broken_rules()
-    rows = written(
+    banded = (
         with_column_once(parse_feed(feed), "usable", ~broken[INVALID_TIME] & ~broken[INVALID_MEASUREMENT])
         .where("usable")
         .select(
@@ -80,9 +83,11 @@ def suggest_classes(feed: DataFrame, model_folder: str) -> DataFrame:
         )
     )
     in_training = F.col("known_class").isNotNull() & ~F.col("held_out")
-    model = materialize(fit_classes(rows.where(in_training)), model_folder)
-    predicted = predict_classes(rows.where(~in_training), model)
-    return predicted.select("file_id", "source_row_number", "known_class", "predicted_class")
+    with written_for_now(banded) as rows:
+        model = materialize(fit_classes(rows.where(in_training)), f"{folder}/model")
+        predicted = predict_classes(rows.where(~in_training), model)
+        suggestions = predicted.select("file_id", "source_row_number", "known_class", "predicted_class")
+        return materialize(suggestions, f"{folder}/suggestions")
 
 
 def held_out_accuracy(suggestions: DataFrame) -> DataFrame:

@@ -39,14 +39,23 @@ def advance_marks(marks: DataFrame, progress: DataFrame, now: datetime) -> DataF
     `progress` has one row per feed: `feed_name`, `station_id`, `batch_id` and `max_observed_at`.
     A mark never falls, but it takes the batch id and the update time even when it does not move.
     """
-    loaded = F.col("batch_id").isNotNull()
-    news = progress.select("feed_name", F.col("station_id").alias("sender"), "batch_id", "max_observed_at")
-    return marks.join(news, "feed_name", "full").select(
-        "feed_name",
-        F.coalesce("station_id", "sender").alias("station_id"),
-        F.greatest("last_event_at", "max_observed_at").alias("last_event_at"),
-        F.coalesce("batch_id", "last_batch_id").alias("last_batch_id"),
-        F.when(loaded, now).otherwise(F.col("updated_at")).alias("updated_at"),
+    news = progress.select("feed_name", "station_id", "max_observed_at", "batch_id", F.lit(now), F.lit(True))
+    stored = marks.select("feed_name", "station_id", "last_event_at", "last_batch_id", "updated_at")
+
+    def preferring(name: str, side: Column) -> Column:
+        return F.coalesce(F.max(F.when(side, F.col(name))), F.max(name)).alias(name)
+
+    new = F.col("new")
+    return (
+        stored.withColumn("new", F.lit(False))
+        .union(news)
+        .groupBy("feed_name")
+        .agg(
+            preferring("station_id", ~new),
+            F.max("last_event_at").alias("last_event_at"),
+            preferring("last_batch_id", new),
+            preferring("updated_at", new),
+        )
     )
 
 

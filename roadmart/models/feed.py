@@ -20,6 +20,7 @@ from roadmart.functions.parsing import coerce_numeric, coerce_timestamp, may_lie
 from roadmart.functions.text import as_text, clean_text
 from roadmart.operators import validation
 from roadmart.operators.columns import with_column_once
+from roadmart.operators.merge import latest_per_key
 from roadmart.operators.validation import REASON
 from roadmart.sources.schemas import SOURCE_FIELDS
 
@@ -85,6 +86,11 @@ class FeedDialect:
         if "observed_at" not in self.identity:
             raise ValueError("An id must hash observed_at, because a load seeks it only in the period of that time")
 
+    @property
+    def is_business_key(self) -> bool:
+        """Whether rows at different places of the feed can have the same id."""
+        return not {"file_id", "source_row_number"} <= set(self.identity)
+
 
 def require_feed(feed: DataFrame) -> DataFrame:
     """Raise `ValueError` unless the rows have all source fields and say where they came from."""
@@ -166,6 +172,13 @@ def validate_window(
     return validate_feed(feed, dialect).where(validation.time_window(F.col("observed_at"), start, end))
 
 
+def without_superseded(tagged: DataFrame) -> DataFrame:
+    """A validated feed in which each id keeps only its last delivered row, with the row number of its first."""
+    accepted, rejected = tagged.where(F.col(REASON).isNull()), tagged.where(F.col(REASON).isNotNull())
+    order = [name for name in ("landed_at", "file_id", "source_row_number") if name in tagged.columns]
+    return latest_per_key(accepted, ["observation_id"], order, keep_first=["source_row_number"]).union(rejected)
+
+
 def accepted_rows(tagged: DataFrame) -> DataFrame:
     """The valid rows of a validated feed, typed as they are stored."""
     accepted, _ = validation.validate_split(tagged)

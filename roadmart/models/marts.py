@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadmart.functions.exact import exact_median, rounded_ratio
-from roadmart.models.star import is_heavy
+from roadmart.models.star import WEATHER_LABELS, is_heavy, weather_key
 from roadmart.runtime import written
 
 HOURLY_MART = "mart_hourly_patterns"
@@ -47,11 +48,11 @@ def heavy_rate() -> Column:
     return rate.alias("heavy_traffic_rate_percent")
 
 
-def mart_hourly_patterns(fact: DataFrame, *keys: str) -> DataFrame:
+def mart_hourly_patterns(fact: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
     """Mean, exact median and heavy share by hour for weekdays and weekends, optionally per `keys`."""
     groups = [*keys, "hour_of_day", "is_weekend"]
-    median = exact_median("traffic_volume").alias("median_traffic_volume")
-    totals = fact.groupBy(groups).agg(*volume_totals(), median)
+    median = exact_median("traffic_volume", weight).alias("median_traffic_volume")
+    totals = fact.groupBy(groups).agg(*volume_totals(weight), median)
     return totals.select(*groups, "observation_count", mean_volume(), "median_traffic_volume", heavy_rate())
 
 
@@ -73,13 +74,47 @@ def weather_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def mart_weather_impact(fact: DataFrame, dim_weather: DataFrame) -> DataFrame:
-    """Traffic and temperature per weather condition. Facts without a dimension row drop out.
+def mart_cells(readings: DataFrame, weather: Sequence[str] = ("weather_key",)) -> DataFrame:
+    """All that the marts and the dashboard need, from one scan; see `hour_cells` and `weather_cells`."""
+    by_hour = [*HOUR_OF_WEEK, "volume"]
+    dates = F.min("observation_date").alias("min_date"), F.max("observation_date").alias("max_date")
+    return (
+        readings.withColumn("volume", F.col("traffic_volume"))
+        .groupingSets([by_hour, list(weather)], *by_hour, *weather)
+        .agg(*weather_totals(), *dates, (F.grouping("volume") == 0).alias("by_hour"))
+        .withColumnRenamed("volume", "traffic_volume")
+    )
+
+
+def hour_cells(cells: DataFrame) -> DataFrame:
+    """The totals and dates per hour of the week and volume: at most 168 x 10,001 rows."""
+    return cells.where("by_hour")
+
+
+def weather_cells(cells: DataFrame) -> DataFrame:
+    """The totals per weather condition."""
+    return cells.where("NOT by_hour")
+
 
-    The fact is reduced to one row per key before the join, so a dominant condition causes no skew
-    and the dimension, which grows with the labels, need not be broadcast.
+def mart_weather_impact(keyed_totals: DataFrame, dim_weather: DataFrame) -> DataFrame:
+    """Traffic and temperature per weather condition, from the fact's weather totals per key.
+
+    The fact is thus reduced before the join, so a dominant condition causes no skew and the dimension,
+    which grows with the labels, need not be broadcast. Facts without a dimension row drop out.
     """
-    return weather_figures(fact.groupBy("weather_key").agg(*weather_totals()).join(dim_weather, "weather_key"))
+    return weather_figures(keyed_totals.join(dim_weather.hint("merge"), "weather_key"))
+
+
+def weather_mart_of_labels(labelled_totals: DataFrame) -> DataFrame:
+    """The same mart from the weather totals per pair of labels, which spares hashing a key for every reading."""
+    same_key = Window.partitionBy("weather_key")
+    shared = {name: F.sum(name).over(same_key) for name in (*VOLUME_TOTALS, "total_hundredths")}
+    return weather_figures(labelled_totals.select("*", weather_key()).withColumns(shared))
+
+
+def weather_mart_of_staging(staging: DataFrame) -> DataFrame:
+    """The weather mart from one scan of the staging model."""
+    return weather_mart_of_labels(staging.groupBy(*WEATHER_LABELS).agg(*weather_totals()))
 
 
 def mart_congestion_profile(fact: DataFrame, weight: Column | int = 1) -> DataFrame:

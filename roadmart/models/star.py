@@ -121,9 +121,9 @@ def stg_observations(raw: DataFrame, *carried: str) -> DataFrame:
     return fold_weather_labels(raw).select(*_staging_columns(), *carried)
 
 
-def fact_observations(raw: DataFrame, *carried: str) -> DataFrame:
+def fact_observations(raw: DataFrame) -> DataFrame:
     """The fact rows of raw rows: staging without the labels and the row number."""
-    return stg_observations(raw, *carried).select(*FACT_COLUMNS, *carried)
+    return stg_observations(raw).select(*FACT_COLUMNS)
 
 
 def dim_date(staging: DataFrame) -> DataFrame:

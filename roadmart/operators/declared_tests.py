@@ -7,7 +7,6 @@ same aggregation, so nothing large is joined and a very common key is combined b
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -84,14 +83,24 @@ def _probe(number: int, value: Column, from_parent: bool) -> Column:
     return F.struct(F.lit(number).alias("test"), value.alias("value"), F.lit(from_parent).alias("from_parent"))
 
 
-def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    probes = defaultdict(list)
+def _probed(name: str, table: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """The values that a table's rows contribute. Tests that a row passes on its own cost it no probe."""
+    always, if_faulty, faults = [], [], []
     for number, test in enumerate(tests):
-        probes[test.model].append(_probe(number, _suspect_value(tables[test.model], test), False))
-        if test.parent:
-            parent, key = test.parent
-            probes[parent].append(_probe(number, _as_text(tables[parent], [key]), True))
-    scans = [tables[name].select(F.inline(F.array(*wanted))) for name, wanted in probes.items()]
+        if test.model == name:
+            value = _suspect_value(table, test)
+            judged_alone = test.kind in (NOT_NULL, ACCEPTED_VALUES)
+            (if_faulty if judged_alone else always).append(_probe(number, value, False))
+            faults += [value] if judged_alone else []
+        if test.parent and test.parent[0] == name:
+            always.append(_probe(number, _as_text(table, test.parent[1:]), True))
+    faulty = F.coalesce(*faults, F.lit(None)).isNotNull()
+    return table.select(F.inline(F.when(faulty, F.array(*always, *if_faulty)).otherwise(F.array(*always))))
+
+
+def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+    names = {test.model for test in tests} | {test.parent[0] for test in tests if test.parent}
+    scans = [_probed(name, tables[name], tests) for name in sorted(names)]
     return (
         reduce(DataFrame.unionByName, scans)
         .where(F.col("value").isNotNull())

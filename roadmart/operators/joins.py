@@ -1,29 +1,56 @@
-"""Joins that broadcast only what has been counted, and that spread keys which hold many rows."""
+"""Joins that broadcast only what has been measured, and that spread keys which hold many rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from roadmart.runtime import written
+from roadmart.runtime import small_frame
 
-# With Spark's default threshold of 10 MiB, this allows a broadcast of about 330,000 narrow rows.
-BYTES_PER_ROW = 32
+SLOT_BYTES = 8
 HOT_KEYS = 10_000
+SALTS_PER_TASK = 16
 
 
-def fits_broadcast(rows: DataFrame, count: int | None = None) -> bool:
-    """Whether stored rows are few enough for the session's `spark.sql.autoBroadcastJoinThreshold`.
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's `spark.sql.autoBroadcastJoinThreshold` in bytes; negative if nothing may be broadcast."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
-    Spark's own estimate goes by file size, by which millions of well-compressed keys look small.
-    So rows that pass it are also counted, unless the caller knows their `count`.
+
+def _value_bytes(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StringType | BinaryType):
+        content = F.octet_length(value)
+    elif isinstance(kind, StructType):
+        content = sum((_value_bytes(value[field.name], field.dataType) for field in kind), F.lit(SLOT_BYTES))
+    elif isinstance(kind, ArrayType):
+        header = F.lit(SLOT_BYTES).cast("long")
+        content = F.aggregate(value, header, lambda total, item: total + _value_bytes(item, kind.elementType))
+    elif isinstance(kind, MapType):
+        keys, values = ArrayType(kind.keyType), ArrayType(kind.valueType)
+        content = _value_bytes(F.map_keys(value), keys) + _value_bytes(F.map_values(value), values)
+    else:
+        return F.lit(SLOT_BYTES)
+    return F.coalesce(content.cast("long"), F.lit(0)) + SLOT_BYTES
+
+
+def row_bytes(rows: DataFrame) -> Column:
+    """About how much memory one of the rows takes, texts and nested values included."""
+    return _value_bytes(F.struct(*rows.columns), rows.schema)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether stored rows are within the session's broadcast limit.
+
+    Spark's own estimate goes by file size, by which millions of keys or long labels look small if they
+    compress well. So rows that pass it are also measured.
     """
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(rows.sparkSession)
     if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit:
         return False
-    return (rows.count() if count is None else count) * BYTES_PER_ROW <= limit
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
 
 
 def as_join_side(rows: DataFrame, small: bool | None = None) -> DataFrame:
@@ -37,20 +64,25 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left or left anti join with a stored lookup that has one row per key.
 
-    A lookup that is small enough is broadcast. Of a larger one, only the rows of the `hot_keys` most
-    frequent keys are, and the other keys are joined in a shuffle. None of those can hold more than
-    one in `hot_keys` of the rows, so no task is left with a hot station, file or label.
+    A lookup that is small enough is broadcast. Otherwise the rows of the `hot_keys` most frequent keys are
+    salted in proportion to their number, and only the hashes of those keys are broadcast. No other key can
+    hold more than one in `hot_keys` of the rows, so no task is left with a hot station, file or label.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    # Written, so that both branches see the same keys even if there are ties and tasks are repeated.
-    key = F.struct(*keys)
-    hot = F.broadcast(written(rows.groupBy(key.alias("_hot")).count().orderBy(F.desc("count")).limit(hot_keys)))
+    key = F.xxhash64(*[F.col(name).cast(lookup.schema[name].dataType) for name in keys])
+    top = rows.groupBy(key.alias("_hot")).count().orderBy(F.desc("count")).limit(hot_keys).collect()
+    all_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = sum(count for _, count in top) // all_salts + 1
+    shares = [{"_hot": hashed, "_salts": count // per_salt + 1} for hashed, count in top if count >= per_salt]
+    hot = F.broadcast(small_frame(rows.sparkSession, "_hot long, _salts int", shares))
 
-    def with_hot_key(side: DataFrame, kind: str) -> DataFrame:
-        return side.join(hot, key == F.col("_hot"), kind)
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(hot, key == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
 
-    busy = with_hot_key(rows, "left_semi").join(F.broadcast(with_hot_key(lookup, "left_semi")), keys, how)
-    return busy.unionByName(with_hot_key(rows, "left_anti").join(lookup.hint("merge"), keys, how))
+    salts = F.coalesce("_salts", F.lit(1))
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
+    return salted(rows, F.pmod(F.hash(*hashable), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")

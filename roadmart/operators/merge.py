@@ -22,11 +22,11 @@ def latest_per_key(
     rank = F.struct(*order)
     replaced = [name for name in rows.columns if name not in (*keys, *keep_first)]
     winners = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*replaced), rank).alias("_last"),
+        F.max_by(F.struct(*[f"`{name}`" for name in replaced]), rank).alias("_last"),
         F.count("*").alias("_rows"),
         *[F.min_by(name, rank).alias(name) for name in keep_first],
     )
-    columns = [f"_last.{name}" if name in replaced else name for name in rows.columns]
+    columns = [f"_last.`{name}`" if name in replaced else name for name in rows.columns]
     return winners.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
@@ -61,11 +61,6 @@ def delete_insert(target: DataFrame, delta: DataFrame, keys: Sequence[str]) -> D
     return unmatched(target, delta, keys).unionByName(delta)
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """Insert new keys and overwrite matched ones, except for their `keep` columns."""
-    return unmatched(target, batch, keys).unionByName(inherit(batch, target, keys, keep))
-
-
 def merge_versions(
     target: DataFrame, batch: DataFrame, keys: Sequence[str], stamp: str, ties: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,10 +1,8 @@
 """Merging a batch into a stored table while rewriting as little of it as possible.
 
-A merge first scans only the key columns to find the stored rows that the batch matches. Everything
-after that joins with these matches, which are mostly few, instead of with the batch or the table.
-Only folders that hold a match are rewritten, so a batch of new keys costs no rewrite at all. The
-surviving rows and the batch go into separate folders: tomorrow's look-back then rewrites today's
-batch, not the whole period.
+A merge first scans only the key columns, through a Bloom filter of the batch, to find the stored rows that the
+batch matches. Everything after that joins with these matches, which are mostly few, instead of with the batch
+or the table. Only files that hold a match are rewritten, so a batch of new keys costs no rewrite at all.
 
 Each function evaluates its batch more than once, so write or cache a batch that is costly to compute.
 Pass `same_period` when a key can only match within its own period, to search no other.
@@ -12,132 +10,86 @@ Pass `same_period` when a key can only match within its own period, to search no
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
-from functools import cached_property
-from itertools import filterfalse
+from posixpath import dirname
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.operators.joins import as_join_side, fits_broadcast
+from roadmart.operators.joins import as_join_side, broadcast_limit, row_bytes
 from roadmart.operators.merge import inherit, matched, unmatched
-from roadmart.runtime import cached, concurrently
-from roadmart.sources.table import (
-    PERIOD,
-    WRITE,
-    Draft,
-    Table,
-    Version,
-    folders_of_periods,
-    is_anchored,
-    is_attached,
-    period_of,
-    periods_in,
-    rows_per_folder,
-)
-
-
-def _redraft(
-    table: Table, base: Version, folders: Collection[str], change: Callable[[DataFrame], DataFrame], gather: bool
-) -> list[Draft]:
-    """Write what `change` makes of some folders' rows. Anchored rows are kept apart, and so stay anchored."""
-    drafts = []
-    for anchored in (False, True):
-        if alike := [folder for folder in folders if is_anchored(folder) == anchored]:
-            drafts.append(table.draft(base, change(table.scan(base, alike)), gather=gather, anchored=anchored))
-    return drafts
+from roadmart.operators.sieve import Sieve
+from roadmart.runtime import cached
+from roadmart.sources.table import PERIOD, Table
+
+FILE = "_file"
+SMALL_FILE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Matches:
-    """The `rows` of a table's `base` version that share their `keys` with a batch, and where they lie."""
+    """The `count` stored `rows` of a table that share their `keys` with a batch, and the `files` they lie in."""
 
     table: Table
-    base: Version
     keys: Sequence[str]
     rows: DataFrame
-    per_folder: dict[str, int]
+    files: Sequence[str] = ()
+    count: int = 0
+    fit_broadcast: bool = True
 
-    def pass_on(self, batch: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
-        """The batch, in which matching rows have the period and the `columns` of the stored ones."""
-        filed = self.table.with_period(batch)
-        if not self.per_folder:
-            return filed
-        return inherit(filed, as_join_side(self.rows, self._are_few), self.keys, [*columns, PERIOD])
+    def pass_on(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """The batch, in which matching rows have the `columns` of the stored ones."""
+        return inherit(batch, as_join_side(self.rows, self.fit_broadcast), self.keys, columns) if self.count else batch
 
     def others(self, rows: DataFrame) -> DataFrame:
         """Those of some rows that have none of the matched keys."""
-        return unmatched(rows, as_join_side(self.rows, self._are_few), self.keys) if self.per_folder else rows
-
-    def replace_with(self, arriving: DataFrame | Draft, gather: bool = True) -> int:
-        """Commit the table without the matches and with the arriving rows. Gives the number of matches."""
-
-        def draft_arriving() -> Draft:
-            return arriving if isinstance(arriving, Draft) else self.table.draft(self.base, arriving, gather=gather)
-
-        arrived, survivors = concurrently(self.table.spark, draft_arriving, self._draft_survivors)
-        self.table.commit(self.base, arrived, *survivors, retired=self.per_folder)
-        return sum(self.per_folder.values())
-
-    def _draft_survivors(self) -> list[Draft]:
-        """Write the other rows of the folders that hold a match. After a retry or a replay there may be none."""
-        if not self.per_folder:
-            return []
-        sizes = rows_per_folder(self.table.scan(self.base, self.per_folder))
-        mixed = [folder for folder, matches in self.per_folder.items() if matches < sizes[folder]]
-        scattered = any(map(is_attached, mixed)) or not self._are_few
-        return _redraft(self.table, self.base, mixed, self.others, gather=scattered)
-
-    @cached_property
-    def _are_few(self) -> bool:
-        return fits_broadcast(self.rows.select(*self.keys), sum(self.per_folder.values()))
+        return unmatched(rows, as_join_side(self.rows, self.fit_broadcast), self.keys) if self.count else rows
+
+    def replace_with(self, arriving: DataFrame) -> int:
+        """Store the arriving rows in place of the matches, and give the number of those."""
+        table = self.table
+        if not self.count:
+            table.append(arriving)
+            return 0
+        survivors = self.others(table.scan(self.files).drop(PERIOD))
+        arriving = arriving.select(survivors.columns)
+        # After a broadcast join the survivors still lie in order of time.
+        if self.fit_broadcast:
+            table.replace(self.files, survivors.union(table.gathered(arriving)))
+        else:
+            table.replace(self.files, table.gathered(survivors.union(arriving)))
+        return self.count
 
 
 @contextmanager
-def located(table: Table, base: Version, rows: DataFrame, keys: Sequence[str]) -> Iterator[Matches]:
-    """Some of the rows of `table.scan(base)`, ready to be replaced. They are kept cached for the block."""
+def located(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[Matches]:
+    """Some stored rows with their `FILE`, ready to be replaced. They are kept cached for the block."""
     with cached(rows):
-        yield Matches(table, base, keys, rows, rows_per_folder(rows))
-
-
-def _searched_folders(base: Version, batch: DataFrame, same_period: bool) -> Sequence[str]:
-    if not same_period or all(map(is_attached, base.folders)):
-        return base.folders
-    return folders_of_periods(base.folders, periods_in(batch))
-
-
-def _matching_in(
-    table: Table,
-    base: Version,
-    folders: Sequence[str],
-    batch: DataFrame,
-    keys: Sequence[str],
-    columns: Sequence[str] = (),
-) -> AbstractContextManager[Matches]:
-    if not folders:
-        return nullcontext(Matches(table, base, keys, batch.limit(0), {}))
-    stored = table.scan(base, folders).select(*keys, *columns, WRITE, PERIOD)
-    return located(table, base, matched(stored, as_join_side(batch.select(*keys)), keys), keys)
+        files = rows.groupBy(FILE).agg(F.count("*"), F.sum(row_bytes(rows.drop(FILE)))).collect()
+        names, counts, sizes = zip(*files) if files else ((), (), ())
+        yield Matches(table, keys, rows, names, sum(counts), sum(sizes) <= broadcast_limit(table.spark))
 
 
 def matching(
     table: Table, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), same_period: bool = False
 ) -> AbstractContextManager[Matches]:
-    """The current rows that have a key of the batch, with just their keys and `columns`."""
-    base = table.current()
-    folders = _searched_folders(base, table.with_period(batch), same_period)
-    return _matching_in(table, base, folders, batch, keys, columns)
+    """The stored rows that have a key of the batch, with just their keys and `columns`."""
+    parts = table.parts_for(batch) if same_period else table.parts()
+    if not parts:
+        return nullcontext(Matches(table, keys, batch.limit(0)))
+    stored = table.scan(parts).select(*keys, *columns, table.file().alias(FILE))
+    sought = batch.select(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
+    candidates = Sieve.of(sought, keys).passing(stored, keys)
+    return located(table, matched(candidates, as_join_side(sought, small=False), keys), keys)
 
 
-def delete_insert_into(
-    table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False, gather: bool = True
-) -> int:
+def delete_insert_into(table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False) -> int:
     """Delete the stored rows that have a key of the batch, insert the batch, and count the deleted."""
     with matching(table, batch, keys, same_period=same_period) as matches:
-        return matches.replace_with(batch, gather)
+        return matches.replace_with(batch)
 
 
 def upsert_into(
@@ -148,34 +100,17 @@ def upsert_into(
         return matches.replace_with(matches.pass_on(batch, keep))
 
 
-def upsert_draft_into(table: Table, base: Version, draft: Draft, keys: Sequence[str]) -> int:
-    """Commit an anchored draft in place of the stored rows that have its keys, and count those.
-
-    Anchored folders of other periods cannot hold such a row and are not read. All others are searched.
-    """
-    batch = table.scan_draft(draft)
-    periods = set(map(period_of, draft.folders))
-    folders = [folder for folder in base.folders if period_of(folder) in periods or not is_anchored(folder)]
-    with _matching_in(table, base, folders, batch, keys) as matches:
-        filed_elsewhere = unmatched(matches.rows, as_join_side(batch, small=False), [*keys, PERIOD])
-        if all(map(is_anchored, matches.per_folder)) or filed_elsewhere.isEmpty():
-            return matches.replace_with(draft)
-        replaced = matches.replace_with(matches.pass_on(batch))
-    table.discard(draft)
-    return replaced
-
-
 def upsert_newer_into(table: Table, batch: DataFrame, keys: Sequence[str], stamp: str) -> None:
     """Upsert a batch of one row per key, ignoring rows stamped before the stored one."""
     with matching(table, batch, keys, [stamp]) as matches:
-        if not matches.per_folder:
-            matches.replace_with(batch)
+        if not matches.count:
+            table.append(batch)
             return
         stored_stamps = matches.rows.select(*keys, F.col(stamp).alias("_stored_stamp"))
         in_time = F.col("_stored_stamp").isNull() | (F.col(stamp) >= F.col("_stored_stamp"))
         winners = batch.join(stored_stamps, list(keys), "left").where(in_time).select(batch.columns)
-        with located(table, matches.base, matched(matches.rows, winners, keys), keys) as outdated:
-            outdated.replace_with(outdated.pass_on(winners))
+        with located(table, matched(matches.rows, winners, keys), keys) as outdated:
+            outdated.replace_with(winners)
 
 
 def combine_into(
@@ -187,33 +122,38 @@ def combine_into(
     """
     with matching(table, batch, keys, batch.drop(*keys).columns, same_period=True) as matches:
         together = batch.unionByName(matches.rows.select(batch.columns))
-        matches.replace_with(combine(together) if matches.per_folder else batch)
+        matches.replace_with(combine(together) if matches.count else batch)
 
 
 def insert_missing_into(table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False) -> None:
     """Append the rows whose key the table lacks, so the first write of a key wins."""
     with matching(table, batch, keys, same_period=same_period) as matches:
-        table.commit(matches.base, table.draft(matches.base, matches.others(batch)))
-
-
-def _worth_gathering(table: Table, folders: Sequence[str]) -> list[str]:
-    """All but the folders that outweigh all smaller ones together.
-
-    A row is then rewritten only when its folder at least doubles in size, and so just a few times.
-    """
-    sized = sorted((table.folder(folder).size(), folder) for folder in folders)
-    while sized and 2 * sized[-1][0] > sum(size for size, _ in sized):
-        sized.pop()
-    return [folder for _, folder in sized]
-
-
-def compact(table: Table, max_folders: int = 32) -> None:
-    """Gather the small folders of each period that frequent writes have spread over more than `max_folders`."""
-    base = table.current()
-    per_period = defaultdict(list)
-    for folder in filterfalse(is_attached, base.folders):
-        per_period[period_of(folder)].append(folder)
-    crowded = [folders for folders in per_period.values() if len(folders) > max_folders]
-    if small := {folder for folders in crowded for folder in _worth_gathering(table, folders)}:
-        gathered = _redraft(table, base, small, lambda rows: rows.hint("rebalance", PERIOD), gather=False)
-        table.with_notes(**base.notes).commit(base, *gathered, retired=small)
+        table.append(matches.others(batch))
+
+
+def files_with(table: Table, condition: Column) -> set[str]:
+    """The files of the rows that meet a condition, which few rows may do. It reaches the Parquet scan."""
+    if not table.exists():
+        return set()
+    return {file for (file,) in table.scan().where(condition).select(table.file()).collect()}
+
+
+def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
+    """Store a few rows in place of the few that meet a condition, without any join."""
+    if files := files_with(table, condition):
+        others = table.scan(files).drop(PERIOD).where(~condition.eqNullSafe(True))
+        rows = others.union(rows.select(others.columns))
+    table.replace(files, rows)
+
+
+def compact(table: Table, max_files: int = 32) -> None:
+    """Gather the small files of each partition in which frequent writes have left more than `max_files`."""
+    if not table.exists():
+        return
+    small = table.scan().where(F.col("_metadata.file_size") < SMALL_FILE_BYTES).select(table.file()).distinct()
+    files = [file for (file,) in small.collect()]
+    per_partition = Counter(map(dirname, files))
+    if crowded := [file for file in files if per_partition[dirname(file)] > max_files]:
+        rows = table.scan(crowded)
+        gathered = rows.hint("rebalance") if table.time_column is None else table.gathered(rows)
+        table.with_notes(**table.stored_notes()).replace(crowded, gathered)

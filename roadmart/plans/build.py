@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,10 +13,9 @@ from roadmart.models import marts, star
 from roadmart.operators.declared_tests import run_checks
 from roadmart.operators.merge import rows_newer_than
 from roadmart.operators.table_merge import delete_insert_into
-from roadmart.plans.store import OBSERVATION_KEY
+from roadmart.plans.store import OBSERVATION_KEY, ids_tell_periods
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import concurrently, small_frame
-from roadmart.sources.table import PERIOD, is_attached
+from roadmart.runtime import concurrently, small_frame, written_for_now
 
 STAR_MODELS = (star.STAGING, star.FACT, star.DIM_DATE, star.DIM_WEATHER)
 MARTS = (marts.HOURLY_MART, marts.WEATHER_MART, marts.CONGESTION_MART)
@@ -23,62 +24,68 @@ MARTS = (marts.HOURLY_MART, marts.WEATHER_MART, marts.CONGESTION_MART)
 EARLIEST_STAMP = datetime(1900, 1, 1, tzinfo=UTC)
 
 
-def fact_delta(raw: DataFrame, fact: DataFrame, *carried: str) -> DataFrame:
+def fact_delta(raw: DataFrame, fact: DataFrame) -> DataFrame:
     """The fact rows of the raw rows that were loaded after everything in the fact.
 
     Going by load time rather than event time is what carries a backfill of old readings through.
     """
-    return star.fact_observations(rows_newer_than(raw, fact, "ingested_at", F.lit(EARLIEST_STAMP)), *carried)
+    return star.fact_observations(rows_newer_than(raw, fact, "ingested_at", F.lit(EARLIEST_STAMP)))
 
 
 def build_fact(warehouse: Warehouse, full: bool = False) -> None:
     """Delete and insert the fact's delta, or store every row if the build is `full` or the first.
 
-    The fact notes which version of the raw table it has seen, so the delta is sought only in the
-    folders written since. If the raw table was replaced in the meantime, the fact is too.
+    If the raw table was replaced since the last build, the fact is too.
     """
-    source = warehouse.raw.current()
-    seen = warehouse.fact.current().notes.get("raw_version", 0)
-    rebuild = full or not warehouse.fact.exists() or source.replaces(seen)
-    folders = source.folders if rebuild else warehouse.raw.folders_since(seen, source)
-    raw = warehouse.raw.scan(source, folders)
-    fact = warehouse.fact.with_notes(raw_version=source.number)
-    # Rows keep the period they have in the raw table. So they need no shuffle, and an id is found in
-    # that period unless something else has written the fact.
-    unfiled = any(map(is_attached, folders))
-    if rebuild:
-        fact.overwrite(star.fact_observations(raw, PERIOD), gather=unfiled)
-    else:
-        delta = fact_delta(raw, fact.read(), PERIOD)
-        delete_insert_into(fact, delta, OBSERVATION_KEY, same_period=seen > 0, gather=unfiled)
-
-
-def build_star(warehouse: Warehouse, full: bool = False) -> None:
-    """Bring the fact up to date and rebuild both dimensions."""
-    staging = warehouse.staging()
+    raw = warehouse.raw.read()
+    source = warehouse.raw.stored_notes().get("filling")
+    built_from = warehouse.fact.stored_notes().get("built_from")
+    fact = warehouse.fact.with_notes(built_from=source)
+    if full or not fact.exists() or built_from not in (None, source):
+        fact.overwrite(star.fact_observations(raw), gather=False)
+        return
+    with written_for_now(fact_delta(raw, fact.read())) as delta:
+        if not delta.isEmpty():
+            same_period = built_from == source and ids_tell_periods(warehouse)
+            delete_insert_into(fact, delta, OBSERVATION_KEY, same_period)
+
+
+def build_dimensions(warehouse: Warehouse) -> None:
+    """Rebuild both dimensions from one scan of the raw table."""
+    with written_for_now(warehouse.staging().select("observation_date", *star.WEATHER_LABELS).distinct()) as seen:
+        concurrently(
+            warehouse.spark,
+            lambda: warehouse.dim_date.overwrite(star.dim_date(seen)),
+            lambda: warehouse.dim_weather.overwrite(star.dim_weather(seen)),
+        )
+
+
+def build_marts(warehouse: Warehouse, cells: DataFrame, weather_mart: DataFrame) -> None:
+    """Store the weather mart, and the two marts that follow from stored `mart_cells`."""
+    hours, weight = marts.hour_cells(cells), F.col("observation_count")
     concurrently(
         warehouse.spark,
-        lambda: build_fact(warehouse, full),
-        lambda: warehouse.dim_date.overwrite(star.dim_date(staging)),
-        lambda: warehouse.dim_weather.overwrite(star.dim_weather(staging)),
+        lambda: warehouse.hourly_mart.overwrite(marts.mart_hourly_patterns(hours, weight=weight)),
+        lambda: warehouse.weather_mart.overwrite(weather_mart),
+        lambda: warehouse.congestion_mart.overwrite(marts.mart_congestion_profile(hours, weight)),
     )
 
 
-def build_marts(warehouse: Warehouse, fact: DataFrame, dim_weather: DataFrame) -> None:
-    """Rebuild and store the three marts."""
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.hourly_mart.overwrite(marts.mart_hourly_patterns(fact)),
-        lambda: warehouse.weather_mart.overwrite(marts.mart_weather_impact(fact, dim_weather)),
-        lambda: warehouse.congestion_mart.overwrite(marts.mart_congestion_profile(fact)),
-    )
+@contextmanager
+def built_models(warehouse: Warehouse, full: bool = False) -> Iterator[DataFrame]:
+    """As `build_models`. The block gets the fact's `mart_cells`, so that reports need not scan it again."""
+    concurrently(warehouse.spark, lambda: build_fact(warehouse, full), lambda: build_dimensions(warehouse))
+    with written_for_now(marts.mart_cells(warehouse.fact.read())) as cells:
+        weather_mart = marts.mart_weather_impact(marts.weather_cells(cells), warehouse.dim_weather.read())
+        build_marts(warehouse, cells, weather_mart)
+        warehouse.register_views(*STAR_MODELS, *MARTS)
+        yield cells
 
 
 def build_models(warehouse: Warehouse, full: bool = False) -> None:
     """Build the star schema and the marts, and make each model available to SQL by name."""
-    build_star(warehouse, full)
-    build_marts(warehouse, warehouse.fact.read(), warehouse.dim_weather.read())
-    warehouse.register_views(*STAR_MODELS, *MARTS)
+    with built_models(warehouse, full):
+        pass
 
 
 def run_model_tests(warehouse: Warehouse) -> list[dict]:

@@ -20,9 +20,9 @@ from roadmart.sources.table import Table
 CELL = (*HOUR_OF_WEEK, "traffic_volume")
 
 
-def volume_counts(warehouse: Warehouse, raw_version: int) -> Table:
-    """The counts that belong to one version of the raw table."""
-    return Table(warehouse.spark, f"{warehouse.root}/analytics/congestion_counts/raw-{raw_version}")
+def _volume_counts(warehouse: Warehouse, turn: int) -> Table:
+    """One of the two tables that hold the counts in turn."""
+    return Table(warehouse.spark, f"{warehouse.root}/analytics/congestion_counts_{turn}")
 
 
 def _signed(observations: DataFrame, sign: int) -> DataFrame:
@@ -36,20 +36,20 @@ def _summed(changes: DataFrame) -> DataFrame:
 def merge_and_update_mart(warehouse: Warehouse, staged: DataFrame) -> None:
     """Merge staged batches into the raw table and move the mart by the new and the replaced rows.
 
-    The new counts are written first, and the raw table's commit then vouches for them in a note.
+    The new counts are written first, and the raw table's write then vouches for them in a note.
     A run that stops in between has changed neither, and applying the same rows again takes out just
     what it puts in. The raw table is counted afresh only if something else wrote to it last.
     """
-    base = warehouse.raw.current()
-    before = volume_counts(warehouse, base.number)
-    after = volume_counts(warehouse, base.number + 1)
-    if base.notes.get("counted") != base.number:
-        before.overwrite(_summed(_signed(warehouse.raw.scan(base), 1)))
+    counted = warehouse.raw.stored_notes().get("counted_in")
+    turn = counted or 0
+    before, after = _volume_counts(warehouse, turn), _volume_counts(warehouse, 1 - turn)
+    if counted is None:
+        before.overwrite(_summed(_signed(warehouse.raw.read(), 1)))
 
-    raw = warehouse.raw.with_notes(counted=base.number + 1)
+    raw = warehouse.raw.with_notes(counted_in=1 - turn)
     compared = ["observed_at", "traffic_volume"]
     with (
-        written_for_now(collapse_batches(raw.with_period(staged))) as batch,
+        written_for_now(collapse_batches(staged)) as batch,
         matching(raw, batch, OBSERVATION_KEY, [*compared, *KEPT_ON_MATCH]) as replaced,
     ):
         after.overwrite(_summed(before.read().unionByName(_signed(batch, 1)).unionByName(_signed(replaced.rows, -1))))

@@ -18,7 +18,6 @@ from roadmart.models.feed import accepted_rows, event_time, rejected_rows, requi
 from roadmart.operators.gate import SUCCESS, batch_checks, batch_summary, quality_gate
 from roadmart.operators.joins import join_lookup
 from roadmart.operators.merge import inherit
-from roadmart.operators.table_merge import upsert_draft_into
 from roadmart.operators.validation import stamp_batch
 from roadmart.plans import store
 from roadmart.plans.warehouse import Warehouse
@@ -93,10 +92,7 @@ def _store_passing(warehouse: Warehouse, tagged: DataFrame, summaries: DataFrame
     )
     passing = verdicts.where(F.col("status") == SUCCESS)
     rows = join_lookup(accepted_rows(tagged), passing.select(key, "batch_id"), [key])
-    raw = store.stamped_raw(warehouse, stamp)
-    base = warehouse.raw.current()
-    draft = raw.draft(base, stamp_batch(rows, F.col("batch_id"), stamp), anchored=True)
-    upsert_draft_into(raw, base, draft, store.OBSERVATION_KEY)
+    store.store_loaded(warehouse, stamp_batch(rows, F.col("batch_id"), stamp), stamp)
 
     constants = {"run_mode": "incremental", "started_at": started_at, "finished_at": datetime.now(UTC), "end_at": None}
     runs = passing.withColumns({name: F.lit(value) for name, value in constants.items()})

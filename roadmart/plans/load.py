@@ -12,15 +12,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
-from roadmart.models.feed import FeedDialect, require_feed, validate_window
+from roadmart.models.feed import (
+    FeedDialect,
+    accepted_rows,
+    rejected_rows,
+    require_feed,
+    validate_window,
+    without_superseded,
+)
 from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate
-from roadmart.operators.table_merge import delete_insert_into
+from roadmart.operators.table_merge import files_with, replace_where
 from roadmart.operators.validation import stamp_batch
 from roadmart.plans import store
 from roadmart.plans.load_report import LoadRefused, LoadReport
-from roadmart.plans.pending_batch import PendingBatch
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import concurrently
+from roadmart.runtime import concurrently, written_for_now
 
 log = logging.getLogger(__name__)
 
@@ -61,26 +67,28 @@ def load(
     Raises `ValueError` if the feed lacks a column. Raises `LoadRefused` if nothing is valid, leaving
     nothing behind, or if the gate fails, leaving only the quarantine. `on_step` is called after each of
     `STEPS`. Every write is all or nothing and the mark moves last, so a load that stops is completed
-    by running it again with the same batch id.
+    by running it again with the same batch id. With a business key, a row that a later one of the same
+    batch corrects counts only among the source rows.
     """
     require_feed(feed)
     report, stamp = concurrently(
         warehouse.spark, lambda: _begin(warehouse, options), lambda: store.next_stamp(warehouse)
     )
     tagged = validate_window(feed, report.start_at, report.end_at, options.dialect)
-    stamped = stamp_batch(tagged, report.batch_id, stamp)
-    batch = PendingBatch(store.stamped_raw(warehouse, stamp), stamped, replace_all=options.full_refresh)
-    report = _apply_gate(report, feed, batch)
-
-    if report.status != EMPTY:
-        warehouse.quarantine.write(batch.rejected(), report.batch_id)
-        report = replace(report, quarantine_folder=warehouse.quarantine.folder(report.batch_id))
-        on_step("quarantine")
-    if report.status != SUCCESS:
-        batch.discard()
-        raise LoadRefused(report)
-
-    updated = batch.commit()
+    if options.dialect.is_business_key:
+        tagged = without_superseded(tagged)
+
+    # The feed is parsed once, into the shared folder. No table is touched before the gate has passed it.
+    with written_for_now(tagged) as batch:
+        report = _apply_gate(report, feed, batch, options.dialect)
+        if report.status != EMPTY:
+            warehouse.quarantine.write(rejected_rows(batch), report.batch_id)
+            report = replace(report, quarantine_folder=warehouse.quarantine.folder(report.batch_id))
+            on_step("quarantine")
+        if report.status != SUCCESS:
+            raise LoadRefused(report)
+        rows = stamp_batch(accepted_rows(batch), report.batch_id, stamp)
+        updated = store.store_loaded(warehouse, rows, stamp, replace_all=options.full_refresh)
     on_step("rows")
     inserted = report.accepted_rows - updated
     report = replace(report, inserted_rows=inserted, updated_rows=updated, finished_at=datetime.now(UTC))
@@ -89,7 +97,7 @@ def load(
 
 def _stored_mark(warehouse: Warehouse, feed_name: str) -> tuple[datetime | None, str | None]:
     of_feed = warehouse.marks.read().where(F.col("feed_name") == feed_name)
-    return of_feed.select("last_event_at", "last_batch_id").first() or (None, None)
+    return next(iter(of_feed.select("last_event_at", "last_batch_id").collect()), (None, None))
 
 
 def read_mark(warehouse: Warehouse, feed_name: str = NETWORK_FEED) -> datetime | None:
@@ -122,28 +130,35 @@ def _begin(warehouse: Warehouse, options: LoadOptions) -> LoadReport:
     )
 
 
-def _apply_gate(report: LoadReport, feed: DataFrame, batch: PendingBatch) -> LoadReport:
-    """Add the batch's counts and the gate's verdict. Without a window, the source need not be read again."""
-    source = batch.rows if report.start_at is None and report.end_at is None else feed
-    verdict, source_rows = concurrently(feed.sparkSession, quality_gate(batch_summary(batch.rows)).first, source.count)
+def _apply_gate(report: LoadReport, feed: DataFrame, batch: DataFrame, dialect: FeedDialect) -> LoadReport:
+    """Add the batch's counts and the gate's verdict. The source is counted only if the batch may lack some of it."""
+    gate = quality_gate(batch_summary(batch)).first
+    if report.start_at is None and report.end_at is None and not dialect.is_business_key:
+        verdict = gate()
+        source_rows = verdict["window_rows"]
+    else:
+        verdict, source_rows = concurrently(feed.sparkSession, gate, feed.count)
     return replace(report, source_rows=source_rows, **verdict.asDict(recursive=True))
 
 
 def _record(warehouse: Warehouse, report: LoadReport, on_step: Callable[[str], None]) -> LoadReport:
     """Store the run's summary, its ledger row and its check results, and then advance the mark."""
+    run = report.to_frame(warehouse.spark)
+    of_batch = F.col("batch_id") == report.batch_id
 
     def summarise() -> LoadReport:
-        summary = replace(report, **store.record_coverage(warehouse))
-        delete_insert_into(warehouse.load_summaries, summary.to_frame(warehouse.spark), ["batch_id"])
+        summary = replace(report, **store.raw_coverage(warehouse))
+        replace_where(warehouse.load_summaries, of_batch, summary.to_frame(warehouse.spark))
         return summary
 
-    run = report.to_frame(warehouse.spark)
-    summary, *_ = concurrently(
-        warehouse.spark,
-        summarise,
-        lambda: store.record_runs(warehouse, run),
-        lambda: store.record_checks(warehouse, batch_checks(run, "batch_id")),
-    )
+    def enter_once() -> None:
+        if not files_with(warehouse.runs, of_batch):
+            warehouse.runs.append(run)
+
+    def record_checks() -> None:
+        replace_where(warehouse.checks, of_batch, batch_checks(run, "batch_id"))
+
+    summary, *_ = concurrently(warehouse.spark, summarise, enter_once, record_checks)
     on_step("records")
     store.store_marks(warehouse, run)
     on_step("mark")

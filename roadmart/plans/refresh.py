@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.models.reports import dashboard_panels, headline_of, hourly_totals, ingestion_gauges
+from roadmart.models.reports import dashboard_panels, headline_of, hourly_totals_of_cells, ingestion_gauges
 from roadmart.operators.gate import SUCCESS
 from roadmart.plans.acquire import acquire
-from roadmart.plans.build import build_models, run_model_tests
+from roadmart.plans.build import built_models, run_model_tests
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import concurrently, written_for_now
-from roadmart.sources.csv_folder import CsvFolder
+from roadmart.sources.csv_folder import CsvFiles
 
 TESTS_FAILED = "tests_failed"
 
@@ -30,9 +30,9 @@ class RefreshReport:
     tests_failed: int | None = None
 
 
-def publish_dashboard(warehouse: Warehouse, fact: DataFrame, weather_mart: DataFrame) -> None:
-    """Replace the dashboard's panels and the run summary, from one scan of the fact."""
-    with written_for_now(hourly_totals(fact)) as hours:
+def publish_dashboard(warehouse: Warehouse, cells: DataFrame, weather_mart: DataFrame) -> None:
+    """Replace the dashboard's panels and the run summary, given `mart_cells`."""
+    with written_for_now(hourly_totals_of_cells(cells)) as hours:
         concurrently(
             warehouse.spark,
             lambda: warehouse.dashboard.overwrite(dashboard_panels(hours, weather_mart)),
@@ -42,18 +42,18 @@ def publish_dashboard(warehouse: Warehouse, fact: DataFrame, weather_mart: DataF
 
 def refresh_models(warehouse: Warehouse, full: bool = False, loaded: LoadReport | None = None) -> RefreshReport:
     """Build and test the models. Only if every test passes do readers get new reports."""
-    build_models(warehouse, full)
-    statuses = [result["status"] for result in run_model_tests(warehouse)]
-    passed = statuses.count("pass")
-    failed = statuses.count("fail")
-    if failed:
-        return RefreshReport(TESTS_FAILED, loaded, passed, failed)
-
-    reports = [lambda: publish_dashboard(warehouse, warehouse.fact.read(), warehouse.weather_mart.read())]
-    if loaded is not None:
-        run = loaded.to_frame(warehouse.spark)
-        reports.append(lambda: warehouse.gauges.overwrite(ingestion_gauges(run, "feed_name")))
-    concurrently(warehouse.spark, *reports)
+    with built_models(warehouse, full) as cells:
+        statuses = [result["status"] for result in run_model_tests(warehouse)]
+        passed = statuses.count("pass")
+        failed = statuses.count("fail")
+        if failed:
+            return RefreshReport(TESTS_FAILED, loaded, passed, failed)
+
+        reports = [lambda: publish_dashboard(warehouse, cells, warehouse.weather_mart.read())]
+        if loaded is not None:
+            run = loaded.to_frame(warehouse.spark)
+            reports.append(lambda: warehouse.gauges.overwrite(ingestion_gauges(run, "feed_name")))
+        concurrently(warehouse.spark, *reports)
     return RefreshReport(SUCCESS, loaded, passed, failed)
 
 
@@ -71,7 +71,7 @@ def refresh(warehouse: Warehouse, feed: DataFrame, options: LoadOptions = LoadOp
 
 def usable_rows(warehouse: Warehouse, csv_path: str, expected: DataFrame | None = None) -> DataFrame:
     """The feed in a folder of CSV files, once the files that lack a column are on record."""
-    files = CsvFolder(warehouse.spark, csv_path)
+    files = CsvFiles.at(warehouse.spark, csv_path)
     warehouse.unusable_files.overwrite(files.unusable(expected))
     return files.rows()
 

@@ -11,9 +11,7 @@ from roadmart.models import control
 from roadmart.operators.merge import latest_per_key
 from roadmart.operators.table_merge import delete_insert_into, insert_missing_into, upsert_into
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import small_frame, written_for_now
-from roadmart.sources.schemas import FOLDER_COVERAGE
-from roadmart.sources.table import PERIOD, Table, per_folder
+from roadmart.runtime import written_for_now
 
 OBSERVATION_KEY = ["observation_id"]
 KEPT_ON_MATCH = ["source_row_number"]
@@ -25,31 +23,39 @@ def next_stamp(warehouse: Warehouse) -> datetime:
     """The current time, or just after the newest stored stamp if the clock is behind it.
 
     The fact takes only rows stamped after its own, so stamps must rise. A load notes its stamp with
-    the table's version; the table is scanned only if something else wrote last.
+    its rows; the table is scanned only if something else wrote last.
     """
-    version = warehouse.raw.current()
-    if "stamp" in version.notes:
-        newest = datetime.fromisoformat(version.notes["stamp"])
+    if noted := warehouse.raw.stored_notes().get("stamp"):
+        newest = datetime.fromisoformat(noted)
     else:
-        (micros,) = warehouse.raw.scan(version).agg(F.unix_micros(F.max("ingested_at"))).first()
+        (micros,) = warehouse.raw.read().agg(F.unix_micros(F.max("ingested_at"))).first()
         newest = EPOCH + TICK * (micros or 0)
     return max(datetime.now(UTC), newest + TICK)
 
 
-def stamped_raw(warehouse: Warehouse, stamp: datetime) -> Table:
-    """The raw table, for a write whose rows carry `stamp`."""
-    return warehouse.raw.with_notes(stamp=stamp.isoformat())
+def ids_tell_periods(warehouse: Warehouse) -> bool:
+    """Whether only loads have written the raw table. Their ids hash the time, so none is in a foreign period."""
+    return warehouse.raw.stored_notes().get("only_loaded", not warehouse.raw.exists())
+
+
+def store_loaded(warehouse: Warehouse, rows: DataFrame, stamp: datetime, replace_all: bool = False) -> int:
+    """Upsert a load's accepted rows, which carry `stamp`, and count the stored rows that they match."""
+    only_loaded = replace_all or ids_tell_periods(warehouse)
+    raw = warehouse.raw.with_notes(stamp=stamp.isoformat(), only_loaded=only_loaded)
+    if replace_all:
+        raw.overwrite(rows)
+        return 0
+    return upsert_into(raw, rows, OBSERVATION_KEY, KEPT_ON_MATCH, same_period=only_loaded)
 
 
 def collapse_batches(staged: DataFrame) -> DataFrame:
     """The one batch that has the same effect as applying stamped batches one after another."""
-    kept = [name for name in (*KEPT_ON_MATCH, PERIOD) if name in staged.columns]
-    return latest_per_key(staged, OBSERVATION_KEY, ["ingested_at"], keep_first=kept)
+    return latest_per_key(staged, OBSERVATION_KEY, ["ingested_at"], keep_first=KEPT_ON_MATCH)
 
 
 def merge_staged(warehouse: Warehouse, staged: DataFrame) -> None:
     """Upsert validated batches. A correction may carry another time, so every period is searched."""
-    with written_for_now(collapse_batches(warehouse.raw.with_period(staged))) as batch:
+    with written_for_now(collapse_batches(staged)) as batch:
         upsert_into(warehouse.raw, batch, OBSERVATION_KEY, KEPT_ON_MATCH)
 
 
@@ -63,23 +69,17 @@ def record_checks(warehouse: Warehouse, checks: DataFrame) -> None:
     delete_insert_into(warehouse.checks, checks, ["batch_id", "check_name"])
 
 
-def record_coverage(warehouse: Warehouse) -> dict:
-    """Bring the figures per raw folder up to date, and give the table's size and range of event times.
-
-    A folder never changes, so only the new ones are read and the cost does not grow with the table.
-    """
-    version = warehouse.raw.current()
-    known = {row["folder"]: row.asDict() for row in warehouse.folder_coverage.read().collect()}
-    unknown = warehouse.raw.scan(version, [folder for folder in version.folders if folder not in known])
-    figures = F.count("*").alias("rows"), F.min("observed_at").alias("min_at"), F.max("observed_at").alias("max_at")
-    known |= {row["folder"]: row.asDict() for row in per_folder(unknown, *figures).collect()}
-    folders = [known[folder] for folder in version.folders if folder in known]
-    warehouse.folder_coverage.overwrite(small_frame(warehouse.spark, FOLDER_COVERAGE, folders).coalesce(1))
-    return {
-        "warehouse_raw_rows": sum(folder["rows"] for folder in folders),
-        "warehouse_min_at": min((folder["min_at"] for folder in folders), default=None),
-        "warehouse_max_at": max((folder["max_at"] for folder in folders), default=None),
-    }
+def raw_coverage(warehouse: Warehouse) -> dict:
+    """The raw table's size, from the files' footers, and its range of times, from its first and last period."""
+    parts = warehouse.raw.parts()
+    counted = warehouse.raw.scan().select(F.lit(True).alias("counted"), F.lit(None).alias("observed_at"))
+    edges = warehouse.raw.scan({*parts[:1], *parts[-1:]}).select(F.lit(False), "observed_at")
+    figures = counted.union(edges).agg(
+        F.count_if("counted").alias("warehouse_raw_rows"),
+        F.min("observed_at").alias("warehouse_min_at"),
+        F.max("observed_at").alias("warehouse_max_at"),
+    )
+    return figures.first().asDict()
 
 
 def store_marks(warehouse: Warehouse, progress: DataFrame) -> None:

@@ -11,7 +11,7 @@ from roadmart.models.feed import QUARANTINE_SCHEMA
 from roadmart.operators.table_merge import compact
 from roadmart.sources import schemas
 from roadmart.sources.quarantine import Quarantine
-from roadmart.sources.table import Table
+from roadmart.sources.table import PERIOD, Table
 
 LAYERS = ("files", "raw", "staging", "analytics", "quality", "reports")
 
@@ -22,8 +22,8 @@ NOT_CODE = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|--.*|/\*(?s:.*?)\*/"""
 class Warehouse:
     """Everything stored under `root`. A table comes into being with its first write.
 
-    `grain` is the period by which raw and fact rows are filed: month, week or day. A merge rewrites
-    no more than the periods it touches, so take days once a month holds many terabytes.
+    `grain` is the period by which raw and fact rows are partitioned: month, week or day. Loads and readers
+    skip whole periods, so take days once a month holds many terabytes.
     """
 
     def __init__(self, spark: SparkSession, root: str, grain: str = "month"):
@@ -41,7 +41,6 @@ class Warehouse:
         self.runs = self._table("raw", "pipeline_runs", schemas.RUNS)
         self.checks = self._table("raw", "data_quality_results", schemas.CHECKS)
         self.marks = self._table("raw", "pipeline_watermarks", schemas.MARKS)
-        self.folder_coverage = self._table("raw", "folder_coverage", schemas.FOLDER_COVERAGE)
 
         self.fact = self._table("analytics", star.FACT, None, "observed_at", grain)
         self.dim_date = self._table("analytics", star.DIM_DATE)
@@ -64,11 +63,11 @@ class Warehouse:
 
     def staging(self) -> DataFrame:
         """The staging model, a view over the current raw table."""
-        return star.stg_observations(self.raw.read())
+        return star.stg_observations(self.raw.scan(), PERIOD)
 
     def read(self, name: str) -> DataFrame:
-        """A table, or the staging view, by name."""
-        return self.staging() if name == star.STAGING else self.tables[name].read()
+        """A table, or the staging view, by name. A filter on the `period` of readings opens no other partition."""
+        return self.staging() if name == star.STAGING else self.tables[name].scan()
 
     def register_views(self, *names: str) -> None:
         """Make the named tables available to `spark.sql` as they are now."""
@@ -84,8 +83,11 @@ class Warehouse:
         layer = rf"\b(?:{'|'.join(LAYERS)})\.(?=(?:{any_name})\b)"
         return self.spark.sql(re.sub(rf"({NOT_CODE})|{layer}", r"\1", statement, flags=re.IGNORECASE))
 
+    def load_tables(self) -> list[Table]:
+        """The tables to which every load adds files."""
+        return [self.raw, self.runs, self.checks, self.manifest, self.unusable_files, self.load_summaries]
+
     def compact(self) -> None:
-        """Gather the many small folders that frequent loads leave in the tables that grow."""
-        records = self.runs, self.checks, self.manifest, self.unusable_files, self.load_summaries
-        for table in (self.raw, self.fact, *records):
+        """Gather the many small files that frequent loads leave in the tables that grow."""
+        for table in (*self.load_tables(), self.fact):
             compact(table)

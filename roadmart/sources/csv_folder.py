@@ -1,14 +1,16 @@
-"""Reading a folder of headered CSV files by column name, with each line's position in its file.
+"""Reading headered CSV files by column name, with each line's position in its file.
 
-Small files are read whole and numbered where they are read. Larger ones are split over many tasks,
-which number their own lines and then add the counts of the earlier splits. Neither way shuffles a line.
+Every file is cut into splits of a fixed size; a compressed one is a single split. A first pass reads each file's
+header and counts the lines of the splits that others follow. Only these counts are stored. With them each task
+numbers the lines of its own splits, so no line is shuffled or copied. Spark's text reader cannot do this, as its
+splits depend on the executors that it has at the moment.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,19 +18,14 @@ from pyspark.sql import functions as F
 from roadmart.functions import csv_text
 from roadmart.functions.text import null_if_token
 from roadmart.operators.columns import with_column_once
-from roadmart.operators.joins import as_join_side
-from roadmart.operators.sequences import earlier_rows
+from roadmart.operators.sequences import earlier_rows, rows_so_far
 from roadmart.runtime import written
-from roadmart.sources.deliveries import with_delivery_ids
+from roadmart.sources.deliveries import BYTES_PER_TASK, map_files, with_delivery_ids
+from roadmart.sources.file_io import CODECS, BadArchive, TaskFolder
 from roadmart.sources.schemas import SOURCE_FIELDS
 
-WHOLE_FILE_BYTES = 4 << 20
-
-# One short row per split: this many cover about 128 TB, and broadcasting them spares a shuffle of all of it.
-BROADCAST_SPLITS = 1_000_000
-
-# The file name endings by which Spark's line reader knows to decompress.
-COMPRESSED_NAME = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+SPLITS = "file_name string, folder string, name string, start bigint, end bigint, first_line string, lines bigint"
+LINE_BLOCKS = "file_id bigint, station_id bigint, positions array<int>, first_row bigint, lines array<string>"
 
 
 def with_field_positions(headed: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -74,94 +71,89 @@ def header_verdict(fields: Sequence[str] = SOURCE_FIELDS) -> list[Column]:
     ]
 
 
-def whole_files(binary_files: DataFrame) -> DataFrame:
-    """The `file_name`, `header` and data `lines` of files read with Spark's `binaryFile` source."""
-    text = F.make_valid_utf8(F.col("content").cast("string")).alias("text")
-    return header_and_lines(binary_files.select("_metadata.file_name", text), "text")
-
-
-def rows_of_whole_files(files: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-    """One row per data line of those `whole_files` that have all the fields."""
-    usable = with_field_positions(with_delivery_ids(files), fields)
-    return pick_fields(numbered_lines(usable.withColumn("first_row", F.lit(0))), fields)
-
-
-def lacking_fields(headed: DataFrame, fields: Sequence[str] = SOURCE_FIELDS) -> DataFrame:
-    """The files whose `header` lacks a field, with their missing and extra columns."""
-    return headed.select("file_id", "file_name", *header_verdict(fields)).where("NOT usable")
-
-
-def _splits_of(lines: DataFrame) -> DataFrame:
-    """Per split of each file: the file's `header`, and the `shift` from a line's order to its position."""
-    in_file = Window.partitionBy("file_name").orderBy("split")
-    splits = written(
-        lines.groupBy("file_name", "split")
-        .agg(F.min("order").alias("order"), F.count("*").alias("lines"))
-        .withColumn("lines_before", F.coalesce(F.sum("lines").over(earlier_rows(in_file)), F.lit(0)))
-    )
-    first_lines = lines.join(splits.where(F.col("lines_before") == 0), "order", "left_semi")
-    shifts = splits.select("file_name", "split", (F.col("lines_before") - F.col("order") - 1).alias("shift"))
-    return shifts.join(first_lines.select("file_name", F.col("line").alias("header")), "file_name")
+def file_listing(binary_files: DataFrame) -> DataFrame:
+    """The names and sizes of files from Spark's `binaryFile` source, whose content is then not read."""
+    return binary_files.select("_metadata.file_name", "path", "length")
 
 
 @dataclass(frozen=True)
-class CsvFolder:
-    """The CSV files at `path`, a flat folder or a single file. They may be compressed, as `.csv.gz` is."""
+class CsvFiles:
+    """The CSV files of a `file_listing`. They may be compressed, as `.csv.gz` is. `split_bytes` changes no result."""
 
-    spark: SparkSession
-    path: str
+    listing: DataFrame
     fields: Sequence[str] = SOURCE_FIELDS
-    whole_file_bytes: int = WHOLE_FILE_BYTES
+    split_bytes: int = BYTES_PER_TASK
+
+    @classmethod
+    def at(cls, spark: SparkSession, path: str, **options) -> CsvFiles:
+        """The files in a flat folder, or a single file."""
+        return cls(file_listing(spark.read.format("binaryFile").load(path)), **options)
 
     def rows(self) -> DataFrame:
         """One row per data line of every file that has all the fields."""
-        rows = rows_of_whole_files(self._small_files, self.fields)
-        if not self._large_files:
-            return rows
-        lines, splits = self._large_files
-        usable = written(with_field_positions(with_delivery_ids(splits), self.fields))
-        shifts = as_join_side(usable, small=usable.count() <= BROADCAST_SPLITS)
-        position = F.col("order") + F.col("shift")
-        numbered = lines.join(shifts, ["file_name", "split"]).withColumn("source_row_number", position)
-        return rows.unionByName(pick_fields(numbered.where(position >= 0), self.fields))
+
+        def read(splits: Iterator[dict]) -> Iterator[dict]:
+            folder = cache(TaskFolder)
+            for split in splits:
+                first_row = split["lines_before"] - 1
+                for lines in folder(split["folder"]).lines(split["name"], split["start"], split["end"]):
+                    yield {**split, "first_row": first_row, "lines": lines}
+                    first_row += len(lines)
+
+        blocks = map_files(self._spread(with_field_positions(self._splits, self.fields)), read, LINE_BLOCKS)
+        return pick_fields(numbered_lines(blocks).where(F.col("source_row_number") >= 0), self.fields)
 
     def unusable(self, expected: DataFrame | None = None) -> DataFrame:
-        """The files that `rows` leaves out, with the columns they lack.
+        """The files that `rows` leaves out, with the columns they lack. A damaged compressed file lacks all.
 
         Spark does not see files of zero bytes. To have them and absent files reported too, pass
         the `file_id` of the `expected` files.
         """
-        headers = self._small_files.select("file_name", "header")
-        if self._large_files:
-            _, splits = self._large_files
-            headers = headers.unionByName(splits.select(headers.columns).distinct())
-        headers = with_delivery_ids(headers)
+        headers = self._splits.groupBy("file_id", "file_name").agg(F.max("header").alias("header"))
         if expected is not None:
             headers = headers.join(expected.select("file_id"), "file_id", "full")
-        return lacking_fields(headers, self.fields)
+        return headers.select("file_id", "file_name", *header_verdict(self.fields)).where("NOT usable")
 
-    def _is_small(self) -> Column:
-        compressed = F.col("_metadata.file_name").rlike(COMPRESSED_NAME)
-        return (F.col("_metadata.file_size") <= self.whole_file_bytes) & ~compressed
+    def _spread(self, splits: DataFrame) -> DataFrame:
+        return splits.repartition(self._tasks, "file_name", "start")
 
     @cached_property
-    def _listing(self) -> DataFrame:
-        return self.spark.read.format("binaryFile").load(self.path)
+    def _tasks(self) -> int:
+        (size,) = self.listing.agg(F.sum("length")).first()
+        return max(self.listing.sparkSession.sparkContext.defaultParallelism, (size or 0) // BYTES_PER_TASK)
 
     @cached_property
-    def _small_files(self) -> DataFrame:
-        return whole_files(self._listing.where(self._is_small()))
-
-    @cached_property
-    def _large_files(self) -> tuple[DataFrame, DataFrame] | None:
-        """The other files' lines and splits, if there are any.
-
-        The lines are written once. How Spark splits a file depends on the executors it has at that
-        moment, so a second scan could disagree with the first about where a split begins.
-        """
-        if not self._listing.where(~self._is_small()).select("path").take(1):
-            return None
-        filled = self.spark.read.text(self.path).where(~self._is_small() & F.col("value").rlike(r"[^ \t]"))
-        place = F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id().alias("order")
-        lines = written(filled.select("_metadata.file_name", *place, F.col("value").alias("line")))
-        return lines, written(_splits_of(lines))
+    def _splits(self) -> DataFrame:
+        """Each split with its file's `header` and the number of `lines_before` it."""
+
+        def inspect(splits: Iterator[dict]) -> Iterator[dict]:
+            folder = cache(TaskFolder)
+            for split in splits:
+                blocks = folder(split["folder"]).lines(split["name"], split["start"], split["end"])
+                try:
+                    head = next(blocks, [])
+                    read_on = split["compressed"] or split["end"] < split["length"]
+                    count = len(head) + sum(map(len, blocks)) if read_on else None
+                except BadArchive:
+                    head, count = [], None
+                yield {**split, "first_line": next(iter(head), None), "lines": count}
+
+        name = F.substring_index("path", "/", -1)
+        compressed = F.substring_index(name, ".", -1).isin(*CODECS)
+        last_byte = F.when(compressed, 0).otherwise(F.greatest(F.col("length") - 1, F.lit(0)))
+        splits = self.listing.select(
+            "file_name",
+            "length",
+            F.left("path", F.length("path") - F.length(name) - 1).alias("folder"),
+            name.alias("name"),
+            compressed.alias("compressed"),
+            F.explode(F.sequence(F.lit(0), last_byte, F.lit(self.split_bytes))).alias("start"),
+        ).withColumn("end", F.col("start") + self.split_bytes)
+
+        in_file = Window.partitionBy("folder", "name").orderBy("start")
+        placed = {
+            "header": F.first("first_line", ignorenulls=True).over(rows_so_far(in_file)),
+            "lines_before": F.coalesce(F.sum("lines").over(earlier_rows(in_file)), F.lit(0)),
+        }
+        inspected = map_files(self._spread(splits), inspect, SPLITS).withColumns(placed)
+        return written(with_delivery_ids(inspected).drop("first_line", "lines"))

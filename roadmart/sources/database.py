@@ -6,13 +6,15 @@ all, so reporting tools see either the earlier state or the new one.
 
 from __future__ import annotations
 
+import logging
 import re
-import sys
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 from math import inf
+from operator import or_
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -22,16 +24,23 @@ from pyspark.sql.types import DoubleType, StringType
 from roadmart.runtime import concurrently, work_folder
 from roadmart.sources.filesystem import Folder
 
+log = logging.getLogger(__name__)
+
 SETTING_PREFIX = "spark.roadmart.jdbc"
 
 
 @dataclass(frozen=True)
 class Publication:
-    """Rows for a database table: upserted on `keys`, or in place of all its rows if there are none."""
+    """Rows for a database table with the primary key `keys`. They are upserted, or `replace_all` its rows.
+
+    Those of the `required` columns that the rows have are declared NOT NULL.
+    """
 
     table: str
     rows: DataFrame
-    keys: Sequence[str] = ()
+    keys: Sequence[str]
+    required: Sequence[str] = ()
+    replace_all: bool = False
 
 
 def _quoted(names: Iterable[str]) -> str:
@@ -49,17 +58,19 @@ def _for_staging(rows: DataFrame) -> DataFrame:
     return flagged.fillna("", texts)
 
 
-def _finite(rows: DataFrame) -> DataFrame:
-    largest = sys.float_info.max
-    doubles = [column.name for column in rows.schema if isinstance(column.dataType, DoubleType)]
-    return rows.replace({inf: largest, -inf: -largest}, subset=doubles)
+def _constraining(publication: Publication) -> list[str]:
+    """The statements that give a new table its NOT NULL columns and its primary key."""
+    table, keys = publication.table, publication.keys
+    filled = [name for name in publication.rows.columns if name in (*keys, *publication.required)]
+    not_null = [f'ALTER TABLE {table} ALTER COLUMN "{name}" SET NOT NULL' for name in filled]
+    return [*not_null, f"ALTER TABLE {table} ADD PRIMARY KEY ({_quoted(keys)})"]
 
 
 def _deleting(publication: Publication, staging: str) -> list[str]:
     """The statements that make room in the target for the staged rows."""
     target = publication.table
     keys = publication.keys
-    if not keys:
+    if publication.replace_all:
         return [f"DELETE FROM {target}"]
     same_key = " AND ".join(f'{staging}."{key}" = {target}."{key}"' for key in keys)
     return [
@@ -82,8 +93,7 @@ def _inserting(publication: Publication, staging: str, distinct: bool) -> str:
 class Database:
     """The database at a JDBC `url`; `properties` holds settings such as `user` and `password`.
 
-    Rain and snow have no upper limit. A database without `has_infinity` gets the largest finite
-    double in place of an infinite one.
+    Rain and snow have no upper limit, yet not every database `has_infinity`.
     """
 
     spark: SparkSession
@@ -116,14 +126,25 @@ class Database:
             for text in statements:
                 statement.execute(text)
 
-    def publish(self, publications: Sequence[Publication]) -> None:
-        """Apply all publications in one commit. Equal rows are published once.
-
-        An absent table is created without indexes; create it beforehand to give it some.
+    def primary_key(self, table: str) -> set[str]:
+        """The columns of a table's primary key."""
+        with self._transaction() as statement:
+            connection = statement.getConnection()
+            catalog = connection.getMetaData()
+            stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            found, columns = catalog.getPrimaryKeys(None, connection.getSchema(), stored_name), set()
+            while found.next():
+                columns.add(found.getString("COLUMN_NAME"))
+            return columns
+
+    def publish(self, publications: Sequence[Publication]) -> dict[str, int]:
+        """Apply all publications in one commit, creating absent tables. Equal rows are published once.
+
+        An infinite value that the database cannot hold is published as null. Gives the number of such rows
+        for each table that has any, and logs a warning.
         """
         run = uuid.uuid4().hex[:8]
-        staged = []
-        statements = []
+        staged, statements, unrepresentable = [], [], {}
         try:
             for publication in publications:
                 staging = f"{publication.table}_{run}"
@@ -131,19 +152,28 @@ class Database:
                 self._write(publication.rows.limit(0), publication.table, "ignore")
                 self._write(rows.limit(0), staging, "errorifexists")
                 staged.append(staging)
-                repeated = self._stage(rows, staging)
+                keys, nulled = self._stage(rows, publication.keys, staging)
+                if nulled:
+                    unrepresentable[publication.table] = nulled
+                    log.warning("%d rows of %s get null for an infinite value", nulled, publication.table)
                 if self.has_rows(publication.table):
                     statements += _deleting(publication, staging)
-                statements.append(_inserting(publication, staging, distinct=repeated))
+                # A row may be staged twice once an executor was lost.
+                statements.append(_inserting(publication, staging, distinct=self.count(staging) > keys))
+                if not self.primary_key(publication.table):
+                    statements += _constraining(publication)
             self.execute(statements)
         finally:
             self.execute(f"DROP TABLE {staging}" for staging in staged)
-
-    def _stage(self, rows: DataFrame, staging: str) -> bool:
-        """Fill a staging table, and tell whether it holds a row twice, as it may once an executor was lost."""
-        sent = rows if self.has_infinity else _finite(rows)
-        _, distinct_rows = concurrently(self.spark, lambda: self._write(sent, staging, "append"), sent.distinct().count)
-        return self.count(staging) > distinct_rows
+        return unrepresentable
+
+    def _stage(self, rows: DataFrame, keys: Sequence[str], staging: str) -> tuple[int, int]:
+        """Fill a staging table. Gives the number of distinct keys, and of rows in which a value became null."""
+        limited = [] if self.has_infinity else [each.name for each in rows.schema if each.dataType == DoubleType()]
+        infinite = {name: F.abs(name) == inf for name in limited}
+        sent = rows.withColumns({name: F.when(~beyond, F.col(name)) for name, beyond in infinite.items()})
+        figures = rows.agg(F.count_distinct(*keys), F.count_if(reduce(or_, infinite.values(), F.lit(False))))
+        return concurrently(self.spark, figures.first, lambda: self._write(sent, staging, "append"))[0]
 
     @contextmanager
     def _transaction(self) -> Iterator[JavaObject]:

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from roadmart.sources import schemas
-from roadmart.sources.filesystem import Folder
 
 DATASETS = {
     "feed_rows": schemas.FEED_ROWS,
@@ -20,9 +19,6 @@ DATASETS = {
     "test_reports": schemas.TEST_REPORTS,
 }
 
-# By default Spark's splits have at least 4 MiB, so below this size half the cores would get none.
-SMALL_BYTES_PER_CORE = 2 << 20
-
 
 def dataset_path(data_dir: str, name: str) -> str:
     """Where a dataset lies; it may be one file or a folder of files."""
@@ -35,9 +31,5 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The delivered rows. Parsing them is costly, so a feed too small to split is dealt to all cores."""
-    feed = read_dataset(spark, data_dir, "feed_rows")
-    cores = spark.sparkContext.defaultParallelism
-    if Folder(spark, dataset_path(data_dir, "feed_rows")).size() < cores * SMALL_BYTES_PER_CORE:
-        return feed.repartition(cores, "file_id", "source_row_number")
-    return feed
+    """The delivered rows."""
+    return read_dataset(spark, data_dir, "feed_rows")

@@ -1,4 +1,4 @@
-"""What a task does to one file: checksum it, write it whole, or open the CSV inside a ZIP archive.
+"""What a task does to one file: checksum it, write it whole, read its lines, or open the CSV inside a ZIP archive.
 
 Everything streams in blocks, so memory does not limit the size of a file.
 """
@@ -16,17 +16,21 @@ from contextlib import contextmanager
 from typing import BinaryIO
 from urllib.parse import quote
 
-from pyarrow import fs
+from pyarrow import CompressedInputStream, fs
 from pyspark import cloudpickle
 
 # Sent to the executors with each task, so they need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_BYTES = 1 << 20
+HEAD_BYTES = 1 << 14
 MEMBER_SUFFIX = ".csv.gz"
 NO_MEMBER = "no_member"
 UNREADABLE = "unreadable"
 
+# The endings of compressed text files, and their codecs.
+CODECS = {"gz": "gzip", "bz2": "bz2", "zst": "zstd", "lz4": "lz4"}
+
 
 class BadArchive(Exception):
     """The archive itself is at fault. The message is `no_member` or `unreadable`."""
@@ -77,12 +81,17 @@ def measure(content: Iterable[bytes], copy_to: BinaryIO | None = None) -> tuple[
     return size, checksum.hexdigest()
 
 
-def _as_text(content: BinaryIO) -> io.TextIOWrapper:
-    return io.TextIOWrapper(content, encoding="utf-8-sig", errors="replace")
-
+def _line_blocks(content: BinaryIO, start: int = 0, end: int = sys.maxsize) -> Iterator[list[str]]:
+    """The lines that begin before byte `end` and are not blank, from a stream that stands at the line at `start`.
 
-def _filled(lines: Iterable[str]) -> Iterator[str]:
-    return (line.rstrip("\n") for line in lines if line.strip(" \t\n"))
+    All text is decoded here, so a line reads the same whatever the size or the packing of its file.
+    """
+    while start < end and (block := content.read(min(BLOCK_BYTES, end - start, start + HEAD_BYTES))):
+        block += b"" if block.endswith(b"\n") else content.readline()
+        text = block.decode("utf-8" if start else "utf-8-sig", errors="replace")
+        if lines := [line for line in text.replace("\r", "\n").split("\n") if line.strip(" \t")]:
+            yield lines
+        start += len(block)
 
 
 class TaskFolder:
@@ -94,10 +103,26 @@ class TaskFolder:
         self._files, self._root = fs.FileSystem.from_uri(f"{arrow_scheme}:{quote(location, safe='/:@')}")
 
     @contextmanager
-    def open(self, name: str) -> Iterator[BinaryIO]:
+    def open(self, name: str, buffer_bytes: int = BLOCK_BYTES) -> Iterator[BinaryIO]:
         """A file for buffered reading and seeking."""
         with self._files.open_input_file(f"{self._root}/{name}") as file:
-            yield io.BufferedReader(_StoredFile(file), BLOCK_BYTES)
+            yield io.BufferedReader(_StoredFile(file), buffer_bytes)
+
+    def lines(self, name: str, start: int, end: int) -> Iterator[list[str]]:
+        """The filled lines that begin in a range of a file's bytes, in lists of bounded size.
+
+        A compressed file is read whole, and raises `BadArchive` if it is damaged.
+        """
+        with self.open(name, HEAD_BYTES) as file:
+            if codec := CODECS.get(name.rpartition(".")[2]):
+                try:
+                    yield from _line_blocks(io.BufferedReader(CompressedInputStream(file, codec)))
+                except OSError as error:
+                    raise BadArchive(UNREADABLE) from error
+            else:
+                file.seek(max(start - 1, 0))
+                first = start and start - 1 + len(file.readline())
+                yield from _line_blocks(file, first, end)
 
     def checksum(self, name: str) -> tuple[int, str] | tuple[None, None]:
         """A file's size and SHA-256, or two nulls if it is absent."""
@@ -149,14 +174,10 @@ class TaskFolder:
     def inspect_member(self, name: str) -> tuple[str, str | None, int]:
         """The name, header line and size of an archive's CSV member, once it has been read to its end."""
         with self.open_member(name) as (member_name, content):
-            text = _as_text(content)
-            header = next(_filled(text), None)
+            header, *_ = next(_line_blocks(content), [None])
             return member_name, header, content.seek(0, io.SEEK_END)
 
     def member_lines(self, name: str) -> Iterator[list[str]]:
         """The lines of an archive's CSV member that are not blank, in lists of bounded size."""
         with self.open_member(name) as (_, content):
-            text = _as_text(content)
-            while lines := text.readlines(BLOCK_BYTES):
-                if filled := list(_filled(lines)):
-                    yield filled
+            yield from _line_blocks(content)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
@@ -14,6 +15,11 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __truediv__(self, name: str) -> Folder:
+        inner = copy.copy(self)
+        inner._path = self._child(name)
+        return inner
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}")
 
@@ -59,16 +65,17 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.rename(draft, name)
+        self.move(draft, self, name)
 
     def remove(self, name: str) -> None:
         """Remove an entry with all it holds. Only for uniquely named entries that the same run has made."""
         self._files.delete(self._child(name), True)
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Move an entry within the folder, never over an existing one."""
-        target = self._child(new_name)
+    def move(self, name: str, into: Folder, new_name: str | None = None) -> None:
+        """Move an entry to a folder on the same file system, never over an existing one."""
+        target = into._child(new_name or name)
         if self._files.exists(target):
             raise FileExistsError(target.toString())
+        self._files.mkdirs(target.getParent())
         if not self._files.rename(self._child(name), target):
             raise OSError(f"Could not move {name} to {target.toString()}")

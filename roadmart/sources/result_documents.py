@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from roadmart.operators.columns import with_column_once
 
 # Entries are kept as text at first, so that one odd entry cannot spoil its whole document.
 DOCUMENT = "struct<results: array<string>>"
+TYPED_DOCUMENT = "struct<results: array<variant>>"
 ENTRY = "struct<unique_id: string, status: string, execution_time: variant>"
 STRICT_JSON = {"allowSingleQuotes": "false"}
 
@@ -39,11 +42,21 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_documents(reports: DataFrame) -> DataFrame:
     """Replace `body` with its `results`, which is null unless it is one whole object with such a list."""
-    # The parser ignores whatever follows a complete value. Inside a list, that text is an error.
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit(",null]")), f"array<{DOCUMENT}>", STRICT_JSON)
-    entries = F.when(F.size("body") == 2, F.get("body", 0)["results"])
-    results = F.transform(entries, lambda entry: F.from_json(entry, ENTRY, STRICT_JSON))
-    return with_column_once(reports.withColumn("body", listed), "results", results).drop("body")
+    # The parser ignores whatever follows a complete value. So a body is parsed inside a list, whose second
+    # item is a marker that no body can know.
+    body, marker = F.col("body"), uuid.uuid4().hex
+    listed = F.concat(F.lit("["), body, F.lit(f',{{"results": ["{marker}"]}}]'))
+    # An entry that is a text can pass for an object only with escaped quotes, so few bodies are parsed twice.
+    typed = F.when(body.contains("\\"), F.from_json(body, TYPED_DOCUMENT, STRICT_JSON))["results"]
+    parsed = reports.withColumns({"body": F.from_json(listed, f"array<{DOCUMENT}>", STRICT_JSON), "typed": typed})
+
+    def parse_entry(entry: Column, position: Column) -> Column:
+        is_text = F.schema_of_variant(F.get("typed", position)) == "STRING"
+        return F.from_json(F.when(is_text, "{}").otherwise(entry), ENTRY, STRICT_JSON)
+
+    entries = F.when(F.get(body, 1)["results"] == F.lit([marker]), F.get(body, 0)["results"])
+    once = with_column_once(parsed, "typed", F.col("typed"))
+    return with_column_once(once, "results", F.transform(entries, parse_entry)).drop("body", "typed")
 
 
 def result_entries(documents: DataFrame) -> DataFrame:

@@ -44,8 +44,6 @@ CHECK_RECORDS = """
     recorded_at timestamp
 """
 
-FOLDER_COVERAGE = "folder string, rows bigint, min_at timestamp_ntz, max_at timestamp_ntz"
-
 MANIFEST = """
     file_id bigint, dataset string, provider string, source_url string, downloaded_at timestamp,
     archive_bytes bigint, archive_sha256 string, output_path string, output_bytes bigint, output_sha256 string

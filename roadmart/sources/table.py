@@ -1,31 +1,11 @@
-"""Parquet tables whose writes are all or nothing.
-
-Overwriting Parquet in place loses rows when a job stops halfway. So every write here is an ordinary
-Spark write into new folders, followed by one small version file that lists the folders which now make
-up the table. A write that stops earlier has changed nothing, and a reader keeps the version it
-opened. Committed data is never deleted; `unused_folders` tells a retention job what it may remove.
-
-    <table>/part_write=7-5f0c9a1e/part_period=2024-01-01/part-00000-....parquet
-    <table>/_versions/0000000007.json
-
-The words used here:
-
-- period: the month, week or day under which a row is filed. Merges skip and rewrite whole folders.
-- draft: folders that have been written but that no version lists yet.
-- attached: an outside Parquet dataset that a version lists in place, as one folder of all periods.
-- anchored: a folder whose keys hash their row's time, so that a search for other times may skip it.
-- notes: a few values committed together with the rows, such as the number of a micro-batch.
-"""
+"""Tables as plain Parquet folders, which any tool can read: `<table>/period=2024-01-01/part-....parquet`."""
 
 from __future__ import annotations
 
 import json
 import uuid
-from bisect import bisect
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
-from itertools import count
+from collections.abc import Collection
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,94 +13,27 @@ from pyspark.sql.types import StructType
 
 from roadmart.runtime import parquet_writer, small_frame
 from roadmart.sources.filesystem import Folder
+from roadmart.sources.swap import Swap
 
-# The partition columns: the write that stored a row, and the first day of the period it is filed under.
-WRITE = "part_write"
-PERIOD = "part_period"
+# The partition column: the first day of the month, week or day in which a row's time lies.
+PERIOD = "period"
 GRAINS = ("month", "week", "day")
 
-# In folder names: Spark's spelling of a null period, and the ending of an anchored write.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-ANCHORED = "-anchored"
-
-# Enough for a few years of periods to fall into partitions of their own.
-MIN_GATHER_PARTITIONS = 128
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table. Number 0 is the table before its first write."""
-
-    number: int = 0
-    folders: Sequence[str] = ()
-    schema: dict | None = None
-    grain: str | None = None
-    overwritten_in: int = 0
-    notes: dict = field(default_factory=dict)
-
-    def replaces(self, number: int) -> bool:
-        """Whether all rows have been replaced since the committed version of this number."""
-        return 0 < number < self.overwritten_in
-
-
-@dataclass(frozen=True)
-class Draft:
-    """Rows that lie in a table's folder, but that no reader sees until they are committed."""
-
-    name: str
-    folders: Sequence[str]
-    schema: StructType
-
-
-def is_attached(folder: str) -> bool:
-    """Whether a listed folder lies outside the table. Its own folders have relative names."""
-    return ":/" in folder
-
-
-def is_anchored(folder: str) -> bool:
-    """Whether a folder's writer vouched that its keys, which hash their time, belong to no other period."""
-    return not is_attached(folder) and ANCHORED in folder
-
-
-def period_of(folder: str) -> str:
-    """The period in a folder's name, as an ISO date; empty if the name has none."""
-    return folder.partition(f"/{PERIOD}=")[2]
+# Parquet readers skip names that begin with an underscore.
+NOTES_FILE = "_notes.json"
 
 
-def folders_of_periods(folders: Sequence[str], periods: Collection[str]) -> list[str]:
-    """The folders that can hold rows of these periods."""
-    return [folder for folder in folders if is_attached(folder) or period_of(folder) in periods]
-
-
-def periods_in(rows: DataFrame) -> set[str]:
-    """The periods under which some rows are filed. The calendar bounds their number."""
-    return {str(period) for (period,) in rows.select(PERIOD).distinct().collect()}
-
-
-def per_folder(scanned: DataFrame, *aggregates: Column) -> DataFrame:
-    """Aggregate rows from `Table.scan` by their `folder`, named as a version lists it."""
-    attached = F.col(WRITE).contains(":/")
-    groups = scanned.groupBy(WRITE, F.when(~attached, F.col(PERIOD)).alias(PERIOD)).agg(*aggregates)
-    own_name = F.concat_ws("/", *[F.concat(F.lit(f"{column}="), column) for column in (WRITE, PERIOD)])
-    return groups.select(F.when(attached, F.col(WRITE)).otherwise(own_name).alias("folder"), *groups.columns[2:])
-
-
-def rows_per_folder(scanned: DataFrame) -> dict[str, int]:
-    """How many of the rows from `Table.scan` lie in each folder."""
-    return dict(per_folder(scanned, F.count("*").alias("rows")).collect())
-
-
-def _version_file(number: int) -> str:
-    return f"{number:010d}.json"
+def period_of(part: str) -> str:
+    """The period in the name of a partition or of a file in it, as an ISO date."""
+    return part.removeprefix(f"{PERIOD}=").partition("/")[0]
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A table at `path`, for one writer at a time.
+    """A table at `path`, for one writer at a time. A write that stops halfway loses no rows (see `Swap`).
 
     With a `schema`, rows are cast to it and the table reads as empty before its first write.
-    With a `time_column`, rows are filed by its month, week or day (`grain`). Rows that already
-    carry a period keep it, so a corrected reading stays where its id was first filed.
+    With a `time_column`, rows are partitioned by its month, week or day (`grain`).
     """
 
     spark: SparkSession
@@ -130,161 +43,101 @@ class Table:
     grain: str = "month"
     notes: dict = field(default_factory=dict)
 
-    def version(self, number: int) -> Version:
-        """A committed version."""
-        version = Version(**json.loads(self._log().read_text(_version_file(number)))) if number else Version()
-        if self.time_column is not None and version.grain not in (None, self.grain):
-            raise ValueError(f"{self.path} is filed by {version.grain}, not by {self.grain}")
-        return version
-
-    def current(self) -> Version:
-        """The latest version. Numbers have no gaps, so a few probes find it in a log of any length."""
-        log = self._log()
+    def exists(self) -> bool:
+        """Whether the table was ever written, be it with no rows."""
+        return self._folder().exists()
+
+    def stored_notes(self) -> dict:
+        """What the last write noted. Its `filling` stays the same until all rows are replaced."""
+        folder = self._folder()
+        notes = json.loads(folder.read_text(NOTES_FILE)) if folder.contains(NOTES_FILE) else {}
+        if notes.get("grain", self.grain) != self.grain:
+            raise ValueError(f"{self.path} is filed by {notes['grain']}, not by {self.grain}")
+        return notes
+
+    def with_notes(self, **notes: object) -> Table:
+        """The same table, storing a few values, such as the number of a micro-batch, together with its next rows."""
+        return replace(self, notes=notes)
 
-        def is_absent(number: int) -> bool:
-            return not log.contains(_version_file(number))
+    def parts(self) -> list[str]:
+        """The names of the partitions or, without a time column, of the files."""
+        return [name for name in self._folder().names() if not name.startswith(("_", "."))]
 
-        beyond = next(2**power for power in count() if is_absent(2**power))
-        return self.version(bisect(range(1, beyond), False, key=is_absent))
+    def parts_for(self, rows: DataFrame) -> list[str]:
+        """The stored partitions in which these rows would lie."""
+        parts = self.parts()
+        periods = self.periods_of(rows) if parts else ()
+        return [part for part in parts if period_of(part) in periods]
 
-    def exists(self) -> bool:
-        """Whether anything was ever committed, be it no rows."""
-        return self._log().contains(_version_file(1))
-
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.scan(self.current()).drop(WRITE, PERIOD)
+    def periods_of(self, rows: DataFrame) -> set[str]:
+        """The periods in which some rows lie. The calendar bounds their number."""
+        return {str(period) for (period,) in rows.select(self._period()).distinct().collect()}
 
-    def scan(self, version: Version, folders: Collection[str] | None = None) -> DataFrame:
-        """The rows of a version, or of some of its folders, with their partition columns."""
-        schema = self._schema(version)
+    def scan(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its partitions or files, with the partition column."""
+        schema = self._schema(self.stored_notes())
         if schema is None:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        return self._read_folders(version.folders if folders is None else folders, schema)
+        if self.time_column is not None:
+            schema.add(PERIOD, "date")
+        paths = [self.path] if parts is None else [f"{self.path}/{part}" for part in parts]
+        if not paths or not self.exists():
+            return small_frame(self.spark, schema, [])
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
-    def scan_draft(self, draft: Draft) -> DataFrame:
-        """The rows of a draft, with their partition columns."""
-        return self._read_folders(draft.folders, draft.schema)
+    def read(self) -> DataFrame:
+        """All rows, without the partition column."""
+        return self.scan().drop(PERIOD)
 
-    def folders_since(self, number: int, version: Version) -> list[str]:
-        """The folders of `version` that hold whatever was written after the version of this number."""
-        known = set() if version.replaces(number) else set(self.version(number).folders)
-        return [folder for folder in version.folders if folder not in known]
+    def file(self) -> Column:
+        """The file of a scanned row, named as `scan` and `replace` expect."""
+        return F.substring_index("_metadata.file_path", "/", -1 if self.time_column is None else -2)
 
-    def with_period(self, rows: DataFrame) -> DataFrame:
-        """Add the period under which the table would file each row, unless they have one."""
-        if PERIOD in rows.columns:
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Deal rows to tasks by ranges of time, so that a file covers a short time. Even one hot hour is spread."""
+        if self.time_column is None:
             return rows
-        return rows.withColumn(PERIOD, self._day() if self.grain == "day" else F.trunc(self._day(), self.grain))
-
-    def with_notes(self, **notes: int | str) -> Table:
-        """The same table, storing these notes with the versions that it commits."""
-        return replace(self, notes=notes)
-
-    def draft(
-        self, base: Version, rows: DataFrame, carry: Sequence[str] = (), gather: bool = True, anchored: bool = False
-    ) -> Draft:
-        """Write rows for the version after `base`. The files also hold the `carry` columns, unseen by readers.
-
-        Gathering is a shuffle that puts a small period in few files and spreads a large one over many
-        tasks. Rows that come straight from a table's own folders need none.
-        """
-        schema = self._schema(base) or rows.drop(WRITE, PERIOD, *carry).schema
-        typed = [f"CAST(`{each.name}` AS {each.dataType.simpleString()}) `{each.name}`" for each in schema]
-        periods = [] if self.time_column is None else [PERIOD]
-        stored = (self.with_period(rows) if periods else rows).selectExpr(*typed, *carry, *periods)
-        if periods and gather:
-            stored = self._gathered(stored)
-        name = f"{WRITE}={base.number + 1}-{uuid.uuid4().hex[:8]}{ANCHORED if anchored else ''}"
-        parquet_writer(stored).partitionBy(periods).save(f"{self.path}/{name}", compression="zstd")
-        return Draft(name, self._period_folders(name) if periods else [name], stored.drop(PERIOD).schema)
-
-    def commit(self, base: Version, *drafts: Draft, retired: Collection[str] = ()) -> None:
-        """Make `base`, less the `retired` folders and plus the drafts, the current version.
-
-        Raises `FileExistsError` if another writer has committed since `base`.
-        """
-        folders = [folder for folder in base.folders if folder not in retired]
-        folders += [folder for draft in drafts for folder in draft.folders]
-        schema = (self._schema(base) or drafts[0].schema).toNullable().jsonValue()
-        version = Version(base.number + 1, folders, schema, self.grain, base.overwritten_in, self.notes)
-        self._log().add_text(_version_file(version.number), json.dumps(asdict(version)))
-
-    def discard(self, draft: Draft) -> None:
-        """Remove a draft of this run that will not be committed."""
-        Folder(self.spark, self.path).remove(draft.name)
-
-    def discard_undated(self, draft: Draft) -> Draft:
-        """Remove the rows without a period from a draft of this run, and give what is left."""
-        undated = f"{draft.name}/{PERIOD}={NULL_PARTITION}"
-        Folder(self.spark, self.path).remove(undated)
-        return replace(draft, folders=[folder for folder in draft.folders if folder != undated])
-
-    def emptied(self) -> Version:
-        """The base for a commit that replaces all rows."""
-        current = self.current()
-        return Version(current.number, overwritten_in=current.number + 1)
+        return rows.repartitionByRange(self.time_column, F.xxhash64(*rows.columns[:2]))
 
     def overwrite(self, rows: DataFrame, gather: bool = True) -> None:
-        """Replace all rows."""
-        draft = self.draft(self.emptied(), rows, gather=gather)
-        self.commit(self.emptied(), draft)
+        """Replace all rows. Those that come in order of time need no gathering."""
+        self._write(self.gathered(rows) if gather else rows, self.parts(), {})
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without reading or rewriting the stored ones."""
-        base = self.current()
-        self.commit(base, self.draft(base, rows))
-
-    def attach(self, dataset: str) -> None:
-        """Make a Parquet dataset that no longer changes the table's content, without copying it.
-
-        It counts as one folder, so the first merge that matches a row in it files all its rows anew.
-        """
-        base = self.emptied()
-        uri = Folder(self.spark, dataset).uri()
-        self.commit(base, Draft(uri, [uri], self._schema(base) or self.spark.read.parquet(uri).schema))
-
-    def folder(self, listed: str) -> Folder:
-        """Where a folder that a version lists lies."""
-        return Folder(self.spark, listed if is_attached(listed) else f"{self.path}/{listed}")
-
-    def unused_folders(self) -> list[str]:
-        """Paths of replaced or never committed data, which only earlier readers may still need."""
-        used = set(self.current().folders)
-        writes = [name for name in Folder(self.spark, self.path).names() if name.startswith(WRITE)]
-        folders = [folder for write in writes for folder in self._period_folders(write) or [write]]
-        return [f"{self.path}/{folder}" for folder in folders if folder not in used]
-
-    def _log(self) -> Folder:
-        return Folder(self.spark, f"{self.path}/_versions")
-
-    def _day(self) -> Column:
-        return F.to_date(F.lit(None) if self.time_column is None else self.time_column)
-
-    def _gathered(self, rows: DataFrame) -> DataFrame:
-        """Shuffle by thirds of a month. Adaptive execution then joins small partitions and splits large ones."""
-        partitions = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), MIN_GATHER_PARTITIONS)
-        in_thirds = rows.withColumn("_third", F.floor(F.dayofmonth(self._day()) / 11))
-        return in_thirds.hint("rebalance", partitions, PERIOD, "_third").drop("_third")
-
-    def _period_folders(self, write: str) -> list[str]:
-        names = Folder(self.spark, f"{self.path}/{write}").names()
-        return [f"{write}/{name}" for name in names if name.startswith(PERIOD)]
-
-    def _schema(self, version: Version) -> StructType | None:
+        self.replace([], self.gathered(rows))
+
+    def replace(self, parts: Collection[str], rows: DataFrame) -> None:
+        """Put rows, as they are dealt to tasks, in place of some partitions or files."""
+        self._write(rows, parts, self.stored_notes())
+
+    def leftovers(self) -> list[str]:
+        """The folders beside the table that hold replaced files. Nothing reads them."""
+        return Swap(self.spark, self.path).leftovers()
+
+    def _write(self, rows: DataFrame, replaced: Collection[str], before: dict) -> None:
+        schema = self._schema(before) or rows.drop(PERIOD).schema
+        typed = rows.selectExpr(*[f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema])
+        periods = {} if self.time_column is None else {PERIOD: self._period()}
+        filling = before.get("filling") or uuid.uuid4().hex
+        notes = {**self.notes, "schema": schema.toNullable().jsonValue(), "grain": self.grain, "filling": filling}
+        with Swap(self.spark, self.path).staging([*replaced, NOTES_FILE]) as staged:
+            parquet_writer(typed.withColumns(periods)).partitionBy(list(periods)).save(staged, compression="zstd")
+            Folder(self.spark, staged).add_text(NOTES_FILE, json.dumps(notes))
+
+    def _folder(self) -> Folder:
+        Swap(self.spark, self.path).finish()
+        return Folder(self.spark, self.path)
+
+    def _period(self) -> Column:
+        day = F.to_date(self.time_column)
+        return day if self.grain == "day" else F.trunc(day, self.grain)
+
+    def _schema(self, notes: dict) -> StructType | None:
+        """The declared schema, or else the noted one, which also describes a table without rows."""
         if self.schema:
             return StructType.fromDDL(self.schema)
-        return StructType.fromJson(version.schema) if version.schema else None
-
-    def _read_folders(self, folders: Collection[str], schema: StructType) -> DataFrame:
-        partitioned = StructType(list(schema)).add(WRITE, "string").add(PERIOD, "date")
-        parts = [
-            self.with_period(self.spark.read.schema(schema).parquet(folder).withColumn(WRITE, F.lit(folder)))
-            for folder in filter(is_attached, folders)
-        ]
-        if own := [f"{self.path}/{folder}" for folder in folders if not is_attached(folder)]:
-            parts.append(self.spark.read.schema(partitioned).option("basePath", self.path).parquet(*own))
-        return reduce(DataFrame.unionByName, parts) if parts else small_frame(self.spark, partitioned, [])
+        return StructType.fromJson(notes["schema"]) if notes else None
 
 
 def materialize(rows: DataFrame, path: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from roadmart.analysis.slots import SLOT, volume_cells, with_slot
 from roadmart.functions.times import utc_date
 from roadmart.models import feed as rules
+from roadmart.operators.joins import join_lookup
 from roadmart.operators.table_merge import combine_into
 from roadmart.operators.validation import REASON
 from roadmart.sources.table import Table
@@ -46,17 +47,17 @@ def rejection_alerts(
         landings = batch.groupBy("station_id", "landed_at").agg(*[each.alias(name) for name, each in counts.items()])
         return combine(landings.withColumn("window_start", F.window("landed_at", length, slide)["start"]))
 
-    table = Table(feed.sparkSession, folder, time_column=utc_date("window_start"))
+    table = Table(feed.sparkSession, f"{folder}/windows", time_column=utc_date("window_start"))
     verdicts = rules.validate_feed(feed).select("station_id", "landed_at", REASON)
-    windows = keep_summaries(verdicts, table, summarise, partial(combine_into, keys=window, combine=combine))
+    windows = keep_summaries(verdicts, folder, table, summarise, partial(combine_into, keys=window, combine=combine))
     return replace(windows, result=lambda: windows.result().where("alerting").drop("alerting"))
 
 
 def baseline_alerts(feed: DataFrame, history: DataFrame, folder: str, min_rows: int = 5) -> StreamJob:
     """Append an alert for each valid reading below half of its slot's mean in `history`.
 
-    The means are stored on the first start and stay fixed across restarts. The query keeps no state, so
-    adaptive execution broadcasts them if they are small and otherwise splits a hot slot's partition.
+    The means are stored on the first start and stay fixed across restarts. They are broadcast if they are
+    small; otherwise the readings of a hot slot are spread over many tasks.
     """
     spark = feed.sparkSession
     rows = F.col("rows")
@@ -64,12 +65,13 @@ def baseline_alerts(feed: DataFrame, history: DataFrame, folder: str, min_rows:
     baselines = Table(spark, f"{folder}/baselines")
     if not baselines.exists():
         baselines.overwrite(volume_cells(with_slot(history), *SLOT).where(rows >= min_rows))
-    alerts = (
-        with_slot(rules.valid_readings(feed))
-        .join(baselines.read(), SLOT)
-        .where(rows * F.col("traffic_volume") * 2 < volume)
-        .select(*rules.ORIGIN, "observed_at", "traffic_volume", (volume / rows).alias("usual_volume"))
-    )
-    output = f"{folder}/alerts"
-    writer = alerts.writeStream.format("parquet").options(path=output, checkpointLocation=f"{folder}/checkpoint")
-    return StreamJob(writer, lambda: spark.read.schema(alerts.schema).parquet(output))
+
+    def alerts_of(batch: DataFrame) -> DataFrame:
+        return (
+            join_lookup(with_slot(batch), baselines.read(), SLOT)
+            .where(rows * F.col("traffic_volume") * 2 < volume)
+            .select(*batch.columns, (volume / rows).alias("usual_volume"))
+        )
+
+    readings = rules.valid_readings(feed).select(*rules.ORIGIN, "observed_at", "traffic_volume")
+    return keep_summaries(readings, folder, Table(spark, f"{folder}/alerts"), alerts_of, Table.append)

@@ -3,49 +3,57 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadmart.models.control import NETWORK_FEED
 from roadmart.models.feed import valid_readings
 from roadmart.models.star import fact_observations, fold_weather_labels
+from roadmart.operators.joins import join_lookup
 from roadmart.operators.merge import latest_per_key
-from roadmart.operators.table_merge import compact, delete_insert_into, insert_missing_into, upsert_newer_into
+from roadmart.operators.table_merge import delete_insert_into, insert_missing_into, upsert_newer_into
 from roadmart.plans.group_load import load_deliveries
 from roadmart.plans.store import OBSERVATION_KEY
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import written_for_now
-from roadmart.sources.csv_folder import lacking_fields, rows_of_whole_files
-from roadmart.sources.deliveries import with_delivery_ids
+from roadmart.sources.csv_folder import CsvFiles
 from roadmart.sources.table import Table
 from roadmart.streaming.job import StreamJob, each_batch
+from roadmart.streaming.landing import Landing
 
 DISTINCT_READING = """
     station_id bigint, observed_at timestamp_ntz, weather_main string, weather_description string, traffic_volume int
 """
 
 
-def ingest_deliveries(feed: DataFrame, warehouse: Warehouse, feed_name: str = NETWORK_FEED) -> StreamJob:
-    """Validate, gate and store each delivery as it lands. A delivery must lie within one micro-batch.
+def ingest_deliveries(landing: Landing, warehouse: Warehouse, feed_name: str = NETWORK_FEED) -> StreamJob:
+    """Validate, gate and store each delivery as it lands.
 
-    Ids and batch ids follow from the data, so a replayed micro-batch replaces its own rows and
-    quarantine and adds nothing to the ledger.
+    A delivery may lie in several files, which a micro-batch can part. So the stream only tells which deliveries
+    have news, and each of those is read from the folder and gated whole. File statistics keep that read to the
+    range of their ids. Ids and batch ids follow from the data, so loading a delivery again, in a replay or for
+    another of its files, replaces its rows and adds nothing to the ledger.
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        load_deliveries(warehouse, batch, f"{feed_name}-stream-{number}", feed_name)
-        warehouse.compact()
+        with written_for_now(batch.distinct()) as news:
+            first, last = news.agg(F.min("file_id"), F.max("file_id")).first()
+            whole = join_lookup(landing.landed().where(F.col("file_id").between(first, last)), news, ["file_id"])
+            load_deliveries(warehouse, whole, f"{feed_name}-stream-{number}", feed_name)
 
-    return StreamJob(each_batch(feed, f"{warehouse.root}/streams/ingest-{feed_name}", handle), warehouse.raw.read)
+    ids, folder = landing.stream().select("file_id"), f"{warehouse.root}/streams/ingest-{feed_name}"
+    return StreamJob(each_batch(ids, folder, handle, warehouse.load_tables()), warehouse.raw.read)
 
 
 def ingest_csv_files(files: DataFrame, warehouse: Warehouse, feed_name: str = NETWORK_FEED) -> StreamJob:
     """Like `ingest_deliveries`, for the stream of `read_csv_landing`. Files that lack a column are put on record."""
 
-    def handle(batch: DataFrame, number: int) -> None:
-        delete_insert_into(warehouse.unusable_files, lacking_fields(with_delivery_ids(batch)), ["file_id"])
-        load_deliveries(warehouse, rows_of_whole_files(batch), f"{feed_name}-files-{number}", feed_name)
-        warehouse.compact()
+    def handle(listing: DataFrame, number: int) -> None:
+        landed = CsvFiles(listing)
+        delete_insert_into(warehouse.unusable_files, landed.unusable(), ["file_id"])
+        load_deliveries(warehouse, landed.rows(), f"{feed_name}-files-{number}", feed_name)
 
-    return StreamJob(each_batch(files, f"{warehouse.root}/streams/files-{feed_name}", handle), warehouse.raw.read)
+    folder = f"{warehouse.root}/streams/files-{feed_name}"
+    return StreamJob(each_batch(files, folder, handle, warehouse.load_tables()), warehouse.raw.read)
 
 
 def merge_fact_versions(observations: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -54,9 +62,9 @@ def merge_fact_versions(observations: DataFrame, warehouse: Warehouse) -> Stream
     def handle(batch: DataFrame, _: int) -> None:
         with written_for_now(fact_observations(latest_per_key(batch, OBSERVATION_KEY, ["ingested_at"]))) as newest:
             upsert_newer_into(warehouse.fact, newest, OBSERVATION_KEY, "ingested_at")
-        compact(warehouse.fact)
 
-    return StreamJob(each_batch(observations, f"{warehouse.root}/streams/fact", handle), warehouse.fact.read)
+    folder = f"{warehouse.root}/streams/fact"
+    return StreamJob(each_batch(observations, folder, handle, [warehouse.fact]), warehouse.fact.read)
 
 
 def distinct_readings(feed: DataFrame, folder: str) -> StreamJob:
@@ -65,12 +73,11 @@ def distinct_readings(feed: DataFrame, folder: str) -> StreamJob:
     The output is its own memory: a micro-batch is compared with the stored readings of its periods.
     `dropDuplicates` would keep every reading in the state store for ever.
     """
-    table = Table(feed.sparkSession, folder, DISTINCT_READING, "observed_at")
+    table = Table(feed.sparkSession, f"{folder}/readings", DISTINCT_READING, "observed_at")
     readings = fold_weather_labels(valid_readings(feed)).select(table.read().columns)
 
     def handle(batch: DataFrame, _: int) -> None:
         with written_for_now(batch.distinct()) as distinct:
             insert_missing_into(table, distinct, batch.columns, same_period=True)
-        compact(table)
 
-    return StreamJob(each_batch(readings, folder, handle), table.read)
+    return StreamJob(each_batch(readings, folder, handle, [table]), table.read)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from roadmart.operators.table_merge import compact
 from roadmart.runtime import small_frame, written_for_now
 from roadmart.sources.table import Table
 
+COMPACT_EVERY = 32
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -29,16 +31,26 @@ class StreamJob:
         return self.writer.trigger(processingTime=every).start()
 
 
-def each_batch(stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object]) -> DataStreamWriter:
-    """Hand each micro-batch and its number to `handle`.
+def each_batch(
+    stream: DataFrame, folder: str, handle: Callable[[DataFrame, int], object], tables: Sequence[Table]
+) -> DataStreamWriter:
+    """Hand each micro-batch and its number to `handle`, and now and then compact the `tables` that it writes.
 
-    The checkpoint lies in the output's own folder, as one is of no use without the other.
+    The checkpoint lies in `folder` beside the output, as one is of no use without the other.
     """
-    return stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{folder}/checkpoint")
+
+    def handle_and_tidy(batch: DataFrame, number: int) -> None:
+        handle(batch, number)
+        if (number + 1) % COMPACT_EVERY == 0:
+            for table in tables:
+                compact(table)
+
+    return stream.writeStream.foreachBatch(handle_and_tidy).option("checkpointLocation", f"{folder}/checkpoint")
 
 
 def keep_summaries(
     stream: DataFrame,
+    folder: str,
     table: Table,
     summarise: Callable[[DataFrame], DataFrame],
     merge: Callable[[Table, DataFrame], object],
@@ -51,13 +63,12 @@ def keep_summaries(
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        if table.current().notes.get("micro_batch", -1) >= number:
+        if table.stored_notes().get("micro_batch", -1) >= number:
             return
         with written_for_now(summarise(batch)) as fresh:
             merge(table.with_notes(micro_batch=number), fresh)
-        compact(table)
 
     def result() -> DataFrame:
         return table.read() if table.exists() else summarise(small_frame(table.spark, stream.schema, []))
 
-    return StreamJob(each_batch(stream, table.path, handle), result)
+    return StreamJob(each_batch(stream, folder, handle, [table]), result)

@@ -1,69 +1,40 @@
-"""Landing folders as streams, and replaying stored rows through one."""
+"""Landing folders as streams."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-from itertools import pairwise
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from roadmart.runtime import concurrently, parquet_writer, work_folder
-from roadmart.sources.csv_folder import whole_files
-from roadmart.sources.filesystem import Folder
-from roadmart.streaming.job import StreamJob
+from roadmart.sources.csv_folder import file_listing
 
 BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_landing(
-    spark: SparkSession, folder: str, schema: str | StructType, max_bytes: int | None = None
-) -> DataFrame:
-    """The Parquet files that appear under a folder, optionally in micro-batches of about `max_bytes`."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).parquet(folder)
+def _reader(spark: SparkSession, schema: str, max_bytes: int | None) -> DataStreamReader:
+    reader = spark.readStream.schema(schema)
+    return reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader
 
 
-def read_csv_landing(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
-    """The uncompressed CSV files that appear in a folder, one row each, so a file must fit in a task's memory."""
-    reader = spark.readStream.format("binaryFile").schema(BINARY_FILES)
-    return whole_files((reader.option("maxBytesPerTrigger", max_bytes) if max_bytes else reader).load(folder))
-
+@dataclass(frozen=True)
+class Landing:
+    """The Parquet files that appear under `path`. A micro-batch takes about `max_bytes`, which changes no result."""
 
-class Backlog:
-    """All rows of a dataset, cut into waves by a numeric `arrival` order without nulls, ready to land in turn."""
+    spark: SparkSession
+    path: str
+    schema: str
+    max_bytes: int | None = None
 
-    def __init__(self, rows: DataFrame, arrival: Column, waves: int = 2):
-        spark = rows.sparkSession
-        path = work_folder(rows.sparkSession, "backlog")
-        self.waves = waves
-        self._folder = Folder(spark, path)
-        (cuts,) = rows.agg(F.percentile_approx(arrival, [wave / waves for wave in range(1, waves)], 100)).first()
-        arrived = [F.lit(False), *[arrival <= cut for cut in cuts or [0] * (waves - 1)], F.lit(True)]
-        writes = [
-            partial(parquet_writer(rows.where(by_now & ~before)).save, f"{path}/wave-{wave}")
-            for wave, (before, by_now) in enumerate(pairwise(arrived))
-        ]
-        concurrently(spark, *writes)
-        Folder(spark, f"{path}/landed").create()
-        self.stream = read_landing(spark, f"{path}/landed", rows.schema)
+    def stream(self) -> DataFrame:
+        """The rows as they land."""
+        return _reader(self.spark, self.schema, self.max_bytes).parquet(self.path, recursiveFileLookup=True)
 
-    def land(self, wave: int) -> None:
-        """Let a wave's files appear in the stream, all at once."""
-        self._folder.rename(f"wave-{wave}", f"landed/{wave}")
+    def landed(self) -> DataFrame:
+        """All rows that are there now, whether or not the stream has reached them."""
+        return self.spark.read.schema(self.schema).parquet(self.path, recursiveFileLookup=True)
 
 
-def replay(build: Callable[..., StreamJob], *backlogs: Backlog) -> DataFrame:
-    """Feed backlogs to the job that `build` makes of their streams, and return its final output.
-
-    The query stops after each wave and a new one resumes from the checkpoint, as a scheduled job does.
-    """
-    job = build(*[backlog.stream for backlog in backlogs])
-    for wave in range(max(backlog.waves for backlog in backlogs)):
-        for backlog in backlogs:
-            if wave < backlog.waves:
-                backlog.land(wave)
-        job.catch_up()
-    return job.result()
+def read_csv_landing(spark: SparkSession, folder: str, max_bytes: int | None = None) -> DataFrame:
+    """The names and sizes of the files that appear in a folder, for `CsvFiles` to read."""
+    return file_listing(_reader(spark, BINARY_FILES, max_bytes).format("binaryFile").load(folder))

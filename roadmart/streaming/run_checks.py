@@ -16,9 +16,9 @@ from roadmart.functions.times import utc_date
 from roadmart.operators.gate import BATCH_CHECKS
 from roadmart.operators.joins import as_join_side
 from roadmart.operators.merge import matched
-from roadmart.operators.table_merge import compact, delete_insert_into, insert_missing_into
+from roadmart.operators.table_merge import delete_insert_into, insert_missing_into
 from roadmart.runtime import written_for_now
-from roadmart.sources.table import Table, folders_of_periods, periods_in
+from roadmart.sources.table import Table
 from roadmart.streaming.job import StreamJob, each_batch
 
 LOG_LINES = """
@@ -86,9 +86,7 @@ def match_runs_and_checks(
 
     def stored_near(lines: DataFrame) -> DataFrame:
         around = lines.select(F.explode(F.array(F.col("at") - 2 * within, F.col("at") + 2 * within)).alias("at"))
-        version = log.current()
-        periods = periods_in(log.with_period(around))
-        return log.scan(version, folders_of_periods(version.folders, periods))
+        return log.scan(log.parts_for(around))
 
     def handle(batch: DataFrame, _: int) -> None:
         with written_for_now(batch.distinct()) as lines:
@@ -96,7 +94,5 @@ def match_runs_and_checks(
             affected = matched(in_blocks(stored_near(lines), reach), as_join_side(in_blocks(lines, reach)), BLOCK)
             with written_for_now(count_matches(affected, reach)) as recounted:
                 delete_insert_into(results, recounted, ["batch_id", "finished_at"], same_period=True)
-        compact(log)
-        compact(results)
 
-    return StreamJob(each_batch(log_lines(attempts, checks), folder, handle), results.read)
+    return StreamJob(each_batch(log_lines(attempts, checks), folder, handle, [log, results]), results.read)

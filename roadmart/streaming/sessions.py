@@ -17,8 +17,8 @@ from roadmart.models.star import is_heavy
 from roadmart.operators.joins import as_join_side
 from roadmart.operators.merge import matched
 from roadmart.operators.sequences import number_sessions
-from roadmart.operators.table_merge import located
-from roadmart.sources.table import Table, period_of, periods_in
+from roadmart.operators.table_merge import FILE, located
+from roadmart.sources.table import Table, period_of
 from roadmart.streaming.job import StreamJob, keep_summaries
 
 SESSIONS = "station_id bigint, first_at timestamp_ntz, last_at timestamp_ntz, heavy_rows bigint, peak_volume int"
@@ -66,15 +66,15 @@ def merge_sessions(table: Table, fresh: DataFrame, gap: timedelta) -> None:
 
     Sessions are filed by their end, so periods that end before the new ones begin are not read.
     """
-    base = table.current()
-    if not base.folders:
+    parts = table.parts()
+    starts = parts and table.periods_of(fresh.select((F.col("first_at") - gap).alias("last_at")))
+    if not (recent := [part for part in parts if starts and period_of(part) >= min(starts)]):
         table.append(fresh)
         return
-    starts = periods_in(table.with_period(fresh.select((F.col("first_at") - gap).alias("last_at"))))
-    stored = table.scan(base, [folder for folder in base.folders if starts and period_of(folder) >= min(starts)])
+    stored = table.scan(recent).withColumn(FILE, table.file())
     reached = as_join_side(_per_day(fresh, gap))
     near = matched(_per_day(stored, timedelta()), reached, ["station_id", "day"]).drop("day").distinct()
-    with located(table, base, near, SESSION_KEY) as matches:
+    with located(table, near, SESSION_KEY) as matches:
         matches.replace_with(join_spans(fresh.unionByName(matches.rows.select(fresh.columns)), gap))
 
 
@@ -83,5 +83,6 @@ def heavy_sessions(observations: DataFrame, folder: str, gap_hours: int = 2) ->
     if gap_hours < 1:
         raise ValueError("Sessions are built from clock hours, so the gap must be one hour or more")
     gap = timedelta(hours=gap_hours)
-    table = Table(observations.sparkSession, folder, SESSIONS, "last_at")
-    return keep_summaries(observations, table, partial(sessions_of, gap=gap), partial(merge_sessions, gap=gap))
+    table = Table(observations.sparkSession, f"{folder}/sessions", SESSIONS, "last_at")
+    counts = observations.select("station_id", "observed_at", "traffic_volume")
+    return keep_summaries(counts, folder, table, partial(sessions_of, gap=gap), partial(merge_sessions, gap=gap))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roadmart.models import marts, star
 from roadmart.models.feed import valid_readings
-from roadmart.operators.table_merge import combine_into, compact, delete_insert_into
+from roadmart.operators.table_merge import combine_into, delete_insert_into
 from roadmart.runtime import written_for_now
 from roadmart.sources.table import Table
 from roadmart.streaming.job import StreamJob, each_batch, keep_summaries
@@ -26,14 +26,13 @@ def weather_mart(feed: DataFrame, folder: str) -> StreamJob:
         .groupBy(*star.WEATHER_LABELS)
         .agg(*marts.weather_totals())
     )
-    table = Table(feed.sparkSession, folder, mart.schema.toNullable().toDDL())
+    table = Table(feed.sparkSession, f"{folder}/mart", mart.schema.toNullable().toDDL())
 
     def handle(batch: DataFrame, _: int) -> None:
         with written_for_now(batch) as changed:
             delete_insert_into(table, changed, star.WEATHER_LABELS)
-        compact(table)
 
-    return StreamJob(each_batch(mart, folder, handle).outputMode("update"), table.read)
+    return StreamJob(each_batch(mart, folder, handle, [table]).outputMode("update"), table.read)
 
 
 def daily_volume(observations: DataFrame, folder: str) -> StreamJob:
@@ -49,5 +48,6 @@ def daily_volume(observations: DataFrame, folder: str) -> StreamJob:
         peak = F.max("peak_traffic_volume").alias("peak_traffic_volume")
         return parts.groupBy(day).agg(*marts.summed_totals(), peak).select("*", marts.mean_volume())
 
-    table = Table(observations.sparkSession, folder, time_column="observation_date")
-    return keep_summaries(observations, table, summarise, partial(combine_into, keys=day, combine=combine))
+    table = Table(observations.sparkSession, f"{folder}/days", time_column="observation_date")
+    counts = observations.select("station_id", "observed_at", "traffic_volume")
+    return keep_summaries(counts, folder, table, summarise, partial(combine_into, keys=day, combine=combine))

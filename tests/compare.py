@@ -7,6 +7,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import UTC, datetime
 from operator import itemgetter
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -14,6 +15,11 @@ from pyspark.sql import DataFrame
 
 from roadmart.jobs.cross_check import cross_check_sql
 from roadmart.sources.datasets import DATASETS, dataset_path
+from roadmart.sources.table import Table
+
+
+def data_files(table: Table) -> set[str]:
+    return {str(file.relative_to(table.path)) for file in Path(table.path).rglob("*.parquet")}
 
 
 def dataset_rows(data_dir: str, name: str) -> list[dict]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import json
 
 import pytest
@@ -35,7 +36,7 @@ def test_refresh_backfill_and_query(run, tmp_path):
     assert run("load", "--csv", late, "--start-at", MONDAY, "--end-at", MONDAY)[0] == 0
     assert run("build")[0] == 0
     assert "|73 " in run("sql", "SELECT sum(observation_count) FROM mart_hourly_patterns")[1]
-    assert "mart_hourly_patterns/part_write=1-" in run("compact")[1]
+    assert "_swaps/mart_hourly_patterns/" in run("compact")[1]
     assert "full_refresh" in run("sql", "latest_runs")[1]
 
 
@@ -45,7 +46,7 @@ def test_ingest_takes_each_landed_file_once(run, warehouse, tmp_path):
     (landing / "7_1.csv").write_text(csv_text([feed_row(), feed_row()]))
     (landing / "7_2.csv").write_text(csv_text([feed_row(), feed_row(temp="mild")]))
     run("ingest", landing)
-    (landing / "8_3.csv").write_text(csv_text([feed_row(at=MONDAY - hours(900))]))
+    (landing / "8_3.csv.gz").write_bytes(gzip.compress(csv_text([feed_row(at=MONDAY - hours(900))]).encode()))
     (landing / "8_4.csv").write_text(csv_text([feed_row()]).replace("temp", "kelvin"))
     run("ingest", landing)
 

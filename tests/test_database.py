@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from math import inf
+
 import pytest
 from py4j.protocol import Py4JJavaError
 
 from roadmart.jobs import reports
 from roadmart.plans.build import MARTS, build_models
-from roadmart.plans.publish import RAW_TABLE, publish_warehouse, rows_changed_since
+from roadmart.plans.publish import PUBLISHED, publish_warehouse, rows_written_after, written_until
 from roadmart.plans.store import merge_staged
 from roadmart.runtime import small_frame
 from roadmart.sources.database import SETTING_PREFIX, Publication, session_database
 from roadmart.sources.schemas import OBSERVATIONS
-from tests.compare import assert_rows, stated_records, stated_result
+from tests.compare import assert_rows, dataset_rows, stated_records, stated_result
 from tests.made_up import LABELS, MONDAY, hours, observation, write_datasets
 from tests.settings import settings
 
@@ -25,8 +28,15 @@ def database(spark):
 def test_publish_to_database(spark, data_dir, tmp_path):
     merged = stated_records(data_dir, "upsert_observations")
     folder = write_datasets(tmp_path, raw_observations=merged)
-    sizes = [(RAW_TABLE, len(merged)), *[(mart, len(stated_result(folder, mart)[1])) for mart in MARTS]]
-    assert_rows(reports.publish_to_database(spark, data_dir), sizes)
+    sizes = {
+        "traffic_observations": len(merged),
+        "fct_traffic_observation": len(merged),
+        "pipeline_runs": len(stated_records(data_dir, "record_runs")),
+        "data_quality_results": len(stated_records(data_dir, "record_checks")),
+        "pipeline_watermarks": len(dataset_rows(data_dir, "load_marks")),
+        **{model: len(stated_result(folder, model)[1]) for model in ("dim_date", "dim_weather", *MARTS)},
+    }
+    assert_rows(reports.publish_to_database(spark, data_dir), sizes.items())
 
 
 def test_the_database_follows_merges_and_full_refreshes(spark, warehouse, database):
@@ -36,9 +46,9 @@ def test_the_database_follows_merges_and_full_refreshes(spark, warehouse, databa
     def publish_and_compare() -> None:
         build_models(warehouse, full=True)
         publish_warehouse(warehouse, database)
-        for table in (RAW_TABLE, *MARTS):
-            assert set(database.read(table).collect()) == set(warehouse.read(table).collect())
-            assert database.read(table).count() == warehouse.read(table).count()
+        for table, keys in PUBLISHED.items():
+            assert Counter(database.read(table).collect()) == Counter(warehouse.tables[table].read().collect())
+            assert database.primary_key(table) == set(keys)
 
     long_label = observation("b", MONDAY + hours(2000), holiday=None, weather_description=LABELS[-1][1])
     warehouse.raw.overwrite(frame(observation("a"), long_label))
@@ -50,15 +60,18 @@ def test_the_database_follows_merges_and_full_refreshes(spark, warehouse, databa
 
 
 def test_a_publication_is_all_or_nothing_and_leaves_no_staging_table(spark, database):
+    def whole(rows) -> Publication:
+        return Publication("whole", rows, rows.columns, replace_all=True)
+
     first, second = spark.range(0, 2), spark.range(1, 3)
-    database.publish([Publication("keyed", first, ["id"]), Publication("whole", first)])
+    database.publish([Publication("keyed", first, ["id"]), whole(first)])
     with pytest.raises(Py4JJavaError, match="other"):
-        database.publish([Publication("keyed", second, ["id"]), Publication("whole", second.toDF("other"))])
+        database.publish([Publication("keyed", second, ["id"]), whole(second.toDF("other"))])
     assert_rows(database.read("keyed"), [(0,), (1,)])
     assert_rows(database.read("whole"), [(0,), (1,)])
 
     staged_twice = second.union(second)
-    database.publish([Publication("keyed", staged_twice, ["id"]), Publication("whole", staged_twice)])
+    database.publish([Publication("keyed", staged_twice, ["id"]), whole(staged_twice)])
     assert_rows(database.read("keyed", ['"id" < 1', '"id" >= 1']), [(0,), (1,), (2,)])
     assert_rows(database.read("whole"), [(1,), (2,)])
     tables = database.read("SYS.SYSTABLES").where("TABLETYPE = 'T'").select("TABLENAME")
@@ -74,9 +87,28 @@ def test_settings_name_the_database(spark):
     assert "fake" not in repr(database)
 
 
-def test_only_changed_rows_are_sent_again(spark, warehouse):
-    warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, map(observation, "abc")))
+def test_only_the_rows_of_changed_files_are_sent_again(spark, warehouse):
+    untouched = [observation(name, MONDAY + hours(2000)) for name in "bc"]
+    warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, [observation("a"), *untouched]))
+    sent = written_until(warehouse.raw)
     merge_staged(warehouse, small_frame(spark, OBSERVATIONS, [observation("a", volume=1), observation("d")]))
-    merge_staged(warehouse, small_frame(spark, OBSERVATIONS, [observation("b"), observation("d", volume=2)]))
-    changed = rows_changed_since(warehouse.raw, 1, warehouse.raw.current())
-    assert_rows(changed.select("observation_id", "traffic_volume"), [("a", 1), ("d", 2)])
+    merge_staged(warehouse, small_frame(spark, OBSERVATIONS, [observation("d", volume=2)]))
+    assert_rows(rows_written_after(warehouse.raw, sent).select("observation_id", "traffic_volume"), [("a", 1), ("d", 2)])
+
+
+def test_a_value_that_the_database_cannot_hold_is_reported(spark, database, caplog):
+    rows = small_frame(spark, "id int, rain double", [{"id": 1, "rain": inf}, {"id": 2, "rain": 1e308}])
+    assert database.publish([Publication("rainfall", rows, ["id"])]) == {"rainfall": 1}
+    assert "1 rows of rainfall" in caplog.text
+    assert_rows(database.read("rainfall"), [(1, None), (2, 1e308)])
+
+
+@pytest.mark.parametrize("values", [[(1, 1), (1, 2)], [(1, None)], [(None, 1)]])
+def test_the_database_enforces_keys_and_required_columns(spark, database, values):
+    def publish(rows: list[tuple]) -> None:
+        database.publish([Publication("counts", spark.createDataFrame(rows, "id int, volume int"), ["id"], ["volume"])])
+
+    publish([(0, 0)])
+    with pytest.raises(Py4JJavaError, match="IntegrityConstraintViolation"):
+        publish(values)
+    assert_rows(database.read("counts"), [(0, 0)])

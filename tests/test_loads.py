@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from contextlib import suppress
 from datetime import UTC, datetime
 from pathlib import Path
@@ -19,10 +20,10 @@ from roadmart.plans.load import STEPS, LoadOptions, load, read_mark
 from roadmart.plans.load_report import LoadRefused
 from roadmart.plans.saved_reports import write_reports
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import small_frame
+from roadmart.runtime import shared_folder, small_frame
 from roadmart.sources.schemas import FEED_ROWS, MARKS, OBSERVATIONS
-from tests.compare import assert_rows, records
-from tests.made_up import MONDAY, STAMP, feed_row, hours, observation, write_rows
+from tests.compare import assert_rows, data_files, records
+from tests.made_up import MONDAY, STAMP, csv_text, feed_row, hours, observation
 from tests.settings import MANY_PARTITIONS, settings
 
 
@@ -30,8 +31,8 @@ def hourly_rows(count: int, **changes) -> list[dict]:
     return [feed_row(hour, MONDAY + hours(hour), **changes) for hour in range(count)]
 
 
-def versions(warehouse: Warehouse) -> dict[str, int]:
-    return {name: table.current().number for name, table in warehouse.tables.items()}
+def stored_files(warehouse: Warehouse) -> dict[str, set[str]]:
+    return {name: data_files(table) for name, table in warehouse.tables.items()}
 
 
 def assert_fact_is_current(warehouse: Warehouse) -> None:
@@ -62,7 +63,7 @@ def test_a_week_in_the_life_of_a_feed(spark, warehouse):
     build.build_fact(warehouse)
     assert_fact_is_current(warehouse)
 
-    before = versions(warehouse)
+    before = stored_files(warehouse)
     rows.append(feed_row(97, MONDAY + hours(96), rain_1h="-1"))
     with pytest.raises(LoadRefused, match=gate.RATE_CHECK) as refusal:
         run(batch_id="faulty")
@@ -71,7 +72,7 @@ def test_a_week_in_the_life_of_a_feed(spark, warehouse):
     with pytest.raises(LoadRefused, match="empty"):
         run(start_at=datetime(2025, 1, 1), batch_id="vacant")
     assert warehouse.quarantine.read("vacant") is None
-    assert versions(warehouse) == before
+    assert stored_files(warehouse) == before
 
     assert run(full_refresh=True, end_at=MONDAY + hours(23)) == (25, 0, 25)
     assert read_mark(warehouse) == MONDAY + hours(95)
@@ -175,6 +176,11 @@ def test_a_failing_step_stops_a_refresh_and_can_be_run_again(spark, warehouse, m
 
     refresh.refresh(warehouse, feed, LoadOptions(full_refresh=True, end_at=MONDAY + hours(9)))
     assert reported() == 10
+    for name, table in warehouse.tables.items():
+        if table.exists():
+            assert Counter(map(str, spark.read.parquet(table.path).collect())) == Counter(
+                map(str, warehouse.read(name).collect())
+            )
 
 
 def test_the_maintained_mart_equals_a_rebuild_whatever_happens_in_between(spark, warehouse, monkeypatch):
@@ -204,22 +210,40 @@ def test_report_positions_run_across_tasks_and_files(spark, tmp_path):
         assert_rows(report, enumerate(sorted(range(900), key=lambda number: (number % 7, -number)), start=1))
 
 
-def test_a_refused_load_leaves_no_rows_in_the_raw_folder(spark, warehouse):
+def test_a_refused_or_stopped_load_leaves_no_rows_in_the_raw_layer(spark, warehouse):
+    def stop(_: str) -> None:
+        raise InterruptedError
+
+    def listing() -> set[Path]:
+        return {*Path(warehouse.root, "raw").rglob("*"), *Path(shared_folder(spark)).glob("roadmart/*")}
+
     load(warehouse, small_frame(spark, FEED_ROWS, [*hourly_rows(200), feed_row(200, temp="mild")]))
-    assert warehouse.raw.unused_folders() == []
-    before = set(Path(warehouse.raw.path).rglob("*"))
-    for rows in ([], [feed_row(temp="mild")], [feed_row(0), feed_row(1, temp="mild")]):
-        with pytest.raises(LoadRefused):
-            load(warehouse, small_frame(spark, FEED_ROWS, rows), LoadOptions(start_at=MONDAY))
-        assert set(Path(warehouse.raw.path).rglob("*")) == before
+    before, faulty = listing(), [feed_row(0), feed_row(1, temp="mild")]
+    for rows, on_step in (([], stop), (faulty[1:], stop), (faulty, print), (faulty, stop), (faulty[:1], stop)):
+        with pytest.raises((LoadRefused, InterruptedError)):
+            load(warehouse, small_frame(spark, FEED_ROWS, rows), LoadOptions(start_at=MONDAY), on_step)
+        assert listing() == before
+
+
+def test_with_a_business_key_a_folder_may_hold_a_reading_and_its_correction(spark, warehouse, tmp_path):
+    def load_folder(file: str, rows: list[dict]) -> int:
+        (tmp_path / "csv").mkdir(exist_ok=True)
+        (tmp_path / "csv" / file).write_text(csv_text(rows))
+        options = LoadOptions(dialect=FeedDialect(("station_id", "observed_at")))
+        return load(warehouse, refresh.usable_rows(warehouse, str(tmp_path / "csv")), options).source_rows
+
+    assert load_folder("7_1.csv", hourly_rows(3)) == 3
+    assert load_folder("7_2.csv", [feed_row(at=MONDAY + hours(2), traffic_volume="17")]) == 4
+    assert_rows(warehouse.raw.read().select("source_row_number", "traffic_volume"), [(0, 4200), (1, 4200), (2, 17)])
 
 
 def test_with_a_business_key_a_correction_replaces_its_reading(spark, warehouse):
     options = LoadOptions(dialect=FeedDialect(("station_id", "observed_at"), time_format="dd.MM.yyyy HH"))
     for file_id, volume in enumerate(["4200", "17"]):
-        row = feed_row(file_id=file_id, date_time="01.01.2024 08", traffic_volume=volume)
+        row = feed_row(3 + 6 * file_id, file_id=file_id, date_time="01.01.2024 08", traffic_volume=volume)
         load(warehouse, small_frame(spark, FEED_ROWS, [row]), options)
-    assert_rows(warehouse.raw.read().select("observed_at", "traffic_volume"), [(MONDAY + hours(8), 17)])
+    stored = warehouse.raw.read().select("observed_at", "traffic_volume", "source_row_number")
+    assert_rows(stored, [(MONDAY + hours(8), 17, 3)])
     with pytest.raises(ValueError, match="observed_at"):
         FeedDialect(("station_id",))
 
@@ -249,12 +273,11 @@ def test_a_new_station_does_not_take_over_a_feed_that_has_its_name(spark, wareho
     assert_rows(marks, [(None, datetime(2030, 1, 1)), (7, MONDAY)])
 
 
-def test_a_load_finds_ids_that_came_from_elsewhere_under_any_time(spark, warehouse, tmp_path):
+def test_a_load_finds_ids_that_came_from_elsewhere_under_any_time(spark, warehouse):
     feed = small_frame(spark, FEED_ROWS, hourly_rows(3))
     ids = [row["observation_id"] for row in valid_readings(feed).orderBy("source_row_number").collect()]
     times = [datetime(2022, 3, 1), datetime(2022, 9, 1), MONDAY]
-    write_rows(tmp_path / "earlier.parquet", OBSERVATIONS, [observation("other"), *map(observation, ids, times)])
-    warehouse.raw.attach(str(tmp_path / "earlier.parquet"))
+    warehouse.raw.overwrite(small_frame(spark, OBSERVATIONS, [observation("other"), *map(observation, ids, times)]))
     for number in range(3):
         build.build_fact(warehouse)
         report = load(warehouse, feed.where(F.col("source_row_number") == number))

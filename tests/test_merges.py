@@ -21,13 +21,6 @@ def batch(spark):
     return spark.createDataFrame([("a", 7, 70, 4), ("b", None, 80, 5), ("d", 9, 90, 6)], COLUMNS)
 
 
-def test_an_upsert_overwrites_and_keeps_nulls_too(target, batch):
-    merged = merge.upsert(target, batch, KEY, keep=["place"])
-    expected = [("a", 7, None, 4), ("b", None, 20, 5), ("c", 3, 30, 5), ("d", 9, 90, 6)]
-    assert_rows(merged, expected)
-    assert_rows(merge.upsert(merged, batch, KEY, keep=["place"]), expected)
-
-
 def test_delete_insert_keeps_nothing_of_a_matched_row(target, batch):
     assert_rows(merge.delete_insert(target, batch, KEY), [("c", 3, 30, 5), *batch.collect()])
 

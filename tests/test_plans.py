@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,14 +12,15 @@ from pyspark.sql import functions as F
 from roadmart.jobs.catalog import all_jobs
 from roadmart.jobs.workspace import read_raw
 from roadmart.models import feed, marts, star
-from roadmart.operators import gate
+from roadmart.operators import gate, table_merge
+from roadmart.operators.sieve import Sieve
 from roadmart.operators.validation import time_window
 from roadmart.plans import build
 from roadmart.plans.load import LoadOptions, load
 from roadmart.runtime import small_frame
 from roadmart.sources.datasets import read_dataset
 from roadmart.sources.schemas import FEED_ROWS
-from roadmart.sources.table import Table, period_of
+from tests.compare import assert_rows, data_files
 from tests.made_up import MONDAY, feed_row, hours
 from tests.settings import NO_BROADCASTS, settings
 
@@ -40,20 +42,6 @@ def delivered(spark, odd_dir):
     return read_dataset(spark, odd_dir, "feed_rows")
 
 
-@pytest.fixture
-def scanned_folders(monkeypatch) -> list[tuple[str, list[str]]]:
-    """The table and the periods of every scan that names some folders of a table filed by time."""
-    scans, scan = [], Table.scan
-
-    def recording(table, version, folders=None):
-        if folders is not None and table.time_column is not None:
-            scans.append((table.path.rpartition("/")[2], sorted(map(period_of, folders))))
-        return scan(table, version, folders)
-
-    monkeypatch.setattr(Table, "scan", recording)
-    return scans
-
-
 def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"(\w+):", schema)) for schema in re.findall(r"ReadSchema: struct<(.*)>", plan)]
 
@@ -96,19 +84,46 @@ def test_the_cut_off_of_the_fact_reaches_the_scan(spark, explain, odd_dir):
     assert "GreaterThan(ingested_at" in explain(build.fact_delta(raw, star.fact_observations(raw)))
 
 
-def test_a_daily_refresh_searches_and_rewrites_no_old_period(spark, warehouse, scanned_folders):
-    history = [feed_row(month, datetime(2023, month, 9)) for month in (3, 4, 12)] + [feed_row(13, MONDAY)]
+@pytest.fixture
+def year_loaded(spark, warehouse):
+    history = [feed_row(month, datetime(2023, month, 9)) for month in range(1, 13)] + [feed_row(13, MONDAY)]
     load(warehouse, small_frame(spark, FEED_ROWS, history))
-    build.build_fact(warehouse)
-    before = {table: set(table.current().folders) for table in (warehouse.raw, warehouse.fact)}
-    scanned_folders.clear()
-
-    load(warehouse, small_frame(spark, FEED_ROWS, [feed_row()]), LoadOptions(batch_id="daily"))
-    build.build_fact(warehouse)
-    # The raw table is read for the load's matches, its coverage and the fact's delta.
-    tables = *["traffic_observations"] * 3, star.FACT
-    assert scanned_folders == [(table, ["2024-01-01"]) for table in tables]
-    assert all(folders < set(table.current().folders) for table, folders in before.items())
+    return warehouse
+
+
+def spoil(table, months: str) -> None:
+    """Make the files of some months of 2023 unreadable, so that opening one fails."""
+    for file in Path(table.path).glob(f"period=2023-{months}-01/*.parquet"):
+        file.write_bytes(b"made-up damage")
+
+
+def test_a_daily_refresh_searches_and_rewrites_no_old_period(spark, year_loaded, monkeypatch):
+    def recording(table, rows, keys):
+        searched.extend(file for file in rows.inputFiles() if "period=" in file)
+        return located(table, rows, keys)
+
+    build.build_fact(year_loaded)
+    before = {table: data_files(table) for table in (year_loaded.raw, year_loaded.fact)}
+    searched, located = [], table_merge.located
+    monkeypatch.setattr(table_merge, "located", recording)
+    load(year_loaded, small_frame(spark, FEED_ROWS, [feed_row()]), LoadOptions(batch_id="daily"))
+    build.build_fact(year_loaded)
+    assert len(searched) == 2 and all("period=2024-01-01" in file for file in searched)
+    assert all(files < data_files(table) for table, files in before.items())
+
+
+def test_sql_for_one_month_opens_only_that_month(year_loaded):
+    spoil(year_loaded.raw, "?[!5]")
+    for table in ("raw.traffic_observations", "staging.stg_traffic_observations"):
+        may = year_loaded.sql(f"SELECT observed_at FROM {table} WHERE period = '2023-05-01'")
+        assert_rows(may, [(datetime(2023, 5, 9),)])
+
+
+def test_stored_ids_are_filtered_before_they_are_shuffled(spark, explain):
+    stored, batch = spark.range(100_000), spark.range(0, 200_000, 1000)
+    candidates = Sieve.of(batch, ["id"]).passing(stored, ["id"])
+    assert candidates.count() == 100
+    assert re.findall(r"hashpartitioning\((\w+)", explain(candidates)) == ["_groupingexpression"]
 
 
 @pytest.mark.parametrize(

@@ -14,7 +14,7 @@ from roadmart.operators.joins import as_join_side, fits_broadcast, join_lookup
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.store import merge_staged
 from roadmart.runtime import shared_folder, written, written_for_now
-from roadmart.sources.datasets import dataset_path, read_dataset, read_feed
+from roadmart.sources.datasets import read_dataset, read_feed
 from roadmart.sources.filesystem import Folder
 from tests.compare import assert_rows, records, stated_records, stated_result
 from tests.settings import NO_BROADCASTS, settings
@@ -49,6 +49,13 @@ def test_many_keys_are_not_broadcast_however_well_they_compress(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("value", ["repeat('a', 2000)", "map(1, array(named_struct('label', repeat('a', 2000))))"])
+def test_long_labels_are_not_broadcast_however_few_rows_they_are(spark, value):
+    labels = written(spark.range(300_000).selectExpr(f"{value} AS label"))
+    assert sum(Folder(spark, file).size() for file in labels.inputFiles()) < 1 << 20
+    assert not fits_broadcast(labels) and fits_broadcast(written(labels.limit(1000)))
+
+
 def test_no_task_of_a_lookup_join_gets_the_hot_key_to_itself(spark):
     rows = spark.range(0, 24_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
     lookup = written(spark.range(1000).toDF("key"))
@@ -87,7 +94,7 @@ def test_a_load_whose_tasks_are_repeated_stores_each_row_once(spark, odd_dir, wa
 
 
 def test_a_merge_whose_tasks_are_repeated_stores_each_row_once(spark, odd_dir, warehouse):
-    warehouse.raw.attach(dataset_path(odd_dir, "raw_observations"))
+    warehouse.raw.overwrite(read_dataset(spark, odd_dir, "raw_observations"))
     merge_staged(warehouse, failing_once(read_dataset(spark, odd_dir, "staged_observations")))
     assert_rows(warehouse.raw.read(), stated_result(odd_dir, "upsert_observations")[1])
 

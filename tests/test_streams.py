@@ -6,26 +6,26 @@ from datetime import timedelta
 from pathlib import Path
 
 import pytest
-from pyspark.sql import functions as F
 
 from roadmart.jobs import streams
 from roadmart.jobs.workspace import read_raw
 from roadmart.plans.build import build_fact
 from roadmart.plans.group_load import delivery_of_batch
 from roadmart.plans.load import read_mark
-from roadmart.sources.datasets import dataset_path, read_dataset
-from roadmart.sources.schemas import OBSERVATIONS
+from roadmart.sources.datasets import read_dataset
+from roadmart.sources.schemas import FEED_ROWS, OBSERVATIONS
 from roadmart.streaming import alerts, ingest, sessions, summaries
-from roadmart.streaming.landing import Backlog, read_landing
+from roadmart.streaming.landing import Landing
 from roadmart.streaming.run_checks import match_runs_and_checks
 from tests.compare import assert_rows, dataset_rows, grouped, stated_records, stated_result
-from tests.made_up import MONDAY, hours, observation, write_rows
+from tests.made_up import MONDAY, feed_row, hours, observation, write_rows
+from tests.settings import MANY_PARTITIONS, NO_BROADCASTS, settings
+from tests.waves import WAVES, Backlog
 
-WAVES = 3
 
-
-def scrambled(spark, data_dir: str, dataset: str, *unit: str) -> Backlog:
-    return Backlog(read_dataset(spark, data_dir, dataset), F.hash(*unit), WAVES)
+@pytest.fixture
+def scrambled(spark, odd_dir, tmp_path):
+    return lambda dataset, *unit: Backlog(read_dataset(spark, odd_dir, dataset), tmp_path / dataset, *unit)
 
 
 def run_with_replays(build, folder: Path, *backlogs: Backlog):
@@ -33,11 +33,11 @@ def run_with_replays(build, folder: Path, *backlogs: Backlog):
     for wave in range(WAVES):
         for backlog in backlogs:
             backlog.land(wave)
-        build(*[backlog.stream for backlog in backlogs]).catch_up()
+        build(*[backlog.landing.stream() for backlog in backlogs]).catch_up()
         (commit,) = folder.rglob(f"commits/{wave}")
         commit.unlink()
         commit.with_name(f".{wave}.crc").unlink()
-        job = build(*[backlog.stream for backlog in backlogs])
+        job = build(*[backlog.landing.stream() for backlog in backlogs])
         job.catch_up()
         assert commit.exists()
     return job.result()
@@ -59,25 +59,25 @@ def assert_as_stated(result, data_dir: str, name: str) -> None:
         ("stream_heavy_sessions", sessions.heavy_sessions, "raw_observations", "observation_id"),
     ],
 )
-def test_streams_of_one_input(spark, odd_dir, tmp_path, name, build, dataset, unit):
-    backlog = scrambled(spark, odd_dir, dataset, unit)
+def test_streams_of_one_input(scrambled, odd_dir, tmp_path, name, build, dataset, unit):
+    backlog = scrambled(dataset, unit)
     assert_as_stated(run_with_replays(lambda rows: build(rows, str(tmp_path)), tmp_path, backlog), odd_dir, name)
 
 
-def test_baselines_stay_fixed_across_restarts(spark, odd_dir, tmp_path):
+def test_baselines_stay_fixed_across_restarts(spark, scrambled, odd_dir, tmp_path):
     raw = read_raw(spark, odd_dir)
     histories = iter([raw])
 
     def build(feed):
         return alerts.baseline_alerts(feed, next(histories, raw.where("false")), str(tmp_path))
 
-    result = run_with_replays(build, tmp_path, scrambled(spark, odd_dir, "feed_rows", "source_row_number"))
+    result = run_with_replays(build, tmp_path, scrambled("feed_rows", "source_row_number"))
     assert_as_stated(result, odd_dir, "stream_baseline_alerts")
 
 
-def test_each_delivery_is_stored_and_recorded_once(spark, odd_dir, warehouse):
-    backlog = scrambled(spark, odd_dir, "feed_rows", "file_id")
-    raw = run_with_replays(lambda feed: ingest.ingest_deliveries(feed, warehouse), Path(warehouse.root), backlog)
+def test_each_delivery_is_stored_and_recorded_once(scrambled, odd_dir, warehouse):
+    backlog, folder = scrambled("feed_rows", "file_id"), Path(warehouse.root)
+    raw = run_with_replays(lambda _: ingest.ingest_deliveries(backlog.landing, warehouse), folder, backlog)
     assert_as_stated(raw.select("*", delivery_of_batch()), odd_dir, "stream_ingest")
 
     stored = stated_records(odd_dir, "stream_ingest")
@@ -88,10 +88,30 @@ def test_each_delivery_is_stored_and_recorded_once(spark, odd_dir, warehouse):
     assert quarantined == len(stated_records(odd_dir, "quarantine_rows"))
 
 
-def test_the_newest_version_of_a_fact_wins(spark, odd_dir, warehouse):
-    warehouse.raw.attach(dataset_path(odd_dir, "raw_observations"))
+@pytest.mark.parametrize("session", [{}, {streams.MAX_BYTES_SETTING: "1"}])
+def test_a_delivery_in_two_files_is_gated_whole_whatever_the_batch_limit(spark, tmp_path, session):
+    (tmp_path / "feed_rows.parquet").mkdir()
+    for part, temp in enumerate(["280", "mild"]):
+        numbers = range(10 * part, 10 * part + 10)
+        rows = [feed_row(number, temp=temp) for number in numbers] + [feed_row(number, file_id=2) for number in numbers]
+        write_rows(tmp_path / "feed_rows.parquet" / f"part-{part}.parquet", FEED_ROWS, rows)
+    with settings(spark, session):
+        assert_rows(streams.stream_ingest(spark, str(tmp_path)).groupBy("file_id").count(), [(2, 20)])
+
+
+def test_the_alerts_of_a_hot_slot_come_from_many_tasks(spark, tmp_path):
+    low = [feed_row(number, traffic_volume="1") for number in range(4000)]
+    write_rows(tmp_path / "feed_rows.parquet", FEED_ROWS, low)
+    write_rows(tmp_path / "raw_observations.parquet", OBSERVATIONS, list(map(observation, range(5))))
+    with settings(spark, NO_BROADCASTS | MANY_PARTITIONS):
+        per_task = streams.stream_baseline_alerts(spark, str(tmp_path)).groupBy("_metadata.file_name").count().collect()
+    assert sum(count for _, count in per_task) == 4000 and max(count for _, count in per_task) < 2500
+
+
+def test_the_newest_version_of_a_fact_wins(spark, scrambled, odd_dir, warehouse):
+    warehouse.raw.overwrite(read_raw(spark, odd_dir))
     build_fact(warehouse)
-    backlog = scrambled(spark, odd_dir, "staged_observations", "observation_id", "ingested_at")
+    backlog = scrambled("staged_observations", "observation_id", "ingested_at")
     fact = run_with_replays(lambda rows: ingest.merge_fact_versions(rows, warehouse), Path(warehouse.root), backlog)
     assert_as_stated(fact, odd_dir, "stream_fact_merge")
 
@@ -113,9 +133,9 @@ def test_stream_run_check_join(spark, data_dir):
     assert_rows(streams.stream_run_check_join(spark, data_dir), matched_attempts(data_dir))
 
 
-def test_checks_may_come_before_or_after_their_attempt(spark, odd_dir, tmp_path):
-    attempts = scrambled(spark, odd_dir, "run_records", "finished_at")
-    checks = scrambled(spark, odd_dir, "check_records", "recorded_at", "check_name")
+def test_checks_may_come_before_or_after_their_attempt(scrambled, odd_dir, tmp_path):
+    attempts = scrambled("run_records", "finished_at")
+    checks = scrambled("check_records", "recorded_at", "check_name")
     result = run_with_replays(lambda *logs: match_runs_and_checks(*logs, str(tmp_path)), tmp_path, attempts, checks)
     assert_rows(result, matched_attempts(odd_dir))
 
@@ -128,7 +148,7 @@ def test_a_late_row_joins_two_sessions_in_a_running_query(spark, tmp_path):
 
     landing = tmp_path / "landing"
     landing.mkdir()
-    job = sessions.heavy_sessions(read_landing(spark, str(landing), OBSERVATIONS, 1 << 20), str(tmp_path / "out"))
+    job = sessions.heavy_sessions(Landing(spark, str(landing), OBSERVATIONS, 1 << 20).stream(), str(tmp_path / "out"))
     query = job.start(every="100 milliseconds")
     try:
         land("first.parquet", 0, 4, 6.25)

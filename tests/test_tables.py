@@ -1,26 +1,31 @@
-"""Stored tables: writes are all or nothing, and merges rewrite only what they must."""
+"""Stored tables: they are plain Parquet, writes survive a stop, and merges rewrite only what they must."""
 
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
+from itertools import count
+from pathlib import Path
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from roadmart.jobs import models
+from roadmart.jobs import audits, models, reports
 from roadmart.jobs.workspace import OUTPUT_SETTING
-from roadmart.operators.table_merge import compact, insert_missing_into, upsert_into, upsert_newer_into
+from roadmart.operators.table_merge import compact, insert_missing_into, replace_where, upsert_into, upsert_newer_into
 from roadmart.runtime import small_frame
 from roadmart.sources.filesystem import Folder
 from roadmart.sources.schemas import OBSERVATIONS
-from roadmart.sources.table import Table, period_of
-from tests.compare import assert_rows
-from tests.made_up import STAMP, hours, observation, write_rows
-from tests.settings import settings
+from roadmart.sources.table import PERIOD, Table, period_of
+from tests.compare import assert_rows, data_files
+from tests.made_up import STAMP, hours, observation
+from tests.settings import NO_BROADCASTS, settings
 
 KEY = ["observation_id"]
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 9) for month in (1, 2, 3))
+FIRST_ROWS = observation("a", JANUARY, 1), observation("b", JANUARY, 2), observation("c", FEBRUARY, 3)
+FIRST_VOLUMES = [("a", 1), ("b", 2), ("c", 3)]
 
 
 @pytest.fixture
@@ -31,12 +36,15 @@ def frame(spark):
 @pytest.fixture
 def table(spark, tmp_path, frame) -> Table:
     table = Table(spark, str(tmp_path / "raw rows_1"), OBSERVATIONS, "observed_at")
-    table.overwrite(frame(observation("a", JANUARY, 1), observation("b", JANUARY, 2), observation("c", FEBRUARY, 3)))
+    table.overwrite(frame(*FIRST_ROWS))
     return table
 
 
 def volumes(table: Table) -> list[tuple[str, int]]:
-    return sorted(map(tuple, table.read().select("observation_id", "traffic_volume").collect()))
+    """The stored volumes, on which the table and an outside reader of its folder must agree."""
+    stored = sorted(map(tuple, table.read().select("observation_id", "traffic_volume").collect()))
+    assert stored == sorted(duckdb.sql(f"SELECT observation_id, traffic_volume FROM '{table.path}/**/*.parquet'").fetchall())
+    return stored
 
 
 def test_a_table_needs_a_schema_to_be_read_before_its_first_write(spark, tmp_path):
@@ -45,16 +53,26 @@ def test_a_table_needs_a_schema_to_be_read_before_its_first_write(spark, tmp_pat
         Table(spark, str(tmp_path / "untyped")).read()
 
 
-def test_an_upsert_rewrites_only_folders_with_a_match(table, frame):
-    january, february = table.current().folders
+@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
+def test_an_upsert_rewrites_only_files_with_a_match(spark, table, frame, session):
+    january, february = sorted(data_files(table))
     batch = frame(observation("a", JANUARY, 9, source_row_number=5), observation("d", FEBRUARY, 4, source_row_number=6))
-    assert upsert_into(table, batch, KEY, keep=["source_row_number"], same_period=True) == 1
-    assert february in table.current().folders and january not in table.current().folders
-    assert table.unused_folders() == [f"{table.path}/{january}"]
-    stored = table.read().select("observation_id", "traffic_volume", "source_row_number")
+    with settings(spark, session):
+        assert upsert_into(table, batch, KEY, keep=["source_row_number"], same_period=True) == 1
+    assert february in data_files(table) and january not in data_files(table)
+    stored = spark.read.parquet(table.path).select("observation_id", "traffic_volume", "source_row_number")
     assert_rows(stored, [("a", 9, 0), ("b", 2, 0), ("c", 3, 0), ("d", 4, 6)])
 
 
+def test_an_upsert_overwrites_and_keeps_nulls_too(spark, tmp_path):
+    columns = "key string, value int, place int"
+    table = Table(spark, str(tmp_path / "plain"), columns)
+    table.overwrite(spark.createDataFrame([("a", 1, None), ("b", 2, 20), ("c", 3, 30)], columns))
+    for _ in range(2):
+        upsert_into(table, spark.createDataFrame([("a", 7, 70), ("b", None, 80), ("d", 9, 90)], columns), ["key"], ["place"])
+        assert_rows(table.read(), [("a", 7, None), ("b", None, 20), ("c", 3, 30), ("d", 9, 90)])
+
+
 def test_a_replay_rewrites_its_own_batch_and_not_the_rest_of_the_period(table, frame):
     batch = frame(observation("a", JANUARY, 9))
     upsert_into(table, batch, KEY)
@@ -63,9 +81,10 @@ def test_a_replay_rewrites_its_own_batch_and_not_the_rest_of_the_period(table, f
     assert set(table.read().where("observation_id != 'a'").select(F.input_file_name()).collect()) == set(untouched)
 
 
-def test_a_row_whose_time_moved_is_still_found_by_its_first_period(table, frame):
+def test_a_row_whose_time_moved_is_filed_under_its_new_time(table, frame):
     upsert_into(table, frame(observation("a", MARCH, 7)), KEY)
-    assert upsert_into(table, frame(observation("a", JANUARY, 8)), KEY, same_period=True) == 1
+    assert_rows(table.scan().where(F.col(PERIOD) == date(2024, 3, 1)).select("observation_id"), [("a",)])
+    assert upsert_into(table, frame(observation("a", JANUARY, 8)), KEY) == 1
     assert volumes(table) == [("a", 8), ("b", 2), ("c", 3)]
 
 
@@ -76,73 +95,70 @@ def test_first_write_wins_and_newest_stamp_wins(table, frame):
     assert volumes(table) == [("a", 1), ("b", 2), ("c", 9), ("d", 4)]
 
 
-def test_a_write_whose_tasks_fail_changes_nothing(spark, table, frame):
+def test_a_few_rows_are_replaced_by_a_condition(table, frame):
+    replace_where(table, F.nullif("traffic_volume", F.lit(2)) == 1, frame(observation("d", MARCH, 4)))
+    assert volumes(table) == [("b", 2), ("c", 3), ("d", 4)]
+
+
+def test_a_write_whose_tasks_fail_changes_nothing_and_leaves_nothing(table, frame):
+    before = table.leftovers()
     poisoned = frame(observation("a", JANUARY)).repartition(2).withColumn("holiday", F.raise_error("made-up fault"))
     with pytest.raises(Exception, match="made-up fault"):
         upsert_into(table, poisoned, KEY)
-    assert volumes(table) == [("a", 1), ("b", 2), ("c", 3)]
-
-
-def test_a_write_that_stops_before_its_commit_changes_nothing(table, frame, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Folder, "rename", stop)
-        upsert_into(table, frame(observation("a", JANUARY, 9)), KEY)
-    assert volumes(table) == [("a", 1), ("b", 2), ("c", 3)]
-    upsert_into(table, frame(observation("a", JANUARY, 9)), KEY)
-    assert volumes(table) == [("a", 9), ("b", 2), ("c", 3)]
-
-
-def test_a_reader_keeps_its_version_and_a_stale_writer_is_refused(table, frame):
-    opened, base = table.read(), table.current()
-    table.overwrite(frame())
-    assert (opened.count(), table.read().count()) == (3, 0)
-    with pytest.raises(FileExistsError):
-        table.commit(base, table.draft(base, frame(observation("d"))))
-
-
-def test_an_attached_dataset_is_never_changed(tmp_path, table, frame):
-    dataset = tmp_path / "earlier.parquet"
-    write_rows(dataset, OBSERVATIONS, [observation("x", MARCH, 1), observation("y", MARCH, 2)])
-    content = dataset.read_bytes()
-    table.attach(str(dataset))
-    upsert_into(table, frame(observation("x", JANUARY, 5)), KEY, same_period=True)
-    assert volumes(table) == [("x", 5), ("y", 2)]
-    assert dataset.read_bytes() == content
+    assert volumes(table) == FIRST_VOLUMES and table.leftovers() == before
+
+
+@pytest.mark.parametrize("whole", [False, True])
+def test_a_write_that_stops_at_any_move_happens_wholly_or_not_at_all(table, frame, monkeypatch, whole):
+    def stopping(*arguments) -> None:
+        if next(moves) == last_move:
+            raise InterruptedError
+        move(*arguments)
+
+    move, batch = Folder.move, frame(observation("a", JANUARY, 9), observation("d", MARCH, 4))
+    after = [("a", 9), ("d", 4)] if whole else [("a", 9), ("c", 3), ("d", 4)]
+    outcomes = []
+    for last_move in range(7):
+        moves, noting = count(), table.with_notes(attempt=last_move)
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(Folder, "move", stopping)
+            noting.overwrite(batch) if whole else noting.replace([min(data_files(table))], batch)
+        outcomes.append(table.stored_notes().get("attempt") == last_move)
+        assert volumes(table) == (after if outcomes[-1] else FIRST_VOLUMES)
+        table.overwrite(frame(*FIRST_ROWS))
+    assert outcomes == [False] * 2 + [True] * 5
 
 
 def test_compaction_gathers_crowded_periods_and_keeps_notes(table, frame):
-    for number in range(8):
+    calm = data_files(table)
+    for number in range(5):
         table.with_notes(micro_batch=number).append(frame(observation(number, MARCH, number)))
-        assert table.current().number == number + 2
-    before = volumes(table)
-    compact(table, max_folders=3)
-    assert sorted(map(period_of, table.current().folders)) == ["2024-01-01", "2024-02-01", "2024-03-01"]
-    assert volumes(table) == before and table.current().notes == {"micro_batch": 7}
+    before = volumes(table), table.stored_notes()
+    compact(table, max_files=3)
+    assert [period_of(file) for file in data_files(table) - calm] == ["2024-03-01"]
+    assert (volumes(table), table.stored_notes()) == before
 
 
-def test_the_grain_is_fixed_by_the_first_write(tmp_path, table):
+def test_one_correction_rewrites_only_the_days_that_it_touches(tmp_path, table, frame):
     daily = replace(table, path=str(tmp_path / "daily"), grain="day")
-    daily.overwrite(table.read())
-    assert sorted(map(period_of, daily.current().folders)) == ["2024-01-09", "2024-02-09"]
-    with pytest.raises(ValueError, match="filed by month"):
-        replace(table, grain="day").read()
+    daily.overwrite(frame(*[observation(number, JANUARY + hours(12 * number)) for number in range(10)]))
+    before = data_files(daily)
+    upsert_into(daily, frame(observation(2, JANUARY + hours(72))), KEY)
+    assert set(map(period_of, before ^ data_files(daily))) == {"2024-01-10", "2024-01-12"}
+    with pytest.raises(ValueError, match="filed by day"):
+        replace(daily, grain="month").read()
 
 
-def test_compaction_leaves_a_large_folder_alone(table, frame):
-    table.overwrite(frame(*[observation(number**3, MARCH, number) for number in range(9000)]))
-    (large,) = table.current().folders
-    for name in "xyz":
-        table.append(frame(observation(name, MARCH)))
-    compact(table, max_folders=3)
-    assert len(table.current().folders) == 2 and large in table.current().folders
-    assert table.read().count() == 9003
+def test_a_job_replaces_its_earlier_table(spark, odd_dir, empty_dir, tmp_path):
+    with settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
+        for data_dir in (odd_dir, odd_dir, empty_dir):
+            rows = models.dim_date(spark, data_dir).collect()
+            assert_rows(spark.read.parquet(str(tmp_path / "dim_date")), rows)
+    assert rows == []
 
 
-def test_a_job_replaces_its_earlier_table(spark, odd_dir, empty_dir, tmp_path):
+@pytest.mark.parametrize("job", [reports.top_weather, audits.stale_dimension_orphans])
+def test_a_reading_job_publishes_nothing(spark, odd_dir, tmp_path, job):
     with settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
-        earlier = models.dim_date(spark, odd_dir)
-        models.dim_date(spark, empty_dir)
-    assert Table(spark, str(tmp_path / "dim_date")).read().count() == 0 < earlier.count()
+        assert job(spark, odd_dir).count() > 0
+    assert not list(tmp_path.iterdir())

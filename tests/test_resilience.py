@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from roadmart.jobs.catalog import all_jobs
 from roadmart.operators.joins import as_join_side, fits_broadcast, join_lookup
+from roadmart.operators.sieve import Sieve
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.store import merge_staged
 from roadmart.runtime import shared_folder, written, written_for_now
@@ -56,6 +57,14 @@ def test_long_labels_are_not_broadcast_however_few_rows_they_are(spark, value):
     assert not fits_broadcast(labels) and fits_broadcast(written(labels.limit(1000)))
 
 
+@pytest.mark.parametrize("words, most_passing", [(1, 5000), (1 << 12, 520)])
+def test_a_sieve_loses_no_member_however_full_it_is(spark, words, most_passing):
+    passing, others = Sieve.of(spark.range(0, 5000, 10), ["id"], words).split(spark.range(5000), ["id"])
+    passing, others = ([row.id for row in side.collect()] for side in (passing, others))
+    assert sorted(passing + others) == list(range(5000))
+    assert set(range(0, 5000, 10)) <= set(passing) and len(passing) <= most_passing
+
+
 def test_no_task_of_a_lookup_join_gets_the_hot_key_to_itself(spark):
     rows = spark.range(0, 24_000, 1, 8).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key")
     lookup = written(spark.range(1000).toDF("key"))

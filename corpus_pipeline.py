@@ -6,13 +6,15 @@ a lost executor never sends the job back beyond the stage that it is in.
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadmart.llm import jobs
 from roadmart.llm.exact_copies import drop_copies
 from roadmart.llm.simhash import drop_near_copies
-from roadmart.runtime import written
+from roadmart.runtime import written, written_for_now
 from roadmart.sources.datasets import dataset_path
 
 
@@ -53,6 +55,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`, which also holds their `labels`."""
     docs = spark.read.parquet(dataset_path(sf_dir, "documents"))
-    for _, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, last = (stage for _, stage in STAGES)
+    with ExitStack() as scratch:
+        for stage in earlier:
+            docs = scratch.enter_context(written_for_now(stage(spark, docs, sf_dir)))
+        return written(last(spark, docs, sf_dir))

@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.llm.documents import text_bytes
-from roadmart.llm.shuffles import Sieve, with_group_totals
+from roadmart.llm.shuffles import with_group_totals
+from roadmart.operators.sieve import Sieve
 from roadmart.runtime import written
 
 PREFIX_BYTES = 256
 
 
 def _shared(texts: DataFrame, keys: Sequence[str]) -> Sieve:
-    return Sieve(texts.groupBy(*keys).count().where(F.col("count") > 1), keys)
+    return Sieve.of(texts.groupBy(*keys).count().where(F.col("count") > 1), keys)
 
 
 def _grouped(docs: DataFrame, columns: Sequence[Column | str], prefix_bytes: int) -> DataFrame:
@@ -29,8 +30,8 @@ def _grouped(docs: DataFrame, columns: Sequence[Column | str], prefix_bytes: int
         {"length": F.octet_length("data"), "prefix_hash": F.xxhash64(F.substring("data", 1, prefix_bytes))}
     )
     by_length, by_prefix = ["length"], ["length", "prefix_hash"]
-    same_length, _ = _shared(texts, by_length).split(texts, by_length)
-    same_prefix, unique = _shared(same_length, by_prefix).split(texts, by_prefix)
+    same_length = _shared(texts, by_length).passing(texts, by_length)
+    same_prefix, unique = _shared(same_length, by_prefix).stored().split(texts, by_prefix)
 
     # Stored, so that the row numbers that break ties stay as they are when a task runs again.
     full_hash, number = F.unhex(F.sha2("data", 256)), F.monotonically_increasing_id()

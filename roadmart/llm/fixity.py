@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.llm.shuffles import Sieve
+from roadmart.operators.sieve import Sieve
 from roadmart.runtime import written
 
 FILE = ["archive", "replica"]
@@ -71,7 +71,7 @@ class MerkleTrees:
         for children in reversed(self.levels[:-1]):
             verdicts = nodes.groupBy("archive", F.col("node").alias("parent")).agg(self._differ().alias("differ"))
             differing, branch = written(verdicts.where("differ")), ["archive", "parent"]
-            nodes = Sieve(differing, branch).split(children, branch)[0].join(differing.hint("merge"), branch, "semi")
+            nodes = Sieve.of(differing, branch).passing(children, branch).join(differing.hint("merge"), branch, "semi")
         return nodes
 
     def _voted(self, nodes: DataFrame, *details: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from roadmart.llm.documents import whole_text
 from roadmart.llm.license_templates import TEMPLATES, WORD, Template
 from roadmart.operators.columns import with_column_once
-from roadmart.runtime import small_frame, written
+from roadmart.runtime import small_frame, written, written_for_now
 
 MENTION_SCORE = 0.5
 INDEX = """
@@ -34,7 +34,7 @@ def _licence_words(docs: DataFrame, vocabulary: Sequence[str]) -> DataFrame:
     lowered = F.translate(whole_text(), string.ascii_uppercase, string.ascii_lowercase)
     words = F.transform(F.regexp_extract_all(lowered, F.lit(WORD), 0), lambda word: F.when(word.isin(vocabulary), word))
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("number"), words.alias("words"))
-    return written(numbered.withColumn("n_words", F.size("words").cast("long")))
+    return numbered.withColumn("n_words", F.size("words").cast("long"))
 
 
 def _inverse_frequencies(files: DataFrame, vocabulary: Sequence[str]) -> dict[str, float]:
@@ -107,8 +107,9 @@ def find_licenses(
     separately even if their ids are null or repeated, and other columns are ignored.
     """
     vocabulary = sorted({word for template in templates for word in template.words()})
-    files = _licence_words(docs, vocabulary)
-    idf = _inverse_frequencies(files, vocabulary)
-    index = small_frame(docs.sparkSession, INDEX, [_index_entry(template, idf, drift) for template in templates])
-    found = files.join(_matches(files, index, drift, min_coverage).hint("merge"), "number", "left")
-    return found.select("doc_id", "n_words", F.coalesce("matches", F.array().cast(MATCHES)).alias("matches"))
+    matches = F.coalesce("matches", F.array().cast(MATCHES)).alias("matches")
+    with written_for_now(_licence_words(docs, vocabulary)) as files:
+        idf = _inverse_frequencies(files, vocabulary)
+        index = small_frame(docs.sparkSession, INDEX, [_index_entry(template, idf, drift) for template in templates])
+        found = files.join(_matches(files, index, drift, min_coverage).hint("merge"), "number", "left")
+        return written(found.select("doc_id", "n_words", matches))

@@ -26,9 +26,10 @@ from xxhash import xxh3_128_digest
 
 from roadmart.llm.batches import run_bounds, whole_groups
 from roadmart.llm.documents import ROW_KEY, row_key, text_bytes
-from roadmart.llm.shuffles import Sieve, with_group_totals
+from roadmart.llm.shuffles import with_group_totals
 from roadmart.llm.suffix_array import repeated_starts
 from roadmart.operators.sequences import number_sessions
+from roadmart.operators.sieve import Sieve
 from roadmart.runtime import written, written_for_now
 
 SHARD_BYTES = 3 << 19
@@ -100,7 +101,7 @@ def _with_bytes(pieces: DataFrame, fragments: DataFrame) -> DataFrame:
 
     piece = F.struct("anchor", "start", "size", "weight", "crowded")
     wanted = pieces.groupBy(*FRAGMENT).agg(F.collect_list(piece).alias("piece"))
-    holders, _ = Sieve(pieces, FRAGMENT).split(fragments.drop("weight"), FRAGMENT)
+    holders = Sieve.of(pieces, FRAGMENT).passing(fragments.drop("weight"), FRAGMENT)
     return (
         holders.dropDuplicates(FRAGMENT)
         .join(wanted.hint("merge"), FRAGMENT)
@@ -195,7 +196,7 @@ def remove_repeats(docs: DataFrame, length: int = 400, shard_bytes: int = SHARD_
             .agg(F.sort_array(F.collect_list("span")).alias("spans"))
         )
 
-    touched, untouched = Sieve(spans, ROW_KEY).split(texts, ROW_KEY)
+    touched, untouched = Sieve.of(spans, ROW_KEY).split(texts, ROW_KEY)
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     cut = touched.join(spans.hint("merge"), ROW_KEY, "left").withColumn("spans", F.coalesce("spans", no_spans))
     return (

@@ -1,4 +1,4 @@
-"""Grouping and joining when one key may hold a large share of all rows, or when the rows are wide."""
+"""Grouping and joining when one key may hold a large share of all rows."""
 
 from __future__ import annotations
 
@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from roadmart.operators.joins import join_lookup
 from roadmart.runtime import written
 
-SIEVE_WORDS = 1 << 20
-
 Fold = tuple[Callable[[Column | str], Column], Column | str]
 
 
@@ -65,28 +63,3 @@ def in_tiles(rows: DataFrame, spread: Sequence[str], tile_rows: int) -> DataFram
         .repartition("tile")
         .sortWithinPartitions("tile")
     )
-
-
-class Sieve:
-    """A bit set of fixed size that tells without a shuffle which keys are certainly not in a set.
-
-    It is broadcast as at most `words` rows of two longs. A set with more keys than bits fills it up; it
-    then lets every key through to the exact step that follows, which costs time but changes no result.
-    """
-
-    def __init__(self, members: DataFrame, keys: Sequence[Column | str], words: int = SIEVE_WORDS):
-        self._words = words
-        word, bit = self._place(keys)
-        self._bits = written(members.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")))
-
-    def _place(self, keys: Sequence[Column | str]) -> tuple[Column, Column]:
-        hashed = F.xxhash64(*keys)
-        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(hashed, F.lit(64)).cast("int"))
-        return F.pmod(F.shiftright(hashed, 6), F.lit(self._words)), bit
-
-    def split(self, rows: DataFrame, keys: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
-        """The rows whose key may be in the set, and all others."""
-        word, bit = self._place(keys)
-        looked_up = rows.join(F.broadcast(self._bits), word == F.col("_word"), "left")
-        passes = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(bit) != 0
-        return looked_up.where(passes).drop("_word", "_bits"), looked_up.where(~passes).drop("_word", "_bits")

@@ -22,7 +22,8 @@ from xxhash import xxh64_intdigest
 from roadmart.llm.batches import cut_at_blanks, run_bounds, whole_groups
 from roadmart.llm.components import LINKS, LINKS_PER_TASK, component_roots, contract
 from roadmart.llm.documents import ROW_KEY, row_key, text_bytes, whole_row
-from roadmart.llm.shuffles import Sieve, in_tiles, salted_join, with_group_totals
+from roadmart.llm.shuffles import in_tiles, salted_join, with_group_totals
+from roadmart.operators.sieve import Sieve
 from roadmart.runtime import written
 
 SEED = 42
@@ -111,7 +112,7 @@ class HammingSearch:
         # Of two different segments only the greater looks for the other, which halves the probes.
         around = prints.select(own, self._balls(range(1, self.max_distance // self.segments + 1)))
         downwards = around.where(own.bitwiseXOR(flip) < own).select(own, bucket)
-        visitors, _ = Sieve(entries, ["bucket"]).split(downwards, ["bucket"])
+        visitors = Sieve.of(entries, ["bucket"]).stored().passing(downwards, ["bucket"])
         residents = entries.withColumn("is_probe", F.explode(F.lit([False, True])))
         rows = residents.unionByName(visitors.withColumn("is_probe", F.lit(True)))
 
@@ -147,7 +148,7 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 3, search: HammingSea
     """Exactly one row, with the least id, of each of the `near_copy_groups`, unchanged and with all its columns."""
     leads = F.struct(*ROW_KEY) == F.struct(*[F.col("leader")[name] for name in ROW_KEY])
     verdicts = written(_grouped(docs, shingle_words, search).select(*ROW_KEY, "group_size", leads.alias("leads")))
-    in_company = Sieve(verdicts.where(F.col("group_size") > 1), ROW_KEY)
+    in_company = Sieve.of(verdicts.where(F.col("group_size") > 1), ROW_KEY)
     contested, alone = in_company.split(docs.select(whole_row(), *row_key()), ROW_KEY)
     leaders = verdicts.where("leads").select(*ROW_KEY).distinct()
     return contested.dropDuplicates(ROW_KEY).join(leaders.hint("merge"), ROW_KEY).unionByName(alone).select("row.*")

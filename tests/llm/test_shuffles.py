@@ -1,4 +1,4 @@
-"""The helpers for hot keys and wide rows give what a plain plan gives, without its hot task."""
+"""The helpers for hot keys give what a plain plan gives, without its hot task."""
 
 from __future__ import annotations
 
@@ -11,7 +11,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from roadmart.llm.batches import coded_words, cut_at_blanks, whole_groups
-from roadmart.llm.shuffles import Sieve, in_tiles, salted_join, with_group_totals
+from roadmart.llm.shuffles import in_tiles, salted_join, with_group_totals
 from tests.settings import MANY_PARTITIONS, NO_BROADCASTS, settings
 
 
@@ -51,14 +51,6 @@ def test_each_probe_meets_each_entry_of_its_bucket_in_one_small_tile(spark, sess
     assert max(len(side) for sides in tiles.values() for side in sides) < 40
 
 
-@pytest.mark.parametrize("words, most_passing", [(1, 5000), (1 << 12, 520)])
-def test_a_sieve_loses_no_member_however_full_it_is(spark, words, most_passing):
-    passing, others = Sieve(spark.range(0, 5000, 10), ["id"], words).split(spark.range(5000), ["id"])
-    passing, others = ([row.id for row in side.collect()] for side in (passing, others))
-    assert sorted(passing + others) == list(range(5000))
-    assert set(range(0, 5000, 10)) <= set(passing) and len(passing) <= most_passing
-
-
 def test_groups_stay_whole_across_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 1, 2], [2, 2], [2, 3], [4], [4, 5, 5])]
     tables = [table["key"].to_pylist() for table in whole_groups(batches, "key")]

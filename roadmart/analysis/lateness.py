@@ -26,6 +26,10 @@ DAILY_RUNS = """array<struct<
     run_date: date, start_at: timestamp_ntz, window_rows: bigint, rejected_rows: bigint, status: string,
     mark_after: timestamp_ntz
 >>"""
+REPLAY = f"""struct<
+    runs: {DAILY_RUNS},
+    window: array<struct<stretch: timestamp_ntz, rows: bigint, rejected: bigint, latest: timestamp_ntz>>
+>"""
 
 
 @contextmanager
@@ -114,44 +118,50 @@ def _backlog_cells(arrivals: DataFrame, lookback_hours: int) -> DataFrame:
     )
 
 
-def _window_totals(cells: Column, run_date: Column, start_at: Column) -> Column:
-    def inside(cell: Column) -> Column:
-        return (cell["run_date"] <= run_date) & (start_at.isNull() | (cell["stretch"] >= start_at))
-
+def _window_totals(cells: Column) -> Column:
     def add(totals: Column, cell: Column) -> Column:
         sums = [(totals[name] + cell[name]).alias(name) for name in ("rows", "rejected")]
         return F.struct(*sums, F.greatest(totals["latest"], cell["latest"]).alias("latest"))
 
-    nothing = F.struct(F.lit(0), F.lit(0), F.lit(None)).cast(WINDOW_TOTALS)
-    return F.aggregate(F.filter(cells, inside), nothing, add)
+    return F.aggregate(cells, F.struct(F.lit(0), F.lit(0), F.lit(None)).cast(WINDOW_TOTALS), add)
 
 
 def replay_daily_loads(feed: DataFrame, lookback_hours: int = DEFAULT_LOOKBACK_HOURS) -> DataFrame:
     """The window, verdict and mark of each station's daily loads, starting with no mark.
 
-    Each run depends on the one before, so the runs are a fold over the station's cells. All days
-    and stations take one pass over the feed instead of one job per day.
+    Each run depends on the one before, so the runs are a fold over the station's landing dates. All days
+    and stations take one pass over the feed instead of one job per day. A mark never falls, so a cell that
+    has left the window is not looked at again.
     """
-    cells = F.col("cells")
 
-    def add_run(runs: Column, run_date: Column) -> Column:
-        mark = F.try_element_at(runs, F.lit(-1))["mark_after"]
+    def add_run(before: Column, landed: Column) -> Column:
+        mark = F.try_element_at(before["runs"], F.lit(-1))["mark_after"]
         start_at = minus_hours(mark, lookback_hours)
 
+        def inside(start: Column) -> Column:
+            cells = F.concat(before["window"], landed["cells"])
+            return F.filter(cells, lambda cell: start.isNull() | (cell["stretch"] >= start))
+
         def gated_run(totals: Column) -> Column:
             rows = totals["rows"]
             rejected = totals["rejected"]
             status = gate_status(rows - rejected, safe_rate(rejected, rows) < REJECTION_LIMIT)
             mark_after = F.greatest(mark, F.when(status == SUCCESS, totals["latest"]))
-            return F.array(F.struct(run_date, start_at, rows, rejected, status, mark_after)).cast(DAILY_RUNS)
+            return F.array(F.struct(landed["run_date"], start_at, rows, rejected, status, mark_after)).cast(DAILY_RUNS)
+
+        def after(window: Column) -> Column:
+            return F.struct(F.concat(before["runs"], let(_window_totals(window), gated_run)), window).cast(REPLAY)
 
-        return F.concat(runs, let(let(start_at, lambda start: _window_totals(cells, run_date, start)), gated_run))
+        return let(let(start_at, inside), after)
 
-    run_dates = F.sort_array(F.array_distinct(cells["run_date"]))
     with written_for_now(_arrivals(feed)) as arrivals:
         backlog = written(_backlog_cells(arrivals, lookback_hours))
+    replayed = F.aggregate("dates", F.struct(F.array(), F.array()).cast(REPLAY), add_run)
     return (
-        backlog.groupBy("station_id")
-        .agg(F.collect_list(F.struct("run_date", "stretch", "rows", "rejected", "latest")).alias("cells"))
-        .select("station_id", F.inline(F.aggregate(run_dates, F.array().cast(DAILY_RUNS), add_run)))
+        backlog.repartition("station_id")
+        .groupBy("station_id", "run_date")
+        .agg(F.collect_list(F.struct("stretch", "rows", "rejected", "latest")).alias("cells"))
+        .groupBy("station_id")
+        .agg(F.sort_array(F.collect_list(F.struct("run_date", "cells"))).alias("dates"))
+        .select("station_id", F.inline(replayed["runs"]))
     )

@@ -8,11 +8,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from roadmart.runtime import small_frame
+from roadmart.runtime import written
 
 SLOT_BYTES = 8
+
+# Together these bound the broadcast of hot keys at 40 MiB.
 HOT_KEYS = 10_000
-SALTS_PER_TASK = 16
+HOT_ROW_BYTES = 4096
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -64,25 +66,23 @@ def join_lookup(
 ) -> DataFrame:
     """An inner, left or left anti join with a stored lookup that has one row per key.
 
-    A lookup that is small enough is broadcast. Otherwise the rows of the `hot_keys` most frequent keys are
-    salted in proportion to their number, and only the hashes of those keys are broadcast. No other key can
-    hold more than one in `hot_keys` of the rows, so no task is left with a hot station, file or label.
+    A lookup that is small enough is broadcast. Of a larger one, only the rows of the `hot_keys` most
+    frequent keys are, and the other keys are joined in a shuffle. None of those can hold more than
+    one in `hot_keys` of the rows, so no task is left with a hot station, file or label. To bound the
+    broadcast, a key or lookup row of more than `HOT_ROW_BYTES` is left to adaptive execution.
     """
     keys = list(keys)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
 
-    key = F.xxhash64(*[F.col(name).cast(lookup.schema[name].dataType) for name in keys])
-    top = rows.groupBy(key.alias("_hot")).count().orderBy(F.desc("count")).limit(hot_keys).collect()
-    all_salts = SALTS_PER_TASK * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    per_salt = sum(count for _, count in top) // all_salts + 1
-    shares = [{"_hot": hashed, "_salts": count // per_salt + 1} for hashed, count in top if count >= per_salt]
-    hot = F.broadcast(small_frame(rows.sparkSession, "_hot long, _salts int", shares))
+    key, counts = F.struct(*keys), rows.groupBy(*keys).count()
+    too_wide = lookup.where(row_bytes(lookup) > HOT_ROW_BYTES).select(*keys).hint("merge")
+    narrow = counts.where(row_bytes(counts) <= HOT_ROW_BYTES).join(too_wide, keys, "left_anti")
+    # Written, so that both branches see the same keys even if there are ties and tasks are repeated.
+    hot = F.broadcast(written(narrow.orderBy(F.desc("count")).limit(hot_keys).select(key.alias("_hot"))))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return side.join(hot, key == F.col("_hot"), "left").withColumn("_salt", salt).drop("_hot", "_salts")
+    def with_hot_key(side: DataFrame, kind: str) -> DataFrame:
+        return side.join(hot, key == F.col("_hot"), kind)
 
-    salts = F.coalesce("_salts", F.lit(1))
-    hashable = [name for name, kind in rows.dtypes if "map<" not in kind]
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1))).hint("merge")
-    return salted(rows, F.pmod(F.hash(*hashable), salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
+    busy = with_hot_key(rows, "left_semi").join(F.broadcast(with_hot_key(lookup, "left_semi")), keys, how)
+    return busy.unionByName(with_hot_key(rows, "left_anti").join(lookup.hint("merge"), keys, how))

@@ -57,7 +57,7 @@ def baseline_alerts(feed: DataFrame, history: DataFrame, folder: str, min_rows:
     """Append an alert for each valid reading below half of its slot's mean in `history`.
 
     The means are stored on the first start and stay fixed across restarts. They are broadcast if they are
-    small; otherwise the readings of a hot slot are spread over many tasks.
+    small; otherwise those of the hot slots are, so that their readings stay out of the shuffle.
     """
     spark = feed.sparkSession
     rows = F.col("rows")

@@ -93,7 +93,11 @@ def test_sensor_faults_begin_just_beyond_their_limits(raw):
     wet = [reading(20, 1, rain_1h=300.0), reading(21, 2, rain_1h=300.1)]
     assert_rows(
         hourly.sensor_faults(raw(*stuck, *cold, *wet)).drop("station_id"),
-        [("stuck_counter", at(0), at(3), 4), ("dead_thermometer", at(11), at(12), 2), ("absurd_rain", at(21), at(21), 1)],
+        [
+            ("stuck_counter", at(0), at(3), 4),
+            ("dead_thermometer", at(11), at(12), 2),
+            ("absurd_rain", at(21), at(21), 1),
+        ],
     )
 
 
@@ -131,7 +135,8 @@ def test_a_level_shift_needs_fourteen_days_and_five_on_each_side(raw):
         return [reading(168 * week, volume, station_id=station) for week, volume in enumerate(volumes)]
 
     rows = raw(*days(1, [300] * 7 + [100] * 7), *days(2, [1400] + [0] * 13), *days(3, [300] * 7 + [100] * 6))
-    assert_rows(outliers.level_shifts(rows), [(1, 14, date(2024, 2, 19), 1.5, 0.5), (2, 14, date(2024, 2, 5), 2.8, 0.0)])
+    shifts = [(1, 14, date(2024, 2, 19), 1.5, 0.5), (2, 14, date(2024, 2, 5), 2.8, 0.0)]
+    assert_rows(outliers.level_shifts(rows), shifts)
 
 
 def test_the_calendar_counts_a_day_or_a_station_once_at_every_grain(raw):
@@ -158,7 +163,7 @@ def test_the_calendar_counts_a_day_or_a_station_once_at_every_grain(raw):
 
 def test_a_mark_is_ahead_only_beyond_the_look_back(spark, raw):
     marks = {1: at(24), 2: at(24) + SECOND, 3: at(0) - SECOND, 4: None, 6: at(0)}
-    stored = [{"feed_name": str(station), "station_id": station, "last_event_at": mark} for station, mark in marks.items()]
+    stored = [{"feed_name": str(station), "station_id": station, "last_event_at": marks[station]} for station in marks]
     readings = raw(*[reading(0, 1, station_id=station) for station in range(1, 6)])
     findings = feed_health.mark_audit(small_frame(spark, MARKS, stored), readings).select("station_id", "finding")
     assert_rows(findings, enumerate(["ok", "ahead", "behind", "unset", "unset", "no_rows"], start=1))
@@ -175,7 +180,7 @@ def test_a_resent_file_has_the_same_lines_in_the_same_order_from_the_same_statio
 
 def test_a_rejection_stays_open_until_its_own_station_makes_it_good(feed):
     later = STAMP + SECOND
-    rejected = [feed_row(at=at(0), temp="x"), feed_row(at=at(1), temp="x"), feed_row(at=at(1), temp="", landed_at=later)]
+    rejected = feed_row(at=at(0), temp="x"), feed_row(at=at(1), temp="x"), feed_row(at=at(1), temp="", landed_at=later)
     rows = feed(*rejected, feed_row(at=at(0)), feed_row(at=at(1), station_id=8), feed_row(date_time="soon"))
     assert_rows(feed_health.open_rejections(rows), [(7, at(1), 2, later)])
 

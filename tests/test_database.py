@@ -93,7 +93,8 @@ def test_only_the_rows_of_changed_files_are_sent_again(spark, warehouse):
     sent = written_until(warehouse.raw)
     merge_staged(warehouse, small_frame(spark, OBSERVATIONS, [observation("a", volume=1), observation("d")]))
     merge_staged(warehouse, small_frame(spark, OBSERVATIONS, [observation("d", volume=2)]))
-    assert_rows(rows_written_after(warehouse.raw, sent).select("observation_id", "traffic_volume"), [("a", 1), ("d", 2)])
+    changed = rows_written_after(warehouse.raw, sent)
+    assert_rows(changed.select("observation_id", "traffic_volume"), [("a", 1), ("d", 2)])
 
 
 def test_a_value_that_the_database_cannot_hold_is_reported(spark, database, caplog):

@@ -100,8 +100,10 @@ def test_a_delivery_in_two_files_is_gated_whole_whatever_the_batch_limit(spark,
 
 
 def test_the_alerts_of_a_hot_slot_come_from_many_tasks(spark, tmp_path):
-    low = [feed_row(number, traffic_volume="1") for number in range(4000)]
-    write_rows(tmp_path / "feed_rows.parquet", FEED_ROWS, low)
+    (tmp_path / "feed_rows.parquet").mkdir()
+    for part in range(4):
+        low = [feed_row(number, file_id=part, traffic_volume="1") for number in range(1000)]
+        write_rows(tmp_path / "feed_rows.parquet" / f"part-{part}.parquet", FEED_ROWS, low)
     write_rows(tmp_path / "raw_observations.parquet", OBSERVATIONS, list(map(observation, range(5))))
     with settings(spark, NO_BROADCASTS | MANY_PARTITIONS):
         per_task = streams.stream_baseline_alerts(spark, str(tmp_path)).groupBy("_metadata.file_name").count().collect()

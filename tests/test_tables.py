@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
-from pathlib import Path
 
 import duckdb
 import pytest
@@ -43,7 +42,8 @@ def table(spark, tmp_path, frame) -> Table:
 def volumes(table: Table) -> list[tuple[str, int]]:
     """The stored volumes, on which the table and an outside reader of its folder must agree."""
     stored = sorted(map(tuple, table.read().select("observation_id", "traffic_volume").collect()))
-    assert stored == sorted(duckdb.sql(f"SELECT observation_id, traffic_volume FROM '{table.path}/**/*.parquet'").fetchall())
+    outside = duckdb.sql(f"SELECT observation_id, traffic_volume FROM '{table.path}/**/*.parquet'")
+    assert stored == sorted(outside.fetchall())
     return stored
 
 
@@ -68,8 +68,9 @@ def test_an_upsert_overwrites_and_keeps_nulls_too(spark, tmp_path):
     columns = "key string, value int, place int"
     table = Table(spark, str(tmp_path / "plain"), columns)
     table.overwrite(spark.createDataFrame([("a", 1, None), ("b", 2, 20), ("c", 3, 30)], columns))
+    batch = spark.createDataFrame([("a", 7, 70), ("b", None, 80), ("d", 9, 90)], columns)
     for _ in range(2):
-        upsert_into(table, spark.createDataFrame([("a", 7, 70), ("b", None, 80), ("d", 9, 90)], columns), ["key"], ["place"])
+        upsert_into(table, batch, ["key"], ["place"])
         assert_rows(table.read(), [("a", 7, None), ("b", None, 20), ("c", 3, 30), ("d", 9, 90)])
 
 

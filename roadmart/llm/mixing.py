@@ -107,13 +107,14 @@ class Mix:
         blocks = F.sequence(F.expr(f"offset div {tokens}"), F.expr(f"(offset + size - 1) div {tokens}"))
         block_start = F.col("block") * tokens
         start, end = F.greatest(offset, block_start), F.least(offset + F.col("size"), block_start + F.col("used"))
+        places = {"position": start - block_start, "first_word": start - offset, "n_words": end - start}
         return (
             self.layout.where(F.col("size") > 0)
             .withColumn("block", F.explode(blocks))
             .join(self.slots().hint("merge"), ["stream", "block"])
             .where(start < end)
-            .withColumns({"position": start - block_start, "first_word": start - offset, "n_words": end - start})
-            .select("shard", "slot", "position", "doc_id", "epoch", "first_word", "n_words", "size", "number", *DOCUMENT)
+            .withColumns(places)
+            .select("shard", "slot", "doc_id", "epoch", *places, "size", "number", *DOCUMENT)
         )
 
     def usage(self) -> DataFrame:

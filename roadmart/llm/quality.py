@@ -59,7 +59,7 @@ class Ftrl:
 
 
 def _examples(docs: DataFrame, labels: DataFrame, ngrams: HashedNgrams, max_examples: int) -> DataFrame:
-    """The vector and label of a sample of labelled ids. Its size bounds the broadcast, so no text is shuffled."""
+    """The vector and label of a sample of labelled ids. Its size bounds the broadcast; no other text is shuffled."""
 
     @F.arrow_udf(VECTOR)
     def vector(texts: pa.Array) -> pa.Array:

@@ -51,7 +51,7 @@ def odd_docs() -> list[Doc]:
         Doc(202, ""),
         Doc(203, " \t\r\n\x0b\x0c"),
         Doc(204, "One"),
-        Doc(205, "  ÉCLAIR İstanbul K 😀\x00 x y\x1cz é ́a ΟΔΟΣ it's 2024!?\n"),
+        Doc(205, "  ÉCLAIR\u00a0İstanbul \u212a 😀\x00 x\u2003y\x1cz e\u0301 \u0301a ΟΔΟΣ it's 2024!?\n"),
         Doc(2**62, prose(dice, 30_000), "Books"),
     ]
 

@@ -40,7 +40,7 @@ def test_secret_scan(spark, corpus):
 def test_certain_secrets_are_found_in_any_jumble_and_stay_among_the_spans(spark, tmp_path):
     dice = random.Random(4)
     bits = [
-        "token", "API_KEY", "apikey", "PassWd", "toKen", "ſecret", "=", " = ", ": '", '"', " ", "😀", "\n",
+        "token", "API_KEY", "apikey", "PassWd", "to\u212aen", "ſecret", "=", " = ", ": '", '"', " ", "😀", "\n",
         "1234567", "abcdefgh", "0a" * 15, "f", "AKIA", KEY_ID, KEY_ID[:15], "user=", "https://",
     ]
     docs = numbered("".join(dice.choices(bits, k=60)) for _ in range(300))

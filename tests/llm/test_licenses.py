@@ -43,7 +43,7 @@ def test_license_scan(spark, corpus):
 def test_names_count_at_every_place_where_their_words_follow_each_other(spark, tmp_path):
     texts = [
         "cc by", "by cc", "CC-BY cc_by cc cc by by", "MIT\n\nLicense", "mit the license", "MİT license", "emit license",
-        "apache licenses", "apache license", "gnu general public", "general public license",
+        "apache licenses", "apache\u00a0license", "gnu general public", "general public license",
         "x GNU General Public License; apache license mit license", "license", "mit cc by " * 40_000,
     ]
     docs = numbered(texts) * 2

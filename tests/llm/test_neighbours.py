@@ -18,7 +18,8 @@ from tests.llm.corpus import write_table
 
 def write_vectors(folder, rows: list[tuple]) -> str:
     schema = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float32())})
-    return write_table(folder, "embeddings", pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    return write_table(folder, "embeddings", table)
 
 
 def recall_of(result, folder: str) -> float:

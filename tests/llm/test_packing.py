@@ -67,16 +67,15 @@ def test_packed_sequences(spark, corpus):
 
 @pytest.mark.parametrize("name, drops_blanks", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_every_piece_can_be_read_back_from_its_sequence(spark, tmp_path, name, drops_blanks):
-    docs = odd_docs() + numbered(["a<|endoftext|>b <|ENDOFTEXT|>", "they 're\n\n'd x\u0085y   z"])
+    docs = odd_docs() + numbered(["a<|endoftext|>b <|ENDOFTEXT|>", "they 're\n\n'd x\u0085y \u00a0 z"])
     pieces = token_pieces(frame(spark, tmp_path, docs), Vocabulary(tokenizer_path(name), 2, drops_blanks), 100)
     placed = pack(pieces, 100, shard_pieces=200)
     sequences = {row["sequence_id"]: row for row in records(assemble(placed, 100, pad_id=7))}
     rows = records(placed)
-    read_back = [
-        (row["doc_id"], row["start"], row["doc_tokens"], sequences[row["sequence_id"]]["ids"][first:][: len(row["ids"])])
-        for row in rows
-        for first in [4 * row["offset"]]
-    ]
+    read_back = []
+    for row in rows:
+        from_offset = sequences[row["sequence_id"]]["ids"][4 * row["offset"] :]
+        read_back.append((row["doc_id"], row["start"], row["doc_tokens"], from_offset[: 4 * row["length"]]))
     assert Counter(read_back) == Counter(plain_pieces(docs, name, 100))
     assert sorted(filled_sequences(rows, 100)) == sorted(row["n_tokens"] for row in sequences.values())
     for row in sequences.values():

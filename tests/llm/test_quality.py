@@ -41,7 +41,8 @@ def test_quality_scores(spark, sample_dir):
     assert len(rows) == pq.read_table(f"{sample_dir}/documents.parquet").num_rows
     assert all(row.held_out == is_held_out(row.doc_id) and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        unseen = [row for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean([row.predicted == label for row in unseen]) > 0.9
 
 
 def test_odd_rows_are_scored_and_held_out_labels_change_nothing(spark, tmp_path):

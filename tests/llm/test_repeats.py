@@ -77,7 +77,8 @@ def test_a_repeat_needs_its_full_length_within_one_text(spark, tmp_path):
 def test_crowded_anchors_and_periodic_texts_lose_no_repeat(spark, tmp_path, length, shard_bytes):
     dice = random.Random(length)
     passage = prose(dice, 25)
-    texts = [f"{prose(dice, 9)} {passage[dice.randrange(70) : dice.randrange(70, 160)]} {prose(dice, 9)}" for _ in range(90)]
+    excerpts = [passage[dice.randrange(70) : dice.randrange(70, 160)] for _ in range(90)]
+    texts = [f"{prose(dice, 9)} {excerpt} {prose(dice, 9)}" for excerpt in excerpts]
     texts += ["".join(dice.choice(["a", "b", "ab"]) * dice.randrange(40) for _ in range(6)) for _ in range(60)]
     docs = numbered(texts)
     assert_as_counted(remove_repeats(frame(spark, tmp_path, docs), length, shard_bytes), docs, length)

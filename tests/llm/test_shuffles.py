@@ -59,8 +59,8 @@ def test_groups_stay_whole_across_batches():
 
 
 def test_words_are_parted_by_ascii_blanks_only():
-    texts = ["skipped", "", " a\tb\x0b\x0ca \r\n", " ", "x y\x1cz"]
+    texts = ["skipped", "", " a\tb\x0b\x0ca \r\n", " ", "x\u00a0y\x1cz"]
     words, codes, bounds = coded_words(pa.array(texts)[1:])
     split = [words.take(codes[start:end]).to_pylist() for start, end in zip(bounds, bounds[1:])]
-    assert split == [[], ["a", "b", "a"], [], ["x y\x1cz"]]
+    assert split == [[], ["a", "b", "a"], [], ["x\u00a0y\x1cz"]]
     assert list(cut_at_blanks(b"one two\nthree four", 5)) == [b"one two", b"\nthree", b" four"]

@@ -70,7 +70,8 @@ def test_every_link_is_found_wherever_its_bits_differ(spark, search):
     prints |= {0xABCD << 40 | dice.getrandbits(20) for _ in range(120)}
     signed = {value - (value >> 63 << 64) for value in prints}
     found = search.roots(small_frame(spark, "fingerprint long", [{"fingerprint": value} for value in signed]))
-    assert_rows(found, [(member, min(group)) for group in linked_groups(signed, search.max_distance) for member in group])
+    groups = linked_groups(signed, search.max_distance)
+    assert_rows(found, [(member, min(group)) for group in groups for member in group])
 
 
 def test_components_meet_although_no_task_sees_all_their_links(spark):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from roadmart.runtime import written
 
-WORDS = 1 << 20
+WORDS_SETTING = "spark.roadmart.sieve.words"
+DEFAULT_WORDS = 1 << 20
 BITS_PER_KEY = 3
 
 
@@ -28,8 +29,8 @@ def _place(keys: Sequence[str], words: int) -> tuple[Column, Column]:
 class Sieve:
     """Tells without a shuffle which keys are certainly not in a set. Keys must have the same types on both sides.
 
-    It is broadcast as at most `words` rows of two longs, whatever the size of the set. A set with many more keys
-    than that fills it up; it then lets every key through to the exact step that follows, which costs time but
+    It is broadcast as at most `words` rows of two longs, whatever the size of the set. Beyond some ten keys to a
+    word it fills up; it then lets ever more keys through to the exact step that follows, which costs time but
     changes no result.
     """
 
@@ -37,8 +38,9 @@ class Sieve:
     words: int
 
     @classmethod
-    def of(cls, members: DataFrame, keys: Sequence[str], words: int = WORDS) -> Sieve:
-        """The sieve that passes the `keys` of `members`."""
+    def of(cls, members: DataFrame, keys: Sequence[str], words: int | None = None) -> Sieve:
+        """The sieve that passes the `keys` of `members`. Its size is `spark.roadmart.sieve.words` unless given."""
+        words = words or int(members.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
         word, mask = _place(keys, words)
         return cls(members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")), words)
 

@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,7 +39,6 @@ HASHED_AT_ONCE = 1 << 16
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 FRAGMENT = [*ROW_KEY, "origin"]
-PLACE = [*ROW_KEY, "start"]
 PIECES = "array<struct<offset: int, size: int, anchor: bigint, periodic: boolean, digest: binary>>"
 
 
@@ -63,14 +63,18 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def _cut(data: bytes, length: int, anchor_bytes: int) -> Iterator[tuple]:
-    """A text's pieces. One is `periodic` if it holds its anchor twice, so that it may repeat within itself."""
+    """A text's pieces. One is `periodic` if it holds its anchor twice, so that it may repeat within itself.
+
+    A long run of one anchor is cut into pieces of equal size, which then fold into few.
+    """
     choices = length - anchor_bytes + 1
     for origin in range(0, len(data) - length + 1, HASHED_AT_ONCE):
         part = data[origin : origin + HASHED_AT_ONCE + length - 1]
         hashes = _string_hashes(part, anchor_bytes)
         anchors = _sliding_minimum(hashes, choices)
         signed, bounds = anchors.view(np.int64), run_bounds(anchors).tolist()
-        for start, stop in zip(bounds, bounds[1:]):
+        starts = [start for first, end in pairwise(bounds) for start in range(first, end, choices)]
+        for start, stop in pairwise([*starts, len(anchors)]):
             piece = part[start : stop + length - 1]
             periodic = np.count_nonzero(hashes[start : stop + choices - 1] == anchors[start]) > 1
             yield origin + start, len(piece), int(signed[start]), bool(periodic), xxh3_128_digest(piece)
@@ -85,7 +89,8 @@ def _pieces(fragments: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
         return pa.array([list(_cut(text.as_py(), length, anchor_bytes)) for text in texts], arrow_type)
 
     pieces = fragments.select(*FRAGMENT, "weight", F.inline(cut("data")))
-    return pieces.withColumn("start", F.col("origin") + F.col("offset")).drop("offset")
+    placed = {"start": F.col("origin") + F.col("offset"), "number": F.monotonically_increasing_id()}
+    return pieces.withColumns(placed).drop("offset")
 
 
 def _with_bytes(pieces: DataFrame, fragments: DataFrame) -> DataFrame:
@@ -129,7 +134,7 @@ def _sort_shards(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa.
         anchors = run_bounds(pieces["anchor"].to_numpy())
         bytes_before = np.concatenate([[0], np.cumsum(pieces["size"].to_numpy())])[anchors[:-1]]
         shards = anchors[run_bounds(bytes_before // SORTED_AT_ONCE)]
-        ranges = [_shard_repeats(pieces[start:end], length) for start, end in zip(shards, shards[1:])]
+        ranges = [_shard_repeats(pieces[start:end], length) for start, end in pairwise(shards)]
         yield from pa.concat_tables(ranges).combine_chunks().to_batches()
 
 
@@ -143,15 +148,15 @@ def _repeated_ranges(
 
     anchor_bytes, *longer = anchor_sizes
     with written_for_now(_pieces(fragments, length, anchor_bytes)) as pieces:
-        counted = with_group_totals(pieces, ["anchor"], PLACE, sharers=(F.sum, "weight"))
+        counted = with_group_totals(pieces, ["anchor"], ["number"], sharers=(F.sum, "weight"))
         shared = stored(counted.where((F.col("sharers") > 1) | F.col("periodic")))
 
-    place = F.struct(*PLACE)
-    folded = stored(with_group_totals(shared, ["digest"], PLACE, copies=(F.sum, "weight"), first=(F.min, place)))
-    yield folded.where(F.col("copies") > 1).select(*PLACE, (F.col("start") + F.col("size")).alias("end"))
+    folds = {"copies": (F.sum, "weight"), "first": (F.min, "number")}
+    folded = stored(with_group_totals(shared, ["digest"], ["number"], **folds))
+    yield folded.where(F.col("copies") > 1).select(*ROW_KEY, "start", (F.col("start") + F.col("size")).alias("end"))
 
     # An anchor is settled already if every one of its pieces has a copy.
-    distinct = folded.where(place == F.col("first")).withColumn("weight", F.col("copies"))
+    distinct = folded.where(F.col("number") == F.col("first")).withColumn("weight", F.col("copies"))
     sized = with_group_totals(distinct, ["anchor"], ["digest"], load=(F.sum, "size"), rarest=(F.min, "weight"))
     crowded = (F.col("load") > shard_bytes) & F.lit(bool(longer))
     unsettled = sized.where(F.col("rarest") == 1)

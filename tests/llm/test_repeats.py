@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from roadmart.llm import jobs
 from roadmart.llm.repeats import remove_repeats
-from roadmart.llm.suffix_array import suffix_array
+from roadmart.llm.suffix_array import MAX_SYMBOLS, suffix_array
 from tests.compare import assert_rows
 from tests.llm.corpus import Doc, frame, numbered, prose
 
@@ -82,3 +82,11 @@ def test_crowded_anchors_and_periodic_texts_lose_no_repeat(spark, tmp_path, leng
     texts += ["".join(dice.choice(["a", "b", "ab"]) * dice.randrange(40) for _ in range(6)) for _ in range(60)]
     docs = numbered(texts)
     assert_as_counted(remove_repeats(frame(spark, tmp_path, docs), length, shard_bytes), docs, length)
+
+
+def test_runs_of_one_byte_fit_a_shard_however_many_lengths_they_have(spark, tmp_path):
+    sizes = range(400, 2700)
+    assert sum(sizes) > MAX_SYMBOLS
+    docs = frame(spark, tmp_path, [Doc(size, f"{chr(size)}{'-' * size}") for size in sizes])
+    left = remove_repeats(docs, shard_bytes=10_000).selectExpr("octet_length(kept) <= 2 AS only_the_letter")
+    assert_rows(left.groupBy("only_the_letter").count(), [(True, len(sizes))])

@@ -5,6 +5,7 @@ The datasets are `documents` (doc_id, text, source), `labels` (doc_id, quality)
 
 from __future__ import annotations
 
+import logging
 import os
 from collections.abc import Sequence
 
@@ -24,6 +25,8 @@ from roadmart.llm.simhash import HammingSearch, near_copy_groups
 from roadmart.llm.tokens import Vocabulary, token_pieces
 from roadmart.sources.datasets import dataset_path
 
+log = logging.getLogger(__name__)
+
 REPEAT_BYTES = 400
 QUERY_EVERY = 50
 NEIGHBOURS = 5
@@ -101,7 +104,9 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest embeddings, by cosine, of every embedding whose id is divisible by 50."""
     vectors = _read(spark, data_dir, "embeddings")
-    return NeighbourIndex.fit(vectors, NEIGHBOURS).search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
+    index = NeighbourIndex.fit(vectors, NEIGHBOURS)
+    log.info("%d probes per table reach a recall of %.3f on the sample", index.probes, index.sampled_recall)
+    return index.search(vectors.where(F.col("vec_id") % QUERY_EVERY == 0))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

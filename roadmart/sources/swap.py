@@ -57,11 +57,11 @@ class Swap:
             for name in plan["replaced"]:
                 if not old.contains(name):
                     target.move(name, old)
-            for name in new.names():
+            for name in sorted(set(new.names()) - {"_SUCCESS"}):
                 if target.contains(name):
                     for file in (new / name).names():
                         new.move(f"{name}/{file}", target)
-                elif name != "_SUCCESS":
+                else:
                     new.move(name, target)
             self._work.move(PLAN_FILE, write)
 

@@ -51,6 +51,8 @@ class Table:
         """What the last write noted. Its `filling` stays the same until all rows are replaced."""
         folder = self._folder()
         notes = json.loads(folder.read_text(NOTES_FILE)) if folder.contains(NOTES_FILE) else {}
+        if not notes and self.parts():
+            raise ValueError(f"{self.path} holds files that were not written as this table")
         if notes.get("grain", self.grain) != self.grain:
             raise ValueError(f"{self.path} is filed by {notes['grain']}, not by {self.grain}")
         return notes

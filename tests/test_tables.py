@@ -53,6 +53,12 @@ def test_a_table_needs_a_schema_to_be_read_before_its_first_write(spark, tmp_pat
         Table(spark, str(tmp_path / "untyped")).read()
 
 
+def test_a_folder_of_foreign_files_is_not_taken_for_a_table(spark, tmp_path, frame):
+    frame(*FIRST_ROWS).write.parquet(str(tmp_path / "foreign"))
+    with pytest.raises(ValueError, match="not written as this table"):
+        Table(spark, str(tmp_path / "foreign"), OBSERVATIONS, "observed_at").append(frame())
+
+
 @pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
 def test_an_upsert_rewrites_only_files_with_a_match(spark, table, frame, session):
     january, february = sorted(data_files(table))

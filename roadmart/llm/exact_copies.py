@@ -1,8 +1,8 @@
 """Find identical texts by progressive refinement, with built-in functions only.
 
 Texts are grouped by length, those that share a length by a hash of their first bytes, and only those that
-share both are hashed in full. The surviving groups of a step reach the next scan as a `Sieve`, so a text that
-is known to be unique is never shuffled.
+share both are hashed in full. The first two steps work on a narrow table of signatures. Their surviving groups
+reach the second scan of the texts as a `Sieve`, so a text that is known to be unique is never shuffled.
 """
 
 from __future__ import annotations
@@ -15,32 +15,36 @@ from pyspark.sql import functions as F
 from roadmart.llm.documents import text_bytes
 from roadmart.llm.shuffles import with_group_totals
 from roadmart.operators.sieve import Sieve
-from roadmart.runtime import written
+from roadmart.runtime import written, written_for_now
 
 PREFIX_BYTES = 256
+SIGNATURE = ["length", "prefix_hash"]
 
 
-def _shared(texts: DataFrame, keys: Sequence[str]) -> Sieve:
-    return Sieve.of(texts.groupBy(*keys).count().where(F.col("count") > 1), keys)
-
-
-def _grouped(docs: DataFrame, columns: Sequence[Column | str], prefix_bytes: int) -> DataFrame:
-    """`columns` as the struct `row`, with `keep_id`, `group_size` and `kept`."""
-    texts = docs.select(F.struct(*columns).alias("row"), "doc_id", text_bytes().alias("data")).withColumns(
+def _signed(docs: DataFrame, columns: Sequence[Column | str], prefix_bytes: int) -> DataFrame:
+    """`columns` as the struct `row`, with the text as `data` and its `SIGNATURE`."""
+    return docs.select(F.struct(*columns).alias("row"), "doc_id", text_bytes().alias("data")).withColumns(
         {"length": F.octet_length("data"), "prefix_hash": F.xxhash64(F.substring("data", 1, prefix_bytes))}
     )
-    by_length, by_prefix = ["length"], ["length", "prefix_hash"]
-    same_length = _shared(texts, by_length).passing(texts, by_length)
-    same_prefix, unique = _shared(same_length, by_prefix).stored().split(texts, by_prefix)
 
+
+def _shared(signatures: DataFrame, keys: Sequence[str]) -> Sieve:
+    return Sieve.of(signatures.groupBy(*keys).count().where(F.col("count") > 1), keys)
+
+
+def _surviving_groups(signatures: DataFrame) -> Sieve:
+    same_length = _shared(signatures, ["length"]).passing(signatures, ["length"])
+    return _shared(same_length, SIGNATURE).stored()
+
+
+def _grouped_by_full_hash(survivors: DataFrame) -> DataFrame:
+    """Each `row` with `keep_id`, `group_size` and `kept`."""
     # Stored, so that the row numbers that break ties stay as they are when a task runs again.
     full_hash, number = F.unhex(F.sha2("data", 256)), F.monotonically_increasing_id()
-    hashed = written(same_prefix.select("row", "doc_id", full_hash.alias("full_hash"), number.alias("number")))
-    standing = F.struct("doc_id", "number")
+    hashed = written(survivors.select("row", "doc_id", full_hash.alias("full_hash"), number.alias("number")))
+    standing, best = F.struct("doc_id", "number"), F.col("best")
     groups = with_group_totals(hashed, ["full_hash"], ["number"], group_size=(F.sum, F.lit(1)), best=(F.max, standing))
-    return groups.select(
-        "row", F.col("best.doc_id").alias("keep_id"), "group_size", (standing == F.col("best")).alias("kept")
-    ).union(unique.select("row", "doc_id", F.lit(1).cast("long"), F.lit(True)))
+    return groups.select("row", best.doc_id.alias("keep_id"), "group_size", (standing == best).alias("kept"))
 
 
 def mark_copies(
@@ -51,9 +55,18 @@ def mark_copies(
     Of identical texts the row with the largest id is kept, and of repeated rows exactly one. A null id is
     the smallest, and a null text is empty. Columns that are not asked for are ignored.
     """
-    return _grouped(docs, columns, prefix_bytes).select("row.*", "keep_id", "group_size", "kept")
+    texts = _signed(docs, columns, prefix_bytes)
+    signatures = written(texts.drop("data"))
+    surviving = _surviving_groups(signatures)
+    _, unique = surviving.split(signatures, SIGNATURE)
+    alone = unique.select("row", "doc_id", F.lit(1).cast("long"), F.lit(True))
+    marked = _grouped_by_full_hash(surviving.passing(texts, SIGNATURE)).union(alone)
+    return marked.select("row.*", "keep_id", "group_size", "kept")
 
 
 def drop_copies(docs: DataFrame, prefix_bytes: int = PREFIX_BYTES) -> DataFrame:
     """The rows that `mark_copies` keeps, unchanged and with all their columns."""
-    return _grouped(docs, ["*"], prefix_bytes).where("kept").select("row.*")
+    texts = _signed(docs, ["*"], prefix_bytes)
+    with written_for_now(texts.select(SIGNATURE)) as signatures:
+        survivors, unique = _surviving_groups(signatures).split(texts, SIGNATURE)
+    return _grouped_by_full_hash(survivors).where("kept").select("row.*").union(unique.select("row.*"))

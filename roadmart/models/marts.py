@@ -16,7 +16,8 @@ HOURLY_MART = "mart_hourly_patterns"
 WEATHER_MART = "mart_weather_impact"
 CONGESTION_MART = "mart_congestion_profile"
 
-HOUR_OF_WEEK = ("iso_day_of_week", "hour_of_day", "is_weekend")
+HOUR_OF_DAY = ("hour_of_day", "is_weekend")
+HOUR_OF_WEEK = ("iso_day_of_week", *HOUR_OF_DAY)
 VOLUME_TOTALS = ("observation_count", "total_volume", "heavy_rows")
 
 
@@ -48,12 +49,15 @@ def heavy_rate() -> Column:
     return rate.alias("heavy_traffic_rate_percent")
 
 
-def mart_hourly_patterns(fact: DataFrame, *keys: str, weight: Column | int = 1) -> DataFrame:
+def hourly_figures(totals: DataFrame, *keys: str) -> DataFrame:
+    """The hourly mart's columns from volume totals with their median."""
+    return totals.select(*keys, *HOUR_OF_DAY, "observation_count", mean_volume(), "median_traffic_volume", heavy_rate())
+
+
+def mart_hourly_patterns(fact: DataFrame, *keys: str) -> DataFrame:
     """Mean, exact median and heavy share by hour for weekdays and weekends, optionally per `keys`."""
-    groups = [*keys, "hour_of_day", "is_weekend"]
-    median = exact_median("traffic_volume", weight).alias("median_traffic_volume")
-    totals = fact.groupBy(groups).agg(*volume_totals(weight), median)
-    return totals.select(*groups, "observation_count", mean_volume(), "median_traffic_volume", heavy_rate())
+    median = exact_median("traffic_volume").alias("median_traffic_volume")
+    return hourly_figures(fact.groupBy(*keys, *HOUR_OF_DAY).agg(*volume_totals(), median), *keys)
 
 
 def weather_totals() -> list[Column]:
@@ -74,28 +78,6 @@ def weather_figures(totals: DataFrame) -> DataFrame:
     )
 
 
-def mart_cells(readings: DataFrame, weather: Sequence[str] = ("weather_key",)) -> DataFrame:
-    """All that the marts and the dashboard need, from one scan; see `hour_cells` and `weather_cells`."""
-    by_hour = [*HOUR_OF_WEEK, "volume"]
-    dates = F.min("observation_date").alias("min_date"), F.max("observation_date").alias("max_date")
-    return (
-        readings.withColumn("volume", F.col("traffic_volume"))
-        .groupingSets([by_hour, list(weather)], *by_hour, *weather)
-        .agg(*weather_totals(), *dates, (F.grouping("volume") == 0).alias("by_hour"))
-        .withColumnRenamed("volume", "traffic_volume")
-    )
-
-
-def hour_cells(cells: DataFrame) -> DataFrame:
-    """The totals and dates per hour of the week and volume: at most 168 x 10,001 rows."""
-    return cells.where("by_hour")
-
-
-def weather_cells(cells: DataFrame) -> DataFrame:
-    """The totals per weather condition."""
-    return cells.where("NOT by_hour")
-
-
 def mart_weather_impact(keyed_totals: DataFrame, dim_weather: DataFrame) -> DataFrame:
     """Traffic and temperature per weather condition, from the fact's weather totals per key.
 
@@ -117,11 +99,46 @@ def weather_mart_of_staging(staging: DataFrame) -> DataFrame:
     return weather_mart_of_labels(staging.groupBy(*WEATHER_LABELS).agg(*weather_totals()))
 
 
+def congestion_figures(totals: DataFrame) -> DataFrame:
+    """The congestion mart's columns from volume totals with their peak."""
+    return totals.select(*HOUR_OF_WEEK, "observation_count", mean_volume(), heavy_rate(), "peak_traffic_volume")
+
+
 def mart_congestion_profile(fact: DataFrame, weight: Column | int = 1) -> DataFrame:
     """Mean, heavy share and peak for each hour of the week. A row stands for `weight` observations."""
     peak = F.max("traffic_volume").alias("peak_traffic_volume")
-    totals = fact.groupBy(*HOUR_OF_WEEK).agg(*volume_totals(weight), peak)
-    return totals.select(*HOUR_OF_WEEK, "observation_count", mean_volume(), heavy_rate(), "peak_traffic_volume")
+    return congestion_figures(fact.groupBy(*HOUR_OF_WEEK).agg(*volume_totals(weight), peak))
+
+
+def all_mart_totals(readings: DataFrame, weather: Sequence[str] = ("weather_key",)) -> DataFrame:
+    """The totals of all three marts, with their range of dates, from one scan; `totals_for` picks one mart's.
+
+    Readings are first counted per weather condition, and per hour of the week and volume. That leaves at most
+    168 x 10,001 rows from which to take the medians.
+    """
+    by_volume, by_hour, volume = [*HOUR_OF_WEEK, "volume"], F.col("by_hour"), F.col("volume")
+    dates = F.min("observation_date").alias("first"), F.max("observation_date").alias("last")
+    cells = (
+        readings.withColumn("volume", F.col("traffic_volume"))
+        .groupingSets([by_volume, list(weather)], *by_volume, *weather)
+        .agg(*weather_totals(), *dates, (F.grouping(volume) == 0).alias("by_hour"))
+    )
+    finest = ["by_hour", *HOUR_OF_WEEK, *weather]
+    mart = F.when(F.grouping_id() == 0, F.when(by_hour, CONGESTION_MART).otherwise(WEATHER_MART))
+    return cells.groupingSets([finest, ["by_hour", *HOUR_OF_DAY]], *finest).agg(
+        mart.when(by_hour, HOURLY_MART).alias("mart"),
+        exact_median(volume, F.col("observation_count")).alias("median_traffic_volume"),
+        F.max(volume).alias("peak_traffic_volume"),
+        F.min("first").alias("min_date"),
+        F.max("last").alias("max_date"),
+        F.sum("total_hundredths").alias("total_hundredths"),
+        *summed_totals(),
+    )
+
+
+def totals_for(mart: str, all_totals: DataFrame) -> DataFrame:
+    """The rows of `all_mart_totals` that belong to the named mart."""
+    return all_totals.where(F.col("mart") == mart)
 
 
 def calendar_rollup(fact: DataFrame) -> DataFrame:

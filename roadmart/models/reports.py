@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from roadmart.functions.text import title
-from roadmart.models.marts import heavy_rate, hour_cells, mean_volume, summed_totals, volume_totals
+from roadmart.models.marts import HOURLY_MART, heavy_rate, mean_volume, summed_totals, totals_for, volume_totals
 
 # The weather panel shows this many conditions, each with at least this many observations.
 WEATHER_PANEL_ROWS = 8
@@ -42,10 +42,10 @@ def hourly_totals(fact: DataFrame) -> DataFrame:
     return fact.groupBy("hour_of_day").agg(*volume_totals(), *dates)
 
 
-def hourly_totals_of_cells(cells: DataFrame) -> DataFrame:
-    """The `hourly_totals` that follow from `mart_cells`."""
+def hourly_totals_of(all_totals: DataFrame) -> DataFrame:
+    """The `hourly_totals` that follow from `all_mart_totals`."""
     dates = F.min("min_date").alias("min_date"), F.max("max_date").alias("max_date")
-    return hour_cells(cells).groupBy("hour_of_day").agg(*summed_totals(), *dates)
+    return totals_for(HOURLY_MART, all_totals).groupBy("hour_of_day").agg(*summed_totals(), *dates)
 
 
 def headline_of(hours: DataFrame) -> DataFrame:

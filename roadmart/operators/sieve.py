@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ DEFAULT_WORDS = 1 << 20
 BITS_PER_KEY = 3
 
 
-def _place(keys: Sequence[str], words: int) -> tuple[Column, Column]:
+@cache
+def _place(words: int, *keys: str) -> tuple[Column, Column]:
     """The word of a key, and its bits there."""
     hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
     mask = F.lit(0).cast("long")
@@ -41,7 +43,7 @@ class Sieve:
     def of(cls, members: DataFrame, keys: Sequence[str], words: int | None = None) -> Sieve:
         """The sieve that passes the `keys` of `members`. Its size is `spark.roadmart.sieve.words` unless given."""
         words = words or int(members.sparkSession.conf.get(WORDS_SETTING, str(DEFAULT_WORDS)))
-        word, mask = _place(keys, words)
+        word, mask = _place(words, *keys)
         return cls(members.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")), words)
 
     def stored(self) -> Sieve:
@@ -50,7 +52,7 @@ class Sieve:
 
     def split(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
         """The rows whose key may be in the set, and all others."""
-        word, mask = _place(keys, self.words)
+        word, mask = _place(self.words, *keys)
         looked_up = rows.join(F.broadcast(self.bits), word == F.col("_word"), "left")
         passes = F.coalesce(F.col("_bits"), F.lit(0)).bitwiseAND(mask) == mask
         return looked_up.where(passes).drop("_word", "_bits"), looked_up.where(~passes).drop("_word", "_bits")

@@ -5,7 +5,8 @@ batch matches. Everything after that joins with these matches, which are mostly
 or the table. Only files that hold a match are rewritten, so a batch of new keys costs no rewrite at all.
 
 Each function evaluates its batch more than once, so write or cache a batch that is costly to compute.
-Pass `same_period` when a key can only match within its own period, to search no other.
+Pass `same_period` when a key can only match within its own period, to search no other. Turn `gather` off
+when each task's rows lie in few periods, to spare the batch a shuffle.
 """
 
 from __future__ import annotations
@@ -48,19 +49,16 @@ class Matches:
         """Those of some rows that have none of the matched keys."""
         return unmatched(rows, as_join_side(self.rows, self.fit_broadcast), self.keys) if self.count else rows
 
-    def replace_with(self, arriving: DataFrame) -> int:
+    def replace_with(self, arriving: DataFrame, gather: bool = True) -> int:
         """Store the arriving rows in place of the matches, and give the number of those."""
         table = self.table
-        if not self.count:
-            table.append(arriving)
-            return 0
-        survivors = self.others(table.scan(self.files).drop(PERIOD))
-        arriving = arriving.select(survivors.columns)
-        # After a broadcast join the survivors still lie in order of time.
-        if self.fit_broadcast:
-            table.replace(self.files, survivors.union(table.gathered(arriving)))
-        else:
-            table.replace(self.files, table.gathered(survivors.union(arriving)))
+        stored = table.gathered(arriving) if gather else arriving
+        if self.count:
+            # After a broadcast join the survivors still lie in order of time.
+            survivors = self.others(table.scan(self.files).drop(PERIOD))
+            ordered = survivors if self.fit_broadcast else table.gathered(survivors)
+            stored = ordered.union(stored.select(survivors.columns))
+        table.replace(self.files, stored)
         return self.count
 
 
@@ -86,18 +84,24 @@ def matching(
     return located(table, matched(candidates, as_join_side(sought, small=False), keys), keys)
 
 
-def delete_insert_into(table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False) -> int:
+def delete_insert_into(
+    table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False, gather: bool = True
+) -> int:
     """Delete the stored rows that have a key of the batch, insert the batch, and count the deleted."""
-    with matching(table, batch, keys, same_period=same_period) as matches:
-        return matches.replace_with(batch)
+    return upsert_into(table, batch, keys, same_period=same_period, gather=gather)
 
 
 def upsert_into(
-    table: Table, batch: DataFrame, keys: Sequence[str], keep: Sequence[str] = (), same_period: bool = False
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    keep: Sequence[str] = (),
+    same_period: bool = False,
+    gather: bool = True,
 ) -> int:
     """Insert new keys, overwrite matched ones except for their `keep` columns, and count the matched."""
     with matching(table, batch, keys, keep, same_period) as matches:
-        return matches.replace_with(matches.pass_on(batch, keep))
+        return matches.replace_with(matches.pass_on(batch, keep), gather)
 
 
 def upsert_newer_into(table: Table, batch: DataFrame, keys: Sequence[str], stamp: str) -> None:

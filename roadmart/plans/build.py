@@ -47,7 +47,7 @@ def build_fact(warehouse: Warehouse, full: bool = False) -> None:
     with written_for_now(fact_delta(raw, fact.read())) as delta:
         if not delta.isEmpty():
             same_period = built_from == source and ids_tell_periods(warehouse)
-            delete_insert_into(fact, delta, OBSERVATION_KEY, same_period)
+            delete_insert_into(fact, delta, OBSERVATION_KEY, same_period, gather=False)
 
 
 def build_dimensions(warehouse: Warehouse) -> None:
@@ -60,26 +60,27 @@ def build_dimensions(warehouse: Warehouse) -> None:
         )
 
 
-def build_marts(warehouse: Warehouse, cells: DataFrame, weather_mart: DataFrame) -> None:
-    """Store the weather mart, and the two marts that follow from stored `mart_cells`."""
-    hours, weight = marts.hour_cells(cells), F.col("observation_count")
+def build_marts(warehouse: Warehouse, totals: DataFrame, weather_mart: DataFrame) -> None:
+    """Store the weather mart, and the two marts that follow from stored `all_mart_totals` alone."""
+    hourly = marts.hourly_figures(marts.totals_for(marts.HOURLY_MART, totals))
+    congestion = marts.congestion_figures(marts.totals_for(marts.CONGESTION_MART, totals))
     concurrently(
         warehouse.spark,
-        lambda: warehouse.hourly_mart.overwrite(marts.mart_hourly_patterns(hours, weight=weight)),
+        lambda: warehouse.hourly_mart.overwrite(hourly.coalesce(1)),
         lambda: warehouse.weather_mart.overwrite(weather_mart),
-        lambda: warehouse.congestion_mart.overwrite(marts.mart_congestion_profile(hours, weight)),
+        lambda: warehouse.congestion_mart.overwrite(congestion.coalesce(1)),
     )
 
 
 @contextmanager
 def built_models(warehouse: Warehouse, full: bool = False) -> Iterator[DataFrame]:
-    """As `build_models`. The block gets the fact's `mart_cells`, so that reports need not scan it again."""
+    """As `build_models`. The block gets the fact's `all_mart_totals`, so that reports need not scan it again."""
     concurrently(warehouse.spark, lambda: build_fact(warehouse, full), lambda: build_dimensions(warehouse))
-    with written_for_now(marts.mart_cells(warehouse.fact.read())) as cells:
-        weather_mart = marts.mart_weather_impact(marts.weather_cells(cells), warehouse.dim_weather.read())
-        build_marts(warehouse, cells, weather_mart)
+    with written_for_now(marts.all_mart_totals(warehouse.fact.read())) as totals:
+        per_key = marts.totals_for(marts.WEATHER_MART, totals)
+        build_marts(warehouse, totals, marts.mart_weather_impact(per_key, warehouse.dim_weather.read()))
         warehouse.register_views(*STAR_MODELS, *MARTS)
-        yield cells
+        yield totals
 
 
 def build_models(warehouse: Warehouse, full: bool = False) -> None:

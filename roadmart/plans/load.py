@@ -88,7 +88,8 @@ def load(
         if report.status != SUCCESS:
             raise LoadRefused(report)
         rows = stamp_batch(accepted_rows(batch), report.batch_id, stamp)
-        updated = store.store_loaded(warehouse, rows, stamp, replace_all=options.full_refresh)
+        gather = warehouse.raw.needs_gathering(report.max_observed_at - report.min_observed_at)
+        updated = store.store_loaded(warehouse, rows, stamp, replace_all=options.full_refresh, gather=gather)
     on_step("rows")
     inserted = report.accepted_rows - updated
     report = replace(report, inserted_rows=inserted, updated_rows=updated, finished_at=datetime.now(UTC))

@@ -7,14 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.models.reports import dashboard_panels, headline_of, hourly_totals_of_cells, ingestion_gauges
+from roadmart.models.reports import dashboard_panels, headline_of, hourly_totals_of, ingestion_gauges
 from roadmart.operators.gate import SUCCESS
 from roadmart.plans.acquire import acquire
 from roadmart.plans.build import built_models, run_model_tests
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import concurrently, written_for_now
+from roadmart.runtime import concurrently
 from roadmart.sources.csv_folder import CsvFiles
 
 TESTS_FAILED = "tests_failed"
@@ -30,26 +30,26 @@ class RefreshReport:
     tests_failed: int | None = None
 
 
-def publish_dashboard(warehouse: Warehouse, cells: DataFrame, weather_mart: DataFrame) -> None:
-    """Replace the dashboard's panels and the run summary, given `mart_cells`."""
-    with written_for_now(hourly_totals_of_cells(cells)) as hours:
-        concurrently(
-            warehouse.spark,
-            lambda: warehouse.dashboard.overwrite(dashboard_panels(hours, weather_mart)),
-            lambda: warehouse.run_summary.overwrite(headline_of(hours)),
-        )
+def publish_dashboard(warehouse: Warehouse, totals: DataFrame, weather_mart: DataFrame) -> None:
+    """Replace the dashboard's panels and the run summary, given stored `all_mart_totals`."""
+    hours = hourly_totals_of(totals)
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.dashboard.overwrite(dashboard_panels(hours, weather_mart)),
+        lambda: warehouse.run_summary.overwrite(headline_of(hours)),
+    )
 
 
 def refresh_models(warehouse: Warehouse, full: bool = False, loaded: LoadReport | None = None) -> RefreshReport:
     """Build and test the models. Only if every test passes do readers get new reports."""
-    with built_models(warehouse, full) as cells:
+    with built_models(warehouse, full) as totals:
         statuses = [result["status"] for result in run_model_tests(warehouse)]
         passed = statuses.count("pass")
         failed = statuses.count("fail")
         if failed:
             return RefreshReport(TESTS_FAILED, loaded, passed, failed)
 
-        reports = [lambda: publish_dashboard(warehouse, cells, warehouse.weather_mart.read())]
+        reports = [lambda: publish_dashboard(warehouse, totals, warehouse.weather_mart.read())]
         if loaded is not None:
             run = loaded.to_frame(warehouse.spark)
             reports.append(lambda: warehouse.gauges.overwrite(ingestion_gauges(run, "feed_name")))

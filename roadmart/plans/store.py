@@ -38,14 +38,16 @@ def ids_tell_periods(warehouse: Warehouse) -> bool:
     return warehouse.raw.stored_notes().get("only_loaded", not warehouse.raw.exists())
 
 
-def store_loaded(warehouse: Warehouse, rows: DataFrame, stamp: datetime, replace_all: bool = False) -> int:
+def store_loaded(
+    warehouse: Warehouse, rows: DataFrame, stamp: datetime, replace_all: bool = False, gather: bool = True
+) -> int:
     """Upsert a load's accepted rows, which carry `stamp`, and count the stored rows that they match."""
     only_loaded = replace_all or ids_tell_periods(warehouse)
     raw = warehouse.raw.with_notes(stamp=stamp.isoformat(), only_loaded=only_loaded)
     if replace_all:
-        raw.overwrite(rows)
+        raw.overwrite(rows, gather)
         return 0
-    return upsert_into(raw, rows, OBSERVATION_KEY, KEPT_ON_MATCH, same_period=only_loaded)
+    return upsert_into(raw, rows, OBSERVATION_KEY, KEPT_ON_MATCH, same_period=only_loaded, gather=gather)
 
 
 def collapse_batches(staged: DataFrame) -> DataFrame:

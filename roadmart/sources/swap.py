@@ -28,7 +28,8 @@ class Swap:
 
     def __init__(self, spark: SparkSession, path: str):
         parent, slash, name = path.rstrip("/").rpartition("/")
-        self._spark, self._path, self._beside = spark, path, f"{parent}{slash}_swaps/{name}"
+        self.target = Folder(spark, path)
+        self._beside = f"{parent}{slash}_swaps/{name}"
         self._work = Folder(spark, self._beside)
 
     @contextmanager
@@ -42,7 +43,7 @@ class Swap:
             raise
         with _moving:
             self.finish()
-            present = list(filter(Folder(self._spark, self._path).contains, replaced))
+            present = list(filter(self.target.contains, replaced))
             self._work.add_text(PLAN_FILE, json.dumps({"write": write, "replaced": present}))
             self.finish()
 
@@ -52,7 +53,7 @@ class Swap:
             if not self._work.contains(PLAN_FILE):
                 return
             plan = json.loads(self._work.read_text(PLAN_FILE))
-            target, write = Folder(self._spark, self._path), self._work / plan["write"]
+            target, write = self.target, self._work / plan["write"]
             old, new = write / "old", write / "new"
             for name in plan["replaced"]:
                 if not old.contains(name):

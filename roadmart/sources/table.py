@@ -6,6 +6,8 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
+from datetime import timedelta
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +19,10 @@ from roadmart.sources.swap import Swap
 
 # The partition column: the first day of the month, week or day in which a row's time lies.
 PERIOD = "period"
-GRAINS = ("month", "week", "day")
+GRAINS = {"month": timedelta(days=31), "week": timedelta(weeks=1), "day": timedelta(days=1)}
+
+# A task can write into about this many periods before its files get too small.
+PERIODS_PER_TASK = 4
 
 # Parquet readers skip names that begin with an underscore.
 NOTES_FILE = "_notes.json"
@@ -95,6 +100,10 @@ class Table:
         """The file of a scanned row, named as `scan` and `replace` expect."""
         return F.substring_index("_metadata.file_path", "/", -1 if self.time_column is None else -2)
 
+    def needs_gathering(self, span: timedelta) -> bool:
+        """Whether unordered rows that cover this much time would leave too many small files."""
+        return span > PERIODS_PER_TASK * GRAINS[self.grain]
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Deal rows to tasks by ranges of time, so that a file covers a short time. Even one hot hour is spread."""
         if self.time_column is None:
@@ -115,7 +124,7 @@ class Table:
 
     def leftovers(self) -> list[str]:
         """The folders beside the table that hold replaced files. Nothing reads them."""
-        return Swap(self.spark, self.path).leftovers()
+        return self._swap.leftovers()
 
     def _write(self, rows: DataFrame, replaced: Collection[str], before: dict) -> None:
         schema = self._schema(before) or rows.drop(PERIOD).schema
@@ -123,13 +132,17 @@ class Table:
         periods = {} if self.time_column is None else {PERIOD: self._period()}
         filling = before.get("filling") or uuid.uuid4().hex
         notes = {**self.notes, "schema": schema.toNullable().jsonValue(), "grain": self.grain, "filling": filling}
-        with Swap(self.spark, self.path).staging([*replaced, NOTES_FILE]) as staged:
+        with self._swap.staging([*replaced, NOTES_FILE]) as staged:
             parquet_writer(typed.withColumns(periods)).partitionBy(list(periods)).save(staged, compression="zstd")
             Folder(self.spark, staged).add_text(NOTES_FILE, json.dumps(notes))
 
+    @cached_property
+    def _swap(self) -> Swap:
+        return Swap(self.spark, self.path)
+
     def _folder(self) -> Folder:
-        Swap(self.spark, self.path).finish()
-        return Folder(self.spark, self.path)
+        self._swap.finish()
+        return self._swap.target
 
     def _period(self) -> Column:
         day = F.to_date(self.time_column)

@@ -121,7 +121,7 @@ def test_mart_values_worked_out_by_hand(spark):
     ]
     raw = small_frame(spark, OBSERVATIONS, rows)
     fact = star.fact_observations(raw)
-    totals = marts.weather_cells(marts.mart_cells(fact))
+    totals = marts.totals_for(marts.WEATHER_MART, marts.all_mart_totals(fact))
     weather = marts.mart_weather_impact(totals, star.dim_weather(star.stg_observations(raw)))
     hourly = [(8, False, 4, 2750.3, 3000.0, 50.0), (8, True, 1, 3999.0, 3999.0, 0.0)]
     weekly = [(1, 8, False, 4, 2750.3, 50.0, 4001), (7, 8, True, 1, 3999.0, 0.0, 3999)]
@@ -136,7 +136,7 @@ def test_mart_values_worked_out_by_hand(spark):
 def test_an_empty_road_gets_the_floor_of_each_scale(spark):
     raw = small_frame(spark, OBSERVATIONS, [observation(number, MONDAY + hours(3), 0) for number in range(100)])
     fact = star.fact_observations(raw)
-    totals = marts.weather_cells(marts.mart_cells(fact))
+    totals = marts.totals_for(marts.WEATHER_MART, marts.all_mart_totals(fact))
     weather = marts.mart_weather_impact(totals, star.dim_weather(star.stg_observations(raw)))
     panels = reports.dashboard_panels(reports.hourly_totals(fact), weather)
     assert_rows(

@@ -50,7 +50,10 @@ def coded_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     Gives the distinct words, every word as an index into them, and the bounds of each text's words.
     """
     parts = pc.ascii_split_whitespace(texts)
-    coded = parts.values.dictionary_encode()
-    codes, bounds = coded.indices.to_numpy(), parts.offsets.to_numpy()
+    coded, bounds = parts.values.dictionary_encode(), parts.offsets.to_numpy()
+    # Arrow would keep the split words' memory for as long as the worker lives.
+    del parts
+    pa.default_memory_pool().release_unused()
+    codes = coded.indices.to_numpy()
     empty = np.flatnonzero(codes == pc.index(coded.dictionary, "").as_py())
     return coded.dictionary, np.delete(codes, empty), bounds - np.searchsorted(empty, bounds)

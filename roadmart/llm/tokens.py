@@ -20,9 +20,13 @@ from roadmart.llm.documents import whole_text
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ID_TYPE = np.dtype("<u4")
 CODED_AT_ONCE = 32 << 20
+SPELLED_AT_ONCE = 2 << 20
 WORDS_AT_ONCE = 256
 SEPARATOR = "\n"
 
+# A range of texts, all their ids, and the bounds of each text's ids.
+Encoded = tuple[slice, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -41,22 +45,28 @@ def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
     return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
 
-def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All ids of some texts, and the bounds of each text's ids."""
-    encoded = [np.array(_encode(tokenizer, text.as_py()), ID_TYPE) for text in texts]
-    return np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
+    for rows in text_slices(texts, SPELLED_AT_ONCE):
+        encoded = [np.array(_encode(tokenizer, text.as_py()), ID_TYPE) for text in texts[rows]]
+        yield rows, np.concatenate(encoded), np.cumsum([0, *map(len, encoded)])
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """As `_encode_whole`. Distinct words are encoded many to a call, parted by a token that no word can hold."""
-    words, codes, bounds = coded_words(texts)
+def _spellings(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
+    """Each word's ids. Words are encoded many to a call, parted by a token that none of them can hold."""
     tokenizer.add_special_tokens([SEPARATOR])
     lines = (words[start : start + WORDS_AT_ONCE].to_pylist() for start in range(0, len(words), WORDS_AT_ONCE))
     ids = np.fromiter(chain.from_iterable(_encode(tokenizer, SEPARATOR.join([*line, ""])) for line in lines), ID_TYPE)
     ends = np.flatnonzero(ids == tokenizer.token_to_id(SEPARATOR))
-    spellings = pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
-    spelled = spellings.take(codes)
-    return spelled.values.to_numpy(), spelled.offsets.to_numpy()[bounds].astype(np.int64)
+    return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
+    words, codes, bounds = coded_words(texts)
+    spellings = _spellings(tokenizer, words)
+    for rows in text_slices(texts, SPELLED_AT_ONCE):
+        own = bounds[rows.start : rows.stop + 1]
+        spelled = spellings.take(codes[own[0] : own[-1]])
+        yield rows, spelled.values.to_numpy(), spelled.offsets.to_numpy()[own - own[0]].astype(np.int64)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int, window: int) -> pa.RecordBatch:
@@ -72,6 +82,16 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int,
     )
 
 
+def _cut_batch(
+    batch: pa.RecordBatch, tokenizer: Tokenizer, vocabulary: Vocabulary, window: int
+) -> Iterator[pa.RecordBatch]:
+    encode = _encode_by_word if vocabulary.drops_blanks else _encode_whole
+    for part in text_slices(batch["text"], CODED_AT_ONCE):
+        doc_ids, texts = batch[part].columns
+        for rows, ids, bounds in encode(tokenizer, texts):
+            yield _pieces(doc_ids[rows], ids, bounds, vocabulary.end_id, window)
+
+
 def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFrame:
     """Cut each row's ids, followed by the end id, into full windows and one shorter rest.
 
@@ -80,7 +100,6 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFr
     ids are cut like any other, and other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
-    encode = _encode_by_word if vocabulary.drops_blanks else _encode_whole
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
@@ -89,8 +108,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFr
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            for rows in text_slices(batch["text"], CODED_AT_ONCE):
-                yield _pieces(batch["doc_id"][rows], *encode(tokenizer, batch["text"][rows]), vocabulary.end_id, window)
+            yield from _cut_batch(batch, tokenizer, vocabulary, window)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, PIECES)

@@ -129,7 +129,8 @@ def _compact(given: Namespace) -> None:
 
 def _sql(given: Namespace) -> None:
     """Run a SQL statement, or a saved report, against the tables by name."""
-    _deliver(_warehouse(given).sql(SAVED_REPORTS.get(given.statement, given.statement)), given)
+    statement = SAVED_REPORTS.get(given.statement, given.statement)
+    _deliver(_warehouse(given).sql(statement, given.start_at, given.end_at), given)
 
 
 def _run(given: Namespace) -> None:
@@ -158,9 +159,13 @@ def _source_arguments(command: ArgumentParser) -> None:
     command.add_argument("--batch-id", help="give the same one again to complete a load that stopped")
 
 
-def _batch_arguments(command: ArgumentParser) -> None:
+def _window_arguments(command: ArgumentParser) -> None:
     for bound in ("--start-at", "--end-at"):
         command.add_argument(bound, type=datetime.fromisoformat, help="an inclusive bound on event time")
+
+
+def _batch_arguments(command: ArgumentParser) -> None:
+    _window_arguments(command)
     command.add_argument("--feed-name", default=NETWORK_FEED, help="whose mark to use")
     command.add_argument("--time-format", help="a Spark datetime pattern, if the feed's times are not ISO")
     command.add_argument("--identity", nargs="+", default=IDENTITY, help="the columns that an id hashes")
@@ -199,7 +204,7 @@ def _parser() -> ArgumentParser:
     add("refresh", _refresh, _warehouse_arguments, _source_arguments, _batch_arguments, _full_refresh_argument)
     add("publish", _publish, _warehouse_arguments, _full_refresh_argument)
     add("compact", _compact, _warehouse_arguments)
-    querying = add("sql", _sql, _warehouse_arguments, _output_arguments)
+    querying = add("sql", _sql, _warehouse_arguments, _window_arguments, _output_arguments)
     querying.add_argument("statement", help=f"SQL text, or one of {', '.join(SAVED_REPORTS)}")
     running = add("run", _run, _output_arguments)
     running.add_argument("job", choices=all_jobs(), metavar="job")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,18 @@ from roadmart.operators.merge import merge_versions
 from roadmart.plans import store
 from roadmart.plans.congestion_upkeep import merge_and_update_mart
 from roadmart.sources.datasets import read_dataset
+from roadmart.sources.table import PERIOD
 
 BUSINESS_KEY = ("station_id", "observed_at", *WEATHER_LABELS)
 
+# Named stretches of event time, each with an optional, inclusive start and end.
+EXTRACTS = {
+    "history": (None, datetime(2024, 1, 1) - store.TICK),
+    "month": (datetime(2024, 1, 1), datetime(2024, 2, 1) - store.TICK),
+    "recent": (datetime(2024, 2, 1), None),
+    "night": (datetime(2024, 1, 31, 22), datetime(2024, 2, 1, 5)),
+}
+
 
 def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the staged batches into the raw table by id, and return the table."""
@@ -32,6 +43,15 @@ def upsert_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read()
 
 
+def read_by_event_time(spark: SparkSession, data_dir: str, extracts: Mapping[str, tuple] = EXTRACTS) -> DataFrame:
+    """Merge the staged batches, then read stretches of event time through SQL, each from its own months only."""
+    warehouse = stocked_warehouse(spark, data_dir)
+    store.merge_staged(warehouse, read_staged(spark, data_dir))
+    statement = f"SELECT * EXCEPT ({PERIOD}) FROM raw.traffic_observations"
+    parts = [warehouse.sql(statement, *extracts[name]).select(F.lit(name).alias("period"), "*") for name in extracts]
+    return reduce(DataFrame.union, parts)
+
+
 def upsert_by_business_key(spark: SparkSession, data_dir: str, key: Sequence[str] = BUSINESS_KEY) -> DataFrame:
     """Merge on station, time and weather, so that a correction replaces the reading it corrects."""
     raw = fold_weather_labels(read_raw(spark, data_dir))

@@ -52,7 +52,8 @@ def build_fact(warehouse: Warehouse, full: bool = False) -> None:
 
 def build_dimensions(warehouse: Warehouse) -> None:
     """Rebuild both dimensions from one scan of the raw table."""
-    with written_for_now(warehouse.staging().select("observation_date", *star.WEATHER_LABELS).distinct()) as seen:
+    staging = warehouse.read(star.STAGING)
+    with written_for_now(staging.select("observation_date", *star.WEATHER_LABELS).distinct()) as seen:
         concurrently(
             warehouse.spark,
             lambda: warehouse.dim_date.overwrite(star.dim_date(seen)),

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,24 +62,28 @@ class Warehouse:
         self.tables[name] = Table(self.spark, f"{self.root}/{layer}/{name}", *layout)
         return self.tables[name]
 
-    def staging(self) -> DataFrame:
-        """The staging model, a view over the current raw table."""
-        return star.stg_observations(self.raw.scan(), PERIOD)
+    def read(self, name: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """A table, or the staging view, by name.
 
-    def read(self, name: str) -> DataFrame:
-        """A table, or the staging view, by name. A filter on the `period` of readings opens no other partition."""
-        return self.staging() if name == star.STAGING else self.tables[name].scan()
+        The optional, inclusive bounds keep the raw table, the staging view and the fact to a stretch of event
+        time, and no period outside it is opened. A filter on their column `period` skips the others too.
+        """
+        if name == star.STAGING:
+            return star.stg_observations(self.raw.between(start, end), PERIOD)
+        table = self.tables[name]
+        return table.scan() if table.time_column is None else table.between(start, end)
 
-    def register_views(self, *names: str) -> None:
-        """Make the named tables available to `spark.sql` as they are now."""
+    def register_views(self, *names: str, start: datetime | None = None, end: datetime | None = None) -> None:
+        """Make what `read` gives for these names available to `spark.sql`, until the tables are next written."""
         for name in names:
-            self.read(name).createOrReplaceTempView(name)
+            self.read(name, start, end).createOrReplaceTempView(name)
 
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL against the current tables, named with or without their layer: `raw.pipeline_runs`."""
+    def sql(self, statement: str, start: datetime | None = None, end: datetime | None = None) -> DataFrame:
+        """Run Spark SQL against what `read` gives. A table's name may have its layer: `raw.pipeline_runs`."""
         readable = [star.STAGING, *[name for name, table in self.tables.items() if table.schema or table.exists()]]
         any_name = "|".join(readable)
-        self.register_views(*set(re.findall(rf"\b({any_name})\b", re.sub(NOT_CODE, " ", statement.lower()))))
+        named = set(re.findall(rf"\b({any_name})\b", re.sub(NOT_CODE, " ", statement.lower())))
+        self.register_views(*named, start=start, end=end)
         # Temporary views have no schema, so the layer is dropped from the names.
         layer = rf"\b(?:{'|'.join(LAYERS)})\.(?=(?:{any_name})\b)"
         return self.spark.sql(re.sub(rf"({NOT_CODE})|{layer}", r"\1", statement, flags=re.IGNORECASE))

@@ -6,13 +6,15 @@ import json
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass, field, replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 from functools import cached_property
+from operator import ge, le
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roadmart.functions.times import wall_clock
 from roadmart.runtime import parquet_writer, small_frame
 from roadmart.sources.filesystem import Folder
 from roadmart.sources.swap import Swap
@@ -78,7 +80,7 @@ class Table:
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods in which some rows lie. The calendar bounds their number."""
-        return {str(period) for (period,) in rows.select(self._period()).distinct().collect()}
+        return {str(period) for (period,) in rows.select(self._period(self.time_column)).distinct().collect()}
 
     def scan(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows of the table, or of some of its partitions or files, with the partition column."""
@@ -92,6 +94,16 @@ class Table:
             return small_frame(self.spark, schema, [])
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
+    def between(self, start: datetime | None, end: datetime | None) -> DataFrame:
+        """The scanned rows between two optional, inclusive wall-clock times. No other period is opened."""
+        rows = self.scan()
+        time = F.col(self.time_column) if isinstance(self.time_column, str) else self.time_column
+        for bound, within in ((start, ge), (end, le)):
+            if bound is not None:
+                edge = wall_clock(bound)
+                rows = rows.where(within(F.col(PERIOD), self._period(edge)) & within(time, edge))
+        return rows
+
     def read(self) -> DataFrame:
         """All rows, without the partition column."""
         return self.scan().drop(PERIOD)
@@ -129,7 +141,7 @@ class Table:
     def _write(self, rows: DataFrame, replaced: Collection[str], before: dict) -> None:
         schema = self._schema(before) or rows.drop(PERIOD).schema
         typed = rows.selectExpr(*[f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema])
-        periods = {} if self.time_column is None else {PERIOD: self._period()}
+        periods = {} if self.time_column is None else {PERIOD: self._period(self.time_column)}
         filling = before.get("filling") or uuid.uuid4().hex
         notes = {**self.notes, "schema": schema.toNullable().jsonValue(), "grain": self.grain, "filling": filling}
         with self._swap.staging([*replaced, NOTES_FILE]) as staged:
@@ -144,8 +156,8 @@ class Table:
         self._swap.finish()
         return self._swap.target
 
-    def _period(self) -> Column:
-        day = F.to_date(self.time_column)
+    def _period(self, time: Column | str) -> Column:
+        day = F.to_date(time)
         return day if self.grain == "day" else F.trunc(day, self.grain)
 
     def _schema(self, notes: dict) -> StructType | None:

@@ -36,6 +36,7 @@ def test_refresh_backfill_and_query(run, tmp_path):
     assert run("load", "--csv", late, "--start-at", MONDAY, "--end-at", MONDAY)[0] == 0
     assert run("build")[0] == 0
     assert "|73 " in run("sql", "SELECT sum(observation_count) FROM mart_hourly_patterns")[1]
+    assert "|2 " in run("sql", "SELECT count(*) FROM fct_traffic_observation", "--end-at", MONDAY)[1]
     assert "_swaps/mart_hourly_patterns/" in run("compact")[1]
     assert "full_refresh" in run("sql", "latest_runs")[1]
 

@@ -117,6 +117,9 @@ def test_sql_for_one_month_opens_only_that_month(year_loaded):
     for table in ("raw.traffic_observations", "staging.stg_traffic_observations"):
         may = year_loaded.sql(f"SELECT observed_at FROM {table} WHERE period = '2023-05-01'")
         assert_rows(may, [(datetime(2023, 5, 9),)])
+        for start, end, rows in ((1, 9, 1), (9, 31, 1), (10, 31, 0)):
+            bounds = datetime(2023, 5, start), datetime(2023, 5, end)
+            assert len(year_loaded.sql(f"SELECT * FROM {table}", *bounds).collect()) == rows
 
 
 def test_stored_ids_are_filtered_before_they_are_shuffled(spark, explain):

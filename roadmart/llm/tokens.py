@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -22,6 +24,7 @@ ID_TYPE = np.dtype("<u4")
 CODED_AT_ONCE = 32 << 20
 SPELLED_AT_ONCE = 2 << 20
 WORDS_AT_ONCE = 256
+REMEMBERED_WORDS = 1_000_000
 SEPARATOR = "\n"
 
 # A range of texts, all their ids, and the bounds of each text's ids.
@@ -60,9 +63,24 @@ def _spellings(tokenizer: Tokenizer, words: pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[Encoded]:
+def _recalled_spellings(tokenizer: Tokenizer, words: pa.Array, memory: list[pa.Array]) -> pa.ListArray:
+    """As `_spellings`, encoding only what `memory`, a bounded list of earlier words and their ids, lacks."""
+    known, spelled = memory or (words[:0], _spellings(tokenizer, words[:0]))
+    found = pc.index_in(known, words).fill_null(-1).to_numpy()
+    places = np.full(len(words), -1)
+    places[found[found >= 0]] = np.flatnonzero(found >= 0)
+    new = words.filter(places < 0)
+    places[places < 0] = len(known) + np.arange(len(new))
+    spelled = pa.concat_arrays([spelled, _spellings(tokenizer, new)])
+    if len(spelled) <= REMEMBERED_WORDS:
+        memory[:] = pa.concat_arrays([known, new]), spelled
+    return spelled.take(places)
+
+
+def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: list[pa.Array]) -> Iterator[Encoded]:
     words, codes, bounds = coded_words(texts)
-    spellings = _spellings(tokenizer, words)
+    spellings = _recalled_spellings(tokenizer, words, memory)
+    pa.default_memory_pool().release_unused()
     for rows in text_slices(texts, SPELLED_AT_ONCE):
         own = bounds[rows.start : rows.stop + 1]
         spelled = spellings.take(codes[own[0] : own[-1]])
@@ -83,9 +101,9 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int,
 
 
 def _cut_batch(
-    batch: pa.RecordBatch, tokenizer: Tokenizer, vocabulary: Vocabulary, window: int
+    batch: pa.RecordBatch, tokenizer: Tokenizer, vocabulary: Vocabulary, window: int, memory: list[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
-    encode = _encode_by_word if vocabulary.drops_blanks else _encode_whole
+    encode = partial(_encode_by_word, memory=memory) if vocabulary.drops_blanks else _encode_whole
     for part in text_slices(batch["text"], CODED_AT_ONCE):
         doc_ids, texts = batch[part].columns
         for rows, ids, bounds in encode(tokenizer, texts):
@@ -100,6 +118,8 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFr
     ids are cut like any other, and other columns are ignored.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary.path).read_text(encoding="utf-8"))
+    # Each Python worker has its own copy of a broadcast value, and keeps it from task to task.
+    memory = docs.sparkSession.sparkContext.broadcast([])
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs one task on each core.
@@ -108,7 +128,7 @@ def token_pieces(docs: DataFrame, vocabulary: Vocabulary, window: int) -> DataFr
         tokenizer.no_truncation()
         tokenizer.no_padding()
         for batch in batches:
-            yield from _cut_batch(batch, tokenizer, vocabulary, window)
+            yield from _cut_batch(batch, tokenizer, vocabulary, window, memory.value)
 
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
     return texts.mapInArrow(cut, PIECES)

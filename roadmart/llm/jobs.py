@@ -68,7 +68,7 @@ def planned_mix(docs: DataFrame) -> Mix:
 def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of `docs` lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, Vocabulary(path, END_ID, drops_blanks=True), WINDOW)
+    pieces = token_pieces(docs, Vocabulary(path, END_ID, drops_blanks=True, shares_stems=True), WINDOW)
     return pack(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"), WINDOW)
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
@@ -27,6 +27,10 @@ WORDS_AT_ONCE = 256
 REMEMBERED_WORDS = 1_000_000
 SEPARATOR = "\n"
 
+# Precomposed Latin letters and at most one closing mark. "İ" is left out: lowered, its dot would join the mark.
+MARKS = ".,;:?!"
+PLAIN_WORD = rf"^[A-Za-zÀ-ÖØ-öø-įı-ɏ]+[{MARKS}]?$"
+
 # A range of texts, all their ids, and the bounds of each text's ids.
 Encoded = tuple[slice, np.ndarray, np.ndarray]
 
@@ -37,11 +41,14 @@ class Vocabulary:
 
     Set `drops_blanks` if the tokenizer splits at white space and discards it. A word's ids then do not depend on
     its neighbours, and each distinct word of a batch is encoded only once, which is several times faster.
+    Also set `shares_stems` if it lowers the case and parts letters from punctuation, so that "Word," and "word."
+    can share the ids of "word".
     """
 
     path: str
     end_id: int
     drops_blanks: bool = False
+    shares_stems: bool = False
 
 
 def _encode(tokenizer: Tokenizer, text: str) -> list[int]:
@@ -72,14 +79,25 @@ def _recalled_spellings(tokenizer: Tokenizer, words: pa.Array, memory: list[pa.A
     new = words.filter(places < 0)
     places[places < 0] = len(known) + np.arange(len(new))
     spelled = pa.concat_arrays([spelled, _spellings(tokenizer, new)])
-    if len(spelled) <= REMEMBERED_WORDS:
-        memory[:] = pa.concat_arrays([known, new]), spelled
+    if room := REMEMBERED_WORDS - len(known):
+        memory[:] = pa.concat_arrays([known, new[:room]]), spelled[:REMEMBERED_WORDS]
     return spelled.take(places)
 
 
-def _encode_by_word(tokenizer: Tokenizer, texts: pa.Array, memory: list[pa.Array]) -> Iterator[Encoded]:
+def _stemmed_spellings(tokenizer: Tokenizer, words: pa.Array, memory: list[pa.Array]) -> pa.ListArray:
+    """As `_recalled_spellings`, putting each plain word together from its lowered letters and its mark."""
+    plain = pc.match_substring_regex(words, PLAIN_WORD)
+    stems = pc.if_else(plain, pc.ascii_lower(pc.ascii_rtrim(words, MARKS)), words)
+    marked = pc.less(pc.binary_length(stems), pc.binary_length(words))
+    parts = pa.concat_arrays([stems, pc.if_else(marked, pc.utf8_slice_codeunits(words, -1), "")]).dictionary_encode()
+    stem_then_mark = parts.indices.to_numpy().reshape(2, len(words)).T.ravel()
+    spelled = _recalled_spellings(tokenizer, parts.dictionary, memory).take(stem_then_mark)
+    return pa.ListArray.from_arrays(spelled.offsets.to_numpy()[::2], spelled.values)
+
+
+def _encode_by_word(spell: Callable[[pa.Array], pa.ListArray], texts: pa.Array) -> Iterator[Encoded]:
     words, codes, bounds = coded_words(texts)
-    spellings = _recalled_spellings(tokenizer, words, memory)
+    spellings = spell(words)
     pa.default_memory_pool().release_unused()
     for rows in text_slices(texts, SPELLED_AT_ONCE):
         own = bounds[rows.start : rows.stop + 1]
@@ -103,10 +121,11 @@ def _pieces(doc_ids: pa.Array, ids: np.ndarray, bounds: np.ndarray, end_id: int,
 def _cut_batch(
     batch: pa.RecordBatch, tokenizer: Tokenizer, vocabulary: Vocabulary, window: int, memory: list[pa.Array]
 ) -> Iterator[pa.RecordBatch]:
-    encode = partial(_encode_by_word, memory=memory) if vocabulary.drops_blanks else _encode_whole
+    spell = partial(_stemmed_spellings if vocabulary.shares_stems else _recalled_spellings, tokenizer, memory=memory)
+    encode = partial(_encode_by_word, spell) if vocabulary.drops_blanks else partial(_encode_whole, tokenizer)
     for part in text_slices(batch["text"], CODED_AT_ONCE):
         doc_ids, texts = batch[part].columns
-        for rows, ids, bounds in encode(tokenizer, texts):
+        for rows, ids, bounds in encode(texts):
             yield _pieces(doc_ids[rows], ids, bounds, vocabulary.end_id, window)
 
 

@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from roadmart.llm import jobs
+from roadmart.llm import jobs, tokens
 from roadmart.llm.packing import assemble, best_fit, pack
 from roadmart.llm.tokens import Vocabulary, token_pieces
 from tests.compare import grouped, records
@@ -83,6 +85,24 @@ def test_every_piece_can_be_read_back_from_its_sequence(spark, tmp_path, name, d
         assert padding == ([] if row["n_tokens"].bit_count() == 1 else [7] * (100 - row["n_tokens"]))
 
 
+@pytest.mark.parametrize("remembered", [50, 1_000_000])
+def test_shared_stems_and_remembered_words_change_no_id(monkeypatch, remembered):
+    monkeypatch.setattr(tokens, "REMEMBERED_WORDS", remembered)
+    dice = random.Random(6)
+    bits = [*"aAIJsSéÉßİΣ×7.,;:?!'-   \n\u00a0\u0301\u0307\u030c", "The", "'s", "<|endoftext|>", "<|ENDOFTEXT|>"]
+    texts = [f"A{chr(code)}, {chr(code)}B. {chr(code)}" for code in range(0x400)]
+    texts += ["".join(dice.choices(bits, k=dice.randrange(30))) for _ in range(3000)]
+    docs, memory, pieces = numbered([*[""] * 500, *texts]), [], []
+    vocabulary = Vocabulary(tokenizer_path(jobs.TOKENIZER_FILE), 2, drops_blanks=True, shares_stems=True)
+    tokenizer = Tokenizer.from_file(vocabulary.path)
+    table = pa.table({"doc_id": [doc.doc_id for doc in docs], "text": [doc.text for doc in docs]})
+    for batch in table.to_batches(500):
+        for cut in tokens._cut_batch(batch, tokenizer, vocabulary, 16, memory):
+            pieces += zip(*cut.drop_columns("length").to_pydict().values())
+    assert pieces == plain_pieces(docs, jobs.TOKENIZER_FILE, 16)
+    assert 50 <= len(memory[0]) == len(memory[1]) <= remembered
+
+
 @pytest.mark.parametrize("length", ["0", "11", "NULL"])
 def test_a_piece_that_fits_no_window_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces"):

@@ -21,10 +21,10 @@ from roadmart.llm.documents import whole_text
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 ID_TYPE = np.dtype("<u4")
-CODED_AT_ONCE = 32 << 20
+CODED_AT_ONCE = 16 << 20
 SPELLED_AT_ONCE = 2 << 20
 WORDS_AT_ONCE = 256
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 SEPARATOR = "\n"
 
 # Precomposed Latin letters and at most one closing mark. "İ" is left out: lowered, its dot would join the mark.

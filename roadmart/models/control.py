@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.operators.gate import SUCCESS
@@ -39,23 +39,28 @@ def advance_marks(marks: DataFrame, progress: DataFrame, now: datetime) -> DataF
     `progress` has one row per feed: `feed_name`, `station_id`, `batch_id` and `max_observed_at`.
     A mark never falls, but it takes the batch id and the update time even when it does not move.
     """
+    return merged_marks(mark_versions(marks, progress, now))
+
+
+def mark_versions(marks: DataFrame, progress: DataFrame, now: datetime) -> DataFrame:
+    """The stored marks together with the `new` ones that `progress` proposes."""
     news = progress.select("feed_name", "station_id", "max_observed_at", "batch_id", F.lit(now), F.lit(True))
     stored = marks.select("feed_name", "station_id", "last_event_at", "last_batch_id", "updated_at")
+    return stored.withColumn("new", F.lit(False)).union(news)
+
+
+def merged_marks(versions: DataFrame) -> DataFrame:
+    """One mark per feed from its `mark_versions`."""
 
     def preferring(name: str, side: Column) -> Column:
         return F.coalesce(F.max(F.when(side, F.col(name))), F.max(name)).alias(name)
 
     new = F.col("new")
-    return (
-        stored.withColumn("new", F.lit(False))
-        .union(news)
-        .groupBy("feed_name")
-        .agg(
-            preferring("station_id", ~new),
-            F.max("last_event_at").alias("last_event_at"),
-            preferring("last_batch_id", new),
-            preferring("updated_at", new),
-        )
+    return versions.groupBy("feed_name").agg(
+        preferring("station_id", ~new),
+        F.max("last_event_at").alias("last_event_at"),
+        preferring("last_batch_id", new),
+        preferring("updated_at", new),
     )
 
 

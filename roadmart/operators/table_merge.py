@@ -6,7 +6,8 @@ or the table. Only files that hold a match are rewritten, so a batch of new keys
 
 Each function evaluates its batch more than once, so write or cache a batch that is costly to compute.
 Pass `same_period` when a key can only match within its own period, to search no other. Turn `gather` off
-when each task's rows lie in few periods, to spare the batch a shuffle.
+when each task's rows lie in few periods, to spare the batch a shuffle. Pass `few_keys` when the batch's keys are
+known to fit the broadcast limit; they are then matched directly, with no filter and no shuffle.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
+from functools import reduce
 from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame
@@ -72,7 +74,12 @@ def located(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[Matc
 
 
 def matching(
-    table: Table, batch: DataFrame, keys: Sequence[str], columns: Sequence[str] = (), same_period: bool = False
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    columns: Sequence[str] = (),
+    same_period: bool = False,
+    few_keys: bool = False,
 ) -> AbstractContextManager[Matches]:
     """The stored rows that have a key of the batch, with just their keys and `columns`."""
     parts = table.parts_for(batch) if same_period else table.parts()
@@ -80,15 +87,20 @@ def matching(
         return nullcontext(Matches(table, keys, batch.limit(0)))
     stored = table.scan(parts).select(*keys, *columns, table.file().alias(FILE))
     sought = batch.select(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
-    candidates = Sieve.of(sought, keys).passing(stored, keys)
-    return located(table, matched(candidates, as_join_side(sought, small=False), keys), keys)
+    candidates = stored if few_keys else Sieve.of(sought, keys).passing(stored, keys)
+    return located(table, matched(candidates, as_join_side(sought, few_keys), keys), keys)
 
 
 def delete_insert_into(
-    table: Table, batch: DataFrame, keys: Sequence[str], same_period: bool = False, gather: bool = True
+    table: Table,
+    batch: DataFrame,
+    keys: Sequence[str],
+    same_period: bool = False,
+    gather: bool = True,
+    few_keys: bool = False,
 ) -> int:
     """Delete the stored rows that have a key of the batch, insert the batch, and count the deleted."""
-    return upsert_into(table, batch, keys, same_period=same_period, gather=gather)
+    return upsert_into(table, batch, keys, same_period=same_period, gather=gather, few_keys=few_keys)
 
 
 def upsert_into(
@@ -98,9 +110,10 @@ def upsert_into(
     keep: Sequence[str] = (),
     same_period: bool = False,
     gather: bool = True,
+    few_keys: bool = False,
 ) -> int:
     """Insert new keys, overwrite matched ones except for their `keep` columns, and count the matched."""
-    with matching(table, batch, keys, keep, same_period) as matches:
+    with matching(table, batch, keys, keep, same_period, few_keys) as matches:
         return matches.replace_with(matches.pass_on(batch, keep), gather)
 
 
@@ -135,16 +148,22 @@ def insert_missing_into(table: Table, batch: DataFrame, keys: Sequence[str], sam
         table.append(matches.others(batch))
 
 
-def files_with(table: Table, condition: Column) -> set[str]:
-    """The files of the rows that meet a condition, which few rows may do. It reaches the Parquet scan."""
-    if not table.exists():
-        return set()
-    return {file for (file,) in table.scan().where(condition).select(table.file()).collect()}
+def files_with(tables: Sequence[Table], condition: Column) -> list[set[str]]:
+    """Each table's files with rows that meet a condition, which few rows may do. One pushed-down scan finds all."""
+    scans = [
+        table.scan().where(condition).select(F.lit(place), table.file())
+        for place, table in enumerate(tables)
+        if table.exists()
+    ]
+    found = reduce(DataFrame.union, scans).collect() if scans else []
+    return [{file for owner, file in found if owner == place} for place in range(len(tables))]
 
 
-def replace_where(table: Table, condition: Column, rows: DataFrame) -> None:
-    """Store a few rows in place of the few that meet a condition, without any join."""
-    if files := files_with(table, condition):
+def replace_where(table: Table, condition: Column, rows: DataFrame, files: set[str] | None = None) -> None:
+    """Store a few rows in place of the few that meet a condition. Their `files` are looked up unless given."""
+    if files is None:
+        (files,) = files_with([table], condition)
+    if files:
         others = table.scan(files).drop(PERIOD).where(~condition.eqNullSafe(True))
         rows = others.union(rows.select(others.columns))
     table.replace(files, rows)

@@ -89,7 +89,7 @@ def load(
             raise LoadRefused(report)
         rows = stamp_batch(accepted_rows(batch), report.batch_id, stamp)
         gather = warehouse.raw.needs_gathering(report.max_observed_at - report.min_observed_at)
-        updated = store.store_loaded(warehouse, rows, stamp, replace_all=options.full_refresh, gather=gather)
+        updated = store.store_loaded(warehouse, rows, stamp, options.full_refresh, gather, report.accepted_rows)
     on_step("rows")
     inserted = report.accepted_rows - updated
     report = replace(report, inserted_rows=inserted, updated_rows=updated, finished_at=datetime.now(UTC))
@@ -146,21 +146,22 @@ def _record(warehouse: Warehouse, report: LoadReport, on_step: Callable[[str], N
     """Store the run's summary, its ledger row and its check results, and then advance the mark."""
     run = report.to_frame(warehouse.spark)
     of_batch = F.col("batch_id") == report.batch_id
+    summarised, entered, checked = files_with([warehouse.load_summaries, warehouse.runs, warehouse.checks], of_batch)
 
     def summarise() -> LoadReport:
         summary = replace(report, **store.raw_coverage(warehouse))
-        replace_where(warehouse.load_summaries, of_batch, summary.to_frame(warehouse.spark))
+        replace_where(warehouse.load_summaries, of_batch, summary.to_frame(warehouse.spark), summarised)
         return summary
 
     def enter_once() -> None:
-        if not files_with(warehouse.runs, of_batch):
+        if not entered:
             warehouse.runs.append(run)
 
     def record_checks() -> None:
-        replace_where(warehouse.checks, of_batch, batch_checks(run, "batch_id"))
+        replace_where(warehouse.checks, of_batch, batch_checks(run, "batch_id"), checked)
 
     summary, *_ = concurrently(warehouse.spark, summarise, enter_once, record_checks)
     on_step("records")
-    store.store_marks(warehouse, run)
+    store.store_mark(warehouse, report.feed_name, run)
     on_step("mark")
     return summary

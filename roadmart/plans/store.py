@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.models import control
+from roadmart.operators.joins import broadcast_limit
 from roadmart.operators.merge import latest_per_key
 from roadmart.operators.table_merge import delete_insert_into, insert_missing_into, upsert_into
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import written_for_now
 
 OBSERVATION_KEY = ["observation_id"]
+# An id of 32 hex digits, as a row of its own.
+ID_ROW_BYTES = 56
 KEPT_ON_MATCH = ["source_row_number"]
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
@@ -39,15 +42,24 @@ def ids_tell_periods(warehouse: Warehouse) -> bool:
 
 
 def store_loaded(
-    warehouse: Warehouse, rows: DataFrame, stamp: datetime, replace_all: bool = False, gather: bool = True
+    warehouse: Warehouse,
+    rows: DataFrame,
+    stamp: datetime,
+    replace_all: bool = False,
+    gather: bool = True,
+    row_count: int | None = None,
 ) -> int:
-    """Upsert a load's accepted rows, which carry `stamp`, and count the stored rows that they match."""
+    """Upsert a load's accepted rows, which carry `stamp`, and count the stored rows that they match.
+
+    The ids are broadcast only if their `row_count` is given and shows that they fit.
+    """
     only_loaded = replace_all or ids_tell_periods(warehouse)
     raw = warehouse.raw.with_notes(stamp=stamp.isoformat(), only_loaded=only_loaded)
     if replace_all:
         raw.overwrite(rows, gather)
         return 0
-    return upsert_into(raw, rows, OBSERVATION_KEY, KEPT_ON_MATCH, same_period=only_loaded, gather=gather)
+    few = row_count is not None and row_count * ID_ROW_BYTES <= broadcast_limit(warehouse.spark)
+    return upsert_into(raw, rows, OBSERVATION_KEY, KEPT_ON_MATCH, same_period=only_loaded, gather=gather, few_keys=few)
 
 
 def collapse_batches(staged: DataFrame) -> DataFrame:
@@ -84,6 +96,13 @@ def raw_coverage(warehouse: Warehouse) -> dict:
     return figures.first().asDict()
 
 
+def store_mark(warehouse: Warehouse, feed_name: str, progress: DataFrame) -> None:
+    """As `store_marks`, for the one row of one feed. The other marks are copied without a shuffle."""
+    marks, of_feed = warehouse.marks.read(), F.col("feed_name").eqNullSafe(feed_name)
+    versions = control.mark_versions(marks.where(of_feed), progress, datetime.now(UTC))
+    warehouse.marks.overwrite(marks.where(~of_feed).unionByName(control.merged_marks(versions.coalesce(1))))
+
+
 def store_marks(warehouse: Warehouse, progress: DataFrame) -> None:
     """Advance the stored marks. It is a load's last write, so a retry reads the same window."""
     warehouse.marks.overwrite(control.advance_marks(warehouse.marks.read(), progress, datetime.now(UTC)))

@@ -24,7 +24,7 @@ from roadmart.runtime import shared_folder, small_frame
 from roadmart.sources.schemas import FEED_ROWS, MARKS, OBSERVATIONS
 from tests.compare import assert_rows, data_files, records
 from tests.made_up import MONDAY, STAMP, csv_text, feed_row, hours, observation
-from tests.settings import MANY_PARTITIONS, settings
+from tests.settings import MANY_PARTITIONS, NO_BROADCASTS, settings
 
 
 def hourly_rows(count: int, **changes) -> list[dict]:
@@ -285,3 +285,17 @@ def test_a_load_finds_ids_that_came_from_elsewhere_under_any_time(spark, warehou
     assert report.warehouse_min_at == MONDAY
     build.build_fact(warehouse)
     assert_fact_is_current(warehouse)
+
+
+@pytest.mark.parametrize("session", [{}, NO_BROADCASTS])
+def test_a_load_matches_alike_with_and_without_broadcast_and_moves_only_its_own_mark(spark, warehouse, session):
+    stored = [(name, 7, MONDAY, "earlier", STAMP) for name in ("own", "other", None)]
+    warehouse.marks.overwrite(spark.createDataFrame(stored, MARKS))
+    with settings(spark, session):
+        for batch_id, count in (("first", 30), ("second", 40)):
+            feed = small_frame(spark, FEED_ROWS, hourly_rows(count))
+            report = load(warehouse, feed, LoadOptions(batch_id=batch_id, feed_name="own"))
+    assert (report.inserted_rows, report.updated_rows) == (10, 25)
+    assert_rows(warehouse.raw.read().groupBy("batch_id").count(), [("first", 5), ("second", 35)])
+    marks = warehouse.marks.read().drop("updated_at")
+    assert_rows(marks, [("own", 7, MONDAY + hours(39), "second"), *[mark[:-1] for mark in stored[1:]]])

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from roadmart.jobs import audits, models, reports
 from roadmart.jobs.workspace import OUTPUT_SETTING
-from roadmart.operators.table_merge import compact, insert_missing_into, replace_where, upsert_into, upsert_newer_into
+from roadmart.operators.table_merge import (
+    compact,
+    files_with,
+    insert_missing_into,
+    replace_where,
+    upsert_into,
+    upsert_newer_into,
+)
 from roadmart.runtime import small_frame
 from roadmart.sources.filesystem import Folder
 from roadmart.sources.schemas import OBSERVATIONS
@@ -169,3 +176,12 @@ def test_a_reading_job_publishes_nothing(spark, odd_dir, tmp_path, job):
     with settings(spark, {OUTPUT_SETTING: str(tmp_path)}):
         assert job(spark, odd_dir).count() > 0
     assert not list(tmp_path.iterdir())
+
+
+def test_files_are_found_in_several_tables_at_once(spark, tmp_path):
+    unwritten, holding, lacking = (Table(spark, str(tmp_path / name)) for name in ("unwritten", "holding", "lacking"))
+    holding.overwrite(spark.range(0, 3, 1, 1))
+    first_files = set(holding.parts())
+    holding.append(spark.range(3, 6, 1, 1))
+    lacking.overwrite(spark.range(3, 6, 1, 1))
+    assert files_with([unwritten, holding, lacking], F.col("id") < 2) == [set(), first_files, set()]

@@ -10,6 +10,10 @@ SEPARATOR = "|"
 NULL_TEXT = "<null>"
 FINGERPRINT_DIGITS = 32
 
+# The first byte of a packed key tells what follows it.
+PACKED_HEX = b"\x00"
+PACKED_TEXT = b"\x01"
+
 
 def row_fingerprint(*values: Column) -> Column:
     """A stable row id: the leading hex digits of the SHA-256 of the values as text."""
@@ -17,6 +21,19 @@ def row_fingerprint(*values: Column) -> Column:
     return F.substring(F.sha2(F.concat_ws(SEPARATOR, *texts), 256), 1, FINGERPRINT_DIGITS)
 
 
+def pack_key(text: Column) -> Column:
+    """A text as bytes, without loss. Pairs of lower-case hex digits, as in fingerprints, take half the room."""
+    digits = F.unhex(text)
+    as_text = F.concat(F.lit(PACKED_TEXT), text.cast("binary"))
+    return F.when(F.lower(F.hex(digits)) == text, F.concat(F.lit(PACKED_HEX), digits)).otherwise(as_text)
+
+
+def unpack_key(packed: Column) -> Column:
+    """The text that `pack_key` was given."""
+    form, content = F.substring(packed, 1, 1), F.substr(packed, F.lit(2))
+    return F.when(form == F.lit(PACKED_HEX), F.lower(F.hex(content))).otherwise(content.cast("string"))
+
+
 def surrogate_key(first: Column, *others: Column) -> Column:
     """The MD5 of the joined labels, null if any is null.
 

@@ -160,7 +160,12 @@ def validate_feed(feed: DataFrame, dialect: FeedDialect = FeedDialect()) -> Data
     judged = with_column_once(parsed, REASON, validation.rejection_reason(broken_rules()))
     recorded = judged.withColumn(QUARANTINE_RECORD, F.when(~valid, _quarantine_record(*extra_columns)))
     typed = validation.narrow_integers(recorded.drop("_delivered"), INTEGER_MEASURES)
-    return typed.withColumn("observation_id", F.when(valid, _observation_id(*dialect.identity)))
+    return with_ids(typed, dialect)
+
+
+def with_ids(tagged: DataFrame, dialect: FeedDialect = FeedDialect()) -> DataFrame:
+    """Give the valid rows of a parsed and checked feed their `observation_id`."""
+    return tagged.withColumn("observation_id", F.when(F.col(REASON).isNull(), _observation_id(*dialect.identity)))
 
 
 def validate_window(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.exact import safe_rate
+from roadmart.operators.uniqueness import flag_possible_repeats
 from roadmart.operators.validation import REASON
 
 SUCCESS = "success"
@@ -31,19 +32,24 @@ def _check(name: str, value: Column, threshold: Column | float, passed: Column)
     )
 
 
-def batch_summary(tagged: DataFrame, *keys: str, **extra: Column) -> DataFrame:
+def batch_summary(tagged: DataFrame, *keys: str, stored: bool = False, **extra: Column) -> DataFrame:
     """Count a validated batch, or one batch per value of `keys`, along with any `extra` aggregates.
 
     `tagged` has a rejection reason on rejected rows and an `observation_id` on the others. Distinct
-    ids are counted in a shuffle on the id itself, so one huge batch spreads over all tasks.
+    ids are counted in a shuffle on the id itself, so one huge batch spreads over all tasks. A batch
+    that is `stored` is read twice instead, so that only the ids that may repeat are shuffled.
     """
+    ids, may_repeat = F.col("observation_id"), F.lit(True)
+    if stored:
+        tagged, may_repeat = flag_possible_repeats(tagged, ids, "_may_repeat"), F.col("_may_repeat")
+    distinct_ids = F.count(F.when(~may_repeat, ids)) + F.count_distinct(F.when(may_repeat, ids))
     accepted = F.col(REASON).isNull()
     accepted_time = F.when(accepted, F.col("observed_at"))
     counts = tagged.groupBy(*keys).agg(
         F.count("*").alias("window_rows"),
         F.count_if(accepted).alias("accepted_rows"),
         F.count(REASON).alias("rejected_rows"),
-        F.count_distinct("observation_id").alias("distinct_observations"),
+        distinct_ids.alias("distinct_observations"),
         F.min(accepted_time).alias("min_observed_at"),
         F.max(accepted_time).alias("max_observed_at"),
         *[aggregate.alias(name) for name, aggregate in extra.items()],

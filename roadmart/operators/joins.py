@@ -43,16 +43,21 @@ def row_bytes(rows: DataFrame) -> Column:
     return _value_bytes(F.struct(*rows.columns), rows.schema)
 
 
+def looks_small(rows: DataFrame) -> bool:
+    """Whether Spark's own estimate of stored rows is within the session's broadcast limit. No job runs."""
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate <= broadcast_limit(rows.sparkSession)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether stored rows are within the session's broadcast limit.
 
     Spark's own estimate goes by file size, by which millions of keys or long labels look small if they
     compress well. So rows that pass it are also measured.
     """
-    limit = broadcast_limit(rows.sparkSession)
-    if int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit:
+    if not looks_small(rows):
         return False
-    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= broadcast_limit(rows.sparkSession)
 
 
 def as_join_side(rows: DataFrame, small: bool | None = None) -> DataFrame:

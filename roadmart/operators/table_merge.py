@@ -3,6 +3,7 @@
 A merge first scans only the key columns, through a Bloom filter of the batch, to find the stored rows that the
 batch matches. Everything after that joins with these matches, which are mostly few, instead of with the batch
 or the table. Only files that hold a match are rewritten, so a batch of new keys costs no rewrite at all.
+A batch that comes again matches whole files and has nothing to inherit, so only its keys are shuffled.
 
 Each function evaluates its batch more than once, so write or cache a batch that is costly to compute.
 Pass `same_period` when a key can only match within its own period, to search no other. Turn `gather` off
@@ -15,13 +16,15 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from posixpath import dirname
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from roadmart.functions.identity import pack_key, unpack_key
 from roadmart.operators.joins import as_join_side, broadcast_limit, row_bytes
 from roadmart.operators.merge import inherit, matched, unmatched
 from roadmart.operators.sieve import Sieve
@@ -29,23 +32,48 @@ from roadmart.runtime import cached
 from roadmart.sources.table import PERIOD, Table
 
 FILE = "_file"
+# False for a match that is known to have nothing to pass on to the batch.
+DIFFERS = "_differs"
 SMALL_FILE_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
 class Matches:
-    """The `count` stored `rows` of a table that share their `keys` with a batch, and the `files` they lie in."""
+    """The stored `rows` of a table that share their `keys` with a batch.
+
+    The `tallies` give their number and size for each `FILE` and value of `DIFFERS`.
+    """
 
     table: Table
     keys: Sequence[str]
     rows: DataFrame
-    files: Sequence[str] = ()
-    count: int = 0
-    fit_broadcast: bool = True
+    tallies: Sequence[Row] = ()
+
+    @property
+    def files(self) -> list[str]:
+        """The files that the matches lie in."""
+        return sorted({tally[FILE] for tally in self.tallies})
+
+    @property
+    def count(self) -> int:
+        """The number of matches."""
+        return sum(tally["rows"] for tally in self.tallies)
+
+    @property
+    def fit_broadcast(self) -> bool:
+        """Whether the matches are within the session's broadcast limit."""
+        return sum(tally["bytes"] for tally in self.tallies) <= broadcast_limit(self.table.spark)
+
+    def differing(self) -> Matches:
+        """The matches that may have something to pass on."""
+        return self._without(DIFFERS, {False}) if self.count else self
 
     def pass_on(self, batch: DataFrame, columns: Sequence[str]) -> DataFrame:
         """The batch, in which matching rows have the `columns` of the stored ones."""
-        return inherit(batch, as_join_side(self.rows, self.fit_broadcast), self.keys, columns) if self.count else batch
+        differing = self.differing()
+        if not differing.count:
+            return batch
+        return inherit(batch, as_join_side(differing.rows, differing.fit_broadcast), self.keys, columns)
 
     def others(self, rows: DataFrame) -> DataFrame:
         """Those of some rows that have none of the matched keys."""
@@ -55,22 +83,67 @@ class Matches:
         """Store the arriving rows in place of the matches, and give the number of those."""
         table = self.table
         stored = table.gathered(arriving) if gather else arriving
-        if self.count:
-            # After a broadcast join the survivors still lie in order of time.
-            survivors = self.others(table.scan(self.files).drop(PERIOD))
-            ordered = survivors if self.fit_broadcast else table.gathered(survivors)
-            stored = ordered.union(stored.select(survivors.columns))
+        if (survivors := self._survivors()) is not None:
+            stored = survivors.union(stored.select(survivors.columns))
         table.replace(self.files, stored)
         return self.count
 
+    def replace_with_draft(self, draft: Table) -> int:
+        """As `replace_with`, for rows that lie in a draft of the table."""
+        self.table.replace(self.files, self._survivors(), draft)
+        return self.count
+
+    def _survivors(self) -> DataFrame | None:
+        """The other rows of the files that hold a match; None if there can be none."""
+        mixed = self._without(FILE, self._filled_files()) if self.count and not self.fit_broadcast else self
+        if not mixed.count:
+            return None
+        # After a broadcast join the survivors still lie in order of time.
+        survivors = mixed.others(self.table.scan(mixed.files).drop(PERIOD))
+        return survivors if mixed.fit_broadcast else self.table.gathered(survivors)
+
+    def _filled_files(self) -> set[str]:
+        """The files that hold nothing but matches, so that no row of theirs survives."""
+        sizes = self.table.scan(self.files).groupBy(self.table.file()).count()
+        surviving = dict(sizes.collect())
+        for tally in self.tallies:
+            surviving[tally[FILE]] -= tally["rows"]
+        return {file for file, rows in surviving.items() if not rows}
+
+    def _without(self, column: str, values: set) -> Matches:
+        tallies = [tally for tally in self.tallies if tally[column] not in values]
+        return replace(self, rows=self.rows.where(~F.col(column).isin(values)), tallies=tallies)
+
 
 @contextmanager
 def located(table: Table, rows: DataFrame, keys: Sequence[str]) -> Iterator[Matches]:
     """Some stored rows with their `FILE`, ready to be replaced. They are kept cached for the block."""
+    if DIFFERS not in rows.columns:
+        rows = rows.withColumn(DIFFERS, F.lit(True))
     with cached(rows):
-        files = rows.groupBy(FILE).agg(F.count("*"), F.sum(row_bytes(rows.drop(FILE)))).collect()
-        names, counts, sizes = zip(*files) if files else ((), (), ())
-        yield Matches(table, keys, rows, names, sum(counts), sum(sizes) <= broadcast_limit(table.spark))
+        figures = F.count("*").alias("rows"), F.sum(row_bytes(rows.drop(FILE, DIFFERS))).alias("bytes")
+        yield Matches(table, keys, rows, rows.groupBy(FILE, DIFFERS).agg(*figures).collect())
+
+
+def _compared(stored: DataFrame, sought: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The stored rows with a sought key. One `DIFFERS` unless it alone has the key and the sought `columns` agree."""
+    if not columns:
+        return matched(stored, sought.hint("merge"), keys)
+    values = F.struct(*columns)
+    # Keys seldom repeat, so combining them before the shuffle would only add a sort.
+    offered = sought.repartition(*keys).groupBy(*keys).agg(F.min(values).alias("_low"), F.max(values).alias("_high"))
+    alone = F.count("*").over(Window.partitionBy(*keys)) == 1
+    agrees = alone & (values == F.col("_low")) & (values == F.col("_high"))
+    return stored.join(offered.hint("merge"), list(keys)).select(*stored.columns, (~agrees).alias(DIFFERS))
+
+
+def _matched_in_shuffle(stored: DataFrame, sought: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """As `_compared`, but only the stored rows that pass a sieve are shuffled, and text keys travel packed."""
+    texts = [key for key in keys if stored.schema[key].dataType == StringType()]
+    packed = {key: pack_key(F.col(key)) for key in texts}
+    candidates = Sieve.of(sought, keys).passing(stored, keys)
+    found = _compared(candidates.withColumns(packed), sought.withColumns(packed), keys, columns)
+    return found.withColumns({key: unpack_key(F.col(key)) for key in texts})
 
 
 def matching(
@@ -80,15 +153,21 @@ def matching(
     columns: Sequence[str] = (),
     same_period: bool = False,
     few_keys: bool = False,
+    compare: bool = False,
 ) -> AbstractContextManager[Matches]:
-    """The stored rows that have a key of the batch, with just their keys and `columns`."""
+    """The stored rows that have a key of the batch, with just their keys and `columns`.
+
+    With `compare`, `pass_on` is spared the matches whose `columns` this batch has already.
+    """
     parts = table.parts_for(batch) if same_period else table.parts()
     if not parts:
         return nullcontext(Matches(table, keys, batch.limit(0)))
     stored = table.scan(parts).select(*keys, *columns, table.file().alias(FILE))
-    sought = batch.select(*[F.col(key).cast(stored.schema[key].dataType) for key in keys])
-    candidates = stored if few_keys else Sieve.of(sought, keys).passing(stored, keys)
-    return located(table, matched(candidates, as_join_side(sought, few_keys), keys), keys)
+    compared = columns if compare else ()
+    sought = batch.select(*[F.col(name).cast(stored.schema[name].dataType) for name in (*keys, *compared)])
+    if few_keys:
+        return located(table, matched(stored, F.broadcast(sought), keys), keys)
+    return located(table, _matched_in_shuffle(stored, sought, keys, compared), keys)
 
 
 def delete_insert_into(
@@ -105,16 +184,22 @@ def delete_insert_into(
 
 def upsert_into(
     table: Table,
-    batch: DataFrame,
+    batch: DataFrame | Table,
     keys: Sequence[str],
     keep: Sequence[str] = (),
     same_period: bool = False,
     gather: bool = True,
     few_keys: bool = False,
 ) -> int:
-    """Insert new keys, overwrite matched ones except for their `keep` columns, and count the matched."""
-    with matching(table, batch, keys, keep, same_period, few_keys) as matches:
-        return matches.replace_with(matches.pass_on(batch, keep), gather)
+    """Insert new keys, overwrite matched ones except for their `keep` columns, and count the matched.
+
+    A batch that lies in a draft of the table is written again only if it has something to inherit.
+    """
+    rows = batch.read() if isinstance(batch, Table) else batch
+    with matching(table, rows, keys, keep, same_period, few_keys, compare=True) as matches:
+        if isinstance(batch, Table) and not matches.differing().count:
+            return matches.replace_with_draft(batch)
+        return matches.replace_with(matches.pass_on(rows, keep), gather)
 
 
 def upsert_newer_into(table: Table, batch: DataFrame, keys: Sequence[str], stamp: str) -> None:

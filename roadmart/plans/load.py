@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
@@ -13,20 +14,24 @@ from pyspark.sql import functions as F
 
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
 from roadmart.models.feed import (
+    QUARANTINE_RECORD,
     FeedDialect,
     accepted_rows,
     rejected_rows,
     require_feed,
     validate_window,
+    with_ids,
     without_superseded,
 )
 from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate
+from roadmart.operators.joins import looks_small
 from roadmart.operators.table_merge import files_with, replace_where
-from roadmart.operators.validation import stamp_batch
+from roadmart.operators.validation import REASON, stamp_batch, validate_split
 from roadmart.plans import store
 from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import concurrently, written_for_now
+from roadmart.runtime import DENSE_CODEC, concurrently, written_for_now
+from roadmart.sources.table import Table
 
 log = logging.getLogger(__name__)
 
@@ -78,8 +83,15 @@ def load(
     if options.dialect.is_business_key:
         tagged = without_superseded(tagged)
 
+    def stamped(rows: DataFrame) -> DataFrame:
+        return stamp_batch(accepted_rows(rows), report.batch_id, stamp)
+
     # The feed is parsed once, into the shared folder. No table is touched before the gate has passed it.
-    with written_for_now(tagged) as batch:
+    if looks_small(feed):
+        staging = _staged(tagged, stamped)
+    else:
+        staging = _drafted(warehouse.raw, tagged, lambda rows: stamped(with_ids(rows, options.dialect)))
+    with staging as (batch, accepted):
         report = _apply_gate(report, feed, batch, options.dialect)
         if report.status != EMPTY:
             warehouse.quarantine.write(rejected_rows(batch), report.batch_id)
@@ -87,9 +99,8 @@ def load(
             on_step("quarantine")
         if report.status != SUCCESS:
             raise LoadRefused(report)
-        rows = stamp_batch(accepted_rows(batch), report.batch_id, stamp)
         gather = warehouse.raw.needs_gathering(report.max_observed_at - report.min_observed_at)
-        updated = store.store_loaded(warehouse, rows, stamp, options.full_refresh, gather, report.accepted_rows)
+        updated = store.store_loaded(warehouse, accepted, stamp, options.full_refresh, gather, report.accepted_rows)
     on_step("rows")
     inserted = report.accepted_rows - updated
     report = replace(report, inserted_rows=inserted, updated_rows=updated, finished_at=datetime.now(UTC))
@@ -131,9 +142,30 @@ def _begin(warehouse: Warehouse, options: LoadOptions) -> LoadReport:
     )
 
 
+@contextmanager
+def _staged(tagged: DataFrame, to_store: Callable[[DataFrame], DataFrame]) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """A validated batch, written for the block, and the rows to be stored."""
+    with written_for_now(tagged, compression=DENSE_CODEC) as batch:
+        yield batch, to_store(batch)
+
+
+@contextmanager
+def _drafted(
+    raw: Table, tagged: DataFrame, to_store: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[DataFrame, Table]]:
+    """As `_staged`, for a large batch. Ids are most of its bytes, so they are written only once, into a draft."""
+    with written_for_now(tagged.drop("observation_id"), compression=DENSE_CODEC) as parsed, raw.draft() as draft:
+        accepted, rejected = validate_split(parsed)
+        first, last = accepted.agg(F.min("observed_at"), F.max("observed_at")).first()
+        if first is not None:
+            draft.overwrite(to_store(parsed), raw.needs_gathering(last - first))
+        ids = draft.read().select("observation_id", "observed_at")
+        yield ids.unionByName(rejected.select(REASON, QUARANTINE_RECORD), allowMissingColumns=True), draft
+
+
 def _apply_gate(report: LoadReport, feed: DataFrame, batch: DataFrame, dialect: FeedDialect) -> LoadReport:
     """Add the batch's counts and the gate's verdict. The source is counted only if the batch may lack some of it."""
-    gate = quality_gate(batch_summary(batch)).first
+    gate = quality_gate(batch_summary(batch, stored=True)).first
     if report.start_at is None and report.end_at is None and not dialect.is_business_key:
         verdict = gate()
         source_rows = verdict["window_rows"]

@@ -13,6 +13,7 @@ from roadmart.operators.merge import latest_per_key
 from roadmart.operators.table_merge import delete_insert_into, insert_missing_into, upsert_into
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import written_for_now
+from roadmart.sources.table import Table
 
 OBSERVATION_KEY = ["observation_id"]
 # An id of 32 hex digits, as a row of its own.
@@ -43,7 +44,7 @@ def ids_tell_periods(warehouse: Warehouse) -> bool:
 
 def store_loaded(
     warehouse: Warehouse,
-    rows: DataFrame,
+    rows: DataFrame | Table,
     stamp: datetime,
     replace_all: bool = False,
     gather: bool = True,
@@ -51,12 +52,16 @@ def store_loaded(
 ) -> int:
     """Upsert a load's accepted rows, which carry `stamp`, and count the stored rows that they match.
 
-    The ids are broadcast only if their `row_count` is given and shows that they fit.
+    They may lie in a draft of the raw table. The ids are broadcast only if their `row_count` is given and shows
+    that they fit.
     """
     only_loaded = replace_all or ids_tell_periods(warehouse)
     raw = warehouse.raw.with_notes(stamp=stamp.isoformat(), only_loaded=only_loaded)
     if replace_all:
-        raw.overwrite(rows, gather)
+        if isinstance(rows, Table):
+            raw.overwrite_with_draft(rows)
+        else:
+            raw.overwrite(rows, gather)
         return 0
     few = row_count is not None and row_count * ID_ROW_BYTES <= broadcast_limit(warehouse.spark)
     return upsert_into(raw, rows, OBSERVATION_KEY, KEPT_ON_MATCH, same_period=only_loaded, gather=gather, few_keys=few)

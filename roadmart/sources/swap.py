@@ -47,6 +47,15 @@ class Swap:
             self._work.add_text(PLAN_FILE, json.dumps({"write": write, "replaced": present}))
             self.finish()
 
+    @contextmanager
+    def scratch(self) -> Iterator[str]:
+        """A new path on the folder's file system. What lies there at the end of the block is removed."""
+        name = uuid.uuid4().hex
+        try:
+            yield f"{self._beside}/{name}/draft"
+        finally:
+            self._work.remove(name)
+
     def finish(self) -> None:
         """Make the moves that a plan still asks for, if there is one."""
         with _moving:
@@ -59,11 +68,7 @@ class Swap:
                 if not old.contains(name):
                     target.move(name, old)
             for name in sorted(set(new.names()) - {"_SUCCESS"}):
-                if target.contains(name):
-                    for file in (new / name).names():
-                        new.move(f"{name}/{file}", target)
-                else:
-                    new.move(name, target)
+                new.merge(name, target)
             self._work.move(PLAN_FILE, write)
 
     def leftovers(self) -> list[str]:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import datetime, timedelta
 from functools import cached_property
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadmart.functions.times import wall_clock
-from roadmart.runtime import parquet_writer, small_frame
+from roadmart.runtime import DENSE_CODEC, parquet_writer, small_frame
 from roadmart.sources.filesystem import Folder
 from roadmart.sources.swap import Swap
 
@@ -130,23 +131,44 @@ class Table:
         """Add rows without reading or rewriting the stored ones."""
         self.replace([], self.gathered(rows))
 
-    def replace(self, parts: Collection[str], rows: DataFrame) -> None:
-        """Put rows, as they are dealt to tasks, in place of some partitions or files."""
-        self._write(rows, parts, self.stored_notes())
+    def replace(self, parts: Collection[str], rows: DataFrame | None, draft: Table | None = None) -> None:
+        """Put rows, as they are dealt to tasks, and the files of a draft in place of some partitions or files."""
+        self._write(rows, parts, self.stored_notes(), draft)
+
+    @contextmanager
+    def draft(self) -> Iterator[Table]:
+        """An empty table of the same layout, for the block. Its files can join this table without being rewritten."""
+        schema = self._schema(self.stored_notes())
+        with self._swap.scratch() as path:
+            yield replace(self, path=path, schema=schema.toDDL() if schema else None)
+
+    def overwrite_with_draft(self, draft: Table) -> None:
+        """Replace all rows with the files of a draft."""
+        self._write(None, self.parts(), {}, draft)
 
     def leftovers(self) -> list[str]:
         """The folders beside the table that hold replaced files. Nothing reads them."""
         return self._swap.leftovers()
 
-    def _write(self, rows: DataFrame, replaced: Collection[str], before: dict) -> None:
-        schema = self._schema(before) or rows.drop(PERIOD).schema
-        typed = rows.selectExpr(*[f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema])
-        periods = {} if self.time_column is None else {PERIOD: self._period(self.time_column)}
+    def _write(
+        self, rows: DataFrame | None, replaced: Collection[str], before: dict, draft: Table | None = None
+    ) -> None:
+        schema = self._schema(before) or (draft.read() if rows is None else rows.drop(PERIOD)).schema
         filling = before.get("filling") or uuid.uuid4().hex
         notes = {**self.notes, "schema": schema.toNullable().jsonValue(), "grain": self.grain, "filling": filling}
         with self._swap.staging([*replaced, NOTES_FILE]) as staged:
-            parquet_writer(typed.withColumns(periods)).partitionBy(list(periods)).save(staged, compression="zstd")
-            Folder(self.spark, staged).add_text(NOTES_FILE, json.dumps(notes))
+            folder = Folder(self.spark, staged)
+            if rows is not None:
+                self._save(rows, schema, staged)
+            if draft is not None:
+                for part in draft.parts():
+                    draft._swap.target.merge(part, folder)
+            folder.add_text(NOTES_FILE, json.dumps(notes))
+
+    def _save(self, rows: DataFrame, schema: StructType, path: str) -> None:
+        typed = rows.selectExpr(*[f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema])
+        periods = {} if self.time_column is None else {PERIOD: self._period(self.time_column)}
+        parquet_writer(typed.withColumns(periods)).partitionBy(list(periods)).save(path, compression=DENSE_CODEC)
 
     @cached_property
     def _swap(self) -> Swap:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from roadmart.operators.sieve import Sieve
 from roadmart.runtime import written
 
 SLOT_BYTES = 8
@@ -91,3 +92,14 @@ def join_lookup(
 
     busy = with_hot_key(rows, "left_semi").join(F.broadcast(with_hot_key(lookup, "left_semi")), keys, how)
     return busy.unionByName(with_hot_key(rows, "left_anti").join(lookup.hint("merge"), keys, how))
+
+
+def without_keys(rows: DataFrame, excluded: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows whose key is none of the stored, distinct `excluded` keys, which have the same types.
+
+    If those are too many to broadcast, only the rows that pass their sieve are shuffled.
+    """
+    if fits_broadcast(excluded):
+        return rows.join(F.broadcast(excluded), list(keys), "left_anti")
+    doubtful, clear = Sieve.of(excluded, keys).stored().split(rows, keys)
+    return join_lookup(doubtful, excluded, keys, "left_anti").unionByName(clear)

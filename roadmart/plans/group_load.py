@@ -1,7 +1,7 @@
 """Many loads in one job: each station or delivery is gated alone, so a faulty one holds no other back.
 
-The verdicts stay in Spark as a table with one row per group. Rows meet it in a join, never in a
-per-group task, so a station or a file that holds a third of all rows is spread like any other.
+The verdicts stay in Spark as a table with one row per group. Rows meet only the refused groups, in a
+join and never in a per-group task, so a station or a file that holds a third of all rows is spread like any other.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from roadmart.functions.times import minus_hours
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED, with_station_feeds
 from roadmart.models.feed import accepted_rows, event_time, rejected_rows, require_feed, validate_feed
 from roadmart.operators.gate import SUCCESS, batch_checks, batch_summary, quality_gate
-from roadmart.operators.joins import join_lookup
+from roadmart.operators.joins import join_lookup, without_keys
 from roadmart.operators.merge import inherit
 from roadmart.operators.validation import stamp_batch
 from roadmart.plans import store
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import concurrently, written, written_for_now
+from roadmart.runtime import DENSE_CODEC, concurrently, written, written_for_now
 
 DELIVERY_BATCH_PREFIX = "file-"
 
@@ -36,22 +36,22 @@ def load_stations(
     """
     require_feed(feed)
     job_id = job_id or uuid.uuid4().hex
-    start_at = F.col("start_at")
+    start_at, batch_id = F.col("start_at"), F.concat_ws("-", F.lit(job_id), "station_id")
     stations = feed.groupBy("station_id").agg(F.count("*").alias("source_rows"))
     from_marks = with_station_feeds(stations, warehouse.marks.read()).select(
         "station_id",
         "source_rows",
         "feed_name",
-        F.concat_ws("-", F.lit(job_id), "station_id").alias("batch_id"),
+        batch_id.alias("batch_id"),
         minus_hours("last_event_at", lookback_hours).alias("start_at"),
     )
     recorded = warehouse.runs.read().where(F.col("batch_id").startswith(f"{job_id}-"))
     windows = written(inherit(from_marks, recorded, ["batch_id"], ["start_at"]))
     bounded = join_lookup(feed, windows.select("station_id", "start_at"), ["station_id"])
     in_window = bounded.where(start_at.isNull() | (event_time() >= start_at)).drop("start_at")
-    with written_for_now(validate_feed(in_window)) as tagged:
-        summaries = windows.join(batch_summary(tagged, "station_id"), "station_id", "left").fillna(0)
-        verdicts = _store_passing(warehouse, tagged, summaries, "station_id", job_id)
+    with written_for_now(validate_feed(in_window), compression=DENSE_CODEC) as tagged:
+        summaries = windows.join(batch_summary(tagged, "station_id", stored=True), "station_id", "left").fillna(0)
+        verdicts = _store_passing(warehouse, tagged, summaries, "station_id", batch_id, job_id)
     store.store_marks(warehouse, verdicts.where(F.col("status") == SUCCESS))
     return verdicts
 
@@ -61,15 +61,16 @@ def load_deliveries(warehouse: Warehouse, feed: DataFrame, job_id: str, feed_nam
 
     A file's batch id is `file-<file_id>`, so loading it again replaces its rows and adds no run.
     """
+    batch_id = F.concat(F.lit(DELIVERY_BATCH_PREFIX), "file_id")
     run_details = {
-        "batch_id": F.concat(F.lit(DELIVERY_BATCH_PREFIX), "file_id"),
+        "batch_id": batch_id,
         "feed_name": F.lit(feed_name),
         "source_rows": F.col("window_rows"),
         "start_at": F.lit(None).cast("timestamp_ntz"),
     }
-    with written_for_now(validate_feed(feed)) as tagged:
-        summaries = batch_summary(tagged, "file_id", station_id=F.min("station_id")).withColumns(run_details)
-        verdicts = _store_passing(warehouse, tagged, summaries, "file_id", job_id)
+    with written_for_now(validate_feed(feed), compression=DENSE_CODEC) as tagged:
+        summaries = batch_summary(tagged, "file_id", stored=True, station_id=F.min("station_id"))
+        verdicts = _store_passing(warehouse, tagged, summaries.withColumns(run_details), "file_id", batch_id, job_id)
     newest = F.max(F.struct("max_observed_at", "batch_id")).alias("newest")
     reached = verdicts.where(F.col("status") == SUCCESS).groupBy("feed_name").agg(newest)
     store.store_marks(warehouse, reached.select("feed_name", "newest.*", F.lit(None).alias("station_id")))
@@ -81,7 +82,10 @@ def delivery_of_batch() -> Column:
     return F.substr("batch_id", F.lit(len(DELIVERY_BATCH_PREFIX) + 1)).try_cast("long").alias("file_id")
 
 
-def _store_passing(warehouse: Warehouse, tagged: DataFrame, summaries: DataFrame, key: str, job_id: str) -> DataFrame:
+def _store_passing(
+    warehouse: Warehouse, tagged: DataFrame, summaries: DataFrame, key: str, batch_id: Column, job_id: str
+) -> DataFrame:
+    """Gate the groups and store those that pass. A row's `batch_id` follows from its `key`, so it needs no join."""
     spark = warehouse.spark
     started_at = datetime.now(UTC)
     verdicts, stamp, _ = concurrently(
@@ -91,8 +95,14 @@ def _store_passing(warehouse: Warehouse, tagged: DataFrame, summaries: DataFrame
         lambda: warehouse.quarantine.write(rejected_rows(tagged), job_id),
     )
     passing = verdicts.where(F.col("status") == SUCCESS)
-    rows = join_lookup(accepted_rows(tagged), passing.select(key, "batch_id"), [key])
-    store.store_loaded(warehouse, stamp_batch(rows, F.col("batch_id"), stamp), stamp)
+    refused = verdicts.where(F.col("status") != SUCCESS).select(key)
+    rows, (first, last) = concurrently(
+        spark,
+        lambda: without_keys(accepted_rows(tagged).where(F.col(key).isNotNull()), refused, [key]),
+        passing.agg(F.min("min_observed_at"), F.max("max_observed_at")).first,
+    )
+    gather = first is not None and warehouse.raw.needs_gathering(last - first)
+    store.store_loaded(warehouse, stamp_batch(rows, batch_id, stamp), stamp, gather=gather)
 
     constants = {"run_mode": "incremental", "started_at": started_at, "finished_at": datetime.now(UTC), "end_at": None}
     runs = passing.withColumns({name: F.lit(value) for name, value in constants.items()})

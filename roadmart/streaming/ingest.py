@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.models.control import NETWORK_FEED
 from roadmart.models.feed import valid_readings
 from roadmart.models.star import fact_observations, fold_weather_labels
-from roadmart.operators.joins import join_lookup
-from roadmart.operators.merge import latest_per_key
+from roadmart.operators.joins import fits_broadcast, without_keys
+from roadmart.operators.merge import latest_per_key, unmatched
 from roadmart.operators.table_merge import delete_insert_into, insert_missing_into, upsert_newer_into
 from roadmart.plans.group_load import load_deliveries
 from roadmart.plans.store import OBSERVATION_KEY
@@ -25,6 +28,18 @@ DISTINCT_READING = """
 """
 
 
+@contextmanager
+def _whole_deliveries(landing: Landing, news: DataFrame) -> Iterator[DataFrame]:
+    """All landed rows of the stored file ids in `news`. Of very many, the others are left out, to shuffle none."""
+    first, last = news.agg(F.min("file_id"), F.max("file_id")).first()
+    in_range = landing.landed().where(F.col("file_id").between(first, last))
+    if fits_broadcast(news):
+        yield in_range.join(F.broadcast(news), "file_id")
+        return
+    with written_for_now(unmatched(in_range.select("file_id").distinct(), news.hint("merge"), ["file_id"])) as quiet:
+        yield without_keys(in_range, quiet, ["file_id"])
+
+
 def ingest_deliveries(landing: Landing, warehouse: Warehouse, feed_name: str = NETWORK_FEED) -> StreamJob:
     """Validate, gate and store each delivery as it lands.
 
@@ -35,9 +50,7 @@ def ingest_deliveries(landing: Landing, warehouse: Warehouse, feed_name: str = N
     """
 
     def handle(batch: DataFrame, number: int) -> None:
-        with written_for_now(batch.distinct()) as news:
-            first, last = news.agg(F.min("file_id"), F.max("file_id")).first()
-            whole = join_lookup(landing.landed().where(F.col("file_id").between(first, last)), news, ["file_id"])
+        with written_for_now(batch.distinct()) as news, _whole_deliveries(landing, news) as whole:
             load_deliveries(warehouse, whole, f"{feed_name}-stream-{number}", feed_name)
 
     ids, folder = landing.stream().select("file_id"), f"{warehouse.root}/streams/ingest-{feed_name}"

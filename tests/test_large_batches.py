@@ -14,7 +14,10 @@ from roadmart.operators.table_merge import upsert_into
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.load_report import LoadRefused
 from roadmart.runtime import written
+from roadmart.sources.schemas import FEED_ROWS
 from roadmart.sources.table import Table
+from roadmart.streaming.ingest import ingest_deliveries
+from roadmart.streaming.landing import Landing
 from tests.compare import assert_rows
 from tests.costs import measured
 from tests.settings import NO_BROADCASTS, settings
@@ -113,3 +116,19 @@ def test_a_stored_batch_has_its_distinct_ids_counted_exactly(spark, words):
     with settings(spark, {"spark.roadmart.sieve.words": words}):
         summary = batch_summary(written(tagged), "file_id", stored=True)
     assert_rows(summary.select("file_id", "accepted_rows", "distinct_observations"), [(1, 231, 200), (2, 110, 110)])
+
+
+def test_a_stream_does_not_shuffle_the_rows_of_passing_deliveries(spark, warehouse, feed, tmp_path):
+    early, faulty = F.col("file_id") % 100 == 1, F.col("file_id") % 100 == 2
+    feed = feed.withColumn("temp", F.when(~faulty | (F.col("source_row_number") > 0), F.col("temp")))
+    landing = Landing(spark, str(tmp_path / "landing"), FEED_ROWS)
+    for wave in (early, ~early):
+        feed.where(wave).write.mode("append").parquet(landing.path)
+        with measured(spark) as costs:
+            ingest_deliveries(landing, warehouse).catch_up()
+    raw, passing = warehouse.raw.read(), valid_readings(feed).where(~faulty)
+    expected = passing.select("observation_id", F.concat(F.lit("file-"), "file_id")).collect()
+    assert sorted(raw.select("observation_id", "batch_id").collect()) == sorted(expected)
+    assert_rows(raw.groupBy("ingested_at").count().select("count"), [(ROWS // 100,), (ROWS * 98 // 100,)])
+    # A row costs its id's hash for the gate, and its packed id for the merge with the first wave.
+    assert 0 < costs.shuffled < 50 * ROWS

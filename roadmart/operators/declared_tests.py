@@ -3,6 +3,7 @@
 Every table is scanned once. Each row yields the values that its tests care about, and one
 aggregation counts them per test and value. A relationship test puts the parent's keys through the
 same aggregation, so nothing large is joined and a very common key is combined before the shuffle.
+A large stored table gets a narrow scan more for each uniqueness test, which then shuffles little but hashes.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from roadmart.operators.joins import join_lookup
+from roadmart.operators.uniqueness import flag_possible_repeats
 from roadmart.runtime import small_frame
 
 NOT_NULL = "not_null"
@@ -83,12 +85,15 @@ def _probe(number: int, value: Column, from_parent: bool) -> Column:
     return F.struct(F.lit(number).alias("test"), value.alias("value"), F.lit(from_parent).alias("from_parent"))
 
 
-def _probed(name: str, table: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+def _probed(name: str, table: DataFrame, tests: Sequence[DataTest], stored: bool) -> DataFrame:
     """The values that a table's rows contribute. Tests that a row passes on its own cost it no probe."""
     always, if_faulty, faults = [], [], []
     for number, test in enumerate(tests):
         if test.model == name:
             value = _suspect_value(table, test)
+            if stored and test.kind == UNIQUE:
+                table = flag_possible_repeats(table, value, f"_may_repeat_{number}")
+                value = F.when(F.col(f"_may_repeat_{number}"), value)
             judged_alone = test.kind in (NOT_NULL, ACCEPTED_VALUES)
             (if_faulty if judged_alone else always).append(_probe(number, value, False))
             faults += [value] if judged_alone else []
@@ -98,9 +103,9 @@ def _probed(name: str, table: DataFrame, tests: Sequence[DataTest]) -> DataFrame
     return table.select(F.inline(F.when(faulty, F.array(*always, *if_faulty)).otherwise(F.array(*always))))
 
 
-def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], stored: bool) -> DataFrame:
     names = {test.model for test in tests} | {test.parent[0] for test in tests if test.parent}
-    scans = [_probed(name, tables[name], tests) for name in sorted(names)]
+    scans = [_probed(name, tables[name], tests, stored) for name in sorted(names)]
     return (
         reduce(DataFrame.unionByName, scans)
         .where(F.col("value").isNotNull())
@@ -109,15 +114,18 @@ def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) ->
     )
 
 
-def run_checks(tables: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its `failures`, the `failing_rows` behind them and its `status`."""
+def run_checks(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], stored: bool = False) -> DataFrame:
+    """One row per test with its `failures`, the `failing_rows` behind them and its `status`.
+
+    Pass `stored` if the tables are cheap to read twice.
+    """
 
     def of_kind(*kinds: str) -> Column:
         return F.col("test").isin([number for number, test in enumerate(tests) if test.kind in kinds])
 
     rows = F.col("rows")
     totals = (
-        _value_counts(tables, tests)
+        _value_counts(tables, tests, stored)
         .where(F.when(of_kind(UNIQUE), rows > 1).otherwise(~F.col("has_parent")))
         .groupBy("test")
         .agg(

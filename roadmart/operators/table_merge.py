@@ -172,7 +172,7 @@ def matching(
 
 def delete_insert_into(
     table: Table,
-    batch: DataFrame,
+    batch: DataFrame | Table,
     keys: Sequence[str],
     same_period: bool = False,
     gather: bool = True,
@@ -197,7 +197,7 @@ def upsert_into(
     """
     rows = batch.read() if isinstance(batch, Table) else batch
     with matching(table, rows, keys, keep, same_period, few_keys, compare=True) as matches:
-        if isinstance(batch, Table) and not matches.differing().count:
+        if isinstance(batch, Table) and not (keep and matches.differing().count):
             return matches.replace_with_draft(batch)
         return matches.replace_with(matches.pass_on(rows, keep), gather)
 

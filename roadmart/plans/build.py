@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from roadmart.models import marts, star
 from roadmart.operators.declared_tests import run_checks
+from roadmart.operators.joins import looks_small
 from roadmart.operators.merge import rows_newer_than
 from roadmart.operators.table_merge import delete_insert_into
 from roadmart.plans.store import OBSERVATION_KEY, ids_tell_periods
 from roadmart.plans.warehouse import Warehouse
 from roadmart.runtime import concurrently, small_frame, written_for_now
+from roadmart.sources.table import Table
 
 STAR_MODELS = (star.STAGING, star.FACT, star.DIM_DATE, star.DIM_WEATHER)
 MARTS = (marts.HOURLY_MART, marts.WEATHER_MART, marts.CONGESTION_MART)
@@ -32,6 +34,19 @@ def fact_delta(raw: DataFrame, fact: DataFrame) -> DataFrame:
     return star.fact_observations(rows_newer_than(raw, fact, "ingested_at", F.lit(EARLIEST_STAMP)))
 
 
+def _merge_delta(fact: Table, delta: DataFrame, same_period: bool) -> None:
+    """Compute the delta once and merge it. One that may be large goes into a draft, so as not to be written twice."""
+    if looks_small(delta):
+        with written_for_now(delta) as rows:
+            if not rows.isEmpty():
+                delete_insert_into(fact, rows, OBSERVATION_KEY, same_period, gather=False)
+        return
+    with fact.draft() as draft:
+        draft.overwrite(delta, gather=False)
+        if draft.parts():
+            delete_insert_into(fact, draft, OBSERVATION_KEY, same_period, gather=False)
+
+
 def build_fact(warehouse: Warehouse, full: bool = False) -> None:
     """Delete and insert the fact's delta, or store every row if the build is `full` or the first.
 
@@ -44,10 +59,7 @@ def build_fact(warehouse: Warehouse, full: bool = False) -> None:
     if full or not fact.exists() or built_from not in (None, source):
         fact.overwrite(star.fact_observations(raw), gather=False)
         return
-    with written_for_now(fact_delta(raw, fact.read())) as delta:
-        if not delta.isEmpty():
-            same_period = built_from == source and ids_tell_periods(warehouse)
-            delete_insert_into(fact, delta, OBSERVATION_KEY, same_period, gather=False)
+    _merge_delta(fact, fact_delta(raw, fact.read()), same_period=built_from == source and ids_tell_periods(warehouse))
 
 
 def build_dimensions(warehouse: Warehouse) -> None:
@@ -93,7 +105,7 @@ def build_models(warehouse: Warehouse, full: bool = False) -> None:
 def run_model_tests(warehouse: Warehouse) -> list[dict]:
     """Run the declared tests on the stored models, store the results and their summary, and return them."""
     spark = warehouse.spark
-    outcome = run_checks({name: warehouse.read(name) for name in STAR_MODELS}, star.MODEL_TESTS)
+    outcome = run_checks({name: warehouse.read(name) for name in STAR_MODELS}, star.MODEL_TESTS, stored=True)
     results = [row.asDict() for row in outcome.collect()]
     passed = sum(result["status"] == "pass" for result in results)
     summary = {"executed": len(results), "passed": passed, "failed": len(results) - passed}

@@ -9,8 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.models.feed import valid_readings
+from roadmart.models.star import fact_observations
+from roadmart.operators.declared_tests import run_checks, unique
 from roadmart.operators.gate import batch_summary
 from roadmart.operators.table_merge import upsert_into
+from roadmart.plans.build import build_dimensions, build_fact, run_model_tests
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.load_report import LoadRefused
 from roadmart.runtime import written
@@ -132,3 +135,25 @@ def test_a_stream_does_not_shuffle_the_rows_of_passing_deliveries(spark, warehou
     assert_rows(raw.groupBy("ingested_at").count().select("count"), [(ROWS // 100,), (ROWS * 98 // 100,)])
     # A row costs its id's hash for the gate, and its packed id for the merge with the first wave.
     assert 0 < costs.shuffled < 50 * ROWS
+
+
+def test_a_refresh_writes_new_facts_once_and_tests_their_ids_without_shuffling_them(spark, warehouse, feed):
+    load(warehouse, feed.where("file_id < 2"))
+    build_fact(warehouse)
+    load(warehouse, feed.where("file_id > 0"), LoadOptions(feed_name="other"))
+    with measured(spark) as merging:
+        build_fact(warehouse)
+    assert sorted(warehouse.fact.read().collect()) == sorted(fact_observations(warehouse.raw.read()).collect())
+    build_dimensions(warehouse)
+    with measured(spark) as testing:
+        assert [result["status"] for result in run_model_tests(warehouse)] == ["pass"] * 15
+    assert 0 < merging.written < 30 * ROWS and 0 < testing.shuffled < 30 * ROWS
+
+
+@pytest.mark.parametrize("words", ["1", "512"])
+def test_a_stored_table_has_its_repeated_values_counted_exactly(spark, words):
+    rows = [*[(str(number), number % 2) for number in (*range(100), 0, 0, 1)], ("2", 1), (None, 0), (None, 0)]
+    tables = {"plain": written(spark.createDataFrame(rows, "key string, part int"))}
+    with settings(spark, {"spark.roadmart.sieve.words": words}):
+        results = run_checks(tables, [unique("plain", "key"), unique("plain", "key", "part")], stored=True)
+    assert_rows(results.select("column_name", "failures", "failing_rows"), [("key", 3, 7), ("key,part", 2, 5)])

@@ -9,6 +9,8 @@ from roadmart.operators.joins import looks_small
 from roadmart.operators.sieve import Sieve
 
 HASH = "_hash"
+HASHES_PER_TASK = 500_000
+MAX_TASKS = 1 << 16
 
 
 def flag_possible_repeats(rows: DataFrame, value: Column, flag: str) -> DataFrame:
@@ -20,5 +22,8 @@ def flag_possible_repeats(rows: DataFrame, value: Column, flag: str) -> DataFram
     if looks_small(rows):
         return rows.withColumn(flag, F.lit(True))
     hashed = rows.withColumn(HASH, F.xxhash64(value))
-    repeated = hashed.where(value.isNotNull()).groupBy(HASH).count().where(F.col("count") > 1)
+    # Nearly all hashes differ, so counting them before the shuffle would only make a task hold all that it reads.
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, min(rows.count() // HASHES_PER_TASK + 1, MAX_TASKS))
+    dealt = hashed.where(value.isNotNull()).select(HASH).repartition(tasks, HASH)
+    repeated = dealt.groupBy(HASH).count().where(F.col("count") > 1)
     return Sieve.of(repeated, [HASH]).stored().flagging(hashed, [HASH], flag).drop(HASH)

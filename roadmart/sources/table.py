@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadmart.functions.times import wall_clock
-from roadmart.runtime import DENSE_CODEC, parquet_writer, small_frame
+from roadmart.runtime import DENSE_CODEC, parquet_writer, small_frame, unsorted_writes
 from roadmart.sources.filesystem import Folder
 from roadmart.sources.swap import Swap
 
@@ -168,7 +168,8 @@ class Table:
     def _save(self, rows: DataFrame, schema: StructType, path: str) -> None:
         typed = rows.selectExpr(*[f"CAST(`{each.name}` AS {each.dataType.simpleString()})" for each in schema])
         periods = {} if self.time_column is None else {PERIOD: self._period(self.time_column)}
-        parquet_writer(typed.withColumns(periods)).partitionBy(list(periods)).save(path, compression=DENSE_CODEC)
+        with unsorted_writes(rows.sparkSession):
+            parquet_writer(typed.withColumns(periods)).partitionBy(list(periods)).save(path, compression=DENSE_CODEC)
 
     @cached_property
     def _swap(self) -> Swap:

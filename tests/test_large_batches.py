@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from roadmart.operators.table_merge import upsert_into
 from roadmart.plans.build import build_dimensions, build_fact, run_model_tests
 from roadmart.plans.load import LoadOptions, load
 from roadmart.plans.load_report import LoadRefused
-from roadmart.runtime import written
+from roadmart.runtime import OPEN_FILES_SETTING, unsorted_writes, written
 from roadmart.sources.schemas import FEED_ROWS
 from roadmart.sources.table import Table
 from roadmart.streaming.ingest import ingest_deliveries
@@ -157,3 +158,25 @@ def test_a_stored_table_has_its_repeated_values_counted_exactly(spark, words):
     with settings(spark, {"spark.roadmart.sieve.words": words}):
         results = run_checks(tables, [unique("plain", "key"), unique("plain", "key", "part")], stored=True)
     assert_rows(results.select("column_name", "failures", "failing_rows"), [("key", 3, 7), ("key,part", 2, 5)])
+
+
+def test_a_task_files_its_rows_by_period_without_sorting_them(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "dated"), "id bigint, day date", "day")
+    rows = spark.range(0, ROWS, 1, 1).selectExpr("id", "date_add(DATE '2023-01-01', CAST(id % 365 AS int)) AS day")
+    with measured(spark) as costs:
+        table.overwrite(rows, gather=False)
+    assert costs.written > 0 and costs.held == 0
+    assert len(table.read().inputFiles()) == 12 and sorted(table.read().collect()) == rows.collect()
+
+
+def test_writes_leave_the_session_as_they_found_it(spark):
+    first, second = unsorted_writes(spark), unsorted_writes(spark)
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert spark.conf.get(OPEN_FILES_SETTING, None) is not None
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+    with settings(spark, {OPEN_FILES_SETTING: "3"}):
+        with unsorted_writes(spark):
+            assert spark.conf.get(OPEN_FILES_SETTING) == "3"
+        assert spark.conf.get(OPEN_FILES_SETTING) == "3"

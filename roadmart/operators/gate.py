refresh_warehouse_daily: count a large batch only once

Symptom: A daily refresh of 3.5 M feed rows into 2.1 M stored rows read 118.4 M rows.
Evidence: The load scanned its 3.3 M-row batch five times (16.5 M rows) just for its time span, its size and the quality gate's counts.
Fix: Summarise the batch once and reuse those figures. After the pass over their hashes, ids are read again only if a hash repeats.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1844 -> 1710 s, shuffle 4.68 -> 4.68 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 11.94 GB, longest task 20 -> 20 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 11448 -> 7618 s, shuffle 29.51 -> 29.56 GB, spill 0.00 -> 0.00 GB, read 77.23 -> 71.85 GB, longest task 95 -> 74 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 2760 -> 1731 s, shuffle 4.69 -> 4.69 GB, spill 0.00 -> 0.00 GB, read 12.94 -> 12.04 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadmart.functions.exact import safe_rate
-from roadmart.operators.uniqueness import flag_possible_repeats
+from roadmart.operators.uniqueness import flag_possible_repeats, repeated_values
 from roadmart.operators.validation import REASON
 
 SUCCESS = "success"
@@ -38,6 +38,7 @@ def batch_summary(tagged: DataFrame, *keys: str, stored: bool = False, **extra:
     `tagged` has a rejection reason on rejected rows and an `observation_id` on the others. Distinct
     ids are counted in a shuffle on the id itself, so one huge batch spreads over all tasks. A batch
     that is `stored` is read twice instead, so that only the ids that may repeat are shuffled.
+    The summary of a batch that has no ids yet is completed by `with_distinct_ids`.
     """
     ids, may_repeat = F.col("observation_id"), F.lit(True)
     if stored:
@@ -49,7 +50,7 @@ def batch_summary(tagged: DataFrame, *keys: str, stored: bool = False, **extra:
         F.count("*").alias("window_rows"),
         F.count_if(accepted).alias("accepted_rows"),
         F.count(REASON).alias("rejected_rows"),
-        distinct_ids.alias("distinct_observations"),
+        *([distinct_ids.alias("distinct_observations")] if "observation_id" in tagged.columns else []),
         F.min(accepted_time).alias("min_observed_at"),
         F.max(accepted_time).alias("max_observed_at"),
         *[aggregate.alias(name) for name, aggregate in extra.items()],
@@ -57,6 +58,13 @@ def batch_summary(tagged: DataFrame, *keys: str, stored: bool = False, **extra:
     return counts.withColumn("rejection_rate", safe_rate(F.col("rejected_rows"), F.col("window_rows")))
 
 
+def with_distinct_ids(summary: DataFrame, accepted: DataFrame, row_count: int) -> DataFrame:
+    """Add `distinct_observations` to one batch's summary, once its `row_count` accepted rows are stored with ids."""
+    repeats = repeated_values(accepted, F.col("observation_id"), row_count)
+    (surplus,) = repeats.agg(F.sum(F.col("rows") - 1)).first()
+    return summary.withColumn("distinct_observations", F.col("accepted_rows") - (surplus or 0))
+
+
 def gate_status(accepted_rows: Column, checks_passed: Column) -> Column:
     """The verdict on a batch. Having nothing to load is told apart from failing a check."""
     return F.when(accepted_rows == 0, EMPTY).when(checks_passed, SUCCESS).otherwise(GATE_FAILED)

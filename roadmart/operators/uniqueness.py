@@ -13,17 +13,29 @@ HASHES_PER_TASK = 500_000
 MAX_TASKS = 1 << 16
 
 
-def flag_possible_repeats(rows: DataFrame, value: Column, flag: str) -> DataFrame:
+def flag_possible_repeats(rows: DataFrame, value: Column, flag: str, row_count: int | None = None) -> DataFrame:
     """Stored rows with a `flag` that is true wherever a non-null `value` occurs twice, and seldom elsewhere.
 
     Only 64-bit hashes are shuffled. Unequal values can be flagged too, so an exact step must judge the flagged
-    rows. Rows that are too few to be worth the extra pass are all flagged.
+    rows. Rows that are too few to be worth the extra pass are all flagged. The others are first counted, to size
+    the shuffle, unless their `row_count` is given. If no hash repeats, picking the flagged rows reads nothing.
     """
     if looks_small(rows):
         return rows.withColumn(flag, F.lit(True))
     hashed = rows.withColumn(HASH, F.xxhash64(value))
+    row_count = rows.count() if row_count is None else row_count
     # Nearly all hashes differ, so counting them before the shuffle would only make a task hold all that it reads.
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, min(rows.count() // HASHES_PER_TASK + 1, MAX_TASKS))
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, min(row_count // HASHES_PER_TASK + 1, MAX_TASKS))
     dealt = hashed.where(value.isNotNull()).select(HASH).repartition(tasks, HASH)
     repeated = dealt.groupBy(HASH).count().where(F.col("count") > 1)
-    return Sieve.of(repeated, [HASH]).stored().flagging(hashed, [HASH], flag).drop(HASH)
+    sieve = Sieve.of(repeated, [HASH]).stored()
+    if sieve.bits.isEmpty():
+        return rows.withColumn(flag, F.lit(False))
+    return sieve.flagging(hashed, [HASH], flag).drop(HASH)
+
+
+def repeated_values(rows: DataFrame, value: Column, row_count: int) -> DataFrame:
+    """Each non-null `value` that occurs more than once in `row_count` stored rows, with its number of `rows`."""
+    flagged = flag_possible_repeats(rows, value, "_may_repeat", row_count)
+    suspects = flagged.where(F.col("_may_repeat") & value.isNotNull())
+    return suspects.groupBy(value.alias("value")).agg(F.count("*").alias("rows")).where(F.col("rows") > 1)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from roadmart.models.control import DEFAULT_LOOKBACK_HOURS, NETWORK_FEED
 from roadmart.models.feed import (
-    QUARANTINE_RECORD,
     FeedDialect,
     accepted_rows,
     rejected_rows,
@@ -23,14 +22,14 @@ from roadmart.models.feed import (
     with_ids,
     without_superseded,
 )
-from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate
+from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate, with_distinct_ids
 from roadmart.operators.joins import looks_small
 from roadmart.operators.table_merge import files_with, replace_where
-from roadmart.operators.validation import REASON, stamp_batch, validate_split
+from roadmart.operators.validation import stamp_batch
 from roadmart.plans import store
 from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import DENSE_CODEC, concurrently, written_for_now
+from roadmart.runtime import DENSE_CODEC, concurrently, small_frame, written_for_now
 from roadmart.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -91,8 +90,8 @@ def load(
         staging = _staged(tagged, stamped)
     else:
         staging = _drafted(warehouse.raw, tagged, lambda rows: stamped(with_ids(rows, options.dialect)))
-    with staging as (batch, accepted):
-        report = _apply_gate(report, feed, batch, options.dialect)
+    with staging as (batch, summary, accepted):
+        report = _apply_gate(report, feed, summary, options.dialect)
         if report.status != EMPTY:
             warehouse.quarantine.write(rejected_rows(batch), report.batch_id)
             report = replace(report, quarantine_folder=warehouse.quarantine.folder(report.batch_id))
@@ -143,29 +142,36 @@ def _begin(warehouse: Warehouse, options: LoadOptions) -> LoadReport:
 
 
 @contextmanager
-def _staged(tagged: DataFrame, to_store: Callable[[DataFrame], DataFrame]) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """A validated batch, written for the block, and the rows to be stored."""
+def _staged(
+    tagged: DataFrame, to_store: Callable[[DataFrame], DataFrame]
+) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """A validated batch, written for the block, its summary, and the rows to be stored."""
     with written_for_now(tagged, compression=DENSE_CODEC) as batch:
-        yield batch, to_store(batch)
+        yield batch, batch_summary(batch, stored=True), to_store(batch)
 
 
 @contextmanager
 def _drafted(
     raw: Table, tagged: DataFrame, to_store: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[DataFrame, Table]]:
-    """As `_staged`, for a large batch. Ids are most of its bytes, so they are written only once, into a draft."""
+) -> Iterator[tuple[DataFrame, DataFrame, Table]]:
+    """As `_staged`, for a large batch. Ids are most of its bytes, so they are written only once, into a draft.
+
+    The batch is summarised once, before that. The same figures lay out the draft, size the search for repeated
+    ids and go to the gate.
+    """
     with written_for_now(tagged.drop("observation_id"), compression=DENSE_CODEC) as parsed, raw.draft() as draft:
-        accepted, rejected = validate_split(parsed)
-        first, last = accepted.agg(F.min("observed_at"), F.max("observed_at")).first()
-        if first is not None:
-            draft.overwrite(to_store(parsed), raw.needs_gathering(last - first))
-        ids = draft.read().select("observation_id", "observed_at")
-        yield ids.unionByName(rejected.select(REASON, QUARANTINE_RECORD), allowMissingColumns=True), draft
+        counting = batch_summary(parsed)
+        counts = counting.first().asDict()
+        if counts["accepted_rows"]:
+            span = counts["max_observed_at"] - counts["min_observed_at"]
+            draft.overwrite(to_store(parsed), raw.needs_gathering(span))
+        summary = small_frame(raw.spark, counting.schema, [counts])
+        yield parsed, with_distinct_ids(summary, draft.read(), counts["accepted_rows"]), draft
 
 
-def _apply_gate(report: LoadReport, feed: DataFrame, batch: DataFrame, dialect: FeedDialect) -> LoadReport:
+def _apply_gate(report: LoadReport, feed: DataFrame, summary: DataFrame, dialect: FeedDialect) -> LoadReport:
     """Add the batch's counts and the gate's verdict. The source is counted only if the batch may lack some of it."""
-    gate = quality_gate(batch_summary(batch, stored=True)).first
+    gate = quality_gate(summary).first
     if report.start_at is None and report.end_at is None and not dialect.is_business_key:
         verdict = gate()
         source_rows = verdict["window_rows"]

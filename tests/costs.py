@@ -1,4 +1,4 @@
-"""What Spark's tasks shuffle, write and hold during part of a test."""
+"""What Spark's tasks read, shuffle, write and hold during part of a test."""
 
 from __future__ import annotations
 
@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 @dataclass
 class Costs:
-    """Bytes: all that were shuffled, all that were written, and the most that a stage's tasks held together."""
+    """All bytes that were shuffled and written, the most that a stage's tasks held together, and the rows read."""
 
     shuffled: int = 0
     written: int = 0
     held: int = 0
+    rows_read: int = 0
 
 
 def _stages_newest_first(spark: SparkSession) -> Iterator:
@@ -36,5 +37,6 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         if stage.stageId() <= before:
             break
         costs.shuffled += stage.shuffleWriteBytes()
+        costs.rows_read += stage.inputRecords()
         costs.written += stage.outputBytes()
         costs.held = max(costs.held, stage.peakExecutionMemory())

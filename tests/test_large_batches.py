@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from dataclasses import asdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadmart.models.feed import valid_readings
+from roadmart.models.feed import valid_readings, validate_feed
 from roadmart.models.star import fact_observations
 from roadmart.operators.declared_tests import run_checks, unique
-from roadmart.operators.gate import batch_summary
+from roadmart.operators.gate import batch_summary, quality_gate
 from roadmart.operators.table_merge import upsert_into
 from roadmart.plans.build import build_dimensions, build_fact, run_model_tests
 from roadmart.plans.load import LoadOptions, load
@@ -66,6 +67,26 @@ def test_a_load_that_is_run_again_shuffles_only_short_keys(spark, warehouse, fee
     assert 0 < costs.shuffled < 80 * ROWS and 0 < costs.written < 40 * ROWS
 
 
+def test_a_load_counts_its_batch_only_once(spark, warehouse, feed):
+    with measured(spark) as costs:
+        load(warehouse, feed)
+    # Parsing, summary, draft, repeated ids and quarantine take a pass each, and the table's coverage less than two.
+    assert ROWS < costs.rows_read < 7 * ROWS
+
+
+@pytest.mark.parametrize("valid_from, status", [(1, "gate_failed"), (FILE_ROWS, "empty")])
+def test_a_large_batch_with_nulls_and_repeated_ids_gets_the_verdict_of_a_plain_count(
+    warehouse, feed, valid_from, status
+):
+    few = feed.where("file_id < 3").withColumn("temp", F.when(F.col("source_row_number") >= valid_from, F.col("temp")))
+    odd = few.union(few.where("file_id < 2")).union(few.where("file_id = 0"))
+    with pytest.raises(LoadRefused, match=status) as refusal:
+        load(warehouse, odd)
+    expected = quality_gate(batch_summary(validate_feed(odd))).first().asDict(recursive=True)
+    report = asdict(refusal.value.report)
+    assert {name: report[name] for name in expected} == expected
+
+
 def test_a_draft_joins_the_raw_table_only_once_the_gate_has_passed_it(warehouse, feed):
     def spoiled(rows: int) -> DataFrame:
         return few.withColumn("temp", F.when(F.col("source_row_number") >= rows, F.col("temp")))

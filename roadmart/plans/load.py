@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime, timedelta
 
@@ -25,11 +25,11 @@ from roadmart.models.feed import (
 from roadmart.operators.gate import EMPTY, SUCCESS, batch_checks, batch_summary, quality_gate, with_distinct_ids
 from roadmart.operators.joins import looks_small
 from roadmart.operators.table_merge import files_with, replace_where
-from roadmart.operators.validation import stamp_batch
+from roadmart.operators.validation import REASON, stamp_batch
 from roadmart.plans import store
 from roadmart.plans.load_report import LoadRefused, LoadReport
 from roadmart.plans.warehouse import Warehouse
-from roadmart.runtime import DENSE_CODEC, concurrently, small_frame, written_for_now
+from roadmart.runtime import DENSE_CODEC, concurrently, small_frame, unsorted_writes, written_for_now
 from roadmart.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,8 @@ log = logging.getLogger(__name__)
 # A load's writes, in order.
 STEPS = ("quarantine", "rows", "records", "mark")
 
+REJECTED = "_rejected"
+
 
 @dataclass(frozen=True)
 class LoadOptions:
@@ -90,10 +92,10 @@ def load(
         staging = _staged(tagged, stamped)
     else:
         staging = _drafted(warehouse.raw, tagged, lambda rows: stamped(with_ids(rows, options.dialect)))
-    with staging as (batch, summary, accepted):
+    with staging as (summary, accepted, rejected):
         report = _apply_gate(report, feed, summary, options.dialect)
         if report.status != EMPTY:
-            warehouse.quarantine.write(rejected_rows(batch), report.batch_id)
+            warehouse.quarantine.write(rejected, report.batch_id)
             report = replace(report, quarantine_folder=warehouse.quarantine.folder(report.batch_id))
             on_step("quarantine")
         if report.status != SUCCESS:
@@ -145,28 +147,39 @@ def _begin(warehouse: Warehouse, options: LoadOptions) -> LoadReport:
 def _staged(
     tagged: DataFrame, to_store: Callable[[DataFrame], DataFrame]
 ) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """A validated batch, written for the block, its summary, and the rows to be stored."""
+    """Write a validated batch for the block, and give its summary, the rows to store and those to quarantine."""
     with written_for_now(tagged, compression=DENSE_CODEC) as batch:
-        yield batch, batch_summary(batch, stored=True), to_store(batch)
+        yield batch_summary(batch, stored=True), to_store(batch), rejected_rows(batch)
+
+
+@contextmanager
+def _written_apart(tagged: DataFrame) -> Iterator[DataFrame]:
+    """A validated batch, written for the block. Its `REJECTED` rows can be read without opening the others."""
+    marked = tagged.withColumn(REJECTED, F.col(REASON).isNotNull())
+    with ExitStack() as stack:
+        with unsorted_writes(tagged.sparkSession):
+            batch = stack.enter_context(written_for_now(marked, partitionBy=REJECTED, compression=DENSE_CODEC))
+        yield batch
 
 
 @contextmanager
 def _drafted(
     raw: Table, tagged: DataFrame, to_store: Callable[[DataFrame], DataFrame]
-) -> Iterator[tuple[DataFrame, DataFrame, Table]]:
+) -> Iterator[tuple[DataFrame, Table, DataFrame]]:
     """As `_staged`, for a large batch. Ids are most of its bytes, so they are written only once, into a draft.
 
     The batch is summarised once, before that. The same figures lay out the draft, size the search for repeated
     ids and go to the gate.
     """
-    with written_for_now(tagged.drop("observation_id"), compression=DENSE_CODEC) as parsed, raw.draft() as draft:
+    with _written_apart(tagged.drop("observation_id")) as parsed, raw.draft() as draft:
         counting = batch_summary(parsed)
         counts = counting.first().asDict()
         if counts["accepted_rows"]:
             span = counts["max_observed_at"] - counts["min_observed_at"]
             draft.overwrite(to_store(parsed), raw.needs_gathering(span))
         summary = small_frame(raw.spark, counting.schema, [counts])
-        yield parsed, with_distinct_ids(summary, draft.read(), counts["accepted_rows"]), draft
+        summary = with_distinct_ids(summary, draft.read(), counts["accepted_rows"])
+        yield summary, draft, rejected_rows(parsed.where(REJECTED))
 
 
 def _apply_gate(report: LoadReport, feed: DataFrame, summary: DataFrame, dialect: FeedDialect) -> LoadReport:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 from dataclasses import asdict
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -70,8 +71,34 @@ def test_a_load_that_is_run_again_shuffles_only_short_keys(spark, warehouse, fee
 def test_a_load_counts_its_batch_only_once(spark, warehouse, feed):
     with measured(spark) as costs:
         load(warehouse, feed)
-    # Parsing, summary, draft, repeated ids and quarantine take a pass each, and the table's coverage less than two.
-    assert ROWS < costs.rows_read < 7 * ROWS
+    # Parsing, summary, draft and repeated ids take a pass each, and the table's coverage less than two.
+    assert ROWS < costs.rows_read < 6 * ROWS
+
+
+def test_a_stopped_load_and_its_retry_quarantine_without_reading_the_accepted_rows(spark, warehouse, feed):
+    def stop(step: str) -> None:
+        raise InterruptedError(step)
+
+    faults = {"temp": 0, "weather_main": 1, "date_time": 2}
+    place = F.col("file_id") * FILE_ROWS + F.col("source_row_number")
+    feed = feed.withColumns({name: F.when(place != row, F.col(name)) for name, row in faults.items()})
+    daily = LoadOptions(batch_id="daily")
+    with measured(spark) as costs, pytest.raises(InterruptedError, match="quarantine"):
+        load(warehouse, feed, daily, on_step=stop)
+    assert ROWS < costs.rows_read < 4.5 * ROWS
+    assert load(warehouse, feed, daily).warehouse_raw_rows == ROWS - len(faults)
+    assert_rows(
+        warehouse.quarantine.read("daily").select("source_row_number", "rejection_reason"),
+        [(0, "invalid_measurement"), (1, "missing_weather_classification"), (2, "invalid_observation_time")],
+    )
+
+
+def test_a_large_feed_with_nothing_in_the_window_is_refused_as_empty(warehouse, feed):
+    with pytest.raises(LoadRefused, match="empty") as refusal:
+        load(warehouse, feed, LoadOptions(start_at=datetime(2030, 1, 1)))
+    report = refusal.value.report
+    assert (report.source_rows, report.window_rows, report.distinct_observations) == (ROWS, 0, 0)
+    assert not Path(warehouse.root).exists()
 
 
 @pytest.mark.parametrize("valid_from, status", [(1, "gate_failed"), (FILE_ROWS, "empty")])

@@ -4,11 +4,12 @@ Every table is scanned once. Each row yields the values that its tests care abou
 aggregation counts them per test and value. A relationship test puts the parent's keys through the
 same aggregation, so nothing large is joined and a very common key is combined before the shuffle.
 A large stored table gets a narrow scan more for each uniqueness test, which then shuffles little but hashes.
+The first scan counts the rows for it, and the values are read again only if a hash repeats.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
@@ -16,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
-from roadmart.operators.joins import join_lookup
-from roadmart.operators.uniqueness import flag_possible_repeats
+from roadmart.operators.joins import join_lookup, looks_small
+from roadmart.operators.uniqueness import repeated_values
 from roadmart.runtime import small_frame
 
 NOT_NULL = "not_null"
@@ -85,15 +86,15 @@ def _probe(number: int, value: Column, from_parent: bool) -> Column:
     return F.struct(F.lit(number).alias("test"), value.alias("value"), F.lit(from_parent).alias("from_parent"))
 
 
-def _probed(name: str, table: DataFrame, tests: Sequence[DataTest], stored: bool) -> DataFrame:
-    """The values that a table's rows contribute. Tests that a row passes on its own cost it no probe."""
+def _probed(name: str, table: DataFrame, tests: Sequence[DataTest], deferred: Collection[int]) -> DataFrame:
+    """The values that a table's rows contribute. Tests that a row passes on its own cost it no probe.
+
+    All rows give a `deferred` test the same value, so that they are merely counted.
+    """
     always, if_faulty, faults = [], [], []
     for number, test in enumerate(tests):
         if test.model == name:
-            value = _suspect_value(table, test)
-            if stored and test.kind == UNIQUE:
-                table = flag_possible_repeats(table, value, f"_may_repeat_{number}")
-                value = F.when(F.col(f"_may_repeat_{number}"), value)
+            value = F.lit("") if number in deferred else _suspect_value(table, test)
             judged_alone = test.kind in (NOT_NULL, ACCEPTED_VALUES)
             (if_faulty if judged_alone else always).append(_probe(number, value, False))
             faults += [value] if judged_alone else []
@@ -103,9 +104,9 @@ def _probed(name: str, table: DataFrame, tests: Sequence[DataTest], stored: bool
     return table.select(F.inline(F.when(faulty, F.array(*always, *if_faulty)).otherwise(F.array(*always))))
 
 
-def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], stored: bool) -> DataFrame:
+def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], deferred: Collection[int]) -> DataFrame:
     names = {test.model for test in tests} | {test.parent[0] for test in tests if test.parent}
-    scans = [_probed(name, tables[name], tests, stored) for name in sorted(names)]
+    scans = [_probed(name, tables[name], tests, deferred) for name in sorted(names)]
     return (
         reduce(DataFrame.unionByName, scans)
         .where(F.col("value").isNotNull())
@@ -114,25 +115,51 @@ def _value_counts(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], st
     )
 
 
-def run_checks(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], stored: bool = False) -> DataFrame:
-    """One row per test with its `failures`, the `failing_rows` behind them and its `status`.
-
-    Pass `stored` if the tables are cheap to read twice.
-    """
+def _totals(value_counts: DataFrame, tests: Sequence[DataTest]) -> DataFrame:
+    """The `failures` and `failing_rows` of the tests that have any."""
 
     def of_kind(*kinds: str) -> Column:
         return F.col("test").isin([number for number, test in enumerate(tests) if test.kind in kinds])
 
     rows = F.col("rows")
-    totals = (
-        _value_counts(tables, tests, stored)
-        .where(F.when(of_kind(UNIQUE), rows > 1).otherwise(~F.col("has_parent")))
+    return (
+        value_counts.where(F.when(of_kind(UNIQUE), rows > 1).otherwise(~F.col("has_parent")))
         .groupBy("test")
         .agg(
             F.sum(F.when(of_kind(UNIQUE, ACCEPTED_VALUES), 1).otherwise(rows)).alias("failures"),
             F.sum(rows).alias("failing_rows"),
         )
     )
+
+
+def _with_deferred(
+    totals: DataFrame, tables: Mapping[str, DataFrame], tests: Sequence[DataTest], deferred: Collection[int]
+) -> DataFrame:
+    """The totals with those of the `deferred` uniqueness tests, which so far hold just their tables' row counts."""
+    found = totals.collect()
+    judged = [total.asDict() for total in found if total["test"] not in deferred]
+    row_counts = {total["test"]: total["failing_rows"] for total in found if total["test"] in deferred}
+    parts = [small_frame(totals.sparkSession, totals.schema, judged)]
+    for number, row_count in row_counts.items():
+        table = tables[tests[number].model]
+        repeats = repeated_values(table, _as_text(table, tests[number].columns), row_count)
+        parts.append(_totals(repeats.withColumns({"test": F.lit(number), "has_parent": F.lit(False)}), tests))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def run_checks(tables: Mapping[str, DataFrame], tests: Sequence[DataTest], stored: bool = False) -> DataFrame:
+    """One row per test with its `failures`, the `failing_rows` behind them and its `status`.
+
+    Pass `stored` if the tables are cheap to read twice.
+    """
+    deferred = {
+        number
+        for number, test in enumerate(tests)
+        if stored and test.kind == UNIQUE and not looks_small(tables[test.model])
+    }
+    totals = _totals(_value_counts(tables, tests, deferred), tests)
+    if deferred:
+        totals = _with_deferred(totals, tables, tests, deferred)
     declared = small_frame(
         totals.sparkSession,
         "test int, model string, column_name string, test_name string",

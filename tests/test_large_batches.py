@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from roadmart.models.feed import valid_readings, validate_feed
 from roadmart.models.star import fact_observations
-from roadmart.operators.declared_tests import run_checks, unique
+from roadmart.operators.declared_tests import accepted_values, not_null, relationships, run_checks, unique
 from roadmart.operators.gate import batch_summary, quality_gate
 from roadmart.operators.table_merge import upsert_into
 from roadmart.plans.build import build_dimensions, build_fact, run_model_tests
@@ -208,6 +208,35 @@ def test_a_stored_table_has_its_repeated_values_counted_exactly(spark, words):
     assert_rows(results.select("column_name", "failures", "failing_rows"), [("key", 3, 7), ("key,part", 2, 5)])
 
 
+def test_a_sound_stored_table_is_read_twice_for_all_its_tests(spark):
+    tables = {"plain": written(spark.range(ROWS))}
+    with measured(spark) as costs:
+        results = run_checks(tables, [not_null("plain", "id"), unique("plain", "id")], stored=True).collect()
+    assert [result["status"] for result in results] == ["pass", "pass"]
+    assert costs.rows_read == 2 * ROWS
+
+
+@pytest.mark.parametrize(
+    "rows, expected",
+    [
+        ([], [(0, 0)] * 4),
+        ([("a", 1)], [(0, 0)] * 4),
+        ([(None, None)] * 3, [(3, 3), (0, 0), (0, 0), (0, 0)]),
+        ([("", 1), ("", 7), ("", 7), ("a", None), (None, 1)], [(1, 1), (1, 3), (1, 2), (2, 2)]),
+    ],
+)
+def test_every_kind_of_test_counts_the_faults_of_an_odd_stored_table(spark, rows, expected):
+    tables = {"plain": written(spark.createDataFrame(rows, "key string, part int")), "parts": spark.range(2)}
+    tests = [
+        not_null("plain", "key"),
+        unique("plain", "key"),
+        accepted_values("plain", "part", [0, 1]),
+        relationships("plain", "part", "parts", "id"),
+    ]
+    results = run_checks(tables, tests, stored=True).select("test_name", "failures", "failing_rows")
+    assert_rows(results, [(test.kind, *counts) for test, counts in zip(tests, expected, strict=True)])
+
+
 def test_a_task_files_its_rows_by_period_without_sorting_them(spark, tmp_path):
     table = Table(spark, str(tmp_path / "dated"), "id bigint, day date", "day")
     rows = spark.range(0, ROWS, 1, 1).selectExpr("id", "date_add(DATE '2023-01-01', CAST(id % 365 AS int)) AS day")
